@@ -1,0 +1,91 @@
+"""A sparse matrix as three DataFrames, with long keys replaced by numbers."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from retailrec.operators.ranking import with_serial
+from retailrec.runtime import concurrently, materialize, task_count
+
+# A cell is four numbers, so this many make a broadcast of about 50 MB.
+BROADCAST_CELLS = 1_000_000
+
+
+@dataclass(frozen=True)
+class SparseMatrix:
+    """Positive whole numbers by ``row`` and ``feature``, such as units by customer and article.
+
+    Products of the matrix move many times more rows than it has cells, so they carry 8-byte
+    numbers instead of keys. The numbers rise with the keys, which lets them break ties.
+
+    Attributes:
+        rows: ``row_key``, ``row``, ``width`` (its cells) and ``squares`` (its squared norm).
+        features: ``feature_key``, ``feature`` and ``height`` (its cells).
+        cells: ``row``, ``feature``, ``value`` and the row's ``squares``.
+        is_small: Whether the cells were counted and found few enough to broadcast.
+        largest_value: The largest value of any cell.
+    """
+
+    rows: DataFrame
+    features: DataFrame
+    cells: DataFrame
+    is_small: bool
+    largest_value: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, row: str, feature: str, value: str) -> SparseMatrix:
+        """Index a stored or materialised table that has one entry per row and feature."""
+        spark = entries.sparkSession
+        entries = entries.select(row, feature, value).toDF("row_key", "feature_key", "value")
+        per_row = entries.groupBy("row_key").agg(
+            F.count("*").alias("width"), F.sum(F.pow("value", 2)).alias("squares")
+        )
+        per_feature = entries.groupBy("feature_key").agg(F.count("*").alias("height"))
+        rows, features, (size, largest) = concurrently(
+            spark,
+            lambda: with_serial(per_row, ["row_key"], "row"),
+            lambda: with_serial(per_feature, ["feature_key"], "feature"),
+            entries.agg(F.count("*"), F.max("value")).first,
+        )
+        is_small = size <= BROADCAST_CELLS
+        cells = entries.join(_side(rows, is_small), "row_key")
+        cells = cells.join(_side(features, is_small), "feature_key")
+        cells = materialize(cells.select("row", "feature", "value", "squares"))
+        return cls(rows, features, cells, is_small, largest or 0)
+
+    def side(self, part: DataFrame) -> DataFrame:
+        """Prepare a frame with no more rows than the matrix has cells as the far side of a join."""
+        return _side(part, self.is_small)
+
+    def multiply(self, probes: DataFrame, cells: DataFrame, on: str) -> DataFrame:
+        """Join rows of ``probes`` to cells of this matrix, with many matches for each.
+
+        Against a small matrix the probes are divided by ``row`` beforehand, and the matches need
+        no shuffle to be added up per row. Otherwise they are spread over the cluster.
+        """
+        tasks = task_count(probes.sparkSession)
+        if self.is_small:
+            return probes.repartition(tasks, "row").join(F.broadcast(cells), on)
+        return probes.join(cells.hint("shuffle_hash"), on)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The ``row`` of each key in a one-column frame; unknown keys are left out."""
+        wanted = keys.toDF("row_key").distinct()
+        return self.rows.join(wanted, "row_key", "left_semi").select("row")
+
+    def with_row_keys(self, frame: DataFrame, number: str, name: str) -> DataFrame:
+        """Add the key of the row whose number is in the column ``number``."""
+        keys = self.rows.select("row", "row_key").toDF(number, name)
+        return frame.join(self.side(keys), number)
+
+    def with_feature_keys(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add the key of each ``feature``."""
+        keys = self.features.select("feature", F.col("feature_key").alias(name))
+        return frame.join(self.side(keys), "feature")
+
+
+def _side(part: DataFrame, is_small: bool) -> DataFrame:
+    return F.broadcast(part) if is_small else part

@@ -1,0 +1,264 @@
+"""Exact cosine search in a sparse matrix that does not pair up all rows of a popular feature.
+
+Joining a matrix to itself makes a pair for every two rows that share a feature, so one article
+bought by a third of the customers would swamp it. Features with very many rows are therefore
+*crowded* and stay out of that join:
+
+1. Rows are paired through their other features. Each row also has a short *profile* of its
+   crowded features, from which the rest of a pair's dot product is worked out.
+2. That leaves pairs that share only crowded features. Given a floor that a row's partners must
+   reach, the Cauchy-Schwarz inequality shows which partners still can: those whose norm lies
+   largely in crowded features. Only these are paired (the prefix bound of Anastasiu and Karypis,
+   2014). For a top-k search the floor is the k-th similarity found so far.
+
+Rows with the same profile and norm are interchangeable in step 2, so only the lowest-numbered
+few take part. No result is lost on the way: the thresholds below only decide what is fastest.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from retailrec.functions.numbers import BILLION, cosine_billionths
+from retailrec.operators.matrix import SparseMatrix
+from retailrec.operators.ranking import top_k
+from retailrec.runtime import materialize, small_frame, task_count
+from retailrec.sources import schemas
+
+CROWD_SIZE = 1_000
+PROFILE_LENGTH = 1_024
+ROWS_PER_SHARD = 200_000
+BANDS_PER_HALVING = 8
+LAST_BAND = 96
+
+PAIR = ("row", "other", "squares")
+
+
+def nearest_rows(
+    matrix: SparseMatrix,
+    k: int,
+    queries: DataFrame | None = None,
+    *,
+    min_shared: int = 1,
+    crowd_size: int = CROWD_SIZE,
+    exhaustive: bool = True,
+) -> DataFrame:
+    """The ``k`` other rows most similar to each query row; lower rows win ties.
+
+    Args:
+        matrix: The rows to compare.
+        k: Partners to find for each query.
+        queries: A frame with the ``row`` of each query; by default every row is one.
+        min_shared: Features that partners must share; above 1 it needs a matrix of ones.
+        crowd_size: The number of rows above which a feature is crowded.
+        exhaustive: Whether to go on until no better partner can exist. Without it, a partner who
+            shares only crowded features may be missed; similarities are true in any case.
+
+    Returns:
+        ``row``, ``rank``, ``other``, their ``dot`` product and their cosine in ``billionths``.
+    """
+
+    def best(pairs: DataFrame) -> DataFrame:
+        scored = pairs.withColumn("billionths", cosine_billionths("dot", "squares"))
+        eligible = scored.where((F.col("dot") >= min_shared) & (F.col("billionths") > 0))
+        return top_k(eligible, ["row"], [F.desc("billionths"), "other"], k)
+
+    crowd = _Crowd.find(matrix, crowd_size, min_shared, twins=k + 1)
+    nearest = best(_sparse_pairs(matrix, crowd, queries, both_ways=True))
+    if crowd and crowd.can_pair:
+        nearest = best(_merge(nearest, crowd.likely_pairs(queries, k + 1)))
+        if exhaustive:
+            nearest = materialize(nearest)
+            floor = ((F.col("billionths") - 1) / BILLION).alias("floor")
+            floors = nearest.where(F.col("rank") == k).select("row", floor)
+            probes = crowd.probes(queries).join(floors, "row", "left").fillna(0.0, ["floor"])
+            nearest = best(_merge(nearest, crowd.pairs_reaching_floor(probes)))
+    return nearest.select("row", "rank", "other", "dot", "billionths")
+
+
+def spanning_links(
+    matrix: SparseMatrix, min_shared: int, one_in: int, *, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """Links (``row``, ``other``) in a matrix of ones, enough to connect all that are linked.
+
+    Two rows are linked if they share ``min_shared`` features and have a cosine of at least
+    ``1 / one_in``. Among interchangeable rows, links go to one of them rather than to all.
+    """
+    crowd = _Crowd.find(matrix, crowd_size, min_shared, twins=1)
+    pairs = _sparse_pairs(matrix, crowd, None, both_ways=False)
+    if crowd and crowd.can_pair:
+        probes = crowd.probes(None).withColumn("floor", F.lit(1 / one_in - 1 / BILLION))
+        pairs = pairs.unionByName(crowd.pairs_reaching_floor(probes))
+    shared = F.col("dot")
+    linked = (shared >= min_shared) & (shared * shared * one_in**2 >= F.col("squares"))
+    return pairs.where(linked).select("row", "other")
+
+
+def _sparse_pairs(
+    matrix: SparseMatrix, crowd: _Crowd | None, queries: DataFrame | None, *, both_ways: bool
+) -> DataFrame:
+    """The pairs that share an uncrowded feature, with their whole dot product.
+
+    When every row is a query, a pair is worked out once and mirrored if asked for ``both_ways``.
+    """
+    cells = matrix.cells
+    if crowd:
+        cells = cells.join(crowd.tiers, "feature", "left_anti")
+    partners = cells.select("row", "feature", "value", "squares")
+    partners = partners.toDF("other", "feature", "other_value", "other_squares")
+    row, other = F.col("row"), F.col("other")
+    matches = matrix.multiply(_only(matrix, cells, queries), partners, "feature")
+    matches = matches.where(row < other if queries is None else row != other)
+    pairs = matches.groupBy(*_pair_columns()).agg(
+        F.sum(F.col("value").cast("double") * F.col("other_value")).alias("dot")
+    )
+    if crowd:
+        pairs = crowd.add_dot(pairs)
+    if queries is None and both_ways:
+        ends = F.array(F.struct(row, other), F.struct(other.alias("row"), row.alias("other")))
+        pairs = pairs.select(F.inline(ends), "squares", "dot")
+    return pairs
+
+
+def _pair_columns() -> list[Column | str]:
+    return ["row", "other", (F.col("squares") * F.col("other_squares")).alias("squares")]
+
+
+def _only(matrix: SparseMatrix, frame: DataFrame, queries: DataFrame | None) -> DataFrame:
+    return frame if queries is None else frame.join(matrix.side(queries), "row", "left_semi")
+
+
+def _merge(nearest: DataFrame, crowded_pairs: DataFrame) -> DataFrame:
+    """Add pairs whose dot product counts only crowded features to the best pairs so far.
+
+    If such a pair shares other features too, its true value is either among the best and wins
+    here, or was already too low to be among them.
+    """
+    pairs = nearest.select(*PAIR, "dot").unionByName(crowded_pairs)
+    return pairs.groupBy(*PAIR).agg(F.max("dot").alias("dot"))
+
+
+@dataclass(frozen=True)
+class _Crowd:
+    """The crowded features of a matrix.
+
+    Attributes:
+        tiers: ``feature``, its ``tier`` (0 for the most crowded) and its number of ``shards``.
+        profiles: ``row``, ``squares`` and ``profile``, the row's tiers and values in tier order.
+        twins: How many rows of equal profile and norm can be needed as partners.
+        can_pair: Whether there are enough crowded features to make a pair by themselves.
+    """
+
+    matrix: SparseMatrix
+    tiers: DataFrame
+    profiles: DataFrame
+    min_shared: int
+    twins: int
+    can_pair: bool
+
+    @classmethod
+    def find(cls, matrix: SparseMatrix, size: int, min_shared: int, twins: int) -> _Crowd | None:
+        """The crowd, or ``None`` if no feature has more than ``size`` rows."""
+        crowded = matrix.features.where(F.col("height") > size).select("feature", "height")
+        crowded = crowded.orderBy(F.desc("height"), "feature").limit(PROFILE_LENGTH).collect()
+        if not crowded:
+            return None
+        layout = schemas.schema(feature=schemas.LONG, tier=schemas.INT, shards=schemas.INT)
+        described = [
+            (feature, tier, math.ceil(height / ROWS_PER_SHARD))
+            for tier, (feature, height) in enumerate(crowded)
+        ]
+        tiers = F.broadcast(small_frame(matrix.cells.sparkSession, described, layout))
+        entry = F.struct("tier", F.col("value").cast("double").alias("value"))
+        per_row = matrix.cells.join(tiers, "feature").groupBy("row", "squares")
+        profiles = materialize(per_row.agg(F.sort_array(F.collect_list(entry)).alias("profile")))
+        return cls(matrix, tiers, profiles, min_shared, twins, len(crowded) >= min_shared)
+
+    def add_dot(self, pairs: DataFrame) -> DataFrame:
+        """Add what the crowded features contribute to each pair's ``dot``."""
+        maps = self.profiles.select("row", F.map_from_entries("profile"))
+        pairs = pairs.join(self.matrix.side(maps.toDF("other", "theirs")), "other", "left")
+        pairs = pairs.join(self.matrix.side(maps.toDF("row", "ours")), "row", "left")
+        ours, theirs = F.col("ours"), F.col("theirs")
+        shared = F.array_intersect(F.map_keys(ours), F.map_keys(theirs))
+        whole = F.aggregate(shared, "dot", lambda dot, tier: dot + ours[tier] * theirs[tier])
+        return pairs.select(*PAIR, F.coalesce(whole, "dot").alias("dot"))
+
+    def probes(self, queries: DataFrame | None) -> DataFrame:
+        """The crowded cells of the query rows."""
+        return self._cells(_only(self.matrix, self.profiles, queries))
+
+    def likely_pairs(self, queries: DataFrame | None, count: int) -> DataFrame:
+        """Pair each query with the ``count`` rows in which its crowded features weigh most."""
+        order = [F.desc("other_weight"), "other"]
+        heaviest = F.broadcast(top_k(self._partners(), ["tier"], order, count))
+        probes = self.probes(queries).repartition(task_count(heaviest.sparkSession), "row")
+        return self._distinct_pairs(probes.join(heaviest, "tier"))
+
+    def pairs_reaching_floor(self, probes: DataFrame) -> DataFrame:
+        """All pairs whose crowded features alone might give a cosine of the probe's ``floor``.
+
+        Take a pair at the least crowded feature they share. Their cosine is at most the product
+        of their weights there plus the product of their ``rest``, and so at most the product of
+        their ``reach``. Partners are filed in bands of reach, and a probe asks only for bands
+        that are high enough. Salts divide a band's probes and shards its partners among tasks.
+        """
+        tasks = task_count(probes.sparkSession)
+        shards = self.tiers.drop("feature")
+        needs = {"needed": F.col("floor") / F.col("reach"), "salt": F.pmod(F.hash("row"), tasks)}
+        asks = (
+            probes.join(shards, "tier")
+            .withColumns(needs)
+            .where(F.col("needed") <= 1)
+            .withColumn("band", F.explode(F.sequence(F.lit(0), _band("needed"))))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        )
+        drawer = ["tier", "band", "shard"]
+        wanted = asks.groupBy(*drawer, "salt").agg(F.min("needed").alias("least_needed"))
+        filing = {"band": _band("other_reach"), "shard": F.pmod(F.hash("other"), "shards")}
+        offers = self._partners().join(shards, "tier").withColumns(filing).join(wanted, drawer)
+        offers = offers.where(F.col("other_reach") >= F.col("least_needed"))
+
+        keys = [*drawer, "salt"]
+        offers = offers.repartition(tasks, *keys).hint("shuffle_hash")
+        bound = F.col("weight") * F.col("other_weight") + F.col("rest") * F.col("other_rest")
+        matches = asks.repartition(tasks, *keys).join(offers, keys).where(bound >= F.col("floor"))
+        return self._distinct_pairs(matches)
+
+    def _cells(self, profiles: DataFrame) -> DataFrame:
+        """The cells that can be the last of ``min_shared`` shared ones, in the row's unit vector.
+
+        ``weight`` is the cell itself, ``rest`` the norm of the more crowded cells, ``reach`` both.
+        """
+        cells = profiles.select("*", F.posexplode("profile").alias("place", "cell"))
+        earlier = F.slice("profile", 1, F.col("place"))
+        rest = F.aggregate(earlier, F.lit(0.0), lambda total, cell: total + cell.value * cell.value)
+        weight = F.col("cell.value") / F.sqrt("squares")
+        cells = cells.where(F.col("place") >= self.min_shared - 1).select(
+            "cell.tier",
+            "row",
+            "squares",
+            weight.alias("weight"),
+            F.sqrt(rest / F.col("squares")).alias("rest"),
+        )
+        return cells.withColumn("reach", F.hypot("weight", "rest"))
+
+    def _partners(self) -> DataFrame:
+        needed = top_k(self.profiles, ["squares", "profile"], ["row"], self.twins)
+        return self._cells(needed).toDF(
+            "tier", "other", "other_squares", "other_weight", "other_rest", "other_reach"
+        )
+
+    def _distinct_pairs(self, matches: DataFrame) -> DataFrame:
+        pairs = matches.where(F.col("row") != F.col("other")).select(*_pair_columns()).distinct()
+        return self.add_dot(pairs.withColumn("dot", F.lit(0.0)))
+
+
+def _band(reach: str) -> Column:
+    """0 for a reach near 1, and higher the smaller it is."""
+    halvings = -F.log2(F.greatest(reach, F.lit(2.0 ** -(LAST_BAND / BANDS_PER_HALVING))))
+    return F.greatest((halvings * BANDS_PER_HALVING).cast("int"), F.lit(0))
