@@ -21,11 +21,3 @@ def exceeds(column_name: str, threshold: float) -> Column:
 def percent(part: str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; null when the whole is 0."""
     return F.try_divide(F.col(part) * 100.0, whole)
-
-
-def cosine_billionths(dot: str, squares: str) -> Column:
-    """A cosine in whole billionths, rounded half up; ``squares`` is both squared norms multiplied.
-
-    Integers add up exactly in any order, so ranks built on them do not depend on partitioning.
-    """
-    return F.floor(F.col(dot) * float(BILLION) / F.sqrt(squares) + 0.5)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from retailrec.functions.numbers import BILLION
 from retailrec.functions.segments import GENERATIONS
 from retailrec.operators.graph import connected_components
-from retailrec.operators.matrix import SparseMatrix
-from retailrec.operators.similarity import nearest_rows, spanning_links
-from retailrec.runtime import materialize
+from retailrec.operators.search.index import Index
+from retailrec.operators.search.matrix import SparseMatrix
+from retailrec.runtime import materialize, stage
 from retailrec.settings import LIST_LENGTH
 
 SIMILAR_MIN_BUYERS = 2
@@ -22,7 +22,7 @@ STEPS_PER_CHECKPOINT = 4
 
 def ownership(purchases: DataFrame) -> DataFrame:
     """Who has ever bought what: the distinct pairs of customer and article, materialised."""
-    return materialize(purchases.select("customer_id", "article_id").distinct())
+    return stage(purchases.select("customer_id", "article_id").distinct())
 
 
 def article_matrix(purchases: DataFrame) -> SparseMatrix:
@@ -32,11 +32,13 @@ def article_matrix(purchases: DataFrame) -> SparseMatrix:
 
 
 def similar_articles(
-    matrix: SparseMatrix, k: int = LIST_LENGTH, min_buyers: int = SIMILAR_MIN_BUYERS
+    matrix: SparseMatrix, k: int = LIST_LENGTH, min_buyers: int = SIMILAR_MIN_BUYERS, **tuning: int
 ) -> DataFrame:
     """For each article, the ``k`` articles whose buyers overlap most with its own, by cosine."""
-    nearest = matrix.with_row_keys(nearest_rows(matrix, k, min_shared=min_buyers), "row", "article_id")
-    return matrix.with_row_keys(nearest, "other", "similar_id").select(
+    vectors = matrix.row_vectors().where(F.col("scale") >= min_buyers)
+    nearest = Index(vectors, k, min_shared=min_buyers, **tuning).search(vectors)
+    named = matrix.with_row(matrix.with_row(nearest, "query", "article_id"), "item", "similar_id")
+    return named.select(
         "article_id",
         "rank",
         "similar_id",
@@ -46,19 +48,24 @@ def similar_articles(
 
 
 def article_families(
-    matrix: SparseMatrix, min_buyers: int = FAMILY_MIN_BUYERS, one_in: int = FAMILY_COSINE_ONE_IN
+    matrix: SparseMatrix,
+    min_buyers: int = FAMILY_MIN_BUYERS,
+    one_in: int = FAMILY_COSINE_ONE_IN,
+    **tuning: int,
 ) -> DataFrame:
     """Each article's family: all articles that a chain of strong overlaps in buyers leads to.
 
     An overlap is strong with ``min_buyers`` shared buyers and a cosine of ``1 / one_in`` or more.
     A family is named after its lowest article ID.
     """
-    members = connected_components(spanning_links(matrix, min_buyers, one_in)).toDF("row", "root")
+    vectors = matrix.row_vectors().where(F.col("scale") >= min_buyers)
+    index = Index(vectors, None, min_score=BILLION // one_in, min_shared=min_buyers, **tuning)
+    strong = index.search(vectors).where(F.pow(F.col("dot") * one_in, 2) >= F.col("scale"))
+    members = connected_components(strong.select("query", "item")).toDF("row", "root")
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("family_size"))
-    families = matrix.with_row_keys(sizes, "root", "family_id")
-    articles = matrix.rows.join(matrix.side(members), "row", "left")
-    articles = articles.withColumn("root", F.coalesce("root", "row"))
-    return articles.join(matrix.side(families), "root", "left").select(
+    families = matrix.with_row(sizes, "root", "family_id")
+    articles = matrix.rows.join(members, "row", "left").withColumn("root", F.coalesce("root", "row"))
+    return articles.join(families, "root", "left").select(
         F.col("row_key").alias("article_id"),
         F.coalesce("family_id", "row_key").alias("family_id"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),

@@ -1,55 +1,46 @@
-"""User-based collaborative filtering: recommend what the most similar customers bought."""
+"""User-based collaborative filtering: recommend what the most similar customers bought.
+
+It is two searches. The first matches a customer's purchases with other customers' purchases. The
+second matches the resulting similarities with each article's buyers.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.functions.numbers import BILLION
-from retailrec.operators.matrix import SparseMatrix
-from retailrec.operators.ranking import rank_all, top_k
-from retailrec.operators.similarity import nearest_rows
-from retailrec.runtime import materialize, small_frame
-from retailrec.settings import LIST_LENGTH, NEIGHBOURS
+from retailrec.operators.search.index import CELL_COLUMNS, VETO, Index
+from retailrec.operators.search.matrix import SparseMatrix
+from retailrec.runtime import concurrently, stage
+from retailrec.settings import LIST_LENGTH, MIN_PURCHASES, NEIGHBOURS
 
 NEIGHBOUR_GRID = (20, 50, 100, 200, 300)
 QUICK_NEIGHBOURS = 20
-QUICK_CROWD_SIZE = 100
-
-# Accounts with more different articles than this, such as a store's walk-in account, are bulky.
-BULKY_WIDTH = 2_000
-BULKY_ACCOUNTS = 1_024
-PAGE_LENGTH = 32
 
 
-def customer_matrix(interactions: DataFrame) -> SparseMatrix:
-    """Customers as vectors of units per article, from stored or materialised interactions."""
-    return SparseMatrix.of(interactions, "customer_id", "article_id", "interaction_count")
+def customer_matrix(counts: DataFrame, min_purchases: int = MIN_PURCHASES) -> SparseMatrix:
+    """Active customers as vectors of units per article, from stored or materialised counts."""
+    return SparseMatrix.of(counts, "customer_id", "article_id", "interaction_count", min_purchases)
 
 
-def neighbours(matrix: SparseMatrix, targets: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
-    """The ``count`` most similar other customers of each target, by cosine."""
-    queries = matrix.rows_of(targets.select("customer_id"))
-    return _name_neighbours(matrix, nearest_rows(matrix, count, queries))
+def neighbours(
+    matrix: SparseMatrix, targets: DataFrame, count: int = NEIGHBOURS, **tuning: int
+) -> DataFrame:
+    """The ``count`` most similar other customers of each target; ``tuning`` goes to ``Index``."""
+    return _named(matrix, _nearest(matrix, targets, count, tuning))
 
 
-def quick_neighbours(matrix: SparseMatrix, count: int = QUICK_NEIGHBOURS) -> DataFrame:
-    """Nearly the best neighbours of every customer, with true similarities, for much less work.
+def quick_neighbours(matrix: SparseMatrix, count: int = QUICK_NEIGHBOURS, **tuning: int) -> DataFrame:
+    """Nearly the best neighbours of every customer, with their true similarities.
 
-    Of those who share only popular articles with a customer, just the buyers for whom one of
-    these articles matters most are considered.
+    Of those who share only best sellers with a customer, just the buyers to whom such an article
+    matters most are considered. A best seller then costs no more than any other article.
     """
-    nearest = nearest_rows(matrix, count, crowd_size=QUICK_CROWD_SIZE, exhaustive=False)
-    return _name_neighbours(matrix, nearest)
-
-
-def _name_neighbours(matrix: SparseMatrix, nearest: DataFrame) -> DataFrame:
-    named = matrix.with_row_keys(nearest, "row", "customer_id")
-    named = matrix.with_row_keys(named, "other", "neighbour_id")
-    similarity = (F.col("billionths") / BILLION).alias("similarity")
-    return named.select("customer_id", "rank", "neighbour_id", similarity)
+    vectors = matrix.row_vectors()
+    return _named(matrix, Index(vectors, count, **tuning).search(vectors, exhaustive=False))
 
 
 def recommend(
@@ -68,83 +59,52 @@ def recommend_for_grid(
     targets: DataFrame,
     grid: Sequence[int] = NEIGHBOUR_GRID,
     k: int = LIST_LENGTH,
-    *,
-    bulky_width: int = BULKY_WIDTH,
+    **tuning: int,
 ) -> DataFrame:
-    """The lists of ``recommend`` for each ``n_neighbours`` in the grid, from a single search."""
-    nearest = nearest_rows(matrix, max(grid), matrix.rows_of(targets.select("customer_id")))
-    fits_long = matrix.largest_value * max(grid) * BILLION < 2**63
-    weight = F.col("billionths").cast("long" if fits_long else "decimal(10, 0)")
-    voters = nearest.select("row", "other", F.col("rank").alias("place"), weight.alias("weight"))
-
-    scores = _scores(matrix, voters, grid, k, bulky_width)
-    bought = matrix.side(matrix.cells.select("row", "feature")).hint("shuffle_hash")
-    unbought = scores.join(bought, ["row", "feature"], "left_anti")
-    settings = [F.struct(F.lit(n).alias("n_neighbours"), _total(n).alias("total")) for n in grid]
-    candidates = unbought.select("row", "feature", F.inline(F.array(*settings))).where("total > 0")
-    lists = top_k(candidates, ["row", "n_neighbours"], [F.desc("total"), "feature"], k)
-
-    named = matrix.with_feature_keys(matrix.with_row_keys(lists, "row", "customer_id"), "article_id")
-    score = (F.col("total").cast("double") / BILLION).alias("score")
-    return named.select("n_neighbours", "customer_id", "rank", "article_id", score)
-
-
-def _total(count: int) -> Column:
-    return F.col(f"total_{count}")
+    """The lists of ``recommend`` for each ``n_neighbours`` in the grid; neighbours are found once."""
+    ballots, articles = concurrently(
+        targets.sparkSession,
+        lambda: _ballots(matrix, _nearest(matrix, targets, max(grid), tuning), grid),
+        lambda: Index(matrix.column_vectors(), k, self_search=False, **tuning),
+    )
+    lists = articles.search(ballots).withColumn("target", F.expr(f"query DIV {len(grid)}"))
+    lists = matrix.with_column(matrix.with_row(lists, "target", "customer_id"), "item", "article_id")
+    return lists.select(
+        F.lit(list(grid))[F.col("query") % len(grid)].alias("n_neighbours"),
+        "customer_id",
+        "rank",
+        "article_id",
+        (F.col("dot") / BILLION).alias("score"),
+    )
 
 
-def _vote(count: int) -> Column:
-    """What a neighbour's cell adds to a score, if the neighbour is among the first ``count``."""
-    counts = (F.col("place") <= count) & F.isnotnull("value")
-    return F.when(counts, F.col("weight") * F.col("value")).otherwise(0)
+def _nearest(matrix: SparseMatrix, targets: DataFrame, count: int, tuning: dict) -> DataFrame:
+    customers, queries = concurrently(
+        targets.sparkSession,
+        lambda: Index(matrix.row_vectors(), count, **tuning),
+        lambda: matrix.row_vectors(targets.select("customer_id")),
+    )
+    return customers.search(queries)
 
 
-def _add_up(votes: DataFrame, grid: Sequence[int]) -> DataFrame:
-    totals = (F.sum(_vote(count)).alias(f"total_{count}") for count in grid)
-    return votes.groupBy("row", "feature").agg(*totals)
+def _named(matrix: SparseMatrix, nearest: DataFrame) -> DataFrame:
+    named = matrix.with_row(matrix.with_row(nearest, "query", "customer_id"), "item", "neighbour_id")
+    similarity = (F.col("billionths") / BILLION).alias("similarity")
+    return named.select("customer_id", "rank", "neighbour_id", similarity)
 
 
-def _scores(
-    matrix: SparseMatrix, voters: DataFrame, grid: Sequence[int], k: int, bulky_width: int
-) -> DataFrame:
-    """Totals per target and article, one column per neighbour count, for all that can be listed.
+def _ballots(matrix: SparseMatrix, nearest: DataFrame, grid: Sequence[int]) -> DataFrame:
+    """A query per target and neighbour count: its keys are customers, its values similarities.
 
-    A bulky account may be everyone's neighbour, and copying its articles to each target would
-    cost customers times catalogue. Each target's bulkiest neighbour is therefore looked up
-    instead. Of the articles that no other neighbour bought, only its most bought can be listed.
+    The target's own key is a veto, which rules out what they have bought.
     """
-    cells = matrix.cells.select(F.col("row").alias("other"), "feature", "value")
-    bulky = _bulky_accounts(matrix, bulky_width)
-    if bulky is None:
-        return _add_up(matrix.multiply(voters, cells, "other"), grid)
-
-    voters = materialize(voters)
-    bulkiest = top_k(voters.join(bulky, "other"), ["row"], [F.desc("bulk"), "other"], 1)
-    bulkiest = materialize(bulkiest.select(voters.columns))
-    bulky_cells = cells.join(bulky, "other", "left_semi")
-
-    ordinary = voters.join(matrix.side(bulkiest), ["row", "other"], "left_anti")
-    votes = matrix.multiply(ordinary, cells, "other").unionByName(
-        _favourites(matrix, bulkiest, bulky_cells, k), allowMissingColumns=True
+    vote = F.struct(F.col("item").alias("key"), F.col("billionths").alias("value"))
+    veto = F.struct(F.col("query").alias("key"), F.lit(VETO).alias("value"))
+    cells = F.when(F.col("rank") == 1, F.array(vote, veto)).otherwise(F.array(vote))
+    voters = matrix.with_row(nearest.select("query", "rank", F.inline(cells)), "key", "height", "width")
+    voters = voters.select("*", F.posexplode(F.lit(list(grid))).alias("setting", "count"))
+    ballot = F.col("query") * len(grid) + F.col("setting")
+    ballots = voters.where(F.col("rank") <= F.col("count")).select(
+        ballot, "key", "value", F.lit(float(BILLION**2)), "height"
     )
-    scores = _add_up(votes, grid).join(matrix.side(bulkiest), "row", "left")
-    scores = scores.join(matrix.side(bulky_cells), ["other", "feature"], "left")
-    return scores.withColumns({f"total_{count}": _total(count) + _vote(count) for count in grid})
-
-
-def _bulky_accounts(matrix: SparseMatrix, bulky_width: int) -> DataFrame | None:
-    """A bounded number of the widest rows as ``other`` and ``bulk``; ``None`` if none is bulky."""
-    wide = matrix.rows.where(F.col("width") > bulky_width).select("row", "width")
-    widest = wide.toDF("other", "bulk").orderBy(F.desc("bulk"), "other").limit(BULKY_ACCOUNTS)
-    accounts = widest.collect()
-    return F.broadcast(small_frame(wide.sparkSession, accounts, widest.schema)) if accounts else None
-
-
-def _favourites(matrix: SparseMatrix, voters: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-    """Enough of each neighbour's most bought articles for ``k`` to be new to the target."""
-    ranked = rank_all(cells, ["other"], [F.desc("value"), "feature"])
-    paged = ranked.withColumn("page", F.floor((F.col("rank") - 1) / PAGE_LENGTH))
-    last_page = F.floor((F.col("width") + k - 1) / PAGE_LENGTH)
-    wanted = voters.join(matrix.side(matrix.rows.select("row", "width")), "row")
-    wanted = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
-    return wanted.join(matrix.side(paged), ["other", "page"]).select("row", "feature")
+    return stage(ballots.toDF(*CELL_COLUMNS))

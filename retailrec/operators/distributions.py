@@ -191,12 +191,9 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _pearson(a: str, b: str) -> Column:
-    """Spark's ``corr`` divides by zero on a constant column, so it is asked only if both vary."""
-
-    def varies(column: str, partner: str) -> Column:
-        paired = F.when(F.isnotnull(partner), F.col(column))
-        return F.min(paired) < F.max(paired)
-
+    """Spark's own ``corr`` fails on a constant column, where it divides by zero."""
+    x, y = F.when(F.isnotnull(b), F.col(a)), F.when(F.isnotnull(a), F.col(b))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     if a == b:
-        return F.when(varies(a, a), 1.0)
-    return F.when(varies(a, b) & varies(b, a), F.corr(a, b))
+        return F.when(both_vary, 1.0)
+    return F.when(both_vary, F.try_divide(F.covar_pop(a, b), F.stddev_pop(x) * F.stddev_pop(y)))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailrec.runtime import materialize, small_frame
+from retailrec.runtime import materialize, small_frame, stage
 
 Order = Sequence[Column | str]
 
@@ -69,9 +69,9 @@ def running_total(frame: DataFrame, group: Sequence[str], order: Order, weight:
 def with_serial(frame: DataFrame, order: Order, name: str = "serial") -> DataFrame:
     """Add a number that rises with the order, with gaps: a compact stand-in for a long key.
 
-    The result is materialised, so a lost executor cannot hand out different numbers.
+    The result is stored, so a lost executor cannot hand out different numbers.
     """
-    return materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return stage(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
 def _sorted_slices(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:

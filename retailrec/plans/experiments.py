@@ -12,12 +12,12 @@ from retailrec.functions.dates import date_literal
 from retailrec.models import reranker
 from retailrec.operators import campaigns, collaborative, evaluation, features, lists, popularity
 from retailrec.operators.cleaning import with_generation
-from retailrec.operators.matrix import SparseMatrix
 from retailrec.operators.popularity import SalesWindow
+from retailrec.operators.search.matrix import SparseMatrix
 from retailrec.operators.splitting import Holdout
 from retailrec.operators.star import Star
 from retailrec.plans import stages, tables
-from retailrec.runtime import concurrently, materialize, small_frame
+from retailrec.runtime import concurrently, materialize, small_frame, stage
 from retailrec.settings import Settings
 from retailrec.sources.warehouse import Warehouse
 
@@ -65,7 +65,8 @@ class Trial:
     @cached_property
     def matrix(self) -> SparseMatrix:
         """The interactions, prepared for neighbour search."""
-        return collaborative.customer_matrix(self.interactions)
+        counts = stage(features.purchase_counts(self.train))
+        return collaborative.customer_matrix(counts, self.settings.min_purchases)
 
     def segment_lists(self) -> DataFrame:
         """The popular list of each generation, and the global one."""

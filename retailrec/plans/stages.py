@@ -110,11 +110,9 @@ def recommend_popular(warehouse: Warehouse, settings: Settings) -> None:
 
 def recommend_collaborative(warehouse: Warehouse, settings: Settings) -> None:
     """Write each test customer's collaborative list."""
-    test = warehouse.read(tables.TEST)
-    matrix = collaborative.customer_matrix(warehouse.read(tables.INTERACTIONS))
-    recommended = collaborative.recommend(
-        matrix, target_customers(test), settings.neighbours, settings.list_length
-    )
+    interactions, test = warehouse.read(tables.INTERACTIONS), warehouse.read(tables.TEST)
+    matrix = collaborative.customer_matrix(interactions, settings.min_purchases)
+    recommended = collaborative.recommend(matrix, test, settings.neighbours, settings.list_length)
     warehouse.write(tables.COLLABORATIVE_LISTS, recommended)
 
 

@@ -17,8 +17,8 @@ def activity(source: str) -> str:
     GROUP BY customer_id"""
 
 
-def neighbours(count: int) -> str:
-    """Each test customer's nearest neighbours, found by comparing all who share an article."""
+def neighbours(count: int, targets: str = "test") -> str:
+    """Each target customer's nearest neighbours, found by comparing all who share an article."""
     return f"""
     WITH vectors AS (
         SELECT *, sum(interaction_count ** 2) OVER (PARTITION BY customer_id) AS squares FROM cells),
@@ -27,7 +27,8 @@ def neighbours(count: int) -> str:
             floor(sum(a.interaction_count * b.interaction_count) * 1e9
                 / sqrt(a.squares * b.squares) + 0.5)::BIGINT AS billionths
         FROM vectors AS a JOIN vectors AS b USING (article_id)
-        WHERE a.customer_id IN (SELECT customer_id FROM test) AND a.customer_id <> b.customer_id
+        WHERE a.customer_id IN (SELECT customer_id FROM {targets})
+            AND a.customer_id <> b.customer_id
         GROUP BY a.customer_id, b.customer_id, a.squares, b.squares)
     SELECT *,
         row_number() OVER (PARTITION BY customer_id ORDER BY billionths DESC, neighbour_id) AS rank

@@ -46,6 +46,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table.
+
+    That costs a little more to write. In return, readers skip columns and row groups, and Spark
+    knows the true size when it decides whether to broadcast the table.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "stage")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in memory for the actions inside the block. Lost parts are recomputed."""
