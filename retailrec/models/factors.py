@@ -10,8 +10,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailrec.operators.joins import for_each
 from retailrec.operators.ranking import rank_all, top_k
-from retailrec.runtime import concurrently, materialize, small_frame, task_count
+from retailrec.runtime import concurrently, materialize, small_frame, stage, task_count
 from retailrec.settings import LIST_LENGTH, SEED
 from retailrec.sources.schemas import FLOATS, STRING, schema
 from retailrec.sources.warehouse import Table, Warehouse
@@ -74,34 +75,48 @@ def recommend(
     falling length. All targets see the first page, and a later page only if its longest vector
     could still beat their ``k``-th score.
     """
-    articles = model.read(ARTICLE_FACTORS).withColumn("length", _length())
-    place = F.col("rank") - 1
-    articles = rank_all(articles, [], [F.desc("length"), "article_id"]).withColumns(
-        {"page": (place / page_length).cast("int"), "slot": (place % page_length).cast("int")}
+    articles, customers = concurrently(
+        model.spark,
+        lambda: _in_pages(model.read(ARTICLE_FACTORS), page_length),
+        lambda: _in_blocks(model.read(CUSTOMER_FACTORS).join(targets, "customer_id", "left_semi")),
     )
-    customers = materialize(model.read(CUSTOMER_FACTORS).join(targets, "customer_id", "left_semi"))
-    blocks = max(1, math.ceil(customers.count() / CUSTOMERS_PER_BLOCK))
-    customers = customers.withColumn("block", F.pmod(F.hash("customer_id"), blocks))
     bought = interactions.join(customers, "customer_id", "left_semi").join(articles, "article_id")
-    bought = materialize(bought.groupBy("customer_id", "page").agg(F.collect_list("slot").alias("bought")))
+    bought = stage(bought.groupBy("customer_id", "page").agg(F.collect_list("slot").alias("bought")))
 
     def best(scores: DataFrame) -> DataFrame:
         return top_k(scores, ["customer_id"], [F.desc("score"), "article_id"], k)
 
-    first = materialize(best(_score_pages(customers.withColumn("page", F.lit(0)), articles, bought, k)))
+    first = stage(best(_score_pages(for_each(customers, "page", [0]), articles, bought, k)))
     floors = first.where(F.col("rank") == k).select("customer_id", F.col("score").alias("floor"))
-    ceilings = articles.where("slot = 0 AND page > 0").agg(F.collect_list(F.struct("page", "length")))
-    hopeful = customers.join(floors, "customer_id", "left").withColumns(
-        {"reach": _length() * BOUND_SLACK, "ceilings": ceilings.scalar()}
-    )
-    worthwhile = F.filter(
-        "ceilings", lambda page: F.isnull("floor") | (page.length * F.col("reach") >= F.col("floor"))
-    )
-    further = _score_pages(hopeful.withColumn("page", F.explode(worthwhile["page"])), articles, bought, k)
+    further = _score_pages(_promising_pages(customers, floors, articles), articles, bought, k)
     lists = best(first.drop("rank").unionByName(further))
     return lists.select("customer_id", "rank", "article_id", "score")
 
 
+def _in_pages(articles: DataFrame, page_length: int) -> DataFrame:
+    ranked = rank_all(articles.withColumn("length", _length()), [], [F.desc("length"), "article_id"])
+    place = F.col("rank") - 1
+    return ranked.withColumns(
+        {"page": (place / page_length).cast("int"), "slot": (place % page_length).cast("int")}
+    )
+
+
+def _in_blocks(customers: DataFrame) -> DataFrame:
+    customers = stage(customers)
+    blocks = max(1, math.ceil(customers.count() / CUSTOMERS_PER_BLOCK))
+    return customers.withColumn("block", F.pmod(F.hash("customer_id"), blocks))
+
+
+def _promising_pages(customers: DataFrame, floors: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each customer with every later ``page`` on which a score could reach their floor."""
+    leaders = articles.where("slot = 0 AND page > 0")
+    ceilings = leaders.agg(F.collect_list(F.struct("page", "length"))).scalar()
+    hopeful = customers.join(floors, "customer_id", "left").fillna(-math.inf, ["floor"])
+    hopeful = hopeful.withColumns({"reach": _length() * BOUND_SLACK, "ceilings": ceilings})
+    pages = F.filter("ceilings", lambda page: page.length * F.col("reach") >= F.col("floor"))
+    return hopeful.withColumn("page", F.explode(pages["page"]))
+
+
 def _length() -> Column:
     return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
 
@@ -128,6 +143,7 @@ def _score_pages(asks: DataFrame, articles: DataFrame, bought: DataFrame, k: int
     tile, tasks = ["block", "page"], task_count(asks.sparkSession)
     customers = asks.join(bought, ["customer_id", "page"], "left")
     customers = customers.select(*tile, "customer_id", "factors", "bought").repartition(tasks, *tile)
+    # The aliases make these columns distinct from the customers', as a cogroup requires.
     pages = articles.join(asks.select(*(F.col(c).alias(c) for c in tile)).distinct(), "page")
     pages = pages.select(*tile, "slot", "article_id", "factors").repartition(tasks, *tile)
     tiles = customers.groupBy(tile).cogroup(pages.groupBy(tile))

@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailrec.runtime import materialize
+
 REGULARISATION = 1e-4
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 50
@@ -24,7 +26,7 @@ def train(examples: DataFrame, signals: Sequence[Column], label: str, path: str)
     blanks = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double"), F.array_repeat(F.lit(0.0), len(signals))
     )
-    rows = given.union(blanks).toDF("label", "signals")
+    rows = materialize(given.union(blanks).toDF("label", "signals"))
     regression = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
     model = regression.fit(rows.select("label", array_to_vector("signals").alias("features")))
     model.write().overwrite().save(path)

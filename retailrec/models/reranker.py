@@ -39,18 +39,18 @@ def candidates(
         *(F.count_if(F.col(f"units_{span}") > 0).alias(f"buyers_{span}") for span in SALES_SPANS),
     )
     repeats = pairs.join(targets, "customer_id", "left_semi").select(*PAIR, "own_units", "own_recency")
-    breadth = repeats.groupBy("customer_id").agg(F.count("*").alias("own_articles"))
+    breadth = pairs.groupBy("customer_id").agg(F.count("*").alias("own_articles"))
     offered = (
         popular.select(*PAIR, F.col("rank").alias("popular_rank"))
         .join(collaborative.select(*PAIR, F.col("score").alias("neighbour_score")), PAIR, "full")
         .join(repeats, PAIR, "full")
     )
-    return offered.join(articles, "article_id", "left").join(breadth, "customer_id", "left")
+    return offered.join(breadth, "customer_id", "left").join(articles, "article_id", "left")
 
 
 def train(offered: DataFrame, following_week: DataFrame, path: str) -> None:
     """Learn which ``candidates`` were bought in the week that followed, and save the model."""
-    logistic.train(materialize(mark_hits(offered, following_week)), _signals(), "is_hit", path)
+    logistic.train(mark_hits(offered, following_week), _signals(), "is_hit", path)
 
 
 def rerank(offered: DataFrame, path: str, k: int = LIST_LENGTH) -> DataFrame:

@@ -20,14 +20,10 @@ PROPAGATION_STEPS = 10
 STEPS_PER_CHECKPOINT = 4
 
 
-def ownership(purchases: DataFrame) -> DataFrame:
-    """Who has ever bought what: the distinct pairs of customer and article, materialised."""
-    return stage(purchases.select("customer_id", "article_id").distinct())
-
-
 def article_matrix(purchases: DataFrame) -> SparseMatrix:
     """Articles as vectors with a 1 for each of their buyers."""
-    entries = ownership(purchases).withColumn("bought", F.lit(1))
+    owned = stage(purchases.select("customer_id", "article_id").distinct())
+    entries = owned.withColumn("bought", F.lit(1))
     return SparseMatrix.of(entries, "article_id", "customer_id", "bought")
 
 
@@ -72,19 +68,17 @@ def article_families(
     )
 
 
-def infer_generations(
-    owned: DataFrame, customers: DataFrame, steps: int = PROPAGATION_STEPS
-) -> DataFrame:
-    """A ``weight`` per generation for each buyer whose ``age_group`` in ``customers`` is null.
+def infer_generations(purchases: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
+    """A ``weight`` per generation for each buyer whose purchases have a null ``age_group``.
 
     Buyers with a generation hold 1 for it; the others start out even. In each step an article
     takes the mean of its buyers, then each of the others takes the mean of their articles. What
     the known buyers add to an article never changes, so it is summed once, and the steps run on
-    the few pairs of ``owned`` that belong to the others.
+    the few pairs of customer and article that belong to the others.
     """
     labels = GENERATIONS.labels
     weights = [f"weight_{number}" for number in range(len(labels))]
-    pairs = owned.join(customers.select("customer_id", "age_group"), "customer_id")
+    pairs = materialize(purchases.select("customer_id", "age_group", "article_id").distinct())
     fixed_shares = (
         (F.count_if(F.col("age_group") == label) / F.count("*")).alias(f"fixed_{weight}")
         for label, weight in zip(labels, weights, strict=True)

@@ -3,7 +3,9 @@
 Plain popularity counts every purchase of the last three months alike, so it keeps recommending
 what a past campaign pushed and what is already fading. Here an article's score for a customer is
 
-    demand x seasonal lift x generation's taste x customer's liking for the colour.
+    demand x seasonal lift x generation's taste x customer's liking for the style,
+
+where a style is a colour within a range of the catalogue, such as navy in menswear.
 """
 
 from __future__ import annotations
@@ -19,14 +21,14 @@ from retailrec.functions.dates import date_literal
 from retailrec.functions.segments import GENERATIONS, NO_GENERATION, generation_or_none
 from retailrec.operators.ranking import top_k_distinct
 from retailrec.operators.splitting import days_before, trailing_window
-from retailrec.runtime import materialize
+from retailrec.runtime import concurrently, materialize, stage
 from retailrec.settings import LIST_LENGTH, WINDOW_DAYS
 
-ATTRIBUTES = ("prod_name", "product_type_name", "colour_group_name")
-COLOUR = "colour_group_name"
+STYLE = ("index_group_name", "colour_group_name")
+ATTRIBUTES = ("prod_name", "product_type_name", *STYLE)
 
 # A purchase counts half after this many days.
-HALF_LIFE_DAYS = 14
+HALF_LIFE_DAYS = 21
 
 # Days of no sales assumed before a launch, so that a single early sale is no trend.
 LAUNCH_CAUTION_DAYS = 3
@@ -38,8 +40,8 @@ SEASON_AHEAD_DAYS = 14
 
 # Purchases' worth of "like everyone else" that each estimate starts from.
 SEASON_PRIOR = 50
-GENERATION_PRIOR = 10
-COLOUR_PRIOR = 20
+GENERATION_PRIOR = 3
+STYLE_PRIOR = 100
 
 
 def recommend(
@@ -53,17 +55,23 @@ def recommend(
         as_of: The last day to learn from.
         k: Length of the lists, which hold one article per product name.
 
-    A liking can only raise a colour, and raises all its articles alike. A customer's best ``k``
-    are therefore among the best ``k`` overall and the best ``k`` of each colour they bought.
+    A liking can only raise a style, and raises all its articles alike. A customer's best ``k``
+    are therefore among the best ``k`` overall and the best ``k`` of each style they bought.
     """
-    outlook = materialize(article_outlook(sales, as_of))
     order = [F.desc("score"), "article_id"]
-    overall = top_k_distinct(outlook, ["age_group"], "prod_name", order, k)
-    by_colour = top_k_distinct(outlook, ["age_group", COLOUR], "prod_name", order, k)
 
+    def best_of_each_style() -> DataFrame:
+        outlook = article_outlook(sales, as_of)
+        return stage(top_k_distinct(outlook, ["age_group", *STYLE], "prod_name", order, k))
+
+    by_style, likings = concurrently(
+        sales.sparkSession,
+        best_of_each_style,
+        lambda: style_likings(trailing_window(sales, as_of, YEAR_DAYS)),
+    )
+    overall = top_k_distinct(by_style, ["age_group"], "prod_name", order, k)
     customers = customers.select("customer_id", generation_or_none().alias("age_group"))
-    likings = colour_likings(trailing_window(sales, as_of, YEAR_DAYS)).join(customers, "customer_id")
-    liked = likings.join(by_colour, ["age_group", COLOUR])
+    liked = likings.join(customers, "customer_id").join(by_style, ["age_group", *STYLE])
     liked = liked.withColumn("score", F.col("score") * F.col("liking"))
     general = customers.join(F.broadcast(overall), "age_group")
     columns = ["customer_id", "article_id", "prod_name", "score"]
@@ -73,7 +81,7 @@ def recommend(
 
 
 def article_outlook(sales: DataFrame, as_of: date | None) -> DataFrame:
-    """The ``score`` of each recently sold article in each ``age_group``, before colours count.
+    """The ``score`` of each recently sold article in each ``age_group``, before likings count.
 
     Demand is the weighted number of purchases over the weighted number of days since the
     article's first sale in the window, so a launch competes on the days that it has had.
@@ -108,7 +116,7 @@ def article_outlook(sales: DataFrame, as_of: date | None) -> DataFrame:
         for label, factor in {**tastes, NO_GENERATION: F.lit(1.0)}.items()
     ]
     articles = articles.withColumn("mix", mix)
-    return articles.select("article_id", "prod_name", COLOUR, F.inline(F.array(*scores)))
+    return articles.select("article_id", "prod_name", *STYLE, F.inline(F.array(*scores)))
 
 
 def _day_weights(daily: DataFrame) -> Column:
@@ -125,7 +133,8 @@ def _day_weights(daily: DataFrame) -> Column:
 def seasonal_lift(sales: DataFrame, as_of: date | None) -> DataFrame:
     """By what ``lift`` each product type's share of sales changed at this time last year.
 
-    This carries both the turn of the season and campaigns that come back every year.
+    This carries both the turn of the season and campaigns that come back every year. That year's
+    own launches are in it too, so only the square root of the change is trusted.
     """
     anniversary = days_before(as_of, YEAR_DAYS)
     span = SEASON_BEHIND_DAYS + SEASON_AHEAD_DAYS - 1
@@ -138,15 +147,14 @@ def seasonal_lift(sales: DataFrame, as_of: date | None) -> DataFrame:
     )
     growth = types.agg(F.try_divide(F.sum("ahead"), F.sum("behind"))).scalar()
     lift = (F.col("ahead") + SEASON_PRIOR) / (F.col("behind") * growth + SEASON_PRIOR)
-    return types.select("product_type_name", lift.alias("lift"))
+    return types.select("product_type_name", F.sqrt(lift).alias("lift"))
 
 
-def colour_likings(sales: DataFrame) -> DataFrame:
-    """How much likelier a customer is to choose a colour than if they had never bought it."""
-    bought = materialize(
-        sales.groupBy("customer_id", COLOUR).agg(F.count_distinct("article_id").alias("articles"))
-    )
+def style_likings(sales: DataFrame) -> DataFrame:
+    """How much likelier a customer is to choose a style than if they had never bought it."""
+    per_style = sales.groupBy("customer_id", *STYLE)
+    bought = materialize(per_style.agg(F.count_distinct("article_id").alias("articles")))
     everything = bought.agg(F.sum("articles")).scalar()
-    colours = bought.groupBy(COLOUR).agg((F.sum("articles") / everything).alias("share"))
-    liking = 1 + F.col("articles") / (COLOUR_PRIOR * F.col("share"))
-    return bought.join(colours, COLOUR).select("customer_id", COLOUR, liking.alias("liking"))
+    styles = stage(bought.groupBy(*STYLE).agg((F.sum("articles") / everything).alias("share")))
+    liking = 1 + F.col("articles") / (STYLE_PRIOR * F.col("share"))
+    return bought.join(styles, list(STYLE)).select("customer_id", *STYLE, liking.alias("liking"))

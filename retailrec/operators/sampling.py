@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailrec.operators.ranking import position, rank_all
-from retailrec.runtime import small_frame
+from retailrec.runtime import materialize, small_frame
 from retailrec.settings import COHORT_FRACTION, SEED
 from retailrec.sources import schemas
 
@@ -33,7 +33,10 @@ def sample_customers(
 
 def sample_rows(frame: DataFrame, size: int = PLOT_SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """``size`` rows, or all if there are fewer, with ``draw_no`` and ``population``."""
-    return stratified_sample(frame.withColumn("all", F.lit(True)), "all", size, seed).drop("all")
+    distinct = materialize(_count_copies(frame))
+    population = distinct.agg(F.sum("copies")).first()[0] or 0
+    limits = {"population": F.lit(population).cast("long"), "deadline": F.lit(_deadline(population, size))}
+    return _draw(distinct.withColumns(limits), frame.columns, [], size, seed)
 
 
 def stratified_sample(
@@ -43,7 +46,7 @@ def stratified_sample(
 
     Adds ``draw_no`` and the stratum's ``population``. Rows without a stratum are left out.
     """
-    return _draw(frame, stratum, _populations(frame, stratum), cap, seed)
+    return _draw_strata(frame, stratum, _populations(frame, stratum), cap, seed)
 
 
 def balanced_sample(
@@ -59,28 +62,35 @@ def balanced_sample(
     short = sorted(label for label, population in populations.items() if population < size)
     if short:
         raise ValueError(f"Cannot draw {size} rows: {stratum} {short} holds fewer")
-    return _draw(frame, stratum, populations, size, seed)
+    return _draw_strata(frame, stratum, populations, size, seed)
 
 
 def _populations(frame: DataFrame, stratum: str) -> dict:
     return dict(frame.dropna(subset=[stratum]).groupBy(stratum).count().collect())
 
 
-def _draw(frame: DataFrame, stratum: str, populations: dict, size: int, seed: int) -> DataFrame:
-    """Give every unit a random exponential arrival time and keep the ``size`` earliest.
+def _count_copies(frame: DataFrame) -> DataFrame:
+    return frame.groupBy(frame.columns).agg(F.count("*").alias("copies"))
 
-    Equal rows are counted rather than numbered. Of ``c`` copies the first arrives at rate ``c``,
-    the next at rate ``c - 1`` and so on, so no more than ``size`` of them are ever spelled out.
-    Units after a deadline cannot be drawn, which leaves little more than the sample to sort.
-    """
-    columns = frame.columns
+
+def _draw_strata(frame: DataFrame, stratum: str, populations: dict, size: int, seed: int) -> DataFrame:
     layout = schemas.schema(
         frame.select(stratum).schema, population=schemas.LONG, deadline=schemas.DOUBLE
     )
     limits = [(label, rows, _deadline(rows, size)) for label, rows in populations.items()]
     strata = F.broadcast(small_frame(frame.sparkSession, limits, layout))
+    return _draw(_count_copies(frame).join(strata, stratum), frame.columns, [stratum], size, seed)
+
 
-    distinct = frame.groupBy(columns).agg(F.count("*").alias("copies")).join(strata, stratum)
+def _draw(
+    distinct: DataFrame, columns: list[str], strata: list[str], size: int, seed: int
+) -> DataFrame:
+    """Give every unit a random exponential arrival time and keep the ``size`` earliest.
+
+    Equal rows are counted rather than numbered. Of ``c`` copies the first arrives at rate ``c``,
+    the next at rate ``c - 1`` and so on, so no more than ``size`` of them are ever spelled out.
+    Units after a deadline cannot be drawn, which leaves little more than the sample to sort.
+    """
     identity = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
     entrants = distinct.withColumn("identity", identity).where(_wait(F.lit(0)) <= F.col("deadline"))
 
@@ -90,7 +100,7 @@ def _draw(frame: DataFrame, stratum: str, populations: dict, size: int, seed: in
     units = units.withColumn("arrival", F.sum(_wait(F.col("copy"))).over(in_turn))
 
     in_time = units.where(F.col("arrival") <= F.col("deadline"))
-    drawn = in_time.withColumn("draw_no", position([stratum], ["arrival", *columns, "copy"]))
+    drawn = in_time.withColumn("draw_no", position(strata, ["arrival", *columns, "copy"]))
     return drawn.where(F.col("draw_no") <= size).select("draw_no", "population", *columns)
 
 
@@ -102,5 +112,5 @@ def _wait(copy: Column) -> Column:
 
 def _deadline(population: int, size: int) -> float:
     """A time by which ``size`` units have arrived, but for a chance below 1e-21."""
-    share = (size + 10 * math.sqrt(size) + 100) / population
+    share = (size + 10 * math.sqrt(size) + 100) / max(population, 1)
     return -math.log1p(-share) if share < 1 else math.inf

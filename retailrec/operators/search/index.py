@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from retailrec.functions.numbers import BILLION
 from retailrec.operators.ranking import rank_all, top_k
 from retailrec.operators.search import tally
-from retailrec.runtime import concurrently, small_frame, stage
+from retailrec.runtime import concurrently, small_frame, stage, task_count
 from retailrec.sources import schemas
 
 cloudpickle.register_pickle_by_value(tally)
@@ -80,7 +80,8 @@ class Index:
     ) -> None:
         crowded = items.where(F.col("height") > crowd_size).select("key", "height").distinct()
         crowded = crowded.orderBy(F.desc("height"), "key").limit(PROFILE_LENGTH)
-        keys = [row.key for row in crowded.collect()]
+        found, self._size = concurrently(items.sparkSession, crowded.collect, items.count)
+        keys = [row.key for row in found]
         self._items, self._part_size = items, part_size
         self._rules = tally.Tally(k, min_score, min_shared, self_search, len(keys))
         self._crowd = _Crowd(items, keys, self._rules) if keys else None
@@ -109,6 +110,8 @@ class Index:
 
     def _with_parts(self, probes: DataFrame) -> DataFrame:
         """Add into how many ``parts`` a query must be divided; null for all but the largest."""
+        if self._size <= self._part_size:
+            return probes.withColumn("parts", F.lit(None).cast("long"))
         parts = probes.groupBy("id").agg(F.ceil(F.sum("height") / self._part_size).alias("parts"))
         return probes.join(stage(parts.where("parts > 1")), "id", "left")
 
@@ -211,12 +214,9 @@ class _Crowd:
     def _asks(self, queries: DataFrame, profiles: DataFrame, exhaustive: bool) -> DataFrame:
         """The pages of crowded lists that each query has to read."""
         rules = self._rules
-        vetoed = F.sum(F.when(F.col("value") < 0, F.col("height")).otherwise(0))
-        telling = queries.where(F.col("key").isin(self._keys) | (F.col("value") < 0))
-        depths = telling.groupBy("id").agg((vetoed + (rules.k or 0) + 1).alias("depth"))
-        cells = self._cells(profiles.join(depths, "id"))
-        floor = F.lit(rules.min_score / BILLION)
+        cells, floor = self._cells(profiles), F.lit(rules.min_score / BILLION)
         if rules.k and rules.min_dot == 1:
+            cells = self._with_depth(cells, queries)
             cells = cells.join(F.broadcast(self._ladder), ["key", "depth"], "left")
             assured = F.max(F.col("weight") * F.col("rung")).over(Window.partitionBy("id"))
             floor = F.greatest(floor, assured)
@@ -232,12 +232,19 @@ class _Crowd:
         page = F.explode(F.sequence("first", "last")).alias("page")
         return wanted.select("id", "key", "scale", "profile", page)
 
+    def _with_depth(self, cells: DataFrame, queries: DataFrame) -> DataFrame:
+        """Add the ``depth`` at which a list holds ``k`` items that the query does not rule out."""
+        if self._rules.skip_self:
+            return cells.withColumn("depth", F.lit(self._rules.k + 1))
+        vetoed = queries.where("value < 0").groupBy("id").agg(F.sum("height").alias("vetoed"))
+        depth = F.coalesce("vetoed", F.lit(0)) + self._rules.k
+        return cells.join(vetoed, "id", "left").withColumn("depth", depth)
+
 
 def _pack(entries: DataFrame) -> DataFrame:
     """The entries of each key and page as parallel arrays, in rows of about ``PAGE_LENGTH``."""
     sheet = F.pmod(F.hash("id"), F.ceil(F.col("height") / PAGE_LENGTH)).alias("sheet")
-    packed = entries.groupBy("key", "page", sheet).agg(
-        F.collect_list(F.struct(*ENTRY_FIELDS)).alias("entries")
-    )
+    sheets = entries.repartition(task_count(entries.sparkSession), "key", "page").groupBy("key", "page", sheet)
+    packed = sheets.agg(F.collect_list(F.struct(*ENTRY_FIELDS)).alias("entries"))
     arrays = (F.col("entries")[field].alias(f"{field}s") for field in ENTRY_FIELDS)
     return packed.select("key", "page", *arrays).hint("shuffle_hash")

@@ -34,6 +34,13 @@ class MasterData:
         """All articles, cleaned."""
         return cleaning.clean_articles(self.raw_articles)
 
+    def occurring_in(self, purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The cleaned customers and the cleaned articles that have one of the purchases."""
+        return (
+            cleaning.referenced_by(self.customers, purchases, "customer_id"),
+            cleaning.referenced_by(self.articles, purchases, "article_id"),
+        )
+
 
 def with_articles(
     purchases: DataFrame, articles: DataFrame, how: str = "left", census: KeyCensus | None = None
@@ -79,14 +86,6 @@ class Star:
         """All purchases, clean or not, with the named columns; null where a key is unknown."""
         return self._join(self.purchases, attributes, "left")
 
-    def buyers(self) -> DataFrame:
-        """The cleaned customers who have a clean purchase."""
-        return cleaning.referenced_by(self.master.customers, self.sales(), "customer_id")
-
-    def sold_articles(self) -> DataFrame:
-        """The cleaned articles that have a clean purchase."""
-        return cleaning.referenced_by(self.master.articles, self.sales(), "article_id")
-
     def last_day(self) -> date | None:
         """The date of the last clean purchase."""
         return max(self._last_trading_days(0), default=None)

@@ -68,6 +68,12 @@ class Trial:
         counts = stage(features.purchase_counts(self.train))
         return collaborative.customer_matrix(counts, self.settings.min_purchases)
 
+    def store_split(self, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+        """Write train and test, and return the cleaned customers and articles that occur in them."""
+        stages.write_split(self.star.sales(), self.holdout, warehouse)
+        written = warehouse.read(tables.TRAIN).unionByName(warehouse.read(tables.TEST))
+        return self.star.master.occurring_in(written)
+
     def segment_lists(self) -> DataFrame:
         """The popular list of each generation, and the global one."""
         window = SalesWindow.before(self.holdout, self.settings.window_days)

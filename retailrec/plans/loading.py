@@ -17,7 +17,7 @@ from retailrec.operators.sampling import sample_customers
 from retailrec.operators.splitting import days_before, latest_date, trailing_window
 from retailrec.operators.star import MasterData, Star
 from retailrec.plans import tables
-from retailrec.runtime import concurrently
+from retailrec.runtime import concurrently, materialize
 from retailrec.settings import WINDOW_DAYS, Settings
 from retailrec.sources import filesystem
 from retailrec.sources.inputs import read_input, read_validated_input
@@ -94,7 +94,7 @@ def load_clean_star(input_dir: str, warehouse: Warehouse, settings: Settings) ->
 
 def ingest_purchase_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     """Write the lines that parse to a typed table, and the others to quarantine with a reason."""
-    parsed = parse_purchase_lines(lines)
+    parsed = materialize(parse_purchase_lines(lines))
     accepted, rejected = tables.ACCEPTED_LINES, tables.QUARANTINED_LINES
     warehouse.write_all(
         {

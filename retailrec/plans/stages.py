@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -52,20 +51,20 @@ def write_split(purchases: DataFrame, holdout: Holdout, warehouse: Warehouse) ->
 
 def build_features(warehouse: Warehouse, settings: Settings) -> None:
     """Write the four feature tables from the stored customers, articles and train."""
-    customers, articles, train = map(warehouse.read, (*tables.STAR[:2], tables.TRAIN))
-    write_features(customers, articles, train, latest_date(train), warehouse, settings)
+    customers, articles = warehouse.read(tables.CUSTOMERS), warehouse.read(tables.ARTICLES)
+    write_features(customers, articles, warehouse, settings, tables.FEATURES)
 
 
 def write_features(
     customers: DataFrame,
     articles: DataFrame,
-    train: DataFrame,
-    train_end: date | None,
     warehouse: Warehouse,
     settings: Settings,
-    wanted: Collection[Table] = tables.FEATURES,
+    wanted: Collection[Table],
 ) -> None:
-    """Write the wanted feature tables side by side."""
+    """Write the wanted feature tables side by side, from the stored train."""
+    train = warehouse.read(tables.TRAIN)
+    train_end = latest_date(train)
     recent = trailing_window(train, train_end, settings.window_days)
 
     def generation_popularity() -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +75,7 @@ class CustomerActivity(StatefulJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         sales = self.star.sales_among(arrivals)
-        new_pairs = sales.select("customer_id", "article_id").dropDuplicates()
+        new_pairs = _thin_out(sales.select("customer_id", "article_id")).dropDuplicates()
         events = sales.unionByName(new_pairs, allowMissingColumns=True)
         activity = events.groupBy("customer_id").agg(
             F.count("price").alias("total_purchases"),
@@ -91,6 +94,21 @@ class CustomerActivity(StatefulJob):
         return self.customers.read()
 
 
+def _thin_out(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch.
+
+    A streaming de-duplication merges nothing before its shuffle, so all copies of a very common
+    row would otherwise meet in one task.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class GenerationBestSellers(StatefulJob):
     """Each generation's best-selling articles in the window that ends on the latest date seen.
 

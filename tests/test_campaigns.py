@@ -8,12 +8,12 @@ from tests.support import frame, tuples
 
 TODAY = date(2024, 9, 1)
 SALES = """t_dat date, customer_id string, article_id string, prod_name string,
-    product_type_name string, colour_group_name string, age_group string"""
+    product_type_name string, index_group_name string, colour_group_name string, age_group string"""
 
 
 def sold(article, days_ago, buyers, kind="top", colour="black", by="shopper", group="Gen X"):
     return [
-        (TODAY - timedelta(days=ago), f"{by}{buyer}", article, article, kind, colour, group)
+        (TODAY - timedelta(days=ago), f"{by}{buyer}", article, article, kind, "all", colour, group)
         for ago in days_ago
         for buyer in range(buyers)
     ]
