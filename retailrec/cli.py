@@ -1,4 +1,4 @@
-"""The command line: run the whole job, one of its stages, or any single query."""
+"""The command line: run the whole job, one of its stages or a query, or look up lists."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from retailrec.errors import DataError
+from retailrec.plans.publishing import customer_documents
 from retailrec.plans.run import STAGE_NAMES, RecommendationRun
 from retailrec.queries import (
     distributions,
@@ -82,20 +83,33 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = available_queries()[options.name]
     writes_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, options.input, **({"output_dir": options.output} if writes_tables else {}))
+    destination = {"output_dir": options.output} if writes_tables else {}
+    result = query(spark, options.input, **destination)
     if options.output:
-        result = Warehouse(spark, f"{options.output}/results", options.format).store(options.name, result)
+        results = Warehouse(spark, f"{options.output}/results", options.format)
+        result = results.store(options.name, result)
     result.show(SHOWN_ROWS)
 
 
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.run_dir, options.table_format)
+    documents = dict(customer_documents(warehouse, options.customers).collect())
+    for customer_id in options.customers:
+        if customer_id in documents:
+            print(documents[customer_id])
+        else:
+            log.warning("No recommendations for customer %s", customer_id)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="retailrec", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    common = argparse.ArgumentParser(add_help=False)
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    common = argparse.ArgumentParser(add_help=False, parents=[cluster])
     common.add_argument("--input", required=True, help="folder of the input tables")
-    common.add_argument("--master", help="Spark master, unless spark-submit gives one")
 
     run = commands.add_parser("run", parents=[common], help="run the recommendation job")
     run.add_argument("--output", required=True, help="folder under which each run gets its own")
@@ -103,7 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=STAGE_NAMES, help="run only this stage")
     for field in fields(Settings):
         flag = "--" + field.name.replace("_", "-")
-        run.add_argument(flag, type=type(field.default), default=field.default, help="%(default)s")
+        kind = type(field.default)
+        run.add_argument(flag, type=kind, default=field.default, help="default: %(default)s")
     run.set_defaults(action=_run)
 
     query = commands.add_parser("query", parents=[common], help="run one query")
@@ -111,4 +126,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder for the result and any tables the query writes")
     query.add_argument("--format", choices=TABLE_FORMATS, default="parquet", help="of the result")
     query.set_defaults(action=_query)
+
+    lookup = commands.add_parser("lookup", parents=[cluster], help="print customers' lists as JSON")
+    lookup.add_argument("customers", nargs="+", metavar="CUSTOMER_ID")
+    lookup.add_argument("--run-dir", required=True, help="folder of a finished run")
+    lookup.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet")
+    lookup.set_defaults(action=_lookup)
     return parser

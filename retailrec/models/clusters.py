@@ -18,10 +18,13 @@ TOLERANCE = 0.01
 
 def are_separable(buyers: DataFrame) -> bool:
     """Whether at least two buyers differ, without which there is nothing to fit."""
-    return len(buyers.select("recency_days", "total_purchases", "avg_price").distinct().take(2)) == 2
+    points = buyers.select("recency_days", "total_purchases", "avg_price")
+    return len(points.distinct().take(2)) == 2
 
 
-def train(buyers: DataFrame, path: str, clusters: int = CLUSTERS, seed: int = SEED) -> PipelineModel:
+def train(
+    buyers: DataFrame, path: str, clusters: int = CLUSTERS, seed: int = SEED
+) -> PipelineModel:
     """Fit k-means to standardised logarithms, and save the scaling and the centres at ``path``."""
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     k_means = KMeans(

@@ -49,7 +49,8 @@ def train(interactions: DataFrame, model: Warehouse, seed: int = SEED) -> None:
         spark, lambda: numbered("customer_id", "user"), lambda: numbered("article_id", "item")
     )
     ratings = interactions.join(users, "customer_id").join(items, "article_id")
-    ratings = materialize(ratings.select("user", "item", F.log1p("interaction_count").alias("rating")))
+    rating = F.log1p("interaction_count").alias("rating")
+    ratings = materialize(ratings.select("user", "item", rating))
     als = ALS(rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARISATION, seed=seed)
     als.setImplicitPrefs(True).setAlpha(CONFIDENCE)
     als.setNumBlocks(min(task_count(spark), math.ceil(size / INTERACTIONS_PER_BLOCK)))
@@ -81,7 +82,8 @@ def recommend(
         lambda: _in_blocks(model.read(CUSTOMER_FACTORS).join(targets, "customer_id", "left_semi")),
     )
     bought = interactions.join(customers, "customer_id", "left_semi").join(articles, "article_id")
-    bought = stage(bought.groupBy("customer_id", "page").agg(F.collect_list("slot").alias("bought")))
+    slots = F.collect_list("slot").alias("bought")
+    bought = stage(bought.groupBy("customer_id", "page").agg(slots))
 
     def best(scores: DataFrame) -> DataFrame:
         return top_k(scores, ["customer_id"], [F.desc("score"), "article_id"], k)
@@ -94,7 +96,8 @@ def recommend(
 
 
 def _in_pages(articles: DataFrame, page_length: int) -> DataFrame:
-    ranked = rank_all(articles.withColumn("length", _length()), [], [F.desc("length"), "article_id"])
+    measured = articles.withColumn("length", _length())
+    ranked = rank_all(measured, [], [F.desc("length"), "article_id"])
     place = F.col("rank") - 1
     return ranked.withColumns(
         {"page": (place / page_length).cast("int"), "slot": (place % page_length).cast("int")}
@@ -142,7 +145,8 @@ def _score_pages(asks: DataFrame, articles: DataFrame, bought: DataFrame, k: int
 
     tile, tasks = ["block", "page"], task_count(asks.sparkSession)
     customers = asks.join(bought, ["customer_id", "page"], "left")
-    customers = customers.select(*tile, "customer_id", "factors", "bought").repartition(tasks, *tile)
+    customers = customers.select(*tile, "customer_id", "factors", "bought")
+    customers = customers.repartition(tasks, *tile)
     # The aliases make these columns distinct from the customers', as a cogroup requires.
     pages = articles.join(asks.select(*(F.col(c).alias(c) for c in tile)).distinct(), "page")
     pages = pages.select(*tile, "slot", "article_id", "factors").repartition(tasks, *tile)

@@ -27,13 +27,14 @@ def visits(purchases: DataFrame) -> DataFrame:
 def snapshots(history: DataFrame, days: Sequence[date | None]) -> DataFrame:
     """What was known of each buyer on each of the days, and whether they ``returned`` in a week."""
     dated = history.withColumn("as_of", F.explode(F.array(*map(date_literal, days))))
-    dated = dated.withColumn("ago", F.datediff("as_of", "t_dat")).where(F.col("ago") >= -HORIZON_DAYS)
+    dated = dated.withColumn("ago", F.datediff("as_of", "t_dat"))
     ago = F.col("ago")
 
     def past(name: str) -> Column:
         return F.when(ago >= 0, F.col(name))
 
-    customers = dated.groupBy("as_of", "customer_id").agg(
+    relevant = dated.where(ago >= -HORIZON_DAYS)
+    customers = relevant.groupBy("as_of", "customer_id").agg(
         F.min(past("ago")).alias("recency"),
         F.max(past("ago")).alias("tenure"),
         F.count(past("ago")).alias("visits"),

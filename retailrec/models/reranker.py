@@ -38,7 +38,8 @@ def candidates(
         F.count("*").alias("buyers"),
         *(F.count_if(F.col(f"units_{span}") > 0).alias(f"buyers_{span}") for span in SALES_SPANS),
     )
-    repeats = pairs.join(targets, "customer_id", "left_semi").select(*PAIR, "own_units", "own_recency")
+    repeats = pairs.select(*PAIR, "own_units", "own_recency")
+    repeats = repeats.join(targets, "customer_id", "left_semi")
     breadth = pairs.groupBy("customer_id").agg(F.count("*").alias("own_articles"))
     offered = (
         popular.select(*PAIR, F.col("rank").alias("popular_rank"))

@@ -60,7 +60,8 @@ def article_families(
     members = connected_components(strong.select("query", "item")).toDF("row", "root")
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("family_size"))
     families = matrix.with_row(sizes, "root", "family_id")
-    articles = matrix.rows.join(members, "row", "left").withColumn("root", F.coalesce("root", "row"))
+    articles = matrix.rows.join(members, "row", "left")
+    articles = articles.withColumn("root", F.coalesce("root", "row"))
     return articles.join(families, "root", "left").select(
         F.col("row_key").alias("article_id"),
         F.coalesce("family_id", "row_key").alias("family_id"),
@@ -86,7 +87,8 @@ def infer_generations(purchases: DataFrame, steps: int = PROPAGATION_STEPS) -> D
     articles = pairs.groupBy("article_id").agg(F.count("*").alias("buyers"), *fixed_shares)
     open_pairs = materialize(pairs.where(F.isnull("age_group")).join(articles, "article_id"))
 
-    beliefs = open_pairs.groupBy("customer_id").agg(*(F.lit(1 / len(labels)).alias(w) for w in weights))
+    even = dict.fromkeys(weights, F.lit(1 / len(labels)))
+    beliefs = open_pairs.select("customer_id").distinct().withColumns(even)
     article_means = [
         (F.max(f"fixed_{w}") + F.sum(F.col(w) / F.col("buyers"))).alias(w) for w in weights
     ]

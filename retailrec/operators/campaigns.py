@@ -104,7 +104,8 @@ def article_outlook(sales: DataFrame, as_of: date | None) -> DataFrame:
     )
     articles = articles.join(seasonal_lift(sales, as_of), "product_type_name", "left")
     exposure = 1 - F.pow(0.5, (F.col("age") + 1 + LAUNCH_CAUTION_DAYS) / HALF_LIFE_DAYS)
-    demand = F.col("sold") * math.log(2) / HALF_LIFE_DAYS / exposure * F.coalesce("lift", F.lit(1.0))
+    per_day = F.col("sold") * math.log(2) / HALF_LIFE_DAYS / exposure
+    demand = per_day * F.coalesce("lift", F.lit(1.0))
 
     def taste(place: int) -> Column:
         expected = F.col("sold") * F.col("mix")[place]

@@ -33,7 +33,9 @@ def neighbours(
     return _named(matrix, _nearest(matrix, targets, count, tuning))
 
 
-def quick_neighbours(matrix: SparseMatrix, count: int = QUICK_NEIGHBOURS, **tuning: int) -> DataFrame:
+def quick_neighbours(
+    matrix: SparseMatrix, count: int = QUICK_NEIGHBOURS, **tuning: int
+) -> DataFrame:
     """Nearly the best neighbours of every customer, with their true similarities.
 
     Of those who share only best sellers with a customer, just the buyers to whom such an article
@@ -61,14 +63,15 @@ def recommend_for_grid(
     k: int = LIST_LENGTH,
     **tuning: int,
 ) -> DataFrame:
-    """The lists of ``recommend`` for each ``n_neighbours`` in the grid; neighbours are found once."""
+    """The lists of ``recommend`` for each ``n_neighbours`` in the grid, from one search."""
     ballots, articles = concurrently(
         targets.sparkSession,
         lambda: _ballots(matrix, _nearest(matrix, targets, max(grid), tuning), grid),
         lambda: Index(matrix.column_vectors(), k, self_search=False, **tuning),
     )
     lists = articles.search(ballots).withColumn("target", F.expr(f"query DIV {len(grid)}"))
-    lists = matrix.with_column(matrix.with_row(lists, "target", "customer_id"), "item", "article_id")
+    lists = matrix.with_row(lists, "target", "customer_id")
+    lists = matrix.with_column(lists, "item", "article_id")
     return lists.select(
         F.lit(list(grid))[F.col("query") % len(grid)].alias("n_neighbours"),
         "customer_id",
@@ -88,7 +91,8 @@ def _nearest(matrix: SparseMatrix, targets: DataFrame, count: int, tuning: dict)
 
 
 def _named(matrix: SparseMatrix, nearest: DataFrame) -> DataFrame:
-    named = matrix.with_row(matrix.with_row(nearest, "query", "customer_id"), "item", "neighbour_id")
+    named = matrix.with_row(nearest, "query", "customer_id")
+    named = matrix.with_row(named, "item", "neighbour_id")
     similarity = (F.col("billionths") / BILLION).alias("similarity")
     return named.select("customer_id", "rank", "neighbour_id", similarity)
 
@@ -101,7 +105,8 @@ def _ballots(matrix: SparseMatrix, nearest: DataFrame, grid: Sequence[int]) -> D
     vote = F.struct(F.col("item").alias("key"), F.col("billionths").alias("value"))
     veto = F.struct(F.col("query").alias("key"), F.lit(VETO).alias("value"))
     cells = F.when(F.col("rank") == 1, F.array(vote, veto)).otherwise(F.array(vote))
-    voters = matrix.with_row(nearest.select("query", "rank", F.inline(cells)), "key", "height", "width")
+    voters = nearest.select("query", "rank", F.inline(cells))
+    voters = matrix.with_row(voters, "key", "height", fact="width")
     voters = voters.select("*", F.posexplode(F.lit(list(grid))).alias("setting", "count"))
     ballot = F.col("query") * len(grid) + F.col("setting")
     ballots = voters.where(F.col("rank") <= F.col("count")).select(

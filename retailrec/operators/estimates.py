@@ -73,7 +73,7 @@ def frequent_articles(purchases: DataFrame, share: float = FREQUENT_SHARE) -> Da
         F.sum("approx_purchases").alias("total_purchases"),
     )
     counted = together.select(F.inline("counts"), "total_purchases").dropna()
-    return counted.where(F.col("approx_purchases") >= F.col("total_purchases") * share)
+    return counted.where(F.col("approx_purchases") / F.col("total_purchases") >= share)
 
 
 def bootstrap_mean(values: ValueCounts, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:

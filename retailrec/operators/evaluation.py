@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retailrec.functions.numbers import percent
+from retailrec.operators.joins import for_each
 from retailrec.operators.ranking import position
 from retailrec.settings import LIST_LENGTH
 from retailrec.sources import schemas
@@ -70,9 +71,8 @@ def ground_truth(test: DataFrame) -> DataFrame:
         further = F.repeat(F.concat(F.lit(" "), entry.article_id), (entry["count"] - 1).cast("int"))
         return F.concat(entry.article_id, further)
 
-    return bags.withColumn("article_ids", F.array_join(F.transform("bag", spell_out), " ")).drop(
-        "bag"
-    )
+    line = F.array_join(F.transform("bag", spell_out), " ")
+    return bags.withColumn("article_ids", line).drop("bag")
 
 
 def basket_sizes(test: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,12 +80,6 @@ def basket_sizes(test: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return test.groupBy(*by, "customer_id").agg(F.count("*").alias("test_rows"))
 
 
-def for_each_variant(customers: DataFrame, label: str, variants: Column | Sequence) -> DataFrame:
-    """Each customer once per model or setting under comparison, given as an array or a list."""
-    variants = variants if isinstance(variants, Column) else F.lit(list(variants))
-    return customers.select(F.explode(variants).alias(label), "*")
-
-
 def mark_hits(lists: DataFrame, test: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Add ``is_hit``: whether the customer bought the listed article in test."""
     keys = [*on, "customer_id", "article_id"]
@@ -149,7 +143,7 @@ def compare(
     lists: DataFrame, test: DataFrame, label: str, variants: Column | Sequence, k: int = LIST_LENGTH
 ) -> DataFrame:
     """One row of measures per model or setting in the ``label`` column; none if test is empty."""
-    customers = for_each_variant(basket_sizes(test), label, variants)
+    customers = for_each(basket_sizes(test), label, variants)
     return summarise(customer_scores(mark_hits(lists, test), customers, [label], k), [label], k)
 
 
@@ -168,5 +162,5 @@ def catalogue_reach(lists: DataFrame, articles: DataFrame, models: Column | Sequ
     reached = placed.groupBy(keys).agg(
         F.count("*").alias("recommended_articles"), F.sum("count").alias("placements")
     )
-    reach = for_each_variant(sizes, "model_name", models).join(reached, keys, "left").fillna(0)
+    reach = for_each(sizes, "model_name", models).join(reached, keys, "left").fillna(0)
     return reach.withColumn("reach_pct", percent("recommended_articles", "catalogue_articles"))

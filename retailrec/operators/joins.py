@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.runtime import task_count
@@ -68,9 +68,10 @@ def lookup(
     return salted.join(dimension.withColumn("salt", every_salt), [key, "salt"], how).drop("salt")
 
 
-def for_each(frame: DataFrame, name: str, labels: Sequence) -> DataFrame:
-    """Repeat every row once for each of a few constant labels."""
-    return frame.withColumn(name, F.explode(F.lit(list(labels))))
+def for_each(frame: DataFrame, name: str, labels: Column | Sequence) -> DataFrame:
+    """Repeat every row once for each of a few labels, given as a list or an array."""
+    labels = labels if isinstance(labels, Column) else F.lit(list(labels))
+    return frame.select(F.explode(labels).alias(name), "*")
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

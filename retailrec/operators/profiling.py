@@ -42,7 +42,8 @@ def column_profile(frame: DataFrame) -> DataFrame:
     counted = without_nans(frame).agg(F.array(*columns).alias("columns"))
     missing = F.col("row_count") - F.col("filled_count")
     profile = counted.select(F.inline("columns")).withColumn("null_count", missing)
-    return profile.withColumn("null_pct", F.coalesce(percent("null_count", "row_count"), F.lit(0.0)))
+    share = F.coalesce(percent("null_count", "row_count"), F.lit(0.0))
+    return profile.withColumn("null_pct", share)
 
 
 def null_report(frame: DataFrame, *, only_affected: bool = False) -> DataFrame:

@@ -24,8 +24,8 @@ def position(group: Sequence[str], order: Order) -> Column:
 def top_k(frame: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, or of the whole frame, with their ``rank``.
 
-    Spark cuts every partition to ``k`` rows per group before the shuffle, so the size of a group
-    does not matter.
+    For a ``k`` of up to 1000, Spark cuts every partition to ``k`` rows per group before the
+    shuffle, so the size of a group does not matter.
     """
     if not group:
         return frame.orderBy(*order).limit(k).withColumn("rank", position([], order))
@@ -45,7 +45,10 @@ def top_k_distinct(
 
 
 def rank_all(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Give every row its ``rank`` within one of a few large groups, or within the whole frame."""
+    """Give every row its ``rank`` within one of a few large groups, or within the whole frame.
+
+    The rows are sorted into ranges that are numbered apart. Rows without a group are left out.
+    """
     slices = _sorted_slices(frame, group, order)
     sizes = slices.groupBy("slice", *group).agg(
         F.count("*").alias("size"), F.min("serial").alias("offset")

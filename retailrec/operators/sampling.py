@@ -35,7 +35,10 @@ def sample_rows(frame: DataFrame, size: int = PLOT_SAMPLE_SIZE, seed: int = SEED
     """``size`` rows, or all if there are fewer, with ``draw_no`` and ``population``."""
     distinct = materialize(_count_copies(frame))
     population = distinct.agg(F.sum("copies")).first()[0] or 0
-    limits = {"population": F.lit(population).cast("long"), "deadline": F.lit(_deadline(population, size))}
+    limits = {
+        "population": F.lit(population).cast("long"),
+        "deadline": F.lit(_deadline(population, size)),
+    }
     return _draw(distinct.withColumns(limits), frame.columns, [], size, seed)
 
 
@@ -73,7 +76,9 @@ def _count_copies(frame: DataFrame) -> DataFrame:
     return frame.groupBy(frame.columns).agg(F.count("*").alias("copies"))
 
 
-def _draw_strata(frame: DataFrame, stratum: str, populations: dict, size: int, seed: int) -> DataFrame:
+def _draw_strata(
+    frame: DataFrame, stratum: str, populations: dict, size: int, seed: int
+) -> DataFrame:
     layout = schemas.schema(
         frame.select(stratum).schema, population=schemas.LONG, deadline=schemas.DOUBLE
     )

@@ -56,7 +56,7 @@ class Index:
     """Items, prepared for one kind of search.
 
     Args:
-        items: Stored cells with positive values.
+        items: Stored cells with positive values, whose keys are numbers from 0 up.
         k: Matches to find per query. With ``None`` all matches count, except that one item stands
             for all that are interchangeable with it, which suffices to tell what is connected.
         min_score: The lowest score of a match, in billionths.
@@ -102,11 +102,11 @@ class Index:
     def messages(self, queries: DataFrame, *, exhaustive: bool = True) -> DataFrame:
         """The query cells with the item lists they must see, whose lengths are a search's cost."""
         if self._crowd:
-            probes, lists = self._crowd.probes_and_lists(queries, self._items, exhaustive)
+            probes, entries = self._crowd.rewrite(queries, self._items, exhaustive)
         else:
-            blank = {"profile": F.expr(NO_PROFILE), "page": F.lit(0)}
-            probes, lists = queries.withColumns(blank), _pack(self._items.withColumns(blank))
-        return self._with_parts(probes).join(lists, ["key", "page"])
+            blank = {"profile": F.expr(NO_PROFILE)}
+            probes, entries = queries.withColumns(blank), self._items.withColumns(blank)
+        return self._with_parts(probes).join(_pack(entries), "key")
 
     def _with_parts(self, probes: DataFrame) -> DataFrame:
         """Add into how many ``parts`` a query must be divided; null for all but the largest."""
@@ -144,24 +144,18 @@ class _Crowd:
         self._profiles = self._profiles_of(items)
         self._can_match_alone = len(keys) >= rules.min_dot
         if self._can_match_alone:
-            self._ranked, self._ladder = concurrently(spark, self._by_reach, self._by_weight)
+            self._ranked = self._by_reach()
 
-    def probes_and_lists(
+    def rewrite(
         self, queries: DataFrame, items: DataFrame, exhaustive: bool
     ) -> tuple[DataFrame, DataFrame]:
-        """Both sides of the search. Page 0 is an uncrowded key's whole list."""
-        if self._rules.skip_self:
-            profiles = self._profiles
-        else:
-            profiles = self._profiles_of(queries)
+        """Both sides' cells with their profiles, and with pages in the place of crowded keys."""
+        profiles = self._profiles if queries is items else self._profiles_of(queries)
         probes, entries = self._uncrowded(queries, profiles), self._uncrowded(items, self._profiles)
-        if self._can_match_alone:
-            # Crowded pages only name their items; the values are already in the profiles.
-            filler = {"value": F.lit(0), "height": F.lit(PAGE_LENGTH)}
-            asks = stage(self._asks(queries, profiles, exhaustive))
-            probes = probes.unionByName(asks.withColumns(filler))
-            entries = entries.unionByName(self._ranked.withColumns(filler).drop("reach"))
-        return probes, _pack(entries)
+        if not self._can_match_alone:
+            return probes, entries
+        asks = stage(self._asks(queries, profiles, exhaustive))
+        return probes.unionByName(_page_cells(asks)), entries.unionByName(_page_cells(self._ranked))
 
     def _profiles_of(self, cells: DataFrame) -> DataFrame:
         """``id``, ``scale`` and ``profile`` of the vectors with a crowded key, in tier order."""
@@ -172,8 +166,7 @@ class _Crowd:
     def _uncrowded(self, cells: DataFrame, profiles: DataFrame) -> DataFrame:
         cells = cells.where(~F.col("key").isin(self._keys))
         profile = F.coalesce("profile", F.expr(NO_PROFILE))
-        joined = cells.join(profiles.drop("scale"), "id", "left")
-        return joined.withColumns({"profile": profile, "page": F.lit(0)})
+        return cells.join(profiles.drop("scale"), "id", "left").withColumn("profile", profile)
 
     def _cells(self, profiles: DataFrame) -> DataFrame:
         """The crowded cells that can be the least crowded of those that a match shares.
@@ -187,7 +180,7 @@ class _Crowd:
         squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
         return cells.select(
             *profiles.columns,
-            F.lit(self._keys)[F.col("cell.tier")].cast("long").alias("key"),
+            "cell.tier",
             (F.col("cell.value") / F.sqrt("scale")).alias("weight"),
             F.sqrt(squares / F.col("scale")).alias("reach"),
         )
@@ -202,14 +195,14 @@ class _Crowd:
         if self._rules.skip_self:
             needed = (self._rules.k or 0) + 1
             profiles = top_k(profiles, ["scale", "profile"], ["id"], needed).drop("rank")
-        ranked = rank_all(self._cells(profiles).drop("weight"), ["key"], [F.desc("reach"), "id"])
+        ranked = rank_all(self._cells(profiles).drop("weight"), ["tier"], [F.desc("reach"), "id"])
         return ranked.withColumn("page", F.ceil(F.col("rank") / PAGE_LENGTH)).drop("rank")
 
-    def _by_weight(self) -> DataFrame:
+    def _ladder(self) -> DataFrame:
         """The weight (``rung``) that ``depth`` items of a key have at least, for small depths."""
-        cells = self._cells(self._profiles).select("key", "id", "weight")
-        heaviest = top_k(cells, ["key"], [F.desc("weight"), "id"], LADDER_LENGTH)
-        return stage(heaviest.select("key", "rank", "weight").toDF("key", "depth", "rung"))
+        cells = self._cells(self._profiles).select("tier", "id", "weight")
+        heaviest = top_k(cells, ["tier"], [F.desc("weight"), "id"], LADDER_LENGTH)
+        return F.broadcast(heaviest.select("tier", "rank", "weight").toDF("tier", "depth", "rung"))
 
     def _asks(self, queries: DataFrame, profiles: DataFrame, exhaustive: bool) -> DataFrame:
         """The pages of crowded lists that each query has to read."""
@@ -217,7 +210,7 @@ class _Crowd:
         cells, floor = self._cells(profiles), F.lit(rules.min_score / BILLION)
         if rules.k and rules.min_dot == 1:
             cells = self._with_depth(cells, queries)
-            cells = cells.join(F.broadcast(self._ladder), ["key", "depth"], "left")
+            cells = cells.join(self._ladder(), ["tier", "depth"], "left")
             assured = F.max(F.col("weight") * F.col("rung")).over(Window.partitionBy("id"))
             floor = F.greatest(floor, assured)
         # A slightly lower score may round to the same number of billionths and win the tie.
@@ -225,12 +218,12 @@ class _Crowd:
 
         # Each chapter is twice as long as the one before, so a key has a few dozen at most.
         pages = self._ranked if exhaustive else self._ranked.where("page = 1")
-        chapters = pages.groupBy("key", F.length(F.bin("page"))).agg(
+        chapters = pages.groupBy("tier", F.length(F.bin("page"))).agg(
             F.max("reach").alias("best"), F.min("page").alias("first"), F.max("page").alias("last")
         )
-        wanted = cells.join(F.broadcast(chapters), "key").where("best >= needed")
+        wanted = cells.join(F.broadcast(chapters), "tier").where("best >= needed")
         page = F.explode(F.sequence("first", "last")).alias("page")
-        return wanted.select("id", "key", "scale", "profile", page)
+        return wanted.select("id", "tier", "scale", "profile", page)
 
     def _with_depth(self, cells: DataFrame, queries: DataFrame) -> DataFrame:
         """Add the ``depth`` at which a list holds ``k`` items that the query does not rule out."""
@@ -241,10 +234,20 @@ class _Crowd:
         return cells.join(vetoed, "id", "left").withColumn("depth", depth)
 
 
+def _page_cells(paged: DataFrame) -> DataFrame:
+    """Each page of a crowded list as a key of its own, a negative one to keep it apart.
+
+    Its cells only bring queries and items together; their values are already in the profiles.
+    """
+    key = -(F.col("page") * PROFILE_LENGTH + F.col("tier"))
+    cells = paged.select("id", key, F.lit(0), "scale", F.lit(PAGE_LENGTH), "profile")
+    return cells.toDF(*CELL_COLUMNS, "profile")
+
+
 def _pack(entries: DataFrame) -> DataFrame:
-    """The entries of each key and page as parallel arrays, in rows of about ``PAGE_LENGTH``."""
-    sheet = F.pmod(F.hash("id"), F.ceil(F.col("height") / PAGE_LENGTH)).alias("sheet")
-    sheets = entries.repartition(task_count(entries.sparkSession), "key", "page").groupBy("key", "page", sheet)
+    """The entries of each key as parallel arrays, in rows of about ``PAGE_LENGTH`` at most."""
+    sheet = F.pmod(F.hash("id"), F.ceil(F.col("height") / PAGE_LENGTH))
+    sheets = entries.repartition(task_count(entries.sparkSession), "key").groupBy("key", sheet)
     packed = sheets.agg(F.collect_list(F.struct(*ENTRY_FIELDS)).alias("entries"))
     arrays = (F.col("entries")[field].alias(f"{field}s") for field in ENTRY_FIELDS)
-    return packed.select("key", "page", *arrays).hint("shuffle_hash")
+    return packed.select("key", *arrays).hint("shuffle_hash")

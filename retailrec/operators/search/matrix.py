@@ -58,17 +58,20 @@ class SparseMatrix:
         cells = self.cells
         if keys is not None:
             named = self.rows.join(keys.toDF("row_key").distinct(), "row_key", "left_semi")
-            cells = cells.join(stage(named.select("row")), "row", "left_semi")
+            cells = stage(cells.join(named, "row", "left_semi"))
         return cells.select("row", "column", "value", "squares", "height").toDF(*CELL_COLUMNS)
 
     def column_vectors(self) -> DataFrame:
         """The columns as cells that score by plain dot product."""
         return self.cells.select("column", "row", "value", F.lit(1.0), "width").toDF(*CELL_COLUMNS)
 
-    def with_row(self, frame: DataFrame, number: str, name: str, fact: str = "row_key") -> DataFrame:
+    def with_row(
+        self, frame: DataFrame, number: str, name: str, fact: str = "row_key"
+    ) -> DataFrame:
         """Add, as ``name``, the key or another fact of the row numbered in a column."""
         return frame.join(self.rows.select("row", fact).toDF(number, name), number, "left")
 
     def with_column(self, frame: DataFrame, number: str, name: str) -> DataFrame:
         """Add, as ``name``, the key of the matrix column numbered in a column."""
-        return frame.join(self.columns.select("column", "column_key").toDF(number, name), number, "left")
+        keys = self.columns.select("column", "column_key").toDF(number, name)
+        return frame.join(keys, number, "left")

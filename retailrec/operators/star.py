@@ -119,5 +119,6 @@ class Star:
         articles = master.articles if of_article else cleaning.pad_article_ids(master.raw_articles)
         customers = customers.select("customer_id", *of_customer)
         joined = with_customers(purchases, customers, how, self._census)
-        joined = with_articles(joined, articles.select("article_id", *of_article), how, self._census)
+        articles = articles.select("article_id", *of_article)
+        joined = with_articles(joined, articles, how, self._census)
         return joined.select(*purchases.columns, *attributes)

@@ -68,8 +68,17 @@ class Trial:
         counts = stage(features.purchase_counts(self.train))
         return collaborative.customer_matrix(counts, self.settings.min_purchases)
 
+    @cached_property
+    def stored_test(self) -> DataFrame:
+        """The customers and articles of ``test``, stored for those who read it more than once."""
+        return stage(self.test.select("customer_id", "article_id"))
+
+    def matrix_and_test(self) -> list:
+        """The two inputs of collaborative filtering, prepared side by side."""
+        return concurrently(self.test.sparkSession, lambda: self.matrix, lambda: self.stored_test)
+
     def store_split(self, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-        """Write train and test, and return the cleaned customers and articles that occur in them."""
+        """Write train and test; returns the cleaned customers and articles that occur in them."""
         stages.write_split(self.star.sales(), self.holdout, warehouse)
         written = warehouse.read(tables.TRAIN).unionByName(warehouse.read(tables.TEST))
         return self.star.master.occurring_in(written)
@@ -85,7 +94,7 @@ class Trial:
 
     def collaborative(self) -> DataFrame:
         """The collaborative list of each test customer."""
-        return collaborative.recommend(self.matrix, self.test, self.settings.neighbours, self.k)
+        return collaborative.recommend(*self.matrix_and_test(), self.settings.neighbours, self.k)
 
     def campaign_aware(self) -> DataFrame:
         """The campaign-aware list of each test customer."""
@@ -101,8 +110,9 @@ def tune_neighbours(
     trial: Trial, warehouse: Warehouse, grid: Sequence[int] = collaborative.NEIGHBOUR_GRID
 ) -> DataFrame:
     """Score the collaborative model for each neighbour count, and write the best one's lists."""
-    grid, label, test = sorted(set(grid)), "n_neighbours", materialize(trial.test)
-    candidates = materialize(collaborative.recommend_for_grid(trial.matrix, test, grid, trial.k))
+    grid, label = sorted(set(grid)), "n_neighbours"
+    matrix, test = trial.matrix_and_test()
+    candidates = materialize(collaborative.recommend_for_grid(matrix, test, grid, trial.k))
     comparison = evaluation.compare(candidates, test, label, grid, trial.k)
     comparison = evaluation.flag_best(comparison, label, trial.k)
     rows = comparison.collect()
@@ -168,7 +178,7 @@ def learned_reranking(star: Star, model_path: str, settings: Settings | None = N
         )
 
     def learn() -> None:
-        reranker.train(offers(rehearsal, base_lists(rehearsal)), rehearsal.test, model_path)
+        reranker.train(offers(rehearsal, base_lists(rehearsal)), rehearsal.stored_test, model_path)
 
     def prepare() -> tuple[dict[str, DataFrame], DataFrame]:
         base = base_lists(final)
@@ -177,5 +187,5 @@ def learned_reranking(star: Star, model_path: str, settings: Settings | None = N
     _, (base, offered) = concurrently(spark, learn, prepare)
     reranked = materialize(reranker.rerank(offered, model_path, final.k))
     rivals = {"learned": reranked, "hybrid": lists.blend(base, final.k), "popular": base["popular"]}
-    stages.report_quality(rivals, final.test, final.k)
+    stages.report_quality(rivals, final.stored_test, final.k)
     return reranked

@@ -19,7 +19,7 @@ from retailrec.operators.star import MasterData, Star
 from retailrec.plans import tables
 from retailrec.runtime import concurrently, materialize
 from retailrec.settings import WINDOW_DAYS, Settings
-from retailrec.sources import filesystem
+from retailrec.sources import csv_files, filesystem, schemas
 from retailrec.sources.inputs import read_input, read_validated_input
 from retailrec.sources.purchase_lines import parse_purchase_lines
 from retailrec.sources.warehouse import Warehouse
@@ -71,8 +71,7 @@ def load_clean_star(input_dir: str, warehouse: Warehouse, settings: Settings) ->
     are not written.
     """
     spark = warehouse.spark
-    if filesystem.qualified(spark, input_dir) == filesystem.qualified(spark, warehouse.folder):
-        raise RunError(f"The output folder must not be the input folder {input_dir}")
+    _protect_inputs(input_dir, warehouse)
     raw_customers, raw_articles, raw_purchases = validated_inputs(spark, input_dir)
     customers = cleaning.clean_customers(raw_customers)
     customers = sample_customers(customers, settings.sample_fraction, settings.seed)
@@ -92,6 +91,21 @@ def load_clean_star(input_dir: str, warehouse: Warehouse, settings: Settings) ->
     return StarLoad(customers, rows)
 
 
+def export_and_reload(input_dir: str, name: str, warehouse: Warehouse) -> DataFrame:
+    """Write a raw input table as header CSV, and return it as read back from those files."""
+    _protect_inputs(input_dir, warehouse)
+    spark, path = warehouse.spark, f"{warehouse.folder}/{name}.csv"
+    csv_files.write_csv(read_input(spark, input_dir, name), path)
+    return csv_files.read_csv(spark, path, schemas.INPUTS[name])
+
+
+def _protect_inputs(input_dir: str, warehouse: Warehouse) -> None:
+    """Outputs bear the names of the inputs, and would replace them in the same folder."""
+    spark = warehouse.spark
+    if filesystem.qualified(spark, input_dir) == filesystem.qualified(spark, warehouse.folder):
+        raise RunError(f"The output folder must not be the input folder {input_dir}")
+
+
 def ingest_purchase_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     """Write the lines that parse to a typed table, and the others to quarantine with a reason."""
     parsed = materialize(parse_purchase_lines(lines))

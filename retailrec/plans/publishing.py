@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailrec.functions.segments import generation_or_none
 from retailrec.operators import popularity, serving
 from retailrec.operators.cleaning import with_generation
-from retailrec.operators.lists import to_arrays
+from retailrec.operators.lists import stack, to_arrays
 from retailrec.operators.star import Star
+from retailrec.plans import tables
 from retailrec.runtime import materialize
 from retailrec.settings import Settings
 from retailrec.sources import schemas
 from retailrec.sources.versioned import VersionedTable
-from retailrec.sources.warehouse import Table, replacing_writer
+from retailrec.sources.warehouse import Table, Warehouse, replacing_writer
 
 PREDICTIONS = Table(
     "predictions", schemas.schema(customer_id=schemas.STRING, predictions=schemas.STRING)
@@ -39,6 +42,13 @@ def publish_predictions(star: Star, table: VersionedTable, settings: Settings) -
     table.replace(predictions, table.next_version())
 
 
+def customer_documents(warehouse: Warehouse, customer_ids: Sequence[str]) -> DataFrame:
+    """The hybrid lists of a finished run for a few customers, as JSON; unknown IDs give no row."""
+    lists = warehouse.read(tables.HYBRID_LISTS).where(F.col("customer_id").isin(*customer_ids))
+    documents = serving.documents(stack({"hybrid": lists}), warehouse.read(tables.ARTICLES))
+    return documents.select("customer_id", "document")
+
+
 def export_documents(lists: DataFrame, articles: DataFrame, folder: str) -> DataFrame:
     """Replace the JSON lines under ``<folder>/documents``, one folder per model; returns them."""
     documents = materialize(serving.documents(lists, articles))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from retailrec.functions.segments import GENERATIONS, generation_or_none
 from retailrec.operators import evaluation, lists
 from retailrec.operators.collaborative import NEIGHBOUR_GRID
+from retailrec.operators.joins import for_each
 from retailrec.plans import experiments, stages
 from retailrec.plans.experiments import Trial
-from retailrec.plans.loading import open_catalogue, open_star
+from retailrec.plans.loading import open_catalogue, open_lists, open_star
 from retailrec.runtime import materialize
 from retailrec.sources.inputs import read_input
 from retailrec.sources.warehouse import output_warehouse
@@ -43,6 +44,13 @@ def evaluate_models(
     return stages.publish_comparison(comparison, output_warehouse(spark, output_dir), "model_name")
 
 
+def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed articles that their customer went on to buy in the held-out week."""
+    test = Trial(open_star(spark, data_dir)).test
+    hits = evaluation.mark_hits(open_lists(spark, data_dir), test).where("is_hit")
+    return hits.select(*lists.PER_MODEL, "rank", "article_id")
+
+
 def customer_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's scores for each test customer, with the hits behind them."""
     submitted = read_input(spark, data_dir, "ranked_lists")
@@ -61,7 +69,7 @@ def metrics_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scores(submitted: DataFrame, test: DataFrame, *attributes: str) -> DataFrame:
     test = materialize(test.select("customer_id", "article_id", *attributes))
     customers = evaluation.basket_sizes(test, attributes)
-    customers = evaluation.for_each_variant(customers, "model_name", lists.model_names(submitted))
+    customers = for_each(customers, "model_name", lists.model_names(submitted))
     marked = evaluation.mark_hits(lists.normalise_lists(submitted), test)
     return evaluation.customer_scores(marked, customers, ["model_name"])
 
@@ -70,7 +78,9 @@ def catalogue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each range of the catalogue each model ever recommends."""
     submitted = read_input(spark, data_dir, "ranked_lists")
     return evaluation.catalogue_reach(
-        lists.normalise_lists(submitted), open_catalogue(spark, data_dir), lists.model_names(submitted)
+        lists.normalise_lists(submitted),
+        open_catalogue(spark, data_dir),
+        lists.model_names(submitted),
     )
 
 

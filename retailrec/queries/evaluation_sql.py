@@ -10,6 +10,9 @@ SELECT customer_id, count(*) AS test_rows, count(DISTINCT article_id) AS unique_
     string_agg(article_id, ' ' ORDER BY article_id) AS article_ids
 FROM test GROUP BY customer_id"""
 
+RECOMMENDATION_HITS = f"""{WITH_TABLES}
+SELECT lists.* FROM lists SEMI JOIN test USING (customer_id, article_id)"""
+
 _WITH_SCORES = f"{WITH_TABLES}, scored AS ({scores('lists', models='ranked_lists')})"
 
 CUSTOMER_RANKING_METRICS = f"{_WITH_SCORES} SELECT * FROM scored"

@@ -2,7 +2,7 @@
 
 from retailrec.queries.common_sql import WITH_TABLES, generation, known
 
-GENERATION_NAMES = "(VALUES ('Gen Z'), ('Millennials'), ('Gen X'), ('Seniors')) AS names (age_group)"
+GENERATION_NAMES = "(VALUES ('Gen Z'), ('Millennials'), ('Gen X'), ('Seniors')) names (age_group)"
 
 
 def activity(source: str) -> str:
@@ -21,7 +21,8 @@ def neighbours(count: int, targets: str = "test") -> str:
     """Each target customer's nearest neighbours, found by comparing all who share an article."""
     return f"""
     WITH vectors AS (
-        SELECT *, sum(interaction_count ** 2) OVER (PARTITION BY customer_id) AS squares FROM cells),
+        SELECT *, sum(interaction_count ** 2) OVER (PARTITION BY customer_id) AS squares
+        FROM cells),
     pairs AS (
         SELECT a.customer_id, b.customer_id AS neighbour_id,
             floor(sum(a.interaction_count * b.interaction_count) * 1e9

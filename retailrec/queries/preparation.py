@@ -16,7 +16,7 @@ from retailrec.plans import loading, stages, tables
 from retailrec.plans.incremental import InteractionStore, PurchaseHistory
 from retailrec.plans.loading import open_star
 from retailrec.settings import COHORT_FRACTION, HOLDOUT_WEEKS, SEED, Settings
-from retailrec.sources import csv_files, schemas
+from retailrec.sources import schemas
 from retailrec.sources.inputs import read_input, read_validated_input
 from retailrec.sources.warehouse import output_warehouse
 
@@ -101,9 +101,21 @@ def catalogue_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the raw catalogue as CSV and load it again, character for character."""
-    path = f"{output_warehouse(spark, output_dir).folder}/catalogue.csv"
-    csv_files.write_csv(read_input(spark, data_dir, "articles"), path)
-    return csv_files.read_csv(spark, path, schemas.ARTICLES)
+    return loading.export_and_reload(data_dir, "articles", output_warehouse(spark, output_dir))
+
+
+def customers_csv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the raw customers as CSV and load them again with their declared types."""
+    return loading.export_and_reload(data_dir, "customers", output_warehouse(spark, output_dir))
+
+
+def purchases_csv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the raw purchases as CSV and load them again, with dates, zeros and prices intact."""
+    return loading.export_and_reload(data_dir, "purchases", output_warehouse(spark, output_dir))
 
 
 def monthly_purchase_store(

@@ -26,6 +26,13 @@ FROM (VALUES ('train'), ('test')) AS names (side) LEFT JOIN sides USING (side) G
 
 CATALOGUE_CSV_ROUND_TRIP = "SELECT nullif(COLUMNS(*), '') FROM articles"
 
+CUSTOMERS_CSV_ROUND_TRIP = """
+SELECT * REPLACE (nullif(club_member_status, '') AS club_member_status,
+    nullif(fashion_news_frequency, '') AS fashion_news_frequency)
+FROM customers"""
+
+PURCHASES_CSV_ROUND_TRIP = "SELECT * FROM purchases"
+
 MONTHLY_PURCHASE_STORE = f"""{WITH_TABLES}
 SELECT strftime(t_dat, '%Y-%m') AS year_month, count(*) AS stored_rows,
     count(*) FILTER (t_dat >= (SELECT max(t_dat) - 90 FROM clean)) AS window_rows

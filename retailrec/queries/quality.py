@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailrec.operators import cleaning, profiling
+from retailrec.operators import profiling
 from retailrec.operators.joins import union_all
-from retailrec.plans.loading import STAR_INPUTS, open_star, validated_inputs
+from retailrec.plans.loading import STAR_INPUTS, open_catalogue, open_star, validated_inputs
 from retailrec.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -25,10 +25,12 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the filled and missing values of every column of the three raw tables."""
-    profiles = {name: profiling.column_profile(read_input(spark, data_dir, name)) for name in STAR_INPUTS}
-    return union_all(
-        *(profile.select(F.lit(name).alias("table_name"), "*") for name, profile in profiles.items())
-    )
+
+    def profile(name: str) -> DataFrame:
+        columns = profiling.column_profile(read_input(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(*map(profile, STAR_INPUTS))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +48,11 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different cleaned values in each catalogue column, and whether they are few."""
-    return profiling.text_cardinality(cleaning.clean_articles(read_input(spark, data_dir, "articles")))
+    return profiling.text_cardinality(open_catalogue(spark, data_dir))
 
 
 def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick plausibility check: prices of 0 or less, and the range and mean of the raw ages."""
-    customers, purchases = (read_input(spark, data_dir, name) for name in ("customers", "purchases"))
+    customers = read_input(spark, data_dir, "customers")
+    purchases = read_input(spark, data_dir, "purchases")
     return profiling.range_checks(customers, purchases)

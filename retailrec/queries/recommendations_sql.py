@@ -61,7 +61,9 @@ _BOTH_MODELS = """
     UNION ALL SELECT *, 2, 'popular' FROM popular"""
 
 _WITH_MODELS = f"""{WITH_TABLES},
-popular AS ({popular()}), collaborative AS ({collaborative()}), hybrid AS ({blended(_BOTH_MODELS)})"""
+popular AS ({popular()}),
+collaborative AS ({collaborative()}),
+hybrid AS ({blended(_BOTH_MODELS)})"""
 
 RECOMMEND_POPULAR = f"{_WITH_MODELS} SELECT * FROM popular"
 

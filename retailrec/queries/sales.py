@@ -47,7 +47,8 @@ def channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_share_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each generation's split between the channels, to see whether age decides where people buy."""
-    purchases = cleaning.with_generation(open_star(spark, data_dir).sales("age"), REPORT_GENERATIONS)
+    purchases = open_star(spark, data_dir).sales("age")
+    purchases = cleaning.with_generation(purchases, REPORT_GENERATIONS)
     return sales.channel_share(purchases, ["age_group"])
 
 

@@ -58,7 +58,9 @@ def stream_lookup_answers(
     return job.catch_up(read_arrivals(spark, data_dir, "lookup_requests"))
 
 
-def stream_list_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_list_hits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch day by day how often delivered purchases were on their buyer's list."""
     job = ListHits(spark, output_warehouse(spark, output_dir).folder, open_lists(spark, data_dir))
     return job.catch_up(read_arrivals(spark, data_dir, "purchase_batches"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-BOOLEAN, BYTE, SHORT = T.BooleanType(), T.ByteType(), T.ShortType()
+BYTE, SHORT = T.ByteType(), T.ShortType()
 INT, LONG, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 STRING, BINARY = T.StringType(), T.BinaryType()
 DATE, TIMESTAMP = T.DateType(), T.TimestampType()

@@ -17,8 +17,9 @@ from retailrec.operators.lists import PER_MODEL, to_arrays
 from retailrec.operators.serving import answer_requests, describe_items
 from retailrec.operators.star import MasterData, Star, with_customers
 from retailrec.plans.incremental import DELIVERIES, DELIVERY_KEY, first_arrivals
+from retailrec.runtime import stage
 from retailrec.sources.schemas import ANSWERS, DATE, INT, LONG, LOOKUP_REQUESTS, STRING, schema
-from retailrec.sources.warehouse import Table, Warehouse
+from retailrec.sources.warehouse import Table
 from retailrec.streaming.job import StreamingJob
 
 LIST_HITS = Table(
@@ -39,7 +40,8 @@ class CleanDeliveries(StreamingJob):
 
     def commit(self, batch: DataFrame, version: int) -> None:
         clean = Star(self.master, batch.select(DELIVERIES.schema.names)).sales()
-        self.deliveries.merge(first_arrivals(clean, self.deliveries, DELIVERY_KEY, version), version)
+        fresh = first_arrivals(clean, self.deliveries, DELIVERY_KEY, version)
+        self.deliveries.merge(fresh, version)
 
     def result(self) -> DataFrame:
         return self.deliveries.read()
@@ -50,7 +52,7 @@ class ListHits(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, lists: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.lists = Warehouse(spark, folder).store("lists", to_arrays(lists, PER_MODEL))
+        self.lists = stage(to_arrays(lists, PER_MODEL))
         self.ledger = self._table(DELIVERIES)
         self.hits = self._table(LIST_HITS, "model_name", "t_dat")
 
@@ -78,7 +80,7 @@ class LookupAnswers(StreamingJob):
         self, spark: SparkSession, folder: str, lists: DataFrame, articles: DataFrame
     ) -> None:
         super().__init__(spark, folder)
-        self.items = Warehouse(spark, folder).store("items", describe_items(lists, articles))
+        self.items = stage(describe_items(lists, articles))
         self.ledger = self._table(Table("requests", LOOKUP_REQUESTS))
         self.answers = self._table(Table("answers", ANSWERS))
         self.hours = self._table(HOURLY_LOOKUPS, "request_date", "hour_no")
@@ -91,7 +93,8 @@ class LookupAnswers(StreamingJob):
         listed = self.items.where(F.col("rank") == 1).select("customer_id", "rank")
         outcomes = lookup(requests, listed, "customer_id", "left", spread_by=["request_id"])
         hours = outcomes.groupBy(
-            utc_date("requested_at").alias("request_date"), utc_hour("requested_at").alias("hour_no")
+            utc_date("requested_at").alias("request_date"),
+            utc_hour("requested_at").alias("hour_no"),
         ).agg(F.count("*").alias("requests"), F.count("rank").alias("answered"))
         self.hours.add(hours, version)
 

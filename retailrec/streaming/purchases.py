@@ -131,7 +131,9 @@ class GenerationBestSellers(StatefulJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         sales = with_generation(self.star.sales_among(arrivals, "age")).select(
-            utc_midnight("t_dat").alias("day"), generation_or_none().alias("age_group"), "article_id"
+            utc_midnight("t_dat").alias("day"),
+            generation_or_none().alias("age_group"),
+            "article_id",
         )
         timed = sales.withWatermark("day", f"{self.window_days + 1} days")
         counts = timed.groupBy(sales.columns).agg(F.count("*").alias("purchases"))

@@ -115,7 +115,7 @@ def messy_shop(seed=7):
     ]
     requests = [(n, start + timedelta(minutes=7 * n), customer_id()) for n in range(80)]
     lists = [
-        (customer_id() or "c2", pick(["stylist", "trend", "a/b test"]), pick(range(9)), article_id())
+        (customer_id() or "c2", pick(["stylist", "trend", "a/b"]), pick(range(9)), article_id())
         for _ in range(900)
     ]
     return {

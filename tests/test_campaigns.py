@@ -50,5 +50,6 @@ def test_a_customer_gets_their_colour_and_their_generation_first(spark):
 
 
 def test_it_beats_plain_popularity_on_the_held_out_week(spark, retail_dir):
-    quality = dict(tuples(campaign_aware_evaluation(spark, retail_dir).select("model", "map_at_12")))
+    comparison = campaign_aware_evaluation(spark, retail_dir)
+    quality = dict(tuples(comparison.select("model", "map_at_12")))
     assert quality["campaign_aware"] > quality["popular"]

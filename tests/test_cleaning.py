@@ -96,7 +96,8 @@ def test_repeats_treat_nulls_as_equal(spark):
 
 
 @pytest.mark.parametrize(
-    "setting", [{"sample_fraction": 0}, {"neighbours": 0}, {"window_days": -1}, {"table_format": "x"}]
+    "setting",
+    [{"sample_fraction": 0}, {"neighbours": 0}, {"window_days": -1}, {"table_format": "x"}],
 )
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):

@@ -45,7 +45,9 @@ def test_appends_survive_repeats_and_a_stop(spark, messy_shop, star, delivered,
     assert history.table.read().where("year_month <> date_format(t_dat, 'yyyy-MM')").isEmpty()
 
 
-def test_merges_survive_repeats_and_a_stop(spark, messy_shop, star, delivered, tmp_path, monkeypatch):
+def test_merges_survive_repeats_and_a_stop(
+    spark, messy_shop, star, delivered, tmp_path, monkeypatch
+):
     store = InteractionStore(spark, str(tmp_path))
     store.load(star.sales())
     before = tuples(store.interactions())

@@ -102,7 +102,8 @@ def test_the_learned_order_beats_the_fixed_ones(spark, retail_dir):
     assert_ranked(lists)
     assert len(lists.merge(offered)) == len(lists) == 12 * offered.customer_id.nunique()
     quality = exact(retail_dir, f"SELECT {MEASURES} FROM ({scores('learned')})", learned=learned)
-    assert quality.map_at_12[0] > max(run_sql(retail_dir, RAW_TO_METRICS_RUN)["map_at_12"].to_pylist())
+    fixed = run_sql(retail_dir, RAW_TO_METRICS_RUN).to_pandas()
+    assert quality.map_at_12[0] > fixed.map_at_12.max()
 
 
 @pytest.mark.parametrize(

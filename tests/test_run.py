@@ -105,7 +105,8 @@ def test_stages_fail_clearly_without_their_tables(spark, tmp_path, stage):
 def test_a_model_without_stored_lists_is_skipped_with_a_warning(spark, tmp_path, caplog):
     warehouse = Warehouse(spark, str(tmp_path))
     contents = {tables.TEST: purchase("2024-01-01", "u", "a"), tables.POPULAR_LISTS: ("u", 1, "a")}
-    warehouse.write_all({table: frame(spark, table.schema, [row]) for table, row in contents.items()})
+    for table, row in contents.items():
+        warehouse.write(table, frame(spark, table.schema, [row]))
     stages.evaluate(warehouse, Settings())
     metrics = warehouse.read(stages.metrics_table()).select("model", "map_at_12")
     assert tuples(metrics) == [("Modelo 1 (Popularidad)", 1.0)]
@@ -113,9 +114,9 @@ def test_a_model_without_stored_lists_is_skipped_with_a_warning(spark, tmp_path,
 
 
 def test_an_outside_model_without_lists_is_skipped_with_a_warning(spark, messy_shop, caplog):
-    comparison = evaluate_models(spark, messy_shop, models=["trend", "oracle"])
+    comparison = evaluate_models(spark, messy_shop, models=["trend", "absent"])
     assert tuples(comparison.select("model_name")) == [("trend",)]
-    assert "'oracle' has no stored lists" in caplog.text
+    assert "'absent' has no stored lists" in caplog.text
 
 
 def test_the_command_line_runs_single_stages(spark, corner_shop, tmp_path):

@@ -89,7 +89,8 @@ def test_recommendations_are_exact_for_each_neighbour_count(baskets, counts, mat
             best = sorted(scores, key=lambda article: (-scores[article], article))[:4]
             expected += [(count, customer, n, a, scores[a] / 1e9) for n, a in enumerate(best, 1)]
     targets = counts.where("customer_id < 'c0200'")
-    assert tuples(collaborative.recommend_for_grid(matrix, targets, grid, 4, **tuning)) == sorted(expected)
+    found = collaborative.recommend_for_grid(matrix, targets, grid, 4, **tuning)
+    assert tuples(found) == sorted(expected)
 
 
 @with_each_tuning
@@ -100,7 +101,8 @@ def test_similar_articles_are_exact(baskets, counts, tuning):
         for article in sorted(buyers)
         for rank, (other, billionths, shared) in enumerate(nearest(buyers, article, 5, 2), 1)
     ]
-    assert tuples(affinity.similar_articles(affinity.article_matrix(counts), 5, **tuning)) == expected
+    found = affinity.similar_articles(affinity.article_matrix(counts), 5, **tuning)
+    assert tuples(found) == expected
 
 
 @with_each_tuning
@@ -127,7 +129,8 @@ def test_work_grows_only_in_step_with_the_buyers_of_a_best_seller(spark):
         numbers = random.Random(customers)
         rows = [(f"c{n}", "staple", numbers.randrange(1, 30)) for n in range(customers)]
         rows += [(f"c{n}", f"a{n // 5}", numbers.randrange(1, 30)) for n in range(customers)]
-        vectors = collaborative.customer_matrix(frame(spark, schemas.INTERACTIONS, rows)).row_vectors()
+        matrix = collaborative.customer_matrix(frame(spark, schemas.INTERACTIONS, rows))
+        vectors = matrix.row_vectors()
         return Index(vectors, 10).messages(vectors).selectExpr("sum(size(ids))").first()[0]
 
     small, large = products(3_000), products(12_000)
@@ -145,8 +148,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 def test_quick_neighbours_stay_close_to_the_best_among_best_sellers(baskets, matrix):
     found = collaborative.quick_neighbours(matrix, crowd_size=45).where("customer_id < 'c0200'")
-    exact = {customer: nearest(baskets, customer, len(baskets)) for customer in sorted(baskets)[:200]}
-    cosines = {(c, other): score / 1e9 for c, matches in exact.items() for other, score, _ in matches}
+    exact = {c: nearest(baskets, c, len(baskets)) for c in sorted(baskets)[:200]}
+    cosines = {(c, other): score / 1e9 for c in exact for other, score, _ in exact[c]}
     rows = tuples(found)
     assert all(cosines[customer, other] == similarity for customer, _, other, similarity in rows)
     best = sum(score for matches in exact.values() for _, score, _ in matches[:20]) / 1e9

@@ -56,7 +56,8 @@ def test_csv_inputs_are_matched_by_name(csv_dir, warehouse):
     assert load.rows == {"customers": 1, "articles": 1, "purchases": 2}
     assert tuples(warehouse.read(tables.CUSTOMERS)) == [("u2", 0, 0, None, None, 31)]
     unknown = ("unknown",) * 4
-    assert tuples(warehouse.read(tables.ARTICLES)) == [("0000000007", 'tee "a"', *unknown, "two\nlines")]
+    tee = ("0000000007", 'tee "a"', *unknown, "two\nlines")
+    assert tuples(warehouse.read(tables.ARTICLES)) == [tee]
     assert [row.t_dat.day for row in warehouse.read(tables.PURCHASES).collect()] == [1, 2]
 
 
@@ -130,9 +131,11 @@ def test_the_trailing_window_reads_only_its_months(spark, corner_shop, warehouse
 
 
 def test_documents_are_exported_as_json_lines_per_model(spark, messy_shop, tmp_path):
-    lists, articles = loading.open_lists(spark, messy_shop), loading.open_catalogue(spark, messy_shop)
+    lists = loading.open_lists(spark, messy_shop)
+    articles = loading.open_catalogue(spark, messy_shop)
     publishing.export_documents(lists, articles, str(tmp_path))
-    documents = publishing.export_documents(lists.where("model_name = 'trend'"), articles, str(tmp_path))
+    trend = lists.where("model_name = 'trend'")
+    documents = publishing.export_documents(trend, articles, str(tmp_path))
     (folder,) = (tmp_path / "documents").glob("model_name=*")
     lines = [line for file in folder.glob("*.txt") for line in file.read_text("utf-8").splitlines()]
     assert folder.name == "model_name=trend"

@@ -35,7 +35,8 @@ def test_a_replayed_micro_batch_counts_once(spark, messy_shop, tmp_path, kind):
     rows, inbox = shops.messy_shop()[source], str(tmp_path / "inbox")
 
     def new_job():
-        return kind(spark, str(tmp_path / "job"), *(opener(spark, messy_shop) for opener in openers))
+        static = (opener(spark, messy_shop) for opener in openers)
+        return kind(spark, str(tmp_path / "job"), *static)
 
     def arrivals():
         return read_arrivals(spark, inbox, source, files_per_trigger=1)
@@ -61,7 +62,9 @@ def test_a_replayed_micro_batch_counts_once(spark, messy_shop, tmp_path, kind):
         assert_same_table(job.answers.read().toArrow(), run_sql(messy_shop, RECOMMENDATION_LOOKUP))
 
 
-def test_a_late_row_counts_on_the_first_day_of_the_window_but_not_before(spark, corner_shop, tmp_path):
+def test_a_late_row_counts_on_the_first_day_of_the_window_but_not_before(
+    spark, corner_shop, tmp_path
+):
     job = GenerationBestSellers(spark, str(tmp_path / "job"), open_star(spark, corner_shop))
     deliveries = [
         [shops.purchase("2020-12-01", "u1", "1"), shops.purchase("2021-04-01", "u1", "2")],

@@ -1,9 +1,11 @@
 """The whole job on 17 purchases, against figures worked out by hand."""
 
+import json
 from pathlib import Path
 
 import pytest
 
+from retailrec import cli
 from retailrec.plans import stages, tables
 from retailrec.plans.run import RecommendationRun
 from retailrec.settings import Settings
@@ -72,3 +74,11 @@ def test_the_report_has_rounded_figures_with_decimal_commas(warehouse):
         'Modelo 2 (Colaborativo),"0,3125","0,34671","0,16667","0,375","50,0",2',
         'Modelo Híbrido,"0,4375","0,50445","0,25","0,625","75,0",0',
     ]
+
+
+def test_a_lookup_prints_the_hybrid_list_with_catalogue_details(warehouse, capsys, caplog):
+    run = ["--run-dir", warehouse.folder, "--table-format", warehouse.table_format]
+    assert cli.main(["lookup", *run, "u2", "u7"]) == 0
+    items = json.loads(capsys.readouterr().out)["recommendations"]
+    assert [item["name"] for item in items] == ["jeans", "tee", "coat"]
+    assert "No recommendations for customer u7" in caplog.text
