@@ -46,11 +46,6 @@ def season(day: Column | str, hemisphere: str = "south") -> Column:
     return F.element_at(F.lit(list(SEASONS[hemisphere])), season_code(day))
 
 
-def utc_midnight(day: Column | str) -> Column:
-    """The start of a date in UTC, whatever the session's time zone."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)
-
-
 def utc_date(moment: Column | str) -> Column:
     """The date of a timestamp in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))

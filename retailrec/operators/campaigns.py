@@ -69,10 +69,12 @@ def recommend(
         best_of_each_style,
         lambda: style_likings(trailing_window(sales, as_of, YEAR_DAYS)),
     )
-    overall = top_k_distinct(by_style, ["age_group"], "prod_name", order, k)
+    overall = materialize(top_k_distinct(by_style, ["age_group"], "prod_name", order, k))
     customers = customers.select("customer_id", generation_or_none().alias("age_group"))
     liked = likings.join(customers, "customer_id").join(by_style, ["age_group", *STYLE])
     liked = liked.withColumn("score", F.col("score") * F.col("liking"))
+    bars = overall.where(F.col("rank") == k).select("age_group", F.col("score").alias("bar"))
+    liked = liked.join(F.broadcast(bars), "age_group", "left").where("bar IS NULL OR score >= bar")
     general = customers.join(F.broadcast(overall), "age_group")
     columns = ["customer_id", "article_id", "prod_name", "score"]
     offers = general.select(columns).unionByName(liked.select(columns)).repartition("customer_id")

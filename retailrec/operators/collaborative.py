@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.functions.numbers import BILLION
-from retailrec.operators.search.index import CELL_COLUMNS, VETO, Index
+from retailrec.operators.search.cells import CELL_COLUMNS, VETO
+from retailrec.operators.search.index import Index
 from retailrec.operators.search.matrix import SparseMatrix
 from retailrec.runtime import concurrently, stage
 from retailrec.settings import LIST_LENGTH, MIN_PURCHASES, NEIGHBOURS

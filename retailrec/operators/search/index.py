@@ -1,62 +1,34 @@
 """An inverted index that finds each query's best items exactly, however popular a key is.
 
-Queries and items are sparse vectors, given as *cells*: rows of ``id``, ``key``, a whole ``value``,
-the vector's ``scale``, and ``height``, the number of items with that key. A match scores
-
-    dot product / sqrt(query's scale x item's scale)
-
-in whole billionths. With squared norms as scales, that is the cosine. Whole numbers below 2^53
-add up exactly in any order, so results do not depend on partitioning.
-
-Each query is sent the item lists of its keys. For an article that a third of the customers buy,
-that would be customers times customers, so keys with very long lists are *crowded* and are
-treated apart:
-
-1. Every vector carries a short *profile* of its crowded cells. For an item found through any
-   other key, the two profiles supply the rest of the dot product.
-2. A single crowded key already gives a query ``k`` matches of some strength: its *floor*.
-3. By the Cauchy-Schwarz inequality, an item that shares only crowded keys can reach the floor
-   only if much of its norm lies in them (the prefix bound of Anastasiu and Karypis, 2014).
-   Crowded lists are sorted by that norm, and a query reads them no further than it allows.
-
-No match is lost on the way; the sizes below only decide what is fastest.
+The items of each key are packed into lists, a join sends every query the lists of its keys, and
+a task adds them up. The lists of very popular keys are first cut down to what can matter, and a
+query with very many products is divided among tasks. The sizes below decide only what is fastest.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.functions.numbers import BILLION
-from retailrec.operators.ranking import rank_all, top_k
+from retailrec.operators.ranking import top_k
 from retailrec.operators.search import tally
-from retailrec.runtime import concurrently, small_frame, stage, task_count
-from retailrec.sources import schemas
+from retailrec.operators.search.cells import NO_PROFILE, PAGE_LENGTH
+from retailrec.operators.search.crowd import MAX_TIERS, Crowd
+from retailrec.runtime import concurrently, stage, task_count
 
 cloudpickle.register_pickle_by_value(tally)
 
-CELL_COLUMNS = ("id", "key", "value", "scale", "height")
-ENTRY_FIELDS = ("id", "value", "scale", "profile")
-
-# As the value of a query's cell, this rules out every item that has the cell's key.
-VETO = -1e200
-
 CROWD_SIZE = 1_000
-PROFILE_LENGTH = 256
-LADDER_LENGTH = 999
-PAGE_LENGTH = 256
 PRODUCTS_PER_PART = 1_000_000
-
-# Empty rather than null: Spark converts nested null arrays to Arrow in quadratic time.
-NO_PROFILE = "CAST(array() AS ARRAY<STRUCT<tier: INT, value: DOUBLE>>)"
+ENTRY_FIELDS = ("id", "value", "scale", "profile")
 
 
 class Index:
     """Items, prepared for one kind of search.
 
     Args:
-        items: Stored cells with positive values, whose keys are numbers from 0 up.
+        items: Stored cells with positive values.
         k: Matches to find per query. With ``None`` all matches count, except that one item stands
             for all that are interchangeable with it, which suffices to tell what is connected.
         min_score: The lowest score of a match, in billionths.
@@ -79,12 +51,12 @@ class Index:
         part_size: int = PRODUCTS_PER_PART,
     ) -> None:
         crowded = items.where(F.col("height") > crowd_size).select("key", "height").distinct()
-        crowded = crowded.orderBy(F.desc("height"), "key").limit(PROFILE_LENGTH)
+        crowded = crowded.orderBy(F.desc("height"), "key").limit(MAX_TIERS)
         found, self._size = concurrently(items.sparkSession, crowded.collect, items.count)
         keys = [row.key for row in found]
         self._items, self._part_size = items, part_size
         self._rules = tally.Tally(k, min_score, min_shared, self_search, len(keys))
-        self._crowd = _Crowd(items, keys, self._rules) if keys else None
+        self._crowd = Crowd(items, keys, self._rules, crowd_size) if keys else None
 
     def search(self, queries: DataFrame, *, exhaustive: bool = True) -> DataFrame:
         """The matches of stored query cells: ``query``, ``item``, ``dot`` and ``billionths``.
@@ -102,7 +74,7 @@ class Index:
     def messages(self, queries: DataFrame, *, exhaustive: bool = True) -> DataFrame:
         """The query cells with the item lists they must see, whose lengths are a search's cost."""
         if self._crowd:
-            probes, entries = self._crowd.rewrite(queries, self._items, exhaustive)
+            probes, entries = self._crowd.rewrite(queries, exhaustive)
         else:
             blank = {"profile": F.expr(NO_PROFILE)}
             probes, entries = queries.withColumns(blank), self._items.withColumns(blank)
@@ -131,119 +103,6 @@ class Index:
         return grouped.mapInArrow(self._rules, tally.MATCH_SCHEMA)
 
 
-class _Crowd:
-    """The crowded keys of an index. Each has a ``tier``, 0 for the most crowded.
-
-    What is broadcast here has a fixed number of rows for each of ``PROFILE_LENGTH`` keys at most.
-    """
-
-    def __init__(self, items: DataFrame, keys: list[int], rules: tally.Tally) -> None:
-        spark, layout = items.sparkSession, schemas.schema(tier=schemas.INT, key=schemas.LONG)
-        self._keys, self._rules = keys, rules
-        self._tiers = F.broadcast(small_frame(spark, enumerate(keys), layout))
-        self._profiles = self._profiles_of(items)
-        self._can_match_alone = len(keys) >= rules.min_dot
-        if self._can_match_alone:
-            self._ranked = self._by_reach()
-
-    def rewrite(
-        self, queries: DataFrame, items: DataFrame, exhaustive: bool
-    ) -> tuple[DataFrame, DataFrame]:
-        """Both sides' cells with their profiles, and with pages in the place of crowded keys."""
-        profiles = self._profiles if queries is items else self._profiles_of(queries)
-        probes, entries = self._uncrowded(queries, profiles), self._uncrowded(items, self._profiles)
-        if not self._can_match_alone:
-            return probes, entries
-        asks = stage(self._asks(queries, profiles, exhaustive))
-        return probes.unionByName(_page_cells(asks)), entries.unionByName(_page_cells(self._ranked))
-
-    def _profiles_of(self, cells: DataFrame) -> DataFrame:
-        """``id``, ``scale`` and ``profile`` of the vectors with a crowded key, in tier order."""
-        entry = F.struct("tier", F.col("value").cast("double").alias("value"))
-        vectors = cells.join(self._tiers, "key").groupBy("id", "scale")
-        return stage(vectors.agg(F.sort_array(F.collect_list(entry)).alias("profile")))
-
-    def _uncrowded(self, cells: DataFrame, profiles: DataFrame) -> DataFrame:
-        cells = cells.where(~F.col("key").isin(self._keys))
-        profile = F.coalesce("profile", F.expr(NO_PROFILE))
-        return cells.join(profiles.drop("scale"), "id", "left").withColumn("profile", profile)
-
-    def _cells(self, profiles: DataFrame) -> DataFrame:
-        """The crowded cells that can be the least crowded of those that a match shares.
-
-        Relative to the scale, ``weight`` is the cell, and ``reach`` the norm of the cell together
-        with the vector's more crowded ones. Such a match scores at most reach x reach.
-        """
-        cells = profiles.select("*", F.posexplode("profile").alias("place", "cell"))
-        cells = cells.where((F.col("place") >= self._rules.min_dot - 1) & (F.col("cell.value") > 0))
-        values = F.filter(F.slice("profile.value", 1, F.col("place") + 1), lambda value: value > 0)
-        squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
-        return cells.select(
-            *profiles.columns,
-            "cell.tier",
-            (F.col("cell.value") / F.sqrt("scale")).alias("weight"),
-            F.sqrt(squares / F.col("scale")).alias("reach"),
-        )
-
-    def _by_reach(self) -> DataFrame:
-        """The crowded lists in pages of falling reach.
-
-        Items of equal profile and scale are interchangeable, so only the lowest few are listed.
-        With vetoes there is no telling how many a query needs, and all stay.
-        """
-        profiles = self._profiles
-        if self._rules.skip_self:
-            needed = (self._rules.k or 0) + 1
-            profiles = top_k(profiles, ["scale", "profile"], ["id"], needed).drop("rank")
-        ranked = rank_all(self._cells(profiles).drop("weight"), ["tier"], [F.desc("reach"), "id"])
-        return ranked.withColumn("page", F.ceil(F.col("rank") / PAGE_LENGTH)).drop("rank")
-
-    def _ladder(self) -> DataFrame:
-        """The weight (``rung``) that ``depth`` items of a key have at least, for small depths."""
-        cells = self._cells(self._profiles).select("tier", "id", "weight")
-        heaviest = top_k(cells, ["tier"], [F.desc("weight"), "id"], LADDER_LENGTH)
-        return F.broadcast(heaviest.select("tier", "rank", "weight").toDF("tier", "depth", "rung"))
-
-    def _asks(self, queries: DataFrame, profiles: DataFrame, exhaustive: bool) -> DataFrame:
-        """The pages of crowded lists that each query has to read."""
-        rules = self._rules
-        cells, floor = self._cells(profiles), F.lit(rules.min_score / BILLION)
-        if rules.k and rules.min_dot == 1:
-            cells = self._with_depth(cells, queries)
-            cells = cells.join(self._ladder(), ["tier", "depth"], "left")
-            assured = F.max(F.col("weight") * F.col("rung")).over(Window.partitionBy("id"))
-            floor = F.greatest(floor, assured)
-        # A slightly lower score may round to the same number of billionths and win the tie.
-        cells = cells.withColumn("needed", (floor * (1 - 1e-12) - 2 / BILLION) / F.col("reach"))
-
-        # Each chapter is twice as long as the one before, so a key has a few dozen at most.
-        pages = self._ranked if exhaustive else self._ranked.where("page = 1")
-        chapters = pages.groupBy("tier", F.length(F.bin("page"))).agg(
-            F.max("reach").alias("best"), F.min("page").alias("first"), F.max("page").alias("last")
-        )
-        wanted = cells.join(F.broadcast(chapters), "tier").where("best >= needed")
-        page = F.explode(F.sequence("first", "last")).alias("page")
-        return wanted.select("id", "tier", "scale", "profile", page)
-
-    def _with_depth(self, cells: DataFrame, queries: DataFrame) -> DataFrame:
-        """Add the ``depth`` at which a list holds ``k`` items that the query does not rule out."""
-        if self._rules.skip_self:
-            return cells.withColumn("depth", F.lit(self._rules.k + 1))
-        vetoed = queries.where("value < 0").groupBy("id").agg(F.sum("height").alias("vetoed"))
-        depth = F.coalesce("vetoed", F.lit(0)) + self._rules.k
-        return cells.join(vetoed, "id", "left").withColumn("depth", depth)
-
-
-def _page_cells(paged: DataFrame) -> DataFrame:
-    """Each page of a crowded list as a key of its own, a negative one to keep it apart.
-
-    Its cells only bring queries and items together; their values are already in the profiles.
-    """
-    key = -(F.col("page") * PROFILE_LENGTH + F.col("tier"))
-    cells = paged.select("id", key, F.lit(0), "scale", F.lit(PAGE_LENGTH), "profile")
-    return cells.toDF(*CELL_COLUMNS, "profile")
-
-
 def _pack(entries: DataFrame) -> DataFrame:
     """The entries of each key as parallel arrays, in rows of about ``PAGE_LENGTH`` at most."""
     sheet = F.pmod(F.hash("id"), F.ceil(F.col("height") / PAGE_LENGTH))

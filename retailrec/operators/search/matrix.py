@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.operators.ranking import with_serial
-from retailrec.operators.search.index import CELL_COLUMNS
+from retailrec.operators.search.cells import CELL_COLUMNS
 from retailrec.runtime import concurrently, stage
 
 

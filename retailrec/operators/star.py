@@ -82,6 +82,11 @@ class Star:
         priced = cleaning.priced_above(cleaning.pad_article_ids(raw_purchases))
         return self._join(priced, attributes, "inner")
 
+    def sales_to(self, customers: DataFrame) -> DataFrame:
+        """The clean purchases of the customers in a frame, picked by the join that checks them."""
+        chosen = cleaning.referenced_by(self.master.raw_customers, customers, "customer_id")
+        return Star(MasterData(chosen, self.master.raw_articles), self.purchases).sales()
+
     def enriched(self, *attributes: str) -> DataFrame:
         """All purchases, clean or not, with the named columns; null where a key is unknown."""
         return self._join(self.purchases, attributes, "left")

@@ -60,7 +60,7 @@ class Trial:
     @cached_property
     def interactions(self) -> DataFrame:
         """The train counts of active customers."""
-        return materialize(features.interactions(self.train, self.settings.min_purchases))
+        return stage(features.interactions(self.train, self.settings.min_purchases))
 
     @cached_property
     def matrix(self) -> SparseMatrix:

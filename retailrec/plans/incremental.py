@@ -80,7 +80,7 @@ class InteractionStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.counts = VersionedTable(spark, folder, COUNTS, key=PAIR)
+        self.counts = VersionedTable(spark, folder, COUNTS, key=PAIR, counters=True)
         self.ledger = VersionedTable(spark, folder, DELIVERIES)
 
     def load(self, purchases: DataFrame) -> None:
@@ -104,7 +104,7 @@ class InteractionStore:
 
     def _count_ledger(self, version: int) -> None:
         added = purchase_counts(self.ledger.changes_since(version))
-        self.counts.add(added.withColumn("added_count", F.col("interaction_count")), version)
+        self.counts.merge(added.withColumn("added_count", F.col("interaction_count")), version)
 
 
 def _with_month(purchases: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailrec.operators import lists, serving
 from retailrec.plans import publishing
-from retailrec.plans.experiments import Trial
 from retailrec.plans.loading import open_catalogue, open_lists, open_star
 from retailrec.sources.inputs import read_input
 from retailrec.sources.warehouse import output_warehouse
@@ -48,5 +47,6 @@ def blend_ranked_lists(
 
 def exclude_purchased(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lists without the articles that their customer bought in train."""
-    train = Trial(open_star(spark, data_dir)).train
+    star = open_star(spark, data_dir)
+    train = star.holdout().train(star.sales_to(read_input(spark, data_dir, "ranked_lists")))
     return lists.exclude_purchased(open_lists(spark, data_dir), train, lists.PER_MODEL)

@@ -44,7 +44,7 @@ def stream_generation_bestsellers(
 ) -> DataFrame:
     """Keep each generation's 12 best sellers of the last 91 days current."""
     folder = output_warehouse(spark, output_dir).folder
-    job = GenerationBestSellers(spark, folder, open_star(spark, data_dir))
+    job = GenerationBestSellers(spark, folder, open_master_data(spark, data_dir))
     return job.catch_up(read_arrivals(spark, data_dir, "purchases"))
 
 

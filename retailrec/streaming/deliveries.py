@@ -54,7 +54,7 @@ class ListHits(StreamingJob):
         super().__init__(spark, folder)
         self.lists = stage(to_arrays(lists, PER_MODEL))
         self.ledger = self._table(DELIVERIES)
-        self.hits = self._table(LIST_HITS, "model_name", "t_dat")
+        self.hits = self._table(LIST_HITS, "model_name", "t_dat", counters=True)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         counted = priced_above(arrivals).dropna(subset=["article_id"])
@@ -67,7 +67,7 @@ class ListHits(StreamingJob):
             F.count("*").alias("served_purchases"),
             F.count_if(F.array_contains("article_ids", F.col("article_id"))).alias("hit_purchases"),
         )
-        self.hits.add(days, version)
+        self.hits.merge(days, version)
 
     def result(self) -> DataFrame:
         return self.hits.read().withColumn("hit_pct", percent("hit_purchases", "served_purchases"))
@@ -83,7 +83,7 @@ class LookupAnswers(StreamingJob):
         self.items = stage(describe_items(lists, articles))
         self.ledger = self._table(Table("requests", LOOKUP_REQUESTS))
         self.answers = self._table(Table("answers", ANSWERS))
-        self.hours = self._table(HOURLY_LOOKUPS, "request_date", "hour_no")
+        self.hours = self._table(HOURLY_LOOKUPS, "request_date", "hour_no", counters=True)
 
     def commit(self, batch: DataFrame, version: int) -> None:
         self.ledger.merge(first_arrivals(batch, self.ledger, ["request_id"], version), version)
@@ -96,7 +96,7 @@ class LookupAnswers(StreamingJob):
             utc_date("requested_at").alias("request_date"),
             utc_hour("requested_at").alias("hour_no"),
         ).agg(F.count("*").alias("requests"), F.count("rank").alias("answered"))
-        self.hours.add(hours, version)
+        self.hours.merge(hours, version)
 
     def result(self) -> DataFrame:
         return self.hours.read().withColumn("unanswered", F.col("requests") - F.col("answered"))

@@ -79,8 +79,8 @@ class StreamingJob(ABC):
         self.start(arrivals).awaitTermination()
         return self.result()
 
-    def _table(self, table: Table, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.folder, table, key)
+    def _table(self, table: Table, *key: str, counters: bool = False) -> VersionedTable:
+        return VersionedTable(self.spark, self.folder, table, key, counters)
 
 
 class StatefulJob(StreamingJob):

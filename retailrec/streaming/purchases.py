@@ -5,19 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailrec.functions.dates import utc_date, utc_midnight
-from retailrec.functions.segments import NO_GENERATION, generation_or_none
 from retailrec.operators.cleaning import priced_above, with_generation
 from retailrec.operators.features import weekly_frequency
 from retailrec.operators.ranking import top_k
-from retailrec.operators.star import Star
+from retailrec.operators.splitting import days_before, latest_date, trailing_window
+from retailrec.operators.star import MasterData, Star
 from retailrec.settings import LIST_LENGTH, WINDOW_DAYS
 from retailrec.sources.schemas import BYTE, DATE, DOUBLE, LONG, STRING, schema
 from retailrec.sources.warehouse import Table
-from retailrec.streaming.job import StatefulJob
+from retailrec.streaming.job import StatefulJob, StreamingJob
 
 DAILY_SALES = Table(
     "daily_sales", schema(t_dat=DATE, sales_channel_id=BYTE, purchases=LONG, avg_price=DOUBLE)
@@ -109,48 +108,45 @@ def _thin_out(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-class GenerationBestSellers(StatefulJob):
+class GenerationBestSellers(StreamingJob):
     """Each generation's best-selling articles in the window that ends on the latest date seen.
 
-    The window only moves forward, so a day that has left it can never count again. A watermark
-    just behind it therefore bounds the state without losing a row that matters.
+    The window only moves forward, so days before that of a micro-batch's own latest date can never
+    count. They are cut before they are joined or shuffled. A watermark would do so only from the
+    next micro-batch on, and would hold a backlog of years as state.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        star: Star,
+        master: MasterData,
         window_days: int = WINDOW_DAYS,
         k: int = LIST_LENGTH,
     ) -> None:
         super().__init__(spark, folder)
-        self.star, self.window_days, self.k = star, window_days, k
-        self.counts = self._table(DAILY_COUNTS, "t_dat", "age_group", "article_id")
+        self.master, self.window_days, self.k = master, window_days, k
+        self.counts = self._table(DAILY_COUNTS, "t_dat", "age_group", "article_id", counters=True)
         self.lists = self._table(BEST_SELLERS)
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        sales = with_generation(self.star.sales_among(arrivals, "age")).select(
-            utc_midnight("t_dat").alias("day"),
-            generation_or_none().alias("age_group"),
-            "article_id",
-        )
-        timed = sales.withWatermark("day", f"{self.window_days + 1} days")
-        counts = timed.groupBy(sales.columns).agg(F.count("*").alias("purchases"))
-        return counts.withColumn("t_dat", utc_date("day")).drop("day")
-
-    def upsert(self, changed: DataFrame, version: int) -> None:
-        self.counts.merge(changed, version, keep=self._in_window_of(changed))
-        counts = self.counts.read()
-        current = counts.where(self._in_window_of(counts) & (F.col("age_group") != NO_GENERATION))
-        totals = current.groupBy("age_group", "article_id").agg(
-            F.sum("purchases").alias("purchase_count")
-        )
-        best = top_k(totals, ["age_group"], [F.desc("purchase_count"), "article_id"], self.k)
-        self.lists.replace(best, version)
+    def commit(self, batch: DataFrame, version: int) -> None:
+        star = Star(self.master, batch)
+        last_day = star.last_day()
+        if last_day is None:
+            return
+        may_count = F.col("t_dat") >= days_before(last_day, self.window_days)
+        sales = with_generation(star.sales("age")).where(may_count)
+        counts = sales.groupBy(*self.counts.key).agg(F.count("*").alias("purchases"))
+        self.counts.merge(counts, version, keep=may_count)
+        self.lists.replace(self._best_sellers(self.counts.read()), version)
 
     def result(self) -> DataFrame:
         return self.lists.read()
 
-    def _in_window_of(self, counts: DataFrame) -> Column:
-        return F.col("t_dat") >= counts.agg(F.date_sub(F.max("t_dat"), self.window_days)).scalar()
+    def _best_sellers(self, counts: DataFrame) -> DataFrame:
+        """Buyers without a generation move the window, but get no list."""
+        current = trailing_window(counts, latest_date(counts), self.window_days).dropna()
+        totals = current.groupBy("age_group", "article_id").agg(
+            F.sum("purchases").alias("purchase_count")
+        )
+        return top_k(totals, ["age_group"], [F.desc("purchase_count"), "article_id"], self.k)

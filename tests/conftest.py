@@ -9,11 +9,17 @@ from retailrec.session import build_session
 from tests import shops
 from tests.support import write_inputs
 
+# The jobs here end long before the JVM's optimising compiler would pay off.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("retailrec-tests", "local[*]", settings)
+    session = build_session("retailrec-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

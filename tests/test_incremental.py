@@ -14,7 +14,6 @@ from retailrec.queries.preparation_sql import (
 )
 from retailrec.runtime import materialize
 from retailrec.sources.inputs import read_input
-from retailrec.sources.versioned import VersionedTable
 from tests.support import assert_same_table, run_sql, tuples
 
 
@@ -56,7 +55,7 @@ def test_merges_survive_repeats_and_a_stop(
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(VersionedTable, "add", stop)
+        patch.setattr(store, "_count_ledger", stop)
         store.merge(delivered.where("batch_id >= 3"))
     assert tuples(store.interactions()) == before
 

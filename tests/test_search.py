@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailrec.operators import affinity, collaborative
 from retailrec.operators.graph import connected_components
@@ -125,17 +126,19 @@ def test_families_follow_links_made_by_busy_accounts_alone(spark, tuning):
 
 
 def test_work_grows_only_in_step_with_the_buyers_of_a_best_seller(spark):
-    def products(customers):
+    def products_per_key(customers):
         numbers = random.Random(customers)
         rows = [(f"c{n}", "staple", numbers.randrange(1, 30)) for n in range(customers)]
         rows += [(f"c{n}", f"a{n // 5}", numbers.randrange(1, 30)) for n in range(customers)]
         matrix = collaborative.customer_matrix(frame(spark, schemas.INTERACTIONS, rows))
         vectors = matrix.row_vectors()
-        return Index(vectors, 10).messages(vectors).selectExpr("sum(size(ids))").first()[0]
+        messages = Index(vectors, 10).messages(vectors)
+        return [size for _, size in messages.groupBy("key").agg(F.sum(F.size("ids"))).collect()]
 
-    small, large = products(3_000), products(12_000)
-    assert large < 5 * small
-    assert large < 12_000**2 / 20
+    small, large = products_per_key(3_000), products_per_key(12_000)
+    assert sum(large) < 5 * sum(small)
+    assert sum(large) < 12_000**2 / 20
+    assert max(large) < 1.5 * max(small)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):

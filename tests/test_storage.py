@@ -153,14 +153,17 @@ def test_a_stopped_publication_leaves_the_previous_version(spark, tmp_path):
     assert tuples(table.read()) == [("c", 3)]
 
 
-def test_changes_apply_once_and_survive_being_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("counters", "a", "b"), [(False, 10, 5), (True, 11, 6)])
+def test_changes_apply_once_and_survive_being_folded_into_a_snapshot(
+    spark, tmp_path, monkeypatch, counters, a, b
+):
     monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 2)
-    table = VersionedTable(spark, str(tmp_path), STOCK, key=("article_id",))
+    table = VersionedTable(spark, str(tmp_path), STOCK, ("article_id",), counters)
     table.merge(stock(spark, a=1, b=1, gone=0), 0)
     table.merge(stock(spark, b=5), 1)
     table.merge(stock(spark, c=7), 2, keep="units > 0")
     for _ in range(2):
-        table.add(stock(spark, a=10, d=2), 3)
-    assert tuples(table.read()) == [("a", 11), ("b", 5), ("c", 7), ("d", 2)]
-    assert tuples(table.read(before=2)) == [("a", 1), ("b", 5), ("gone", 0)]
+        table.merge(stock(spark, a=10, d=2), 3)
+    assert tuples(table.read()) == [("a", a), ("b", b), ("c", 7), ("d", 2)]
+    assert tuples(table.read(before=2)) == [("a", 1), ("b", b), ("gone", 0)]
     assert (tmp_path / "stock" / "snapshots" / "version=2").exists()

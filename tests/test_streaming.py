@@ -25,7 +25,7 @@ JOBS = {
     LookupAnswers: ("lookup_requests", [served_lists, open_catalogue], sql.STREAM_LOOKUP_ANSWERS),
     DailySales: ("purchases", [], sql.STREAM_DAILY_SALES),
     CustomerActivity: ("purchases", [open_star], sql.STREAM_CUSTOMER_FEATURES),
-    GenerationBestSellers: ("purchases", [open_star], sql.STREAM_GENERATION_BESTSELLERS),
+    GenerationBestSellers: ("purchases", [open_master_data], sql.STREAM_GENERATION_BESTSELLERS),
 }
 
 
@@ -65,7 +65,7 @@ def test_a_replayed_micro_batch_counts_once(spark, messy_shop, tmp_path, kind):
 def test_a_late_row_counts_on_the_first_day_of_the_window_but_not_before(
     spark, corner_shop, tmp_path
 ):
-    job = GenerationBestSellers(spark, str(tmp_path / "job"), open_star(spark, corner_shop))
+    job = GenerationBestSellers(spark, str(tmp_path / "job"), open_master_data(spark, corner_shop))
     deliveries = [
         [shops.purchase("2020-12-01", "u1", "1"), shops.purchase("2021-04-01", "u1", "2")],
         [shops.purchase("2021-04-01", "u1", "2")],
