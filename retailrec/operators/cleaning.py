@@ -86,5 +86,9 @@ def referenced_by(dimension: DataFrame, purchases: DataFrame, key: str) -> DataF
 
 
 def sort_history(purchases: DataFrame) -> DataFrame:
-    """Order by customer and date. Sorted ranges spread a very busy account over many tasks."""
-    return purchases.orderBy("customer_id", "t_dat", "article_id")
+    """Order by customer and date, in ranges that spread a very busy account over many tasks.
+
+    Sorting last by the partition that a row came from divides even one account's single day.
+    """
+    marked = purchases.withColumn("origin", F.spark_partition_id())
+    return marked.orderBy("customer_id", "t_dat", "origin").drop("origin")

@@ -16,6 +16,3 @@ VETO = -1e200
 
 # Items that travel together in one row.
 PAGE_LENGTH = 256
-
-# Empty rather than null: Spark converts nested null arrays to Arrow in quadratic time.
-NO_PROFILE = "CAST(array() AS ARRAY<STRUCT<tier: INT, value: DOUBLE>>)"

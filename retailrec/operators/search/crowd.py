@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from retailrec.functions.numbers import BILLION
 from retailrec.operators.ranking import rank_all, top_k
-from retailrec.operators.search.cells import CELL_COLUMNS, NO_PROFILE, PAGE_LENGTH
+from retailrec.operators.search.cells import CELL_COLUMNS, PAGE_LENGTH
 from retailrec.operators.search.tally import Tally
 from retailrec.runtime import small_frame, stage
 from retailrec.sources import schemas
@@ -27,6 +27,9 @@ MAX_TIERS = 256
 LADDER_LENGTH = 999
 MAX_COPIES = 2**20
 
+# Empty rather than null: Spark converts nested null arrays to Arrow in quadratic time.
+NO_PROFILE = "CAST(array() AS ARRAY<STRUCT<tier: INT, value: DOUBLE>>)"
+
 
 class Crowd:
     """The crowded keys of an index, most crowded first. A key's place among them is its ``tier``.

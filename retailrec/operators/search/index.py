@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from retailrec.operators.ranking import top_k
 from retailrec.operators.search import tally
-from retailrec.operators.search.cells import NO_PROFILE, PAGE_LENGTH
+from retailrec.operators.search.cells import PAGE_LENGTH
 from retailrec.operators.search.crowd import MAX_TIERS, Crowd
 from retailrec.runtime import concurrently, stage, task_count
 
 cloudpickle.register_pickle_by_value(tally)
 
 CROWD_SIZE = 1_000
-PRODUCTS_PER_PART = 1_000_000
-ENTRY_FIELDS = ("id", "value", "scale", "profile")
+QUERY_SIZE = 1_000_000
+
+# A divided query's items travel one by one, which costs more, so its parts are this much smaller.
+PARTS_PER_QUERY_SIZE = 20
 
 
 class Index:
@@ -36,7 +38,7 @@ class Index:
         self_search: Whether the queries are items, which must not match themselves. Only other
             queries may hold a ``VETO``.
         crowd_size: The height above which a key is crowded.
-        part_size: The products above which a query is divided among tasks.
+        query_size: The products above which a query is divided among tasks.
     """
 
     def __init__(
@@ -48,15 +50,16 @@ class Index:
         min_shared: int = 1,
         self_search: bool = True,
         crowd_size: int = CROWD_SIZE,
-        part_size: int = PRODUCTS_PER_PART,
+        query_size: int = QUERY_SIZE,
     ) -> None:
         crowded = items.where(F.col("height") > crowd_size).select("key", "height").distinct()
         crowded = crowded.orderBy(F.desc("height"), "key").limit(MAX_TIERS)
         found, self._size = concurrently(items.sparkSession, crowded.collect, items.count)
         keys = [row.key for row in found]
-        self._items, self._part_size = items, part_size
+        self._items, self._query_size = items, query_size
         self._rules = tally.Tally(k, min_score, min_shared, self_search, len(keys))
         self._crowd = Crowd(items, keys, self._rules, crowd_size) if keys else None
+        self._fields = ["id", "value", "scale", *(["profile"] if keys else [])]
 
     def search(self, queries: DataFrame, *, exhaustive: bool = True) -> DataFrame:
         """The matches of stored query cells: ``query``, ``item``, ``dot`` and ``billionths``.
@@ -73,19 +76,26 @@ class Index:
 
     def messages(self, queries: DataFrame, *, exhaustive: bool = True) -> DataFrame:
         """The query cells with the item lists they must see, whose lengths are a search's cost."""
+        probes, entries = queries, self._items
         if self._crowd:
             probes, entries = self._crowd.rewrite(queries, exhaustive)
-        else:
-            blank = {"profile": F.expr(NO_PROFILE)}
-            probes, entries = queries.withColumns(blank), self._items.withColumns(blank)
-        return self._with_parts(probes).join(_pack(entries), "key")
+        return self._with_parts(probes).join(self._pack(entries), "key")
+
+    def _pack(self, entries: DataFrame) -> DataFrame:
+        """The entries of each key as parallel arrays, in rows of about ``PAGE_LENGTH`` at most."""
+        sheet = F.pmod(F.hash("id"), F.ceil(F.col("height") / PAGE_LENGTH))
+        sheets = entries.repartition(task_count(entries.sparkSession), "key").groupBy("key", sheet)
+        packed = sheets.agg(F.collect_list(F.struct(*self._fields)).alias("entries"))
+        arrays = (F.col("entries")[field].alias(f"{field}s") for field in self._fields)
+        return packed.select("key", *arrays).hint("shuffle_hash")
 
     def _with_parts(self, probes: DataFrame) -> DataFrame:
         """Add into how many ``parts`` a query must be divided; null for all but the largest."""
-        if self._size <= self._part_size:
+        if self._size <= self._query_size:
             return probes.withColumn("parts", F.lit(None).cast("long"))
-        parts = probes.groupBy("id").agg(F.ceil(F.sum("height") / self._part_size).alias("parts"))
-        return probes.join(stage(parts.where("parts > 1")), "id", "left")
+        loads = probes.groupBy("id").agg((F.sum("height") / self._query_size).alias("load"))
+        parts = F.ceil(F.col("load") * PARTS_PER_QUERY_SIZE).alias("parts")
+        return probes.join(stage(loads.where("load > 1").select("id", parts)), "id", "left")
 
     def _tally(self, messages: DataFrame) -> DataFrame:
         """Bring each query's messages together. Those of a divided query are sent item by item."""
@@ -94,19 +104,10 @@ class Index:
         part = F.pmod(F.hash(F.element_at("ids", F.col("at"))), "parts")
         pieces = (
             F.when(divided, F.slice(name, F.col("at"), 1)).otherwise(F.col(name)).alias(name)
-            for name in (f"{field}s" for field in ENTRY_FIELDS)
+            for name in (f"{field}s" for field in self._fields)
         )
         routed = messages.withColumn("at", F.explode(places)).select(
-            *ENTRY_FIELDS, F.coalesce(part, F.lit(0)).alias("part"), *pieces
+            *self._fields, F.coalesce(part, F.lit(0)).alias("part"), *pieces
         )
         grouped = routed.repartition("id", "part").sortWithinPartitions("id", "part")
         return grouped.mapInArrow(self._rules, tally.MATCH_SCHEMA)
-
-
-def _pack(entries: DataFrame) -> DataFrame:
-    """The entries of each key as parallel arrays, in rows of about ``PAGE_LENGTH`` at most."""
-    sheet = F.pmod(F.hash("id"), F.ceil(F.col("height") / PAGE_LENGTH))
-    sheets = entries.repartition(task_count(entries.sparkSession), "key").groupBy("key", sheet)
-    packed = sheets.agg(F.collect_list(F.struct(*ENTRY_FIELDS)).alias("entries"))
-    arrays = (F.col("entries")[field].alias(f"{field}s") for field in ENTRY_FIELDS)
-    return packed.select("key", *arrays).hint("shuffle_hash")

@@ -1,8 +1,9 @@
 """The step of the search that runs inside a task: add up one query's lists and keep the best.
 
-Spark delivers *messages*, sorted by query. A message is one cell of a query together with a list
-of items that have the same key. Doing this step on arrays means that the products, a thousand
-times more numerous than the results, never become Spark rows.
+Spark delivers *messages*, sorted by query. A message is one cell of a query (``id``, ``value``,
+``scale``, ``profile``) together with a list of items that have the same key (``ids``, ``values``,
+``scales``, ``profiles``). Doing this step on arrays means that the products, which far outnumber
+the results, never become Spark rows.
 
 This module is shipped to the executors by value, so it must not import the rest of the package.
 """
@@ -16,6 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+MATCH_COLUMNS = ("query", "item", "dot", "scale", "billionths")
 MATCH_SCHEMA = "query long, item long, dot double, scale double, billionths double"
 
 
@@ -28,7 +30,7 @@ class Tally:
         min_score: The lowest score of a match, in billionths.
         min_dot: The smallest dot product of a match.
         skip_self: Whether an item with the query's own ID is left out.
-        tiers: How many crowded keys the profiles can refer to.
+        tiers: How many crowded keys the profiles refer to; with none, there are no profiles.
     """
 
     k: int | None
@@ -40,23 +42,24 @@ class Tally:
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for messages in _whole_groups(batches):
             columns = zip(*self._matches(messages), strict=True)
-            names = [field.split()[0] for field in MATCH_SCHEMA.split(", ")]
-            yield pa.record_batch([np.concatenate(column) for column in columns], names)
+            yield pa.record_batch([np.concatenate(column) for column in columns], MATCH_COLUMNS)
 
     def _matches(self, messages: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """The match columns of each query in turn."""
         queries, weights, own_scales = (messages[n].to_numpy() for n in ("id", "value", "scale"))
         starts, ids, values, scales = _unnest(*(messages[n] for n in ("ids", "values", "scales")))
         products = np.repeat(weights.astype(np.float64), np.diff(starts)) * values
-        own_profiles = _Profiles(messages["profile"])
-        profiles = _Profiles(messages["profiles"].flatten())
+        own_profiles = _Profiles(messages["profile"]) if self.tiers else None
+        profiles = _Profiles(messages["profiles"].flatten()) if self.tiers else None
 
         for first, end in pairwise(_group_edges(messages)):
             span = slice(starts[first], starts[end])
             items, slots = np.unique(ids[span], return_inverse=True)
+            # An item's entries all hold the same scale and profile, so any one of them will do.
             entries = np.empty(len(items), np.int64)
             entries[slots] = np.arange(span.start, span.stop)
             dots = np.bincount(slots, products[span])
-            if own_profiles.lengths[first]:
+            if own_profiles and own_profiles.lengths[first]:
                 dots += profiles.dot(entries, own_profiles.dense(first, self.tiers))
             scale = own_scales[first] * scales[entries]
             billionths = np.floor(dots * 1e9 / np.sqrt(scale) + 0.5)

@@ -1,23 +1,20 @@
-"""Trials of the recommenders on held-out weeks: tuning, backtests and challengers."""
+"""Experiments on held-out weeks: tuning, backtests and challengers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.functions.dates import date_literal
 from retailrec.models import reranker
-from retailrec.operators import campaigns, collaborative, evaluation, features, lists, popularity
-from retailrec.operators.cleaning import with_generation
+from retailrec.operators import collaborative, evaluation, lists, popularity
 from retailrec.operators.popularity import SalesWindow
-from retailrec.operators.search.matrix import SparseMatrix
-from retailrec.operators.splitting import Holdout
 from retailrec.operators.star import Star
 from retailrec.plans import stages, tables
-from retailrec.runtime import concurrently, materialize, small_frame, stage
+from retailrec.plans.trial import Trial, product_sales
+from retailrec.runtime import concurrently, materialize, small_frame
 from retailrec.settings import Settings
 from retailrec.sources.warehouse import Warehouse
 
@@ -25,87 +22,6 @@ WINDOW_GRID = (7, 30, 90, 180)
 BACKTEST_FOLDS = 8
 
 
-class Trial:
-    """One split of the raw star. What several models need is computed once, when first used."""
-
-    def __init__(
-        self, star: Star, settings: Settings | None = None, holdout: Holdout | None = None
-    ) -> None:
-        self.star = star
-        self.settings = settings or Settings()
-        self.holdout = holdout or star.holdout(self.settings.holdout_weeks)
-        self.k = self.settings.list_length
-
-    @cached_property
-    def train(self) -> DataFrame:
-        """The clean purchases that models may learn from."""
-        return self.holdout.train(self.star.sales())
-
-    @cached_property
-    def recent(self) -> DataFrame:
-        """The end of train that counts towards popularity."""
-        return self.holdout.recent(self.star.sales(), self.settings.window_days)
-
-    @cached_property
-    def test(self) -> DataFrame:
-        """The clean purchases that models are scored on."""
-        return self.holdout.test(self.star.sales())
-
-    @cached_property
-    def targets(self) -> DataFrame:
-        """The test customers with their ``age_group``."""
-        test = with_generation(self.holdout.test(self.star.sales("age")))
-        return materialize(test.select("customer_id", "age_group").distinct())
-
-    @cached_property
-    def interactions(self) -> DataFrame:
-        """The train counts of active customers."""
-        return stage(features.interactions(self.train, self.settings.min_purchases))
-
-    @cached_property
-    def matrix(self) -> SparseMatrix:
-        """The interactions, prepared for neighbour search."""
-        counts = stage(features.purchase_counts(self.train))
-        return collaborative.customer_matrix(counts, self.settings.min_purchases)
-
-    @cached_property
-    def stored_test(self) -> DataFrame:
-        """The customers and articles of ``test``, stored for those who read it more than once."""
-        return stage(self.test.select("customer_id", "article_id"))
-
-    def matrix_and_test(self) -> list:
-        """The two inputs of collaborative filtering, prepared side by side."""
-        return concurrently(self.test.sparkSession, lambda: self.matrix, lambda: self.stored_test)
-
-    def store_split(self, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-        """Write train and test; returns the cleaned customers and articles that occur in them."""
-        stages.write_split(self.star.sales(), self.holdout, warehouse)
-        written = warehouse.read(tables.TRAIN).unionByName(warehouse.read(tables.TEST))
-        return self.star.master.occurring_in(written)
-
-    def segment_lists(self) -> DataFrame:
-        """The popular list of each generation, and the global one."""
-        window = SalesWindow.before(self.holdout, self.settings.window_days)
-        return popularity.segment_lists(_product_sales(self.star), window, self.k)
-
-    def popular(self) -> DataFrame:
-        """The popular list of each test customer."""
-        return popularity.recommend(self.targets, self.segment_lists())
-
-    def collaborative(self) -> DataFrame:
-        """The collaborative list of each test customer."""
-        return collaborative.recommend(*self.matrix_and_test(), self.settings.neighbours, self.k)
-
-    def campaign_aware(self) -> DataFrame:
-        """The campaign-aware list of each test customer."""
-        sales = with_generation(self.star.sales("age", *campaigns.ATTRIBUTES))
-        return campaigns.recommend(sales, self.targets, self.holdout.train_end, self.k)
-
-
-def _product_sales(star: Star) -> DataFrame:
-    return with_generation(star.sales("age", "prod_name"))
-
-
 def tune_neighbours(
     trial: Trial, warehouse: Warehouse, grid: Sequence[int] = collaborative.NEIGHBOUR_GRID
 ) -> DataFrame:
@@ -125,7 +41,7 @@ def tune_popularity_window(trial: Trial, grid: Sequence[int] = WINDOW_GRID) -> D
     """Score the popularity model for each length of its window, all in one pass."""
     grid, label = sorted(set(grid)), "window_days"
     windows = {days: SalesWindow.before(trial.holdout, days) for days in grid}
-    sales = _product_sales(trial.star)
+    sales = product_sales(trial.star)
     shortlists = popularity.segment_lists_by_window(sales, windows, label, trial.k)
     test = materialize(trial.holdout.test(sales).select("customer_id", "article_id", "age_group"))
     recommended = popularity.recommend(test.drop("article_id").distinct(), shortlists)
@@ -144,7 +60,7 @@ def popularity_backtest(
     k, days = settings.list_length, 7 * settings.holdout_weeks
     holdouts = star.holdouts(folds, settings.holdout_weeks)
     windows = {n: SalesWindow.before(h, settings.window_days) for n, h in enumerate(holdouts, 1)}
-    sales = _product_sales(star)
+    sales = product_sales(star)
     shortlists = popularity.segment_lists_by_window(sales, windows, "fold", k)
 
     last_day = date_literal(holdouts[0].test_end)

@@ -13,6 +13,7 @@ from retailrec.operators.cleaning import with_generation
 from retailrec.operators.lists import stack, to_arrays
 from retailrec.operators.star import Star
 from retailrec.plans import tables
+from retailrec.plans.trial import product_sales
 from retailrec.runtime import materialize
 from retailrec.settings import Settings
 from retailrec.sources import schemas
@@ -31,9 +32,8 @@ def predictions_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def publish_predictions(star: Star, table: VersionedTable, settings: Settings) -> None:
     """Publish one line of popular articles for every customer, learned from the whole history."""
-    sales = with_generation(star.sales("age", "prod_name"))
     window = popularity.SalesWindow.ending(star.last_day(), settings.window_days)
-    shortlists = popularity.segment_lists(sales, window, settings.list_length)
+    shortlists = popularity.segment_lists(product_sales(star), window, settings.list_length)
     lines = to_arrays(shortlists, ["age_group"])
     customers = with_generation(star.master.customers).withColumn("age_group", generation_or_none())
     predictions = customers.join(F.broadcast(lines), "age_group", "left").select(

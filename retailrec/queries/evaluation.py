@@ -12,8 +12,8 @@ from retailrec.operators import evaluation, lists
 from retailrec.operators.collaborative import NEIGHBOUR_GRID
 from retailrec.operators.joins import for_each
 from retailrec.plans import experiments, stages
-from retailrec.plans.experiments import Trial
 from retailrec.plans.loading import open_catalogue, open_lists, open_star
+from retailrec.plans.trial import Trial
 from retailrec.runtime import materialize
 from retailrec.sources.inputs import read_input
 from retailrec.sources.warehouse import output_warehouse

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from retailrec.models import clusters, factors, propensity
-from retailrec.plans.experiments import Trial
 from retailrec.plans.loading import open_star
+from retailrec.plans.trial import Trial
 from retailrec.queries import features, recommendations
 from retailrec.queries.common_sql import MEASURES, WITH_TABLES, scores
 from retailrec.queries.recommendations_sql import RAW_TO_METRICS_RUN, collaborative, popular

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from retailrec import runtime
 from retailrec.operators import ranking
+from retailrec.operators.cleaning import sort_history
 from retailrec.operators.joins import lookup
-from retailrec.plans.experiments import Trial
 from retailrec.plans.loading import open_star
+from retailrec.plans.trial import Trial
 from retailrec.queries import sales
 from tests.support import frame, plan_of, tuples
 
@@ -42,6 +43,12 @@ def test_a_key_with_half_of_the_rows_is_spread_when_nothing_is_broadcast(uncoale
     assert tuples(joined) == tuples(facts.join(names, "key", "left"))
 
 
+def test_sorting_the_history_divides_a_mass_of_equal_rows(uncoalesced):
+    same = dict.fromkeys(["customer_id", "t_dat"], F.greatest(F.col("id") % 4, F.lit(2)))
+    purchases = uncoalesced.range(8_000, numPartitions=16).withColumns(same).drop("id")
+    assert largest_partition_share(sort_history(purchases)) < 0.3
+
+
 def test_small_dimensions_leave_the_purchases_unshuffled(spark, retail_dir):
     assert "Exchange hashpartitioning" not in plan_of(open_star(spark, retail_dir).sales("age"))
 

@@ -19,7 +19,7 @@ from tests.support import frame, run_sql, tuples
 
 TUNINGS = {
     "few crowded keys": {"crowd_size": 45},
-    "nearly all crowded, queries divided": {"crowd_size": 3, "part_size": 500},
+    "nearly all crowded, queries divided": {"crowd_size": 3, "query_size": 500},
 }
 with_each_tuning = pytest.mark.parametrize("tuning", TUNINGS.values(), ids=TUNINGS)
 
