@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.settings import SEED
+from retailrec.sources.filesystem import replaceable
 
 CLUSTERS = 5
 MAX_ITERATIONS = 50
@@ -31,7 +32,7 @@ def train(
         k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_no"
     )
     model = Pipeline(stages=[scaler, k_means]).fit(_with_logarithms(buyers))
-    model.write().overwrite().save(path)
+    model.write().overwrite().save(replaceable(buyers.sparkSession, path))
     return model
 
 

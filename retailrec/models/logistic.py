@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.runtime import materialize
+from retailrec.sources.filesystem import replaceable
 
 REGULARISATION = 1e-4
 TOLERANCE = 1e-4
@@ -29,7 +30,7 @@ def train(examples: DataFrame, signals: Sequence[Column], label: str, path: str)
     rows = materialize(given.union(blanks).toDF("label", "signals"))
     regression = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
     model = regression.fit(rows.select("label", array_to_vector("signals").alias("features")))
-    model.write().overwrite().save(path)
+    model.write().overwrite().save(replaceable(examples.sparkSession, path))
 
 
 def probability(signals: Sequence[Column], path: str) -> Column:

@@ -123,13 +123,16 @@ class ValueCounts:
         grids = grids.select(
             "series",
             "n",
+            "min_value",
             bandwidth.alias("bandwidth"),
             (F.col("min_value") - margin * bandwidth).alias("start"),
             ((span + 2 * margin * bandwidth) / (points - 1)).alias("step"),
         )
         value, start, step, width = (F.col(c) for c in ("value", "start", "step", "bandwidth"))
-        first = F.greatest(F.floor((value - KERNEL_REACH * width - start) / step), F.lit(0))
-        last = F.least(F.ceil((value + KERNEL_REACH * width - start) / step), F.lit(points - 1))
+        # The smallest value reaches every point, so that points in a wide gap get their row too.
+        reach = F.when(value == F.col("min_value"), points).otherwise(KERNEL_REACH * width / step)
+        first = F.greatest(F.floor((value - start) / step - reach), F.lit(0))
+        last = F.least(F.ceil((value - start) / step + reach), F.lit(points - 1))
         spread = self.counts.repartition(task_count(self.counts.sparkSession), "value")
         reached = spread.join(F.broadcast(grids), "series")
         reached = reached.withColumn("point", F.explode(F.sequence(first, last)))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from retailrec.settings import SEED
 CENSUS_FRACTION = 0.01
 SALTED_KEYS = 64
 
+# Salts are hashed onto tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 8
+
 
 class KeyCensus:
     """Finds the busiest values of a table's key columns, when first asked and only once.
@@ -42,30 +46,56 @@ def fits_in_broadcast(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def lookup(
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join facts to one dimension; see ``lookup_all``."""
+    return lookup_all(facts, {key: dimension}, how)
+
+
+def lookup_all(
     facts: DataFrame,
-    dimension: DataFrame,
-    key: str,
+    dimensions: Mapping[str, DataFrame],
     how: str = "inner",
-    *,
-    spread_by: Sequence[str],
     census: KeyCensus | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension (inner, left or left semi) without piling a key on one task.
+    """Join facts to the dimension of each key (inner or left) without piling a key on one task.
 
-    A dimension that passes the size check is broadcast and the facts are not shuffled. Beyond
-    it, the facts of the busiest keys and of the null key are salted by their ``spread_by``
-    columns, and only the dimension rows of those keys are copied to every salt. Passing a
-    ``census`` of the underlying table saves sampling ``facts`` again.
+    A dimension that passes the size check is broadcast, and the facts are not shuffled for it.
+    Beyond that, the facts of the busiest keys and of the null key are salted, and only the
+    dimension rows of those keys are copied to every salt. A ``census`` of the table that the facts
+    come from saves sampling them again.
+    """
+    census = census or KeyCensus(facts)
+    large = {key for key, dimension in dimensions.items() if not fits_in_broadcast(dimension)}
+    joined = _with_origin(facts) if large else facts
+    for key, dimension in dimensions.items():
+        if key in large:
+            joined = _salted_join(joined, dimension, key, how, census.busiest(key))
+        else:
+            joined = joined.join(F.broadcast(dimension), key, how)
+    return joined.drop("_origin")
+
+
+def _with_origin(facts: DataFrame) -> DataFrame:
+    """Add a number that differs even among equal rows, and is the same when a task is retried.
+
+    A row's place in its Parquet file is best, because filters still reach the scan through it.
+    Other rows go by their values and the partition that they are in.
     """
-    if fits_in_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
-    salts = task_count(facts.sparkSession)
-    is_busy = F.col(key).isin((census or KeyCensus(facts)).busiest(key))
-    fact_salt = F.when(is_busy | F.isnull(key), F.pmod(F.hash(*spread_by), salts)).otherwise(0)
+    try:
+        return facts.withColumn("_origin", facts.metadataColumn("_metadata").row_index)
+    except AnalysisException:
+        return facts.withColumn("_origin", F.hash(F.spark_partition_id(), "*"))
+
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, busiest: list
+) -> DataFrame:
+    salts = SALTS_PER_TASK * task_count(facts.sparkSession)
+    is_busy = F.col(key).isin(busiest)
+    fact_salt = F.when(is_busy | F.isnull(key), F.pmod(F.hash("_origin"), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
-    salted = facts.withColumn("salt", fact_salt)
-    return salted.join(dimension.withColumn("salt", every_salt), [key, "salt"], how).drop("salt")
+    copied = dimension.withColumn("_salt", every_salt)
+    return facts.withColumn("_salt", fact_salt).join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def for_each(frame: DataFrame, name: str, labels: Column | Sequence) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailrec.functions.numbers import BILLION
+from retailrec.operators.joins import lookup
 from retailrec.operators.ranking import rank_all, top_k
 from retailrec.operators.search.cells import CELL_COLUMNS, PAGE_LENGTH
 from retailrec.operators.search.tally import Tally
@@ -81,7 +82,7 @@ class Crowd:
     def _uncrowded(self, cells: DataFrame, profiles: DataFrame) -> DataFrame:
         cells = cells.where(~F.col("key").isin(self._keys))
         profile = F.coalesce("profile", F.expr(NO_PROFILE))
-        return cells.join(profiles.drop("scale"), "id", "left").withColumn("profile", profile)
+        return lookup(cells, profiles.drop("scale"), "id", "left").withColumn("profile", profile)
 
     def _cells(self, profiles: DataFrame) -> DataFrame:
         """The crowded cells that can be the least crowded of those that a match shares.

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailrec.operators.joins import lookup_all
 from retailrec.operators.ranking import with_serial
 from retailrec.operators.search.cells import CELL_COLUMNS
 from retailrec.runtime import concurrently, stage
@@ -50,7 +51,7 @@ class SparseMatrix:
             lambda: with_serial(per_row, ["row_key"], "row"),
             lambda: with_serial(per_column, ["column_key"], "column"),
         )
-        cells = entries.join(rows, "row_key").join(columns, "column_key")
+        cells = lookup_all(entries, {"row_key": rows, "column_key": columns})
         return cls(rows, columns, stage(cells.drop("row_key", "column_key")))
 
     def row_vectors(self, keys: DataFrame | None = None) -> DataFrame:

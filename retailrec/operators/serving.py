@@ -24,14 +24,13 @@ def describe_items(lists: DataFrame, articles: DataFrame) -> DataFrame:
     details = articles.select(
         "article_id", *(F.col(column).alias(field) for field, (column, _) in ITEM_FIELDS.items())
     )
-    items = lookup(lists, details, "article_id", "left", spread_by=["customer_id"])
+    items = lookup(lists, details, "article_id", "left")
     return items.fillna({field: absent for field, (_, absent) in ITEM_FIELDS.items()})
 
 
 def answer_requests(requests: DataFrame, items: DataFrame) -> DataFrame:
     """The described items for each distinct request; a customer without a list gets none."""
-    answers = lookup(requests, items, "customer_id", spread_by=["request_id"])
-    return answers.select(schemas.ANSWERS.names)
+    return lookup(requests, items, "customer_id").select(schemas.ANSWERS.names)
 
 
 def documents(lists: DataFrame, articles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.operators import cleaning
-from retailrec.operators.joins import KeyCensus, lookup
+from retailrec.operators.joins import KeyCensus, lookup_all
 from retailrec.operators.splitting import Holdout, trading_days
 from retailrec.settings import HOLDOUT_WEEKS
 
@@ -42,22 +42,6 @@ class MasterData:
         )
 
 
-def with_articles(
-    purchases: DataFrame, articles: DataFrame, how: str = "left", census: KeyCensus | None = None
-) -> DataFrame:
-    """Add the columns of ``articles`` to purchases; both must hold padded IDs."""
-    spread_by = ["t_dat", "customer_id"]
-    return lookup(purchases, articles, "article_id", how, spread_by=spread_by, census=census)
-
-
-def with_customers(
-    purchases: DataFrame, customers: DataFrame, how: str = "left", census: KeyCensus | None = None
-) -> DataFrame:
-    """Add the columns of ``customers`` to purchases."""
-    spread_by = ["t_dat", "article_id"]
-    return lookup(purchases, customers, "customer_id", how, spread_by=spread_by, census=census)
-
-
 class Star:
     """Purchases together with their master data.
 
@@ -122,8 +106,9 @@ class Star:
         of_article = [name for name in attributes if name not in of_customer]
         customers = master.customers if of_customer else master.raw_customers
         articles = master.articles if of_article else cleaning.pad_article_ids(master.raw_articles)
-        customers = customers.select("customer_id", *of_customer)
-        joined = with_customers(purchases, customers, how, self._census)
-        articles = articles.select("article_id", *of_article)
-        joined = with_articles(joined, articles, how, self._census)
+        dimensions = {
+            "customer_id": customers.select("customer_id", *of_customer),
+            "article_id": articles.select("article_id", *of_article),
+        }
+        joined = lookup_all(purchases, dimensions, how, self._census)
         return joined.select(*purchases.columns, *attributes)

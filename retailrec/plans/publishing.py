@@ -16,7 +16,7 @@ from retailrec.plans import tables
 from retailrec.plans.trial import product_sales
 from retailrec.runtime import materialize
 from retailrec.settings import Settings
-from retailrec.sources import schemas
+from retailrec.sources import filesystem, schemas
 from retailrec.sources.versioned import VersionedTable
 from retailrec.sources.warehouse import Table, Warehouse, replacing_writer
 
@@ -53,5 +53,6 @@ def export_documents(lists: DataFrame, articles: DataFrame, folder: str) -> Data
     """Replace the JSON lines under ``<folder>/documents``, one folder per model; returns them."""
     documents = materialize(serving.documents(lists, articles))
     lines = documents.select("model_name", "document")
-    replacing_writer(lines, ("model_name",)).text(f"{folder}/documents")
+    path = filesystem.replaceable(lists.sparkSession, f"{folder}/documents")
+    replacing_writer(lines, ("model_name",)).text(path)
     return documents

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retailrec.errors import MissingTableError
 from retailrec.operators import collaborative, evaluation, features, lists, popularity
 from retailrec.operators.cleaning import with_generation
-from retailrec.operators.joins import union_all
+from retailrec.operators.joins import lookup, union_all
 from retailrec.operators.splitting import (
     Holdout,
     latest_date,
@@ -23,7 +23,6 @@ from retailrec.operators.splitting import (
     trading_days,
     trailing_window,
 )
-from retailrec.operators.star import with_customers
 from retailrec.plans import tables
 from retailrec.runtime import concurrently, small_frame
 from retailrec.settings import LIST_LENGTH, Settings
@@ -68,7 +67,7 @@ def write_features(
     recent = trailing_window(train, train_end, settings.window_days)
 
     def generation_popularity() -> DataFrame:
-        with_ages = with_customers(recent, customers.select("customer_id", "age"))
+        with_ages = lookup(recent, customers.select("customer_id", "age"), "customer_id", "left")
         return features.generation_popularity(with_generation(with_ages))
 
     builders: dict[Table, Callable[[], DataFrame]] = {

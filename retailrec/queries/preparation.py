@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from retailrec.functions.dates import season, weekday_name, weekday_number, year_month
 from retailrec.functions.segments import DECADES
 from retailrec.operators import cleaning
+from retailrec.operators.joins import lookup_all
 from retailrec.operators.profiling import without_nans
 from retailrec.operators.sales import count_by
 from retailrec.operators.splitting import split_summary
-from retailrec.operators.star import Star, with_articles, with_customers
+from retailrec.operators.star import Star
 from retailrec.plans import loading, stages, tables
 from retailrec.plans.incremental import InteractionStore, PurchaseHistory
 from retailrec.plans.loading import open_star
@@ -63,9 +64,11 @@ def clean_star_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     loading.load_clean_star(data_dir, warehouse, Settings())
     customers, articles, purchases = map(warehouse.read, tables.STAR)
     of_customer, of_article = ("age", "fn", "active"), ("prod_name", "index_group_name")
-    joined = with_customers(purchases, customers.select("customer_id", *of_customer))
-    joined = with_articles(joined, articles.select("article_id", *of_article))
-    return joined.select(*purchases.columns, *of_customer, *of_article)
+    dimensions = {
+        "customer_id": customers.select("customer_id", *of_customer),
+        "article_id": articles.select("article_id", *of_article),
+    }
+    return lookup_all(purchases, dimensions).select(*purchases.columns, *of_customer, *of_article)
 
 
 def clean_customer_cohort(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailrec.functions.segments import DECADES, REPORT_GENERATIONS
 from retailrec.operators import cleaning, sales
-from retailrec.operators.star import with_articles
+from retailrec.operators.joins import lookup
 from retailrec.plans.analysis import SalesAnalysis, publish_sales_report
 from retailrec.plans.loading import open_star
 from retailrec.sources.inputs import read_input
@@ -29,7 +29,7 @@ def _raw_purchases_with(spark: SparkSession, data_dir: str, *attributes: str) ->
     """All purchases, whoever made them, with attributes of their article if it is known."""
     purchases = cleaning.pad_article_ids(read_input(spark, data_dir, "purchases"))
     articles = cleaning.clean_articles(read_input(spark, data_dir, "articles"))
-    joined = with_articles(purchases, articles.select("article_id", *attributes))
+    joined = lookup(purchases, articles.select("article_id", *attributes), "article_id", "left")
     return joined.select(*purchases.columns, *attributes)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from retailrec.errors import SchemaError
+from retailrec.sources.filesystem import replaceable
 
 # Standard CSV: a quote inside a value is doubled, and a backslash is an ordinary character.
 DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
@@ -45,7 +46,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write UTF-8 header CSV, one file per partition, replacing an earlier export."""
-    frame.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    writer = frame.write.mode("overwrite").options(**WRITE_OPTIONS)
+    writer.csv(replaceable(frame.sparkSession, path))
 
 
 def write_decimal_comma_csv(report: DataFrame, path: str, places: Mapping[str, int]) -> None:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from retailrec.errors import RunError
+
+# The names that Spark leaves in the folder of a table or of a saved model.
+SPARK_OUTPUT = re.compile(r"[._].*|part-.*|\w+=.*|data|metadata|stages")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
@@ -37,6 +43,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return the path if overwriting it can destroy nothing but earlier output; raise otherwise."""
+    storage, location = _resolve(spark, path)
+    if storage.exists(location):
+        for entry in storage.listStatus(location):
+            if not SPARK_OUTPUT.fullmatch(name := entry.getPath().getName()):
+                raise RunError(f"Refusing to replace {path}: {name} was not written by Spark")
+    return path
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or ``None`` if it is absent."""
     storage, location = _resolve(spark, path)

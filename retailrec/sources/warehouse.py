@@ -86,11 +86,12 @@ class Warehouse:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace the table with these rows. Parquet also keeps their undeclared columns."""
+        path = filesystem.replaceable(self.spark, self.path(table))
         if self.table_format == "parquet":
-            replacing_writer(rows, table.partition_by).parquet(self.path(table))
+            replacing_writer(rows, table.partition_by).parquet(path)
         else:
             writer = replacing_writer(rows.select(table.schema.names), table.partition_by)
-            writer.options(**csv_files.WRITE_OPTIONS, **_csv_options(table)).csv(self.path(table))
+            writer.options(**csv_files.WRITE_OPTIONS, **_csv_options(table)).csv(path)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that has no declaration of its own, and return it as read back."""

@@ -15,7 +15,7 @@ from retailrec.operators.cleaning import pad_article_ids, priced_above
 from retailrec.operators.joins import lookup
 from retailrec.operators.lists import PER_MODEL, to_arrays
 from retailrec.operators.serving import answer_requests, describe_items
-from retailrec.operators.star import MasterData, Star, with_customers
+from retailrec.operators.star import MasterData, Star
 from retailrec.plans.incremental import DELIVERIES, DELIVERY_KEY, first_arrivals
 from retailrec.runtime import stage
 from retailrec.sources.schemas import ANSWERS, DATE, INT, LONG, LOOKUP_REQUESTS, STRING, schema
@@ -62,7 +62,7 @@ class ListHits(StreamingJob):
 
     def commit(self, batch: DataFrame, version: int) -> None:
         self.ledger.merge(first_arrivals(batch, self.ledger, DELIVERY_KEY, version), version)
-        served = with_customers(self.ledger.changes_since(version), self.lists, "inner")
+        served = lookup(self.ledger.changes_since(version), self.lists, "customer_id")
         days = served.groupBy(*self.hits.key).agg(
             F.count("*").alias("served_purchases"),
             F.count_if(F.array_contains("article_ids", F.col("article_id"))).alias("hit_purchases"),
@@ -91,7 +91,7 @@ class LookupAnswers(StreamingJob):
         self.answers.merge(answer_requests(requests, self.items), version)
 
         listed = self.items.where(F.col("rank") == 1).select("customer_id", "rank")
-        outcomes = lookup(requests, listed, "customer_id", "left", spread_by=["request_id"])
+        outcomes = lookup(requests, listed, "customer_id", "left")
         hours = outcomes.groupBy(
             utc_date("requested_at").alias("request_date"),
             utc_hour("requested_at").alias("hour_no"),

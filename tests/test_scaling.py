@@ -15,6 +15,7 @@ from retailrec.operators.joins import lookup
 from retailrec.plans.loading import open_star
 from retailrec.plans.trial import Trial
 from retailrec.queries import sales
+from retailrec.sources.warehouse import Warehouse
 from tests.support import frame, plan_of, tuples
 
 
@@ -33,11 +34,16 @@ def largest_partition_share(result):
 
 
 @pytest.mark.parametrize("busy_key", [0, None])
-def test_a_key_with_half_of_the_rows_is_spread_when_nothing_is_broadcast(uncoalesced, busy_key):
+@pytest.mark.parametrize("table_format", ["parquet", "csv", None])
+def test_equal_rows_of_a_busy_key_are_spread_when_nothing_is_broadcast(
+    uncoalesced, tmp_path, table_format, busy_key
+):
     key = F.when(F.col("id") % 2 == 0, F.lit(busy_key)).otherwise(F.col("id") % 900)
-    facts = uncoalesced.range(30_000).withColumn("key", key)
+    facts = uncoalesced.range(30_000, numPartitions=16).select(key.alias("key"), F.lit(1))
+    if table_format:
+        facts = Warehouse(uncoalesced, str(tmp_path), table_format).store("facts", facts)
     names = uncoalesced.range(800).select(F.col("id").alias("key"), F.hex("id").alias("name"))
-    joined = lookup(facts, names, "key", "left", spread_by=["id"])
+    joined = lookup(facts, names, "key", "left")
     assert "Broadcast" not in plan_of(joined)
     assert largest_partition_share(joined) < 0.3
     assert tuples(joined) == tuples(facts.join(names, "key", "left"))
@@ -75,8 +81,10 @@ def test_top_k_cuts_each_partition_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(top))
 
 
-def test_dates_and_prices_are_filtered_in_the_scan(spark, retail_dir):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_dates_and_prices_are_filtered_in_the_scan(spark, retail_dir, broadcast_threshold):
     session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(Trial(open_star(session, retail_dir)).recent)
     assert re.search(r"PushedFilters: .*GreaterThan\(price,0.0\).*GreaterThanOrEqual\(t_dat", plan)

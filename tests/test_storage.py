@@ -73,6 +73,13 @@ def test_the_inputs_are_never_overwritten(spark, corner_shop):
         loading.load_clean_star(corner_shop, Warehouse(spark, f"file:{corner_shop}/"), Settings())
 
 
+def test_files_that_spark_did_not_write_are_never_replaced(spark, csv_dir):
+    for path in (csv_dir, csv_dir / "articles.csv"):
+        with pytest.raises(RunError, match="Refusing to replace"):
+            csv_files.write_csv(stock(spark, a=1), str(path))
+    assert (csv_dir / "articles.csv").is_file()
+
+
 def test_numeric_ids_are_refused_because_they_have_lost_their_zeros(spark, corner_shop, tmp_path):
     articles = read_input(spark, corner_shop, "articles").withColumn("article_id", F.lit(7))
     articles.write.parquet(str(tmp_path / "articles.parquet"))
