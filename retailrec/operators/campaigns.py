@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from retailrec.functions.dates import date_literal
 from retailrec.functions.segments import GENERATIONS, NO_GENERATION, generation_or_none
+from retailrec.operators.joins import lookup
 from retailrec.operators.ranking import top_k_distinct
 from retailrec.operators.splitting import days_before, trailing_window
 from retailrec.runtime import concurrently, materialize, stage
@@ -56,7 +57,8 @@ def recommend(
         k: Length of the lists, which hold one article per product name.
 
     A liking can only raise a style, and raises all its articles alike. A customer's best ``k``
-    are therefore among the best ``k`` overall and the best ``k`` of each style they bought.
+    are therefore among the best ``k`` overall and the best ``k`` of each style they bought, and
+    of the latter only those matter that are raised to the last overall score.
     """
     order = [F.desc("score"), "article_id"]
 
@@ -86,7 +88,8 @@ def article_outlook(sales: DataFrame, as_of: date | None) -> DataFrame:
     """The ``score`` of each recently sold article in each ``age_group``, before likings count.
 
     Demand is the weighted number of purchases over the weighted number of days since the
-    article's first sale in the window, so a launch competes on the days that it has had.
+    article's first sale in the window, so a launch competes on the days that it has had. An
+    account counts once per article and day, which keeps bulk buyers from setting the trend.
     """
     recent = trailing_window(sales, as_of, WINDOW_DAYS)
     ago = F.datediff(date_literal(as_of), "t_dat")
@@ -102,10 +105,10 @@ def article_outlook(sales: DataFrame, as_of: date | None) -> DataFrame:
     )
     mix = weighted.agg(F.transform(by_generation, lambda part: part / F.sum(weight))).scalar()
     articles = weighted.groupBy("article_id", *ATTRIBUTES).agg(
-        F.sum(weight).alias("sold"), by_generation.alias("parts"), F.max("ago").alias("age")
+        F.sum(weight).alias("sold"), by_generation.alias("parts"), F.max("ago").alias("on_sale")
     )
-    articles = articles.join(seasonal_lift(sales, as_of), "product_type_name", "left")
-    exposure = 1 - F.pow(0.5, (F.col("age") + 1 + LAUNCH_CAUTION_DAYS) / HALF_LIFE_DAYS)
+    articles = lookup(articles, seasonal_lift(sales, as_of), "product_type_name", "left")
+    exposure = 1 - F.pow(0.5, (F.col("on_sale") + 1 + LAUNCH_CAUTION_DAYS) / HALF_LIFE_DAYS)
     per_day = F.col("sold") * math.log(2) / HALF_LIFE_DAYS / exposure
     demand = per_day * F.coalesce("lift", F.lit(1.0))
 
@@ -143,7 +146,7 @@ def seasonal_lift(sales: DataFrame, as_of: date | None) -> DataFrame:
     span = SEASON_BEHIND_DAYS + SEASON_AHEAD_DAYS - 1
     around = trailing_window(sales, days_before(anniversary, -SEASON_AHEAD_DAYS), span)
     is_ahead = F.col("t_dat") > date_literal(anniversary)
-    types = materialize(
+    types = stage(
         around.groupBy("product_type_name").agg(
             F.count_if(is_ahead).alias("ahead"), F.count_if(~is_ahead).alias("behind")
         )

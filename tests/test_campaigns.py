@@ -2,8 +2,13 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from retailrec.operators import campaigns
+from retailrec.operators.cleaning import with_generation
+from retailrec.plans.loading import open_star
 from retailrec.queries.evaluation import campaign_aware_evaluation
+from retailrec.queries.recommendations import campaign_aware_recommendations
 from tests.support import frame, tuples
 
 TODAY = date(2024, 9, 1)
@@ -49,6 +54,20 @@ def test_a_customer_gets_their_colour_and_their_generation_first(spark):
     assert recommended(spark, rows, "Gen Z") == ["young", "red", "a"]
 
 
+def test_the_lists_equal_scoring_every_article_for_every_customer(spark, messy_shop):
+    star = open_star(spark, messy_shop)
+    sales, today = with_generation(star.sales("age", *campaigns.ATTRIBUTES)), star.last_day()
+    last_year = sales.where(sales.t_dat >= today - timedelta(days=campaigns.YEAR_DAYS))
+    customers = with_generation(star.master.customers).toPandas().fillna({"age_group": "none"})
+    offers = customers.merge(campaigns.article_outlook(sales, today).toPandas())
+    offers = offers.merge(campaigns.style_likings(last_year).toPandas(), how="left")
+    offers["score"] *= offers.liking.fillna(1)
+    products = offers.groupby(["customer_id", "prod_name"]).score.max()
+    found = tuples(campaign_aware_recommendations(spark, messy_shop))
+    expected = products.groupby("customer_id").nlargest(12)
+    assert [row[-1] for row in found] == pytest.approx(list(expected))
+
+
 def test_it_beats_plain_popularity_on_the_held_out_week(spark, retail_dir):
     comparison = campaign_aware_evaluation(spark, retail_dir)
     quality = dict(tuples(comparison.select("model", "map_at_12")))
