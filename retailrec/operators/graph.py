@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.runtime import materialize
+from retailrec.operators.joins import lookup
+from retailrec.runtime import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,33 +14,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns, one per end. The graph is rewired in alternating large-star and
     small-star steps (Kiveris et al., 2014) until every component is a star around its lowest
-    node. A chain needs a logarithmic number of steps, and a hub's neighbours are only ever
-    aggregated, never gathered.
+    node. A chain needs a logarithmic number of steps. A hub's neighbours are aggregated or
+    salted, never gathered in one task.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stage(_small_star(stage(_large_star(edges))))
     return edges
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     """For each node with a lower neighbour, the lowest one. Edges always point downwards."""
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return stage(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(onward, "root", "left")
+    moved = lookup(edges, onward, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its lower neighbours to the lowest of them."""
     lowest = _lowest_neighbours(edges)
-    others = edges.join(lowest, "node").where(F.col("root") != F.col("lowest"))
+    others = lookup(edges, lowest, "node").where(F.col("root") != F.col("lowest"))
     return lowest.union(others.select("root", "lowest")).toDF("node", "root").distinct()
 
 

@@ -9,35 +9,43 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.runtime import task_count
+from retailrec.runtime import stage, task_count
 from retailrec.settings import SEED
 
 CENSUS_FRACTION = 0.01
-SALTED_KEYS = 64
 
 # Salts are hashed onto tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 8
 
 
 class KeyCensus:
-    """Finds the busiest values of a table's key columns, when first asked and only once.
+    """Decides over how many salts each busy value of a key is spread, when first asked.
 
-    It reads a sample, which is enough: the answer steers how work is spread, never a result.
+    It reads a sample, which is enough: the answer steers how work is spread, never a result. A
+    table that already has one row per value can name the column of its ``counts`` instead.
     """
 
-    def __init__(self, table: DataFrame) -> None:
-        self._table = table
-        self._busiest: dict[str, list] = {}
+    def __init__(self, table: DataFrame, counts: str | None = None) -> None:
+        self._table, self._counts = table, counts
+        self._salts: dict[str, DataFrame] = {}
+        self.slots = SALTS_PER_TASK * task_count(table.sparkSession)
 
-    def busiest(self, key: str) -> list:
-        """Up to ``SALTED_KEYS`` non-null values. A stream cannot be sampled and gives none."""
-        if self._table.isStreaming:
-            return []
-        if key not in self._busiest:
-            counts = self._table.select(key).sample(CENSUS_FRACTION, SEED).dropna().groupBy(key)
-            top = counts.count().orderBy(F.desc("count"), key).limit(SALTED_KEYS)
-            self._busiest[key] = [row[key] for row in top.collect()]
-        return self._busiest[key]
+    def salts(self, key: str) -> DataFrame:
+        """Every value with more rows than one of the ``slots`` should hold, and its ``_salts``.
+
+        There are fewer such values than slots, whatever the data, so they can be broadcast.
+        """
+        if key not in self._salts:
+            counts = self._count(key).toDF(key, "_rows")
+            share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+            salts = counts.select(key, F.ceil(share * self.slots).cast("int").alias("_salts"))
+            self._salts[key] = F.broadcast(stage(salts.where(F.col("_salts") > 1)))
+        return self._salts[key]
+
+    def _count(self, key: str) -> DataFrame:
+        if self._counts:
+            return self._table.select(key, self._counts)
+        return self._table.select(key).sample(CENSUS_FRACTION, SEED).groupBy(key).count()
 
 
 def fits_in_broadcast(frame: DataFrame) -> bool:
@@ -46,9 +54,19 @@ def fits_in_broadcast(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join facts to one dimension; see ``lookup_all``."""
-    return lookup_all(facts, {key: dimension}, how)
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    counts: str | None = None,
+) -> DataFrame:
+    """Join facts to one dimension; see ``lookup_all``.
+
+    If the dimension has a column that ``counts`` each key's facts, these need not be sampled.
+    """
+    census = KeyCensus(dimension, counts) if counts else None
+    return lookup_all(facts, {key: dimension}, how, census)
 
 
 def lookup_all(
@@ -60,18 +78,20 @@ def lookup_all(
     """Join facts to the dimension of each key (inner or left) without piling a key on one task.
 
     A dimension that passes the size check is broadcast, and the facts are not shuffled for it.
-    Beyond that, the facts of the busiest keys and of the null key are salted, and only the
-    dimension rows of those keys are copied to every salt. A ``census`` of the table that the facts
-    come from saves sampling them again.
+    Beyond that, the facts of each busy key and of the null key are salted in proportion to their
+    share, and only the dimension rows of those keys are copied. A ``census`` of the table that
+    the facts come from saves sampling them again. A stream cannot be sampled and is not salted.
     """
     census = census or KeyCensus(facts)
     large = {key for key, dimension in dimensions.items() if not fits_in_broadcast(dimension)}
-    joined = _with_origin(facts) if large else facts
+    joined = _with_origin(facts) if large and not facts.isStreaming else facts
     for key, dimension in dimensions.items():
-        if key in large:
-            joined = _salted_join(joined, dimension, key, how, census.busiest(key))
-        else:
+        if key not in large:
             joined = joined.join(F.broadcast(dimension), key, how)
+        elif facts.isStreaming:
+            joined = joined.join(dimension, key, how)
+        else:
+            joined = _salted_join(joined, dimension, key, how, census)
     return joined.drop("_origin")
 
 
@@ -88,14 +108,14 @@ def _with_origin(facts: DataFrame) -> DataFrame:
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str, busiest: list
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, census: KeyCensus
 ) -> DataFrame:
-    salts = SALTS_PER_TASK * task_count(facts.sparkSession)
-    is_busy = F.col(key).isin(busiest)
-    fact_salt = F.when(is_busy | F.isnull(key), F.pmod(F.hash("_origin"), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
-    copied = dimension.withColumn("_salt", every_salt)
-    return facts.withColumn("_salt", fact_salt).join(copied, [key, "_salt"], how).drop("_salt")
+    busy, salts = census.salts(key), F.coalesce("_salts", F.lit(1))
+    one_salt = F.pmod(F.hash("_origin"), F.when(F.isnull(key), census.slots).otherwise(salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = facts.join(busy, key, "left").withColumn("_salt", one_salt).drop("_salts")
+    copied = dimension.join(busy, key, "left").withColumn("_salt", every_salt).drop("_salts")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def for_each(frame: DataFrame, name: str, labels: Column | Sequence) -> DataFrame:

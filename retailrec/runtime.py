@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -68,6 +69,29 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a session setting another value inside the block."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each action's shuffle files as it ends, instead of at a later collection.
+
+    That suits a chain of steps that each store their result: the executors' disks then hold the
+    largest step rather than the sum of all.
+    """
+    return configured(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a step that multiplies its rows, which Spark would size by its small input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
