@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.llm.arrays import fields, offsets_of, ranges, raw_bytes, text_chunks, unpack
-from retailrec.llm.tables import ids_and_texts, one_row_per_id
+from retailrec.llm.tables import ids_and_texts, join_by_id, one_row_per_id
 from retailrec.llm.words import Words
 from retailrec.operators.graph import connected_components
 from retailrec.operators.joins import lookup
@@ -110,8 +110,8 @@ def near_duplicates(
         sketches = stage(texts.mapInArrow(partial(_sketch, rules=rules), schema))
         copies = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
         originals = stage(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-        distinct = sketches.join(originals.select(F.col("node").alias("doc_id")), "doc_id")
-        components = _components(distinct, texts, rules, block_weight)
+        distinct = join_by_id(sketches, originals.select(F.col("node").alias("doc_id")))
+        components = _components(stage(distinct), texts, rules, block_weight)
         classes = originals.join(components, "node", "left")
         classes = stage(classes.withColumn("root", F.coalesce("root", "node")))
     component = F.coalesce("root", "doc_id")
@@ -136,7 +136,7 @@ def _components(
     """``node`` and ``root`` of the linked ones among documents with distinct sets."""
     shared = _shared_buckets(sketches, rules)
     weight = F.least(F.col("n_shingles") + DOCUMENT_WEIGHT, F.lit(block_weight)).alias("weight")
-    candidates = sketches.join(shared.select("doc_id").distinct(), "doc_id").join(texts, "doc_id")
+    candidates = join_by_id(texts, join_by_id(sketches, shared.select("doc_id").distinct()))
     candidates = stage(candidates.select("doc_id", weight, "signature", "text"))
 
     def links(members: DataFrame) -> DataFrame:
@@ -160,11 +160,9 @@ def _components(
 def _shared_buckets(sketches: DataFrame, rules: MinHash) -> DataFrame:
     """``bucket``, ``band``, ``doc_id`` and ``leader`` for buckets with several documents."""
     width = 2 * rules.band_rows
-    keys = (
-        F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
-        for band in range(rules.bands)
-    )
-    members = sketches.select("doc_id", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    band = F.explode(F.sequence(F.lit(0), F.lit(rules.bands - 1))).alias("band")
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
+    members = sketches.select("*", band).select("doc_id", "band", bucket.alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("size")
     )

@@ -44,6 +44,15 @@ def one_row_per_id(table: DataFrame, key: str = "doc_id", content: str = "text")
     return rows.where(F.isnull("count")).select("row.*").union(chosen.select("row.*"))
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to what was found out about them, which has at most one row for each.
+
+    Findings grow with the corpus, and lists of numbers take many times their stored size in
+    memory, so they are never broadcast.
+    """
+    return docs.join(findings.hint("merge"), "doc_id", how)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, in the types that the tasks expect."""
     typed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
