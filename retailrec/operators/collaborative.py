@@ -19,7 +19,7 @@ from retailrec.runtime import concurrently, stage
 from retailrec.settings import LIST_LENGTH, MIN_PURCHASES, NEIGHBOURS
 
 NEIGHBOUR_GRID = (20, 50, 100, 200, 300)
-QUICK_NEIGHBOURS = 20
+CLOSEST_NEIGHBOURS = 20
 
 
 def customer_matrix(counts: DataFrame, min_purchases: int = MIN_PURCHASES) -> SparseMatrix:
@@ -34,16 +34,10 @@ def neighbours(
     return _named(matrix, _nearest(matrix, targets, count, tuning))
 
 
-def quick_neighbours(
-    matrix: SparseMatrix, count: int = QUICK_NEIGHBOURS, **tuning: int
-) -> DataFrame:
-    """Nearly the best neighbours of every customer, with their true similarities.
-
-    Of those who share only best sellers with a customer, just the buyers to whom such an article
-    matters most are considered. A best seller then costs no more than any other article.
-    """
+def all_neighbours(matrix: SparseMatrix, count: int = CLOSEST_NEIGHBOURS, **tuning: int) -> DataFrame:
+    """The ``count`` most similar other customers of everyone in the matrix."""
     vectors = matrix.row_vectors()
-    return _named(matrix, Index(vectors, count, **tuning).search(vectors, exhaustive=False))
+    return _named(matrix, Index(vectors, count, **tuning).search(vectors))
 
 
 def recommend(

@@ -80,18 +80,16 @@ def lookup_all(
     A dimension that passes the size check is broadcast, and the facts are not shuffled for it.
     Beyond that, the facts of each busy key and of the null key are salted in proportion to their
     share, and only the dimension rows of those keys are copied. A ``census`` of the table that
-    the facts come from saves sampling them again. A stream cannot be sampled and is not salted.
+    the facts come from saves sampling them again. A stream cannot be sampled and needs one.
     """
     census = census or KeyCensus(facts)
     large = {key for key, dimension in dimensions.items() if not fits_in_broadcast(dimension)}
-    joined = _with_origin(facts) if large and not facts.isStreaming else facts
+    joined = _with_origin(facts) if large else facts
     for key, dimension in dimensions.items():
-        if key not in large:
-            joined = joined.join(F.broadcast(dimension), key, how)
-        elif facts.isStreaming:
-            joined = joined.join(dimension, key, how)
-        else:
+        if key in large:
             joined = _salted_join(joined, dimension, key, how, census)
+        else:
+            joined = joined.join(F.broadcast(dimension), key, how)
     return joined.drop("_origin")
 
 

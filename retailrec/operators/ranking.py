@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailrec.operators.joins import lookup
 from retailrec.runtime import materialize, small_frame, stage
 
 Order = Sequence[Column | str]
@@ -57,6 +58,14 @@ def rank_all(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     return ranked.select(*frame.columns, (F.col("serial") + F.col("offset") + 1).alias("rank"))
 
 
+def rank_in_many_groups(frame: DataFrame, group: str, order: Order) -> DataFrame:
+    """Like ``rank_all``, for any number of groups of any size."""
+    ranked = rank_all(frame, [], [group, *order])
+    groups = ranked.groupBy(group).agg(F.min("rank").alias("_first"), F.count("*").alias("_size"))
+    placed = lookup(ranked, stage(groups), group, counts="_size")
+    return placed.select(*frame.columns, (F.col("rank") - F.col("_first") + 1).alias("rank"))
+
+
 def running_total(frame: DataFrame, group: Sequence[str], order: Order, weight: str) -> DataFrame:
     """Add ``running_total``: a whole-number weight summed up to each row of a few large groups."""
     slices = _sorted_slices(frame, group, order)

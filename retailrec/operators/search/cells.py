@@ -5,14 +5,14 @@ the vector's ``scale``, and ``height``, the number of items that have the key. A
 
     dot product / sqrt(query's scale x item's scale)
 
-in whole billionths. With squared norms as scales, that is the cosine. Whole numbers below 2^53
-add up exactly in any order, so results do not depend on partitioning.
+in whole billionths. With squared norms as scales, that is the cosine. Dot products are summed in
+64-bit integers, exactly and in any order, so results do not depend on partitioning.
 """
 
 CELL_COLUMNS = ("id", "key", "value", "scale", "height")
 
 # As the value of a query's cell, this rules out every item that has the cell's key.
-VETO = -1e200
+VETO = -1
 
 # Items that travel together in one row.
 PAGE_LENGTH = 256

@@ -1,168 +1,168 @@
 """Keys that too many items share for their lists to be sent to every query.
 
-For an article that a third of the customers buy, that would cost customers times customers. Such
-*crowded* keys are handled in three steps, none of which loses a match:
+For an article that a third of the customers buy, that would cost customers times customers. Every
+such *crowded* key, however many there are, is handled in three steps that lose no match:
 
-1. Every vector carries a short *profile* of its crowded cells. For an item found through any
-   other key, the two profiles supply the rest of the dot product.
+1. An item carries a *profile* of its crowded cells. For an item found through any other key, the
+   profile supplies the rest of the dot product.
 2. A single crowded key already gives a query ``k`` matches of some strength: its *floor*.
 3. By the Cauchy-Schwarz inequality, an item that shares only crowded keys can reach the floor
    only if much of its norm lies in them (the prefix bound of Anastasiu and Karypis, 2014).
    Crowded lists are sorted by that norm, and a query reads them no further than it allows.
+
+A *wide* item, such as an account that buys everything, would have a profile too long to carry. Its
+crowded cells go in separate lists instead, which every query with the key reads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailrec.functions.numbers import BILLION
 from retailrec.operators.joins import lookup
-from retailrec.operators.ranking import rank_all, top_k
+from retailrec.operators.ranking import rank_in_many_groups, top_k
 from retailrec.operators.search.cells import CELL_COLUMNS, PAGE_LENGTH
 from retailrec.operators.search.tally import Tally
-from retailrec.runtime import small_frame, stage
-from retailrec.sources import schemas
-
-MAX_TIERS = 256
-LADDER_LENGTH = 999
-MAX_COPIES = 2**20
+from retailrec.runtime import stage
 
 # Empty rather than null: Spark converts nested null arrays to Arrow in quadratic time.
-NO_PROFILE = "CAST(array() AS ARRAY<STRUCT<tier: INT, value: DOUBLE>>)"
+NO_PROFILE = "CAST(array() AS ARRAY<STRUCT<key: LONG, value: LONG>>)"
 
+# The chapter that holds a key's wide items.
+WIDE = 0
 
-class Crowd:
-    """The crowded keys of an index, most crowded first. A key's place among them is its ``tier``.
 
-    What is broadcast here has a fixed number of rows for each of ``MAX_TIERS`` keys at most.
+class Crowd:
+    """The crowded keys of an index. All that is known about them lies in joined tables.
 
     Args:
         items: The cells of all items.
-        keys: The crowded keys.
         rules: What counts as a match.
-        readers: How many queries may share one copy of a page.
+        size: The height above which a key is crowded, and how many queries may share one copy of
+            a page.
+        profile_length: The crowded cells above which an item is wide.
     """
 
-    def __init__(self, items: DataFrame, keys: list[int], rules: Tally, readers: int) -> None:
-        layout = schemas.schema(tier=schemas.INT, key=schemas.LONG)
-        self._items, self._keys, self._rules, self._readers = items, keys, rules, readers
-        self._tiers = F.broadcast(small_frame(items.sparkSession, enumerate(keys), layout))
-        self._profiles = self._profiles_of(items)
-        can_match_alone = len(keys) >= rules.min_dot
-        self._pages = self._paginate() if can_match_alone else None
-
-    def rewrite(self, queries: DataFrame, exhaustive: bool) -> tuple[DataFrame, DataFrame]:
-        """The cells of queries and of items, with profiles, and with pages for crowded keys.
+    def __init__(self, items: DataFrame, rules: Tally, size: int, profile_length: int) -> None:
+        self._rules, self._size = rules, size
+        self.is_crowded = F.col("height") > size
+        profile = F.sort_array(F.collect_list(F.struct("key", "value"))).alias("profile")
+        profiles = items.where(self.is_crowded).groupBy("id", "scale").agg(profile)
+        profiles = stage(profiles.where(F.size("profile") <= profile_length))
+        cells = lookup(items, profiles.drop("scale"), "id", "left")
+        self._cells = stage(cells.withColumn("profile", F.coalesce("profile", F.expr(NO_PROFILE))))
+        crowded, is_wide = self._cells.where(self.is_crowded), F.size("profile") == 0
+        self._listed = stage(self._with_reach(self._needed(crowded.where(~is_wide), profiles)))
+        self._pages = stage(_paginate(self._listed, crowded.where(is_wide)))
+
+    def rewrite(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The cells of queries and of items, with a key for each page of a crowded list.
 
         A page that many queries ask for is copied, so that no key of the result is crowded.
         """
-        profiles = self._profiles if queries is self._items else self._profiles_of(queries)
-        probes = self._uncrowded(queries, profiles)
-        entries = self._uncrowded(self._items, self._profiles)
-        if self._pages is None:
-            return probes, entries
-
-        asks = stage(self._chapters_to_read(queries, profiles, exhaustive))
-        chapter = ["tier", "chapter"]
-        copies = F.least(F.ceil(F.count("*") / self._readers), F.lit(MAX_COPIES))
-        demand = F.broadcast(asks.groupBy(chapter).agg(copies.alias("copies")))
-        asked = asks.join(demand, chapter).withColumn("copy", F.pmod(F.hash("id"), "copies"))
+        asks = stage(self._chapters_to_read(queries))
+        demand = asks.groupBy("chapter").agg(F.count("*").alias("readers"))
+        demand = stage(demand.withColumn("copies", F.ceil(F.col("readers") / self._size)))
+        asked = lookup(asks, demand, "chapter", counts="readers")
+        asked = asked.withColumn("copy", F.pmod(F.hash("id"), "copies"))
         asked = asked.withColumn("page", F.explode(F.sequence("first", "last")))
         every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-        offered = self._pages.join(demand, chapter).withColumn("copy", every_copy)
-        return probes.unionByName(_page_cells(asked)), entries.unionByName(_page_cells(offered))
+        offered = lookup(self._pages, demand, "chapter").withColumn("copy", every_copy)
+        return self._rekeyed(queries, asked), self._rekeyed(self._cells, offered)
 
-    def _profiles_of(self, cells: DataFrame) -> DataFrame:
-        """``id``, ``scale`` and ``profile`` of the vectors with a crowded key, in tier order."""
-        entry = F.struct("tier", F.col("value").cast("double").alias("value"))
-        vectors = cells.join(self._tiers, "key").groupBy("id", "scale")
-        return stage(vectors.agg(F.sort_array(F.collect_list(entry)).alias("profile")))
+    def _rekeyed(self, cells: DataFrame, paged: DataFrame) -> DataFrame:
+        """The uncrowded cells, as page 0 of their key, together with the paged ones."""
+        plain = cells.where(~self.is_crowded).withColumns({"page": F.lit(0), "copy": F.lit(0)})
+        both = plain.union(paged.withColumn("height", F.lit(PAGE_LENGTH)).select(plain.columns))
+        return both.withColumn("key", F.struct("key", "page", "copy")).select(cells.columns)
 
-    def _uncrowded(self, cells: DataFrame, profiles: DataFrame) -> DataFrame:
-        cells = cells.where(~F.col("key").isin(self._keys))
-        profile = F.coalesce("profile", F.expr(NO_PROFILE))
-        return lookup(cells, profiles.drop("scale"), "id", "left").withColumn("profile", profile)
-
-    def _cells(self, profiles: DataFrame) -> DataFrame:
-        """The crowded cells that can be the least crowded of those that a match shares.
+    def _needed(self, cells: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Items of equal profile and scale are interchangeable, so only the lowest few are listed.
 
-        Relative to the scale, ``weight`` is the cell, and ``reach`` the norm of the cell together
-        with the vector's more crowded ones. Such a match scores at most reach x reach.
+        With vetoes there is no telling how many a query needs, and all stay.
         """
-        cells = profiles.select("*", F.posexplode("profile").alias("place", "cell"))
-        cells = cells.where((F.col("place") >= self._rules.min_dot - 1) & (F.col("cell.value") > 0))
-        values = F.filter(F.slice("profile.value", 1, F.col("place") + 1), lambda value: value > 0)
-        squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
-        return cells.select(
-            *profiles.columns,
-            "cell.tier",
-            (F.col("cell.value") / F.sqrt("scale")).alias("weight"),
-            F.sqrt(squares / F.col("scale")).alias("reach"),
-        )
+        if not self._rules.skip_self:
+            return cells
+        lowest = top_k(profiles, ["scale", "profile"], ["id"], (self._rules.k or 0) + 1)
+        return cells.join(lowest, "id", "left_semi")
 
-    def _paginate(self) -> DataFrame:
-        """The crowded lists in pages of falling reach, and those in chapters of doubling length.
+    def _with_reach(self, cells: DataFrame) -> DataFrame:
+        """The crowded cells that can be the least crowded of those that a match shares.
 
-        Items of equal profile and scale are interchangeable, so only the lowest few are listed.
-        With vetoes there is no telling how many a query needs, and all stay.
+        Relative to the scale, ``weight`` is the cell, and ``reach`` the norm of the cell together
+        with the vector's more crowded ones. Such a match scores at most reach x reach. Vectors
+        with a cell on the same ``ladder`` share its key and as many more as a match needs.
         """
-        profiles = self._profiles
-        if self._rules.skip_self:
-            needed = (self._rules.k or 0) + 1
-            profiles = top_k(profiles, ["scale", "profile"], ["id"], needed).drop("rank")
-        ranked = rank_all(self._cells(profiles).drop("weight"), ["tier"], [F.desc("reach"), "id"])
-        paged = ranked.withColumn("page", F.ceil(F.col("rank") / PAGE_LENGTH))
-        return paged.withColumn("chapter", F.length(F.bin("page")))
-
-    def _chapters_to_read(
-        self, queries: DataFrame, profiles: DataFrame, exhaustive: bool
-    ) -> DataFrame:
-        """Each query with the chapters, from page ``first`` to ``last``, that may hold a match."""
-        pages = self._pages if exhaustive else self._pages.where("page = 1")
-        chapters = pages.groupBy("tier", "chapter").agg(
+        by_crowding = Window.partitionBy("id").orderBy(F.desc("height"), "key")
+        so_far = by_crowding.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        first_keys = (F.nth_value("key", n).over(so_far) for n in range(1, self._rules.min_dot))
+        figures = {
+            "place": F.row_number().over(by_crowding),
+            "weight": F.col("value") / F.sqrt("scale"),
+            "reach": F.sqrt(F.sum(F.pow("value", 2)).over(so_far) / F.col("scale")),
+            "ladder": F.array(*first_keys, "key"),
+        }
+        ordered = cells.where(F.col("value") > 0).withColumns(figures)
+        return ordered.where(F.col("place") >= self._rules.min_dot)
+
+    def _chapters_to_read(self, queries: DataFrame) -> DataFrame:
+        """Each query cell with the chapters, from page ``first`` to ``last``, that it must see."""
+        chapters = self._pages.groupBy("key", "chapter").agg(
             F.max("reach").alias("best"), F.min("page").alias("first"), F.max("page").alias("last")
         )
-        cells = self._with_floor(self._cells(profiles), queries)
+        chapters, is_wide = stage(chapters), F.col("chapter.number") == WIDE
+        cells = queries.where(self.is_crowded)
+        bounded = self._with_floor(stage(self._with_reach(cells)), queries)
         # A slightly lower score may round to the same number of billionths and win the tie.
         within_reach = F.col("reach") * F.col("best") >= F.col("floor") * (1 - 1e-12) - 2 / BILLION
-        wanted = cells.join(F.broadcast(chapters), "tier").where(within_reach)
-        return wanted.select(*profiles.columns, "tier", "chapter", "first", "last")
+        columns = [*CELL_COLUMNS, "chapter", "first", "last"]
+        wanted = lookup(bounded, chapters.where(~is_wide), "key").where(within_reach).select(columns)
+        return wanted.union(lookup(cells, chapters.where(is_wide), "key").select(columns))
 
     def _with_floor(self, cells: DataFrame, queries: DataFrame) -> DataFrame:
         """Add a ``floor`` to the queries' crowded cells: a score that their matches all reach."""
-        lowest = F.lit(self._rules.min_score / BILLION)
-        if self._rules.k is None:
+        lowest, k = F.lit(self._rules.min_score / BILLION), self._rules.k
+        if k is None:
             return cells.withColumn("floor", lowest)
-        cells = self._with_depth(cells, queries).join(self._ladder(), ["tier", "depth"], "left")
-        assured = F.max(F.col("weight") * F.col("rung")).over(Window.partitionBy("id"))
-        return cells.withColumn("floor", F.greatest(lowest, assured))
-
-    def _with_depth(self, cells: DataFrame, queries: DataFrame) -> DataFrame:
-        """Add the ``depth`` at which a list holds ``k`` items that the query does not rule out."""
-        if self._rules.skip_self:
-            return cells.withColumn("depth", F.lit(self._rules.k + 1))
         vetoed = queries.where("value < 0").groupBy("id").agg(F.sum("height").alias("vetoed"))
-        depth = F.coalesce("vetoed", F.lit(0)) + self._rules.k
-        return cells.join(vetoed, "id", "left").withColumn("depth", depth)
+        ruled_out = F.coalesce("vetoed", F.lit(int(self._rules.skip_self)))
+        cells = cells.join(vetoed, "id", "left").withColumn("rung", _rung(ruled_out))
+        cells = lookup(cells, self._rungs(), "rung", "left")
+        assured = F.max(F.col("weight") * F.col("least") * self._rules.min_dot)
+        return cells.withColumn("floor", F.greatest(lowest, assured.over(Window.partitionBy("id"))))
 
-    def _ladder(self) -> DataFrame:
-        """The weight (``rung``) that ``depth`` items of a tier have at least, for small depths.
+    def _rungs(self) -> DataFrame:
+        """The weight that ``k`` items of a ladder and 0, 1, 3, 7... spare ones have at ``least``."""
+        cells = self._listed.select("ladder", "id", "weight")
+        ranked = rank_in_many_groups(cells, "ladder", [F.desc("weight"), "id"])
+        spare = F.col("rank") - self._rules.k
+        rungs = ranked.where((spare >= 0) & (spare.bitwiseAND(spare + 1) == 0))
+        return stage(rungs.select(_rung(spare).alias("rung"), F.col("weight").alias("least")))
 
-        If several keys must be shared, only the tier that ends the first so many assures that.
-        """
-        cells = self._cells(self._profiles).select("tier", "id", "weight")
-        if self._rules.min_dot > 1:
-            cells = cells.where(F.col("tier") == self._rules.min_dot - 1)
-        heaviest = top_k(cells, ["tier"], [F.desc("weight"), "id"], LADDER_LENGTH)
-        return F.broadcast(heaviest.select("tier", "rank", "weight").toDF("tier", "depth", "rung"))
+
+def _rung(spare: Column) -> Column:
+    """The first rung of a cell's ladder with at least so many spare items."""
+    return F.struct("ladder", F.when(spare > 0, F.length(F.bin(spare))).otherwise(0).alias("number"))
 
 
-def _page_cells(paged: DataFrame) -> DataFrame:
-    """Each copy of a page as a key of its own, a negative one to keep it apart.
+def _paginate(listed: DataFrame, wide: DataFrame) -> DataFrame:
+    """The crowded lists in pages of falling reach, and those in chapters of doubling length.
 
-    Its cells only bring queries and items together; their values are already in the profiles.
+    A listed cell only brings a query and an item together; its value is already in the profile.
+    Wide items keep their values, on pages with negative numbers.
     """
-    key = -((F.col("page") * MAX_TIERS + F.col("tier")) * MAX_COPIES + F.col("copy"))
-    cells = paged.select("id", key, F.lit(0), "scale", F.lit(PAGE_LENGTH), "profile")
-    return cells.toDF(*CELL_COLUMNS, "profile")
+    columns = [*wide.columns, "reach"]
+    cells = listed.withColumn("value", F.lit(0)).select(columns)
+    cells = cells.union(wide.withColumn("reach", F.lit(math.inf)))
+    is_wide = F.col("reach") == math.inf
+    shelved = cells.withColumn("shelf", F.struct("key", is_wide.alias("wide")))
+    number = F.ceil(F.col("rank") / PAGE_LENGTH)
+    chapter = F.when(is_wide, WIDE).otherwise(F.length(F.bin(number))).alias("number")
+    return rank_in_many_groups(shelved, "shelf", [F.desc("reach"), "id"]).select(
+        *columns,
+        F.when(is_wide, -number).otherwise(number).alias("page"),
+        F.struct("key", chapter).alias("chapter"),
+    )

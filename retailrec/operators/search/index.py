@@ -11,20 +11,24 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailrec.operators.joins import lookup
 from retailrec.operators.ranking import top_k
 from retailrec.operators.search import tally
 from retailrec.operators.search.cells import PAGE_LENGTH
-from retailrec.operators.search.crowd import MAX_TIERS, Crowd
-from retailrec.runtime import concurrently, stage, task_count
+from retailrec.operators.search.crowd import Crowd
+from retailrec.runtime import stage, task_count
 
 cloudpickle.register_pickle_by_value(tally)
 
 CROWD_SIZE = 1_000
+PROFILE_LENGTH = 128
 QUERY_SIZE = 1_000_000
 
 # A divided query's items travel one by one, which costs more, so its parts are this much smaller.
 PARTS_PER_QUERY_SIZE = 20
 
+_CELL_FIELDS = ("id", "value", "scale")
+
 
 class Index:
     """Items, prepared for one kind of search.
@@ -38,6 +42,7 @@ class Index:
         self_search: Whether the queries are items, which must not match themselves. Only other
             queries may hold a ``VETO``.
         crowd_size: The height above which a key is crowded.
+        profile_length: The most crowded cells that an item carries with it.
         query_size: The products above which a query is divided among tasks.
     """
 
@@ -50,36 +55,47 @@ class Index:
         min_shared: int = 1,
         self_search: bool = True,
         crowd_size: int = CROWD_SIZE,
+        profile_length: int = PROFILE_LENGTH,
         query_size: int = QUERY_SIZE,
     ) -> None:
-        crowded = items.where(F.col("height") > crowd_size).select("key", "height").distinct()
-        crowded = crowded.orderBy(F.desc("height"), "key").limit(MAX_TIERS)
-        found, self._size = concurrently(items.sparkSession, crowded.collect, items.count)
-        keys = [row.key for row in found]
+        items = _with_long_values(items)
+        self._size, tallest = items.agg(F.count("*"), F.max("height")).first()
         self._items, self._query_size = items, query_size
-        self._rules = tally.Tally(k, min_score, min_shared, self_search, len(keys))
-        self._crowd = Crowd(items, keys, self._rules, crowd_size) if keys else None
-        self._fields = ["id", "value", "scale", *(["profile"] if keys else [])]
+        self._rules = tally.Tally(k, min_score, min_shared, self_search)
+        is_crowded = (tallest or 0) > crowd_size
+        self._crowd = Crowd(items, self._rules, crowd_size, profile_length) if is_crowded else None
+        self._fields = [*_CELL_FIELDS, *(["profile"] if is_crowded else [])]
 
-    def search(self, queries: DataFrame, *, exhaustive: bool = True) -> DataFrame:
+    def search(self, queries: DataFrame) -> DataFrame:
         """The matches of stored query cells: ``query``, ``item``, ``dot`` and ``billionths``.
 
         With a ``k`` they have a ``rank``, in which lower IDs win ties; without, they have the
-        product of both scales as ``scale``. Unless ``exhaustive``, only the first page of a
-        crowded list is read: scores are still true, but a better match may be missed.
+        product of both scales as ``scale``.
         """
-        matches = self._tally(self.messages(queries, exhaustive=exhaustive))
+        grouped = self.messages(queries).drop("key").repartition("id", "part")
+        grouped = grouped.sortWithinPartitions("id", "part")
+        matches = grouped.mapInArrow(self._rules, tally.MATCH_SCHEMA)
         if self._rules.k is None:
             return matches
         order = [F.desc("billionths"), "item"]
         return top_k(matches.drop("scale"), ["query"], order, self._rules.k)
 
-    def messages(self, queries: DataFrame, *, exhaustive: bool = True) -> DataFrame:
+    def messages(self, queries: DataFrame) -> DataFrame:
         """The query cells with the item lists they must see, whose lengths are a search's cost."""
-        probes, entries = queries, self._items
-        if self._crowd:
-            probes, entries = self._crowd.rewrite(queries, exhaustive)
-        return self._with_parts(probes).join(self._pack(entries), "key")
+        queries = _with_long_values(queries)
+        probes, entries = self._crowd.rewrite(queries) if self._crowd else (queries, self._items)
+        divisions = self._divisions(probes)
+        routed = self._route(_with_parts(probes, divisions).join(self._pack(entries), "key"))
+        if not self._crowd:
+            return routed
+        own_cells = _with_parts(queries.where(self._crowd.is_crowded), divisions).select(
+            *_CELL_FIELDS,
+            F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part"),
+            F.col("key").alias("crowded_key"),
+            *(F.array().alias(f"{field}s") for field in self._fields),
+        )
+        routed = routed.withColumn("crowded_key", F.lit(tally.NO_KEY))
+        return routed.unionByName(own_cells, allowMissingColumns=True)
 
     def _pack(self, entries: DataFrame) -> DataFrame:
         """The entries of each key as parallel arrays, in rows of about ``PAGE_LENGTH`` at most."""
@@ -87,18 +103,18 @@ class Index:
         sheets = entries.repartition(task_count(entries.sparkSession), "key").groupBy("key", sheet)
         packed = sheets.agg(F.collect_list(F.struct(*self._fields)).alias("entries"))
         arrays = (F.col("entries")[field].alias(f"{field}s") for field in self._fields)
-        return packed.select("key", *arrays).hint("shuffle_hash")
+        return packed.select("key", *arrays)
 
-    def _with_parts(self, probes: DataFrame) -> DataFrame:
-        """Add into how many ``parts`` a query must be divided; null for all but the largest."""
+    def _divisions(self, probes: DataFrame) -> DataFrame | None:
+        """The queries that must be divided, with their ``parts``; none can be in a small index."""
         if self._size <= self._query_size:
-            return probes.withColumn("parts", F.lit(None).cast("long"))
+            return None
         loads = probes.groupBy("id").agg((F.sum("height") / self._query_size).alias("load"))
         parts = F.ceil(F.col("load") * PARTS_PER_QUERY_SIZE).alias("parts")
-        return probes.join(stage(loads.where("load > 1").select("id", parts)), "id", "left")
+        return stage(loads.where("load > 1").select("id", parts))
 
-    def _tally(self, messages: DataFrame) -> DataFrame:
-        """Bring each query's messages together. Those of a divided query are sent item by item."""
+    def _route(self, messages: DataFrame) -> DataFrame:
+        """Give each message its ``part``. Those of a divided query are sent item by item."""
         divided = F.isnotnull("parts")
         places = F.sequence(F.lit(1), F.when(divided, F.size("ids")).otherwise(1))
         part = F.pmod(F.hash(F.element_at("ids", F.col("at"))), "parts")
@@ -106,8 +122,17 @@ class Index:
             F.when(divided, F.slice(name, F.col("at"), 1)).otherwise(F.col(name)).alias(name)
             for name in (f"{field}s" for field in self._fields)
         )
-        routed = messages.withColumn("at", F.explode(places)).select(
-            *self._fields, F.coalesce(part, F.lit(0)).alias("part"), *pieces
+        return messages.withColumn("at", F.explode(places)).select(
+            "key", *_CELL_FIELDS, F.coalesce(part, F.lit(0)).alias("part"), *pieces
         )
-        grouped = routed.repartition("id", "part").sortWithinPartitions("id", "part")
-        return grouped.mapInArrow(self._rules, tally.MATCH_SCHEMA)
+
+
+def _with_long_values(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("value", F.col("value").cast("long"))
+
+
+def _with_parts(cells: DataFrame, divisions: DataFrame | None) -> DataFrame:
+    """Add into how many ``parts`` a cell's query is divided; null for all but the largest."""
+    if divisions is None:
+        return cells.withColumn("parts", F.lit(None).cast("long"))
+    return lookup(cells, divisions, "id", "left")

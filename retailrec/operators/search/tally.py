@@ -1,9 +1,10 @@
-"""The step of the search that runs inside a task: add up one query's lists and keep the best.
+"""The step of the search that runs inside a task: add up the queries' lists and keep the best.
 
 Spark delivers *messages*, sorted by query. A message is one cell of a query (``id``, ``value``,
-``scale``, ``profile``) together with a list of items that have the same key (``ids``, ``values``,
-``scales``, ``profiles``). Doing this step on arrays means that the products, which far outnumber
-the results, never become Spark rows.
+``scale``) together with a list of items that have the same key (``ids``, ``values``, ``scales``).
+If there are crowded keys, the items also bring their ``profiles``, and each crowded cell of a query
+comes once more, with its ``crowded_key`` and no items. Doing this step on arrays means that the
+products, which far outnumber the results, never become Spark rows.
 
 This module is shipped to the executors by value, so it must not import the rest of the package.
 """
@@ -18,7 +19,14 @@ import numpy as np
 import pyarrow as pa
 
 MATCH_COLUMNS = ("query", "item", "dot", "scale", "billionths")
-MATCH_SCHEMA = "query long, item long, dot double, scale double, billionths double"
+MATCH_SCHEMA = "query long, item long, dot long, scale double, billionths long"
+
+# The ``crowded_key`` of a message that brings items.
+NO_KEY = -1
+
+# Queries are taken together until they have this many products and messages. They then fit a
+# processor's cache, and can be numbered in 16 bits.
+_CHUNK_SIZE = 2**15
 
 
 @dataclass(frozen=True)
@@ -30,77 +38,96 @@ class Tally:
         min_score: The lowest score of a match, in billionths.
         min_dot: The smallest dot product of a match.
         skip_self: Whether an item with the query's own ID is left out.
-        tiers: How many crowded keys the profiles refer to; with none, there are no profiles.
     """
 
     k: int | None
     min_score: int
     min_dot: int
     skip_self: bool
-    tiers: int
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for messages in _whole_groups(batches):
-            columns = zip(*self._matches(messages), strict=True)
-            yield pa.record_batch([np.concatenate(column) for column in columns], MATCH_COLUMNS)
+            yield pa.concat_batches([self._matches(chunk) for chunk in _chunks(messages)])
 
-    def _matches(self, messages: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        """The match columns of each query in turn."""
+    def _matches(self, messages: pa.RecordBatch) -> pa.RecordBatch:
+        """Sort the products of whole groups by group and item, and sum each run."""
+        edges = _group_edges(messages)
+        owners = np.repeat(np.arange(len(edges) - 1, dtype=np.uint16), np.diff(edges))
         queries, weights, own_scales = (messages[n].to_numpy() for n in ("id", "value", "scale"))
         starts, ids, values, scales = _unnest(*(messages[n] for n in ("ids", "values", "scales")))
-        products = np.repeat(weights.astype(np.float64), np.diff(starts)) * values
-        own_profiles = _Profiles(messages["profile"]) if self.tiers else None
-        profiles = _Profiles(messages["profiles"].flatten()) if self.tiers else None
-
-        for first, end in pairwise(_group_edges(messages)):
-            span = slice(starts[first], starts[end])
-            items, slots = np.unique(ids[span], return_inverse=True)
-            # An item's entries all hold the same scale and profile, so any one of them will do.
-            entries = np.empty(len(items), np.int64)
-            entries[slots] = np.arange(span.start, span.stop)
-            dots = np.bincount(slots, products[span])
-            if own_profiles and own_profiles.lengths[first]:
-                dots += profiles.dot(entries, own_profiles.dense(first, self.tiers))
-            scale = own_scales[first] * scales[entries]
-            billionths = np.floor(dots * 1e9 / np.sqrt(scale) + 0.5)
-
-            eligible = (dots >= self.min_dot) & (billionths >= self.min_score)
-            if self.skip_self:
-                eligible &= items != queries[first]
-            kept = self._best(np.flatnonzero(eligible), billionths)
-            query = np.full(len(kept), queries[first])
-            yield query, items[kept], dots[kept], scale[kept], billionths[kept]
-
-    def _best(self, places: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """The ``k`` places with the highest scores; of equal ones, the first."""
-        if self.k is None or len(places) <= self.k:
-            return places
-        scores = scores[places]
-        last = np.partition(scores, -self.k)[-self.k]
-        return np.concatenate([places[scores > last], places[scores == last]])[: self.k]
-
-
-class _Profiles:
-    """A column of profiles, each a possibly empty list of tiers and values."""
-
-    def __init__(self, column: pa.ListArray) -> None:
-        offsets = column.offsets.to_numpy()
-        self.starts, self.lengths = offsets[:-1] - offsets[0], np.diff(offsets)
-        self.tiers, self.values = (field.to_numpy() for field in column.flatten().flatten())
-
-    def dense(self, row: int, size: int) -> np.ndarray:
-        """One profile as a vector indexed by tier."""
-        cells = slice(self.starts[row], self.starts[row] + self.lengths[row])
-        vector = np.zeros(size)
-        vector[self.tiers[cells]] = self.values[cells]
-        return vector
-
-    def dot(self, rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        """The dot products of some of the profiles with a dense vector."""
-        lengths = self.lengths[rows]
-        owners = np.repeat(np.arange(len(rows)), lengths)
-        cells = np.arange(len(owners)) + (self.starts[rows] - np.cumsum(lengths) + lengths)[owners]
-        return np.bincount(owners, self.values[cells] * vector[self.tiers[cells]], len(rows))
+        groups, factors = np.repeat(owners, np.diff(starts)), np.repeat(weights, np.diff(starts))
+        order = _order_within(groups, ids)
+        runs = _run_starts(groups, ids[order])
+        dots = np.add.reduceat((factors * values)[order], runs)
+        vetoed = np.logical_or.reduceat((factors < 0)[order], runs)
+
+        # An item's entries all hold the same scale and profile, so any one of them will do.
+        entries, groups = order[runs], groups[runs]
+        if "profiles" in messages.schema.names:
+            pairs, own_values, item_values = _shared_crowded_cells(messages, owners, groups, entries)
+            np.add.at(dots, pairs, own_values * item_values)
+            vetoed[pairs[own_values < 0]] = True
+        queries, items = queries[edges[:-1]][groups], ids[entries]
+        scale = own_scales[edges[:-1]][groups] * scales[entries]
+        # Dividing by a billion and counting billionths cancel; doubles would lose digits there.
+        rounded = np.floor(dots * 1e9 / np.sqrt(scale) + 0.5).astype(np.int64)
+        billionths = np.where(scale == 1e18, dots, rounded)
+
+        eligible = ~vetoed & (dots >= self.min_dot) & (billionths >= self.min_score)
+        kept = np.flatnonzero(eligible & (items != queries) if self.skip_self else eligible)
+        if self.k is not None and len(kept):
+            kept = kept[_among_best(groups[kept], billionths[kept], self.k)]
+        columns = (queries, items, dots, scale, billionths)
+        return pa.record_batch([column[kept] for column in columns], MATCH_COLUMNS)
+
+
+def _among_best(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Which scores are among the ``k`` highest of their group; of equal ones, the first."""
+    starts = _run_starts(groups)
+    sizes = np.diff(starts, append=len(scores))
+    cutoff = scores[_order_within(groups, -scores)[starts + np.minimum(sizes, k) - 1]]
+    above, tied = scores > np.repeat(cutoff, sizes), scores == np.repeat(cutoff, sizes)
+    earlier_ties = np.cumsum(tied) - tied
+    room = k - np.add.reduceat(above, starts, dtype=np.int64) + earlier_ties[starts]
+    return above | tied & (earlier_ties < np.repeat(room, sizes))
+
+
+def _shared_crowded_cells(
+    messages: pa.RecordBatch, owners: np.ndarray, groups: np.ndarray, entries: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each crowded key that a pair of group and entry shares: the pair, and both values."""
+    own = np.flatnonzero(messages["crowded_key"].to_numpy() != NO_KEY)
+    if not len(own):
+        return own, own, own
+    keys, codes = np.unique(messages["crowded_key"].to_numpy()[own], return_inverse=True)
+    own_cells = owners[own].astype(np.int64) * len(keys) + codes
+    order = np.argsort(own_cells)
+    own_cells, own_values = own_cells[order], messages["value"].to_numpy()[own[order]]
+
+    profiles = messages["profiles"].flatten()
+    offsets = profiles.offsets.to_numpy()
+    lengths = np.diff(offsets)[entries]
+    pairs = np.repeat(np.arange(len(entries)), lengths)
+    places = np.arange(len(pairs)) + (offsets[entries + 1] - offsets[0] - np.cumsum(lengths))[pairs]
+    item_keys, item_values = (field.to_numpy()[places] for field in profiles.flatten().flatten())
+    codes = np.searchsorted(keys[:-1], item_keys)
+    cells = groups[pairs].astype(np.int64) * len(keys) + codes
+    found = np.searchsorted(own_cells[:-1], cells)
+    shared = (keys[codes] == item_keys) & (own_cells[found] == cells)
+    return pairs[shared], own_values[found[shared]], item_values[shared]
+
+
+def _order_within(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The order that sorts by group and value. Groups of 16 bits are sorted in linear time."""
+    order = np.argsort(values)
+    return order[np.argsort(groups[order], kind="stable")]
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The places at which any of the columns takes a new value."""
+    fresh = np.ones(len(columns[0]), bool)
+    fresh[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(fresh)
 
 
 def _unnest(*columns: pa.ListArray) -> list[np.ndarray]:
@@ -109,11 +136,18 @@ def _unnest(*columns: pa.ListArray) -> list[np.ndarray]:
     return [offsets - offsets[0], *(column.flatten().to_numpy() for column in columns)]
 
 
-def _group_edges(messages: pa.RecordBatch) -> list[int]:
+def _group_edges(messages: pa.RecordBatch) -> np.ndarray:
     """The rows at which a new query or part begins, and the number of rows."""
-    query, part = messages["id"].to_numpy(), messages["part"].to_numpy()
-    changes = np.flatnonzero((query[1:] != query[:-1]) | (part[1:] != part[:-1])) + 1
-    return [0, *changes.tolist(), messages.num_rows]
+    starts = _run_starts(messages["id"].to_numpy(), messages["part"].to_numpy())
+    return np.append(starts, messages.num_rows)
+
+
+def _chunks(messages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut between groups, after about every ``_CHUNK_SIZE`` products and messages."""
+    starts = _group_edges(messages)[:-1]
+    load = messages["ids"].offsets.to_numpy()[starts] + starts
+    cuts = [*starts[_run_starts(load // _CHUNK_SIZE)].tolist(), messages.num_rows]
+    return (messages[first:end] for first, end in pairwise(cuts))
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +155,7 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     unfinished = None
     for batch in batches:
         messages = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        last_start = _group_edges(messages)[-2]
+        last_start = int(_group_edges(messages)[-2])
         if last_start:
             yield messages.slice(0, last_start)
         unfinished = messages.slice(last_start)

@@ -5,21 +5,25 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from retailrec.operators import affinity, collaborative
 from retailrec.operators.graph import connected_components
+from retailrec.operators.search.cells import VETO
 from retailrec.operators.search.index import Index
 from retailrec.queries import features
 from retailrec.queries.common_sql import WITH_TABLES
 from retailrec.queries.features_sql import neighbours
 from retailrec.sources import schemas
-from tests.support import frame, run_sql, tuples
+from tests import shops
+from tests.support import frame, run_sql, tuples, write_inputs
 
 TUNINGS = {
     "few crowded keys": {"crowd_size": 45},
     "nearly all crowded, queries divided": {"crowd_size": 3, "query_size": 500},
+    "many wide items": {"crowd_size": 20, "profile_length": 2, "query_size": 2_000},
 }
 with_each_tuning = pytest.mark.parametrize("tuning", TUNINGS.values(), ids=TUNINGS)
 
@@ -149,14 +153,45 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert roots == {**dict.fromkeys(range(1, 100), 0), **hub}
 
 
-def test_quick_neighbours_stay_close_to_the_best_among_best_sellers(baskets, matrix):
-    found = collaborative.quick_neighbours(matrix, crowd_size=45).where("customer_id < 'c0200'")
-    exact = {c: nearest(baskets, c, len(baskets)) for c in sorted(baskets)[:200]}
-    cosines = {(c, other): score / 1e9 for c in exact for other, score, _ in exact[c]}
-    rows = tuples(found)
-    assert all(cosines[customer, other] == similarity for customer, _, other, similarity in rows)
-    best = sum(score for matches in exact.values() for _, score, _ in matches[:20]) / 1e9
-    assert sum(row[3] for row in rows) > 0.9 * best
+def test_work_doubles_with_the_buyers_of_300_popular_articles(spark):
+    def products(buyers):
+        purchases = spark.range(300 * buyers).select(
+            F.col("id").cast("string").alias("customer_id"),
+            F.explode(F.array(F.col("id") % 300, -1 - F.floor(F.col("id") / 3))).alias("article_id"),
+        )
+        units = F.pmod(F.xxhash64("customer_id", "article_id"), 30) + 1
+        matrix = collaborative.customer_matrix(purchases.withColumn("interaction_count", units))
+        vectors = matrix.row_vectors()
+        return Index(vectors, 10).messages(vectors).agg(F.sum(F.size("ids"))).first()[0]
+
+    small, large = products(1_100), products(2_200)
+    assert large < 2.2 * small
+    assert large < 300 * 2_200**2 / 6
+
+
+def test_buyers_of_nothing_but_best_sellers_get_their_best_neighbours(spark, tmp_path):
+    numbers = np.random.default_rng(0)
+    owned = numbers.permuted(np.tile(np.arange(40), (30_000, 1)), axis=1)[:, :2]
+    purchases = [shops.purchase("2024-01-01", f"c{n}", str(a)) for (n, _), a in np.ndenumerate(owned)]
+    shop = {
+        "customers": [shops.customer(f"c{n}", 30) for n in range(30_000)],
+        "articles": [shops.article(str(n), "Tee") for n in range(40)],
+        "purchases": [*purchases, shops.purchase("2024-02-01", "c0", "0")],
+    }
+    found = features.approx_customer_neighbours(spark, write_inputs(tmp_path, shop))
+    total, served = found.agg(F.sum("similarity"), F.count_distinct("customer_id")).first()
+    alike = Counter(map(frozenset, owned.tolist())).values()
+    assert total == sum(size * (10 + min(size - 1, 20) / 2) for size in alike)
+    assert served == 30_000
+
+
+def test_scores_beyond_the_precision_of_doubles_are_summed_exactly(spark):
+    cells = "id long, key long, value long, scale double, height long"
+    items = [(1, 0, 10**8, 1.0, 3), (2, 0, 10**8, 1.0, 3), (2, 1, 1, 1.0, 1)]
+    items += [(3, 0, 10**9, 1.0, 3), (3, 2, 1, 1.0, 1)]
+    ballot = [(9, 0, 10**9, 1e18, 3), (9, 1, 1, 1e18, 1), (9, 2, VETO, 1e18, 1)]
+    index = Index(frame(spark, cells, items), 1, self_search=False)
+    assert tuples(index.search(frame(spark, cells, ballot)).select("item", "dot")) == [(2, 10**17 + 1)]
 
 
 def test_everyone_gets_about_their_best_twenty_neighbours(spark, retail_dir):
