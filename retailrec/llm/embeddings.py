@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.llm.arrays import fields, offsets_of, pack
-from retailrec.llm.product_code import BLOCKS, ProductCode
+from retailrec.llm.product_code import BLOCKS, ProductCodes
 from retailrec.llm.tables import one_row_per_id
 from retailrec.operators.graph import connected_components
 from retailrec.operators.joins import lookup, lookup_all
@@ -31,6 +31,7 @@ from retailrec.runtime import releasing_shuffles, stage, task_count
 from retailrec.settings import SEED
 
 BLOCK_VECTORS = 512
+MIN_WORDS = 64
 
 # Block scores that a task holds at a time while it decodes.
 _SCORES_AT_ONCE = 2**20
@@ -42,15 +43,17 @@ class CapFilters:
 
     Attributes:
         min_cosine: The cosine from which two vectors are linked.
-        mean_filters: Filters that a vector passes on average. The default finds over 99% of the
-            pairs with a cosine of 0.93; a lower threshold needs more.
+        codes: Product codes. The default finds over 99% of the pairs right at a cosine of 0.93,
+            and closer ones more surely; a lower threshold needs more.
+        mean_filters: Filters of each code that a vector passes on average.
         words: Words per block of the code. By default it grows with the largest label, so that a
             vector meets about one unrelated other by chance.
         seed: Seed of the code.
     """
 
     min_cosine: float = 0.93
-    mean_filters: int = 96
+    codes: int = 48
+    mean_filters: int = 2
     words: int | None = None
     seed: int = SEED
 
@@ -105,7 +108,8 @@ def _digest() -> Column:
 def _decoded(vectors: DataFrame, rules: CapFilters) -> DataFrame:
     """The vectors with their ``filters`` and ``cell``, both specific to label and length."""
     largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    words = rules.words or max(256, math.ceil((largest * rules.mean_filters**2) ** (1 / BLOCKS)))
+    filters_needed = largest * rules.codes * rules.mean_filters**2
+    words = rules.words or max(MIN_WORDS, math.ceil(filters_needed ** (1 / BLOCKS)))
     spread = vectors.repartition(task_count(vectors.sparkSession), "node")
     layout = spread.withColumn("filters", F.lit(None).cast("array<long>")).schema
     decoded = spread.mapInArrow(partial(_decode, rules=rules, words=words), layout)
@@ -154,13 +158,15 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 def _decode(
     batches: Iterable[pa.RecordBatch], rules: CapFilters, words: int
 ) -> Iterator[pa.RecordBatch]:
-    codes: dict[int, ProductCode] = {}
+    codes: dict[int, ProductCodes] = {}
     step = max(_SCORES_AT_ONCE // (BLOCKS * words), 1)
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"])
         for length in lengths.unique().to_pylist():
             if length not in codes:
-                codes[length] = ProductCode(length, words, rules.mean_filters, rules.seed)
+                codes[length] = ProductCodes(
+                    length, rules.codes, words, rules.mean_filters, rules.seed
+                )
             alike = batch.filter(pc.equal(lengths, length))
             for start in range(0, len(alike), step):
                 chunk = alike.slice(start, step)

@@ -2,15 +2,21 @@
 
 A direction is one short unit vector from each of a few blocks, after a random rotation. The
 directions are never listed: the dot product with one is a sum over blocks, so all those within a
-cap around a vector are found from the blocks' sorted scores, at a cost that follows the number
-found (list decoding; Becker, Ducas, Gama and Laarhoven, 2016).
+cap around a vector are found from the blocks' scores, by extending only the partial sums that can
+still reach the cap (list decoding; Becker, Ducas, Gama and Laarhoven, 2016).
+
+The filters of one code that a vector passes share most of their words, so close vectors tend to
+share many of them or none. Several codes with few filters each therefore find more pairs than one
+with many. They use the same words, and differ in how they deal out the rotated coordinates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from retailrec.llm.arrays import ranges
+from retailrec.llm.arrays import offsets_of, ranges
 
 BLOCKS = 3
 
@@ -18,41 +24,50 @@ BLOCKS = 3
 MIN_BLOCK_WIDTH = 22
 
 
-class ProductCode:
-    """``words`` ^ ``BLOCKS`` filters, of which a unit vector passes ``mean_filters`` on average."""
+class ProductCodes:
+    """``codes`` of ``words`` ^ ``BLOCKS`` filters; a vector passes ``mean_filters`` of each."""
 
-    def __init__(self, dimensions: int, words: int, mean_filters: int, seed: int) -> None:
+    def __init__(self, dimensions: int, codes: int, words: int, mean_filters: int, seed: int) -> None:
         random = np.random.default_rng([seed, dimensions])
         width = max(-(-dimensions // BLOCKS), MIN_BLOCK_WIDTH)
         self._rotation = np.linalg.qr(random.normal(size=(BLOCKS * width, dimensions)))[0].T
+        self._deals = [random.permutation(BLOCKS * width) for _ in range(codes)]
         books = random.normal(size=(BLOCKS, width, words))
         self._books = books / np.linalg.norm(books, axis=1, keepdims=True) / np.sqrt(BLOCKS)
         self.words = words
         self.height = _cap_height(BLOCKS * width, mean_filters / words**BLOCKS)
 
-    def block_scores(self, units: np.ndarray) -> np.ndarray:
-        """By block, vector and word: what the word adds to the dot product with a direction."""
-        return np.stack(np.hsplit(units @ self._rotation, BLOCKS)) @ self._books
+    def block_scores(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """For each code, by block, vector and word: what the word adds to a dot product."""
+        rotated = units @ self._rotation
+        for deal in self._deals:
+            yield np.stack(np.hsplit(rotated[:, deal], BLOCKS)) @ self._books
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many filters each unit vector passes, and their numbers, the nearest one first.
+        """How many filters each unit vector passes, and their numbers.
 
-        A vector passes those whose direction reaches ``height``, and its nearest one in any case.
+        A vector passes those whose direction reaches ``height``, and in any case the nearest of
+        each code. That of the first code comes first.
         """
-        scores = self.block_scores(units)
-        order = np.argsort(-scores, axis=2)
-        ranked = np.take_along_axis(scores, order, axis=2)
-        vector = np.arange(len(units))
-        slack = np.maximum(ranked[:, :, 0].sum(axis=0) - self.height, 0)
-        filters = np.zeros(len(units), np.int64)
-        for words, losses in zip(order, ranked[:, :, :1] - ranked, strict=True):
-            # Losses and slack lie below 4, so shifted rows form one sorted array to search in.
-            shifted = (losses + 4 * np.arange(len(units))[:, None]).ravel()
-            affordable = np.searchsorted(shifted, slack + 4 * vector, "right") - vector * self.words
-            vector, rank = np.repeat(vector, affordable), ranges(0, affordable)
-            slack = np.maximum(np.repeat(slack, affordable) - losses[vector, rank], 0)
-            filters = np.repeat(filters, affordable) * self.words + words[vector, rank]
-        return np.bincount(vector, minlength=len(units)), filters
+        found = [self._within_cap(*numbered) for numbered in enumerate(self.block_scores(units))]
+        vectors, filters = np.hstack(found)
+        return np.bincount(vectors), filters[np.argsort(vectors, kind="stable")]
+
+    def _within_cap(self, code: int, scores: np.ndarray) -> np.ndarray:
+        """Two rows for the filters passed in one code: the vector and the filter, nearest first."""
+        best = scores.max(axis=2, keepdims=True)
+        allowance = np.maximum(best.sum(axis=0) - self.height, 0)
+        vectors, slack = np.arange(len(allowance)), allowance[:, 0]
+        filters = np.full(len(vectors), code)
+        for losses in best - scores:
+            rows, words = np.nonzero(losses <= allowance)
+            options = np.bincount(rows)
+            repeats = options[vectors]
+            words = words[ranges(offsets_of(options)[vectors], repeats)]
+            vectors, filters, slack = (np.repeat(old, repeats) for old in (vectors, filters, slack))
+            filters, slack = filters * self.words + words, slack - losses[vectors, words]
+            vectors, filters, slack = (column[slack >= 0] for column in (vectors, filters, slack))
+        return np.stack([vectors, filters])[:, np.argsort(-slack, kind="stable")]
 
 
 def _cap_height(dimensions: int, share: float) -> float:
