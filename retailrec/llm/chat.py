@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from retailrec.llm.role_repair import ASSISTANT, Automaton, Move, RepairCosts, known_role
 from retailrec.operators.joins import lookup
-from retailrec.operators.ranking import rank_all
+from retailrec.operators.ranking import rank_in_many_groups
 from retailrec.runtime import stage
 
 PART_TURNS = 1_000
@@ -95,10 +95,9 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     long_ones = stage(sizes.where(F.col("parts") > 1))
     rows = lookup(rows, long_ones, "conv_id", "left", counts="parts")
 
-    ranked = rank_all(rows.where(F.isnotnull("parts")), [], ["conv_id", "entry"])
-    firsts = stage(ranked.groupBy("conv_id").agg(F.min("rank").alias("first")))
-    part = F.floor((F.col("rank") - F.col("first")) / part_turns).alias("part")
-    cut = lookup(ranked, firsts, "conv_id").select("conv_id", part, "parts", "entry")
+    ranked = rank_in_many_groups(rows.where(F.isnotnull("parts")), "conv_id", ["entry"])
+    part = F.floor((F.col("rank") - 1) / part_turns).alias("part")
+    cut = ranked.select("conv_id", part, "parts", "entry")
     whole = rows.where(F.isnull("parts")).select("conv_id", F.lit(0), F.lit(1), "entry")
     groups = cut.union(whole).groupBy("conv_id", "part", "parts")
     return groups.agg(F.sort_array(F.collect_list("entry")).alias("turns"))
