@@ -48,11 +48,6 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(change[:size]) > 0
 
 
-def count_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and how often each occurs."""
-    return np.unique(values, return_counts=True)
-
-
 def unpack(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """The offsets and the elements of a list column; a null list counts as an empty one."""
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()), lists.flatten()

@@ -26,7 +26,8 @@ from retailrec.runtime import stage
 
 PART_TURNS = 1_000
 
-_RESULT = """conv_id long, part long, text string, assistant_spans array<struct<start long, end long>>,
+_RESULT = """conv_id long, part long, text string,
+    assistant_spans array<struct<start long, end long>>,
     n_turns int, n_merged int, n_relabelled int, n_inserted int, repair_cost long"""
 
 

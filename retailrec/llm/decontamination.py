@@ -116,10 +116,11 @@ def _bloom_filter(items: DataFrame, max_words: int) -> np.ndarray:
     """The filter of all seeds. Spark combines their bits, so at most its words are collected."""
     seeds = items.select(F.explode("seeds").alias("seed"))
     size = min(1 << seeds.count().bit_length(), max_words)
-    one = F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, F.shiftright("seed", n).cast("int")) for n in _FILTER_SHIFTS)
-    marks = seeds.select(F.col("seed").bitwiseAND(size - 1).alias("word"), F.explode(F.array(*bits)))
-    places, values = marks.groupBy("word").agg(F.bit_or("col")).toArrow().columns
+    one, word = F.lit(1).cast("long"), F.col("seed").bitwiseAND(size - 1).alias("word")
+    distances = (F.shiftright("seed", shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS)
+    bits = F.array(*(F.call_function("shiftleft", one, distance) for distance in distances))
+    marks = seeds.select(word, F.explode(bits).alias("bit"))
+    places, values = marks.groupBy("word").agg(F.bit_or("bit")).toArrow().columns
     words = np.zeros(size, np.int64)
     words[places.to_numpy()] = values.to_numpy()
     return words

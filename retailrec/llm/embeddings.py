@@ -123,8 +123,8 @@ def _tiles(vectors: DataFrame, block_vectors: int) -> DataFrame:
     cells = stage(cells.withColumn("blocks", F.ceil(F.col("size") / block_vectors)))
     vectors = stage(lookup(vectors, cells, "cell", counts="size"))
     block = F.xxhash64("cell", F.pmod(F.xxhash64("node"), "blocks"))
-    member = F.struct("node", "copies", "label", "embedding")
-    blocks = stage(vectors.groupBy(block.alias("block")).agg(F.collect_list(member).alias("members")))
+    members = F.collect_list(F.struct("node", "copies", "label", "embedding")).alias("members")
+    blocks = stage(vectors.groupBy(block.alias("block")).agg(members))
 
     def blocks_of(cell: Column) -> Column:
         numbers = F.sequence(F.lit(0), cell["blocks"] - 1)
@@ -139,9 +139,10 @@ def _tiles(vectors: DataFrame, block_vectors: int) -> DataFrame:
 
 
 def _cells_sharing_a_filter(vectors: DataFrame) -> DataFrame:
-    """Each pair of such cells once, as ``one`` and ``other``; a cell of several pairs with itself."""
+    """Each such pair once, as ``one`` and ``other``; a cell of several vectors meets itself."""
     cell = F.struct("cell", "blocks")
-    entries = stage(vectors.select(F.explode("filters").alias("filter"), cell.alias("one")).distinct())
+    passed = vectors.select(F.explode("filters").alias("filter"), cell.alias("one"))
+    entries = stage(passed.distinct())
     shared = stage(entries.groupBy("filter").count().where(F.col("count") > 1))
     entries = stage(lookup(entries, shared, "filter", counts="count").drop("count"))
     pairs = lookup(entries, entries.withColumnRenamed("one", "other"), "filter")
@@ -185,9 +186,9 @@ def _verify(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa
 def _links(left: pa.StructArray, right: pa.StructArray, min_cosine: float) -> np.ndarray:
     """Three rows for a tile's linked vectors: ID, a root that it reaches here, and its links."""
     a, b = _matrix(left.field("embedding")), _matrix(right.field("embedding"))
-    (a_ids, a_copies), (b_ids, b_copies) = (fields(side, "node", "copies") for side in (left, right))
+    a_ids, a_copies, a_labels = fields(left, "node", "copies", "label")
+    b_ids, b_copies, b_labels = fields(right, "node", "copies", "label")
     cosines = a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
-    (a_labels,), (b_labels,) = fields(left, "label"), fields(right, "label")
     linked = (cosines >= min_cosine) & (a_ids[:, None] != b_ids) & (a_labels[:, None] == b_labels)
     if a_ids[0] == b_ids[0]:
         linked = np.triu(linked)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.llm.arrays import chunk_slices, count_values, offsets_of, text_chunks
+from retailrec.llm.arrays import chunk_slices, offsets_of, text_chunks
 
 UNDETERMINED = "und"
 
@@ -60,7 +60,7 @@ class NGrams:
             cells.append(rows | (hashes >> (32 - self.bits)))
             characters = np.roll(characters, 1)
             characters[firsts] = ord(" ")
-        cells, counts = count_values(np.concatenate(cells))
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         cells = cells.astype(np.int64)
         return cells >> self.bits, cells & (self.buckets - 1), counts
 
@@ -124,11 +124,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the
     model has learned no language. A tie goes to the language that sorts first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model) | {"ngrams": None})
-    ngrams = model.ngrams
+    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    with_matrix = partial(LanguageModel, model.ngrams, model.languages, model.log_priors)
 
     def predict(texts: pa.Array) -> pa.Array:
-        local = LanguageModel(**shared.value | {"ngrams": ngrams})
+        local = with_matrix(matrix.value)
         return pa.concat_arrays([local.predict(texts[rows]) for rows in chunk_slices(texts)])
 
     guess = F.arrow_udf(predict, "lang_pred string, score double")(F.col("text").cast("string"))

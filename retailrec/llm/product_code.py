@@ -27,7 +27,9 @@ MIN_BLOCK_WIDTH = 22
 class ProductCodes:
     """``codes`` of ``words`` ^ ``BLOCKS`` filters; a vector passes ``mean_filters`` of each."""
 
-    def __init__(self, dimensions: int, codes: int, words: int, mean_filters: int, seed: int) -> None:
+    def __init__(
+        self, dimensions: int, codes: int, words: int, mean_filters: int, seed: int
+    ) -> None:
         random = np.random.default_rng([seed, dimensions])
         width = max(-(-dimensions // BLOCKS), MIN_BLOCK_WIDTH)
         self._rotation = np.linalg.qr(random.normal(size=(BLOCKS * width, dimensions)))[0].T

@@ -163,7 +163,9 @@ class QualityModel:
         return F.arrow_udf(scores, "double")(text.cast("string"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityModel:
     """Fit the classifier to ``labels`` (``doc_id``, and ``quality`` of 0 or 1).
 
     Null labels and labels of unknown documents are ignored, and repeated labels are averaged. Of

@@ -8,6 +8,7 @@ from tests.support import frame
 
 DOCS = "doc_id long, text string"
 
+_LETTERS = "abcdefghiklmnoprstué"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -19,7 +20,7 @@ def documents(spark, texts):
 def prose(seed, length):
     """A list of made-up words, nearly all different."""
     dice = random.Random(seed)
-    return ["".join(dice.choices("abcdefghiklmnoprstué", k=dice.randint(2, 11))) for _ in range(length)]
+    return ["".join(dice.choices(_LETTERS, k=dice.randint(2, 11))) for _ in range(length)]
 
 
 def edited(words, seed, changes):

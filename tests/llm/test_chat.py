@@ -67,7 +67,7 @@ def test_parts_of_long_conversations_join_into_an_optimal_legal_chat(cluster_lik
         assert re.findall(r"<(\d)>", text) == [str(at) for at in range(len(roles))]
         assert sum(part.repair_cost for part in parts) == least_cost(roles, RepairCosts())
         trained = [part.text[start:end] for part in parts for start, end in part.assistant_spans]
-        assert trained == [word for role, said in turns if role == ROLES[2] for word in said.split()]
+        assert trained == " ".join(said for role, said in turns if role == "assistant").split()
 
 
 def test_odd_rows_have_defined_results(spark):

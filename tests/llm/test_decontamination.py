@@ -58,7 +58,9 @@ def test_leaks_equal_brute_force_even_with_a_saturated_filter(cluster_like, filt
         for d, text in enumerate(texts)
         for i, item in enumerate(items)
     }
-    coverages = {(d, i): sum(t[2] for t in tiles) / len(items[i]) for (d, i), tiles in tilings.items()}
+    coverages = {
+        (d, i): sum(tile[2] for tile in tiles) / len(items[i]) for (d, i), tiles in tilings.items()
+    }
     expected = [(*pair, share, tilings[pair]) for pair, share in coverages.items() if share >= 0.5]
     docs = documents(cluster_like, map(" ".join, texts))
     benchmark = frame(cluster_like, ITEMS, enumerate(map(" ".join, items)))
@@ -70,7 +72,8 @@ def test_odd_rows_have_defined_results(spark):
     # The question is made up for the test.
     question = "Which river runs past the old mill, and who built the bridge over it?"
     reordered = "WHO built the bridge over it... and which river runs past the old mill"
-    items = [(7, question), (7, question), (8, question), (9, None), (10, "the old"), (None, "a b c d")]
+    items = [(7, question), (7, question), (8, question)]
+    items += [(9, None), (10, "the old"), (None, "a b c d")]
     texts = [None, "", "the old a b c d", f"{'la ' * 300_000}{reordered}"]
     rows = [(n, text, "clash") for n, text in enumerate(texts)]
     docs = frame(spark, f"{DOCS}, item_id string", [*rows, rows[3], (None, question, None)])

@@ -24,11 +24,10 @@ def plain_bayes(text):
     for example, lang in EXAMPLES:
         counts[lang].update(ngrams(example))
     known = set().union(*counts.values())
-    odds = {
-        lang: sum(label == lang for _, label in EXAMPLES)
-        * math.prod((own[g] + 0.1) / (own.total() + 0.1 * len(known)) for g in ngrams(text) if g in known)
-        for lang, own in counts.items()
-    }
+    odds = Counter(lang for _, lang in EXAMPLES)
+    for lang, own in counts.items():
+        mass = own.total() + 0.1 * len(known)
+        odds[lang] *= math.prod((own[gram] + 0.1) / mass for gram in ngrams(text) if gram in known)
     return max(odds, key=odds.get), max(odds.values()) / sum(odds.values())
 
 
@@ -46,9 +45,11 @@ def test_held_out_documents_get_their_language(spark, retail_dir):
 
 
 def test_odd_rows_have_defined_results(spark):
-    model = fit_languages(frame(spark, LABELLED, [("a", "y"), ("a", "x"), (None, "z"), ("b", None)]))
+    examples = [("a", "y"), ("a", "x"), (None, "z"), ("b", None)]
+    model = fit_languages(frame(spark, LABELLED, examples))
     texts = [None, "", "12 + 3 😀", "a", "a", "a" * 2_000_000]
-    docs = frame(spark, "n int, text string, score string", [(n, t, "clash") for n, t in enumerate(texts)])
+    rows = [(n, text, "clash") for n, text in enumerate(texts)]
+    docs = frame(spark, "n int, text string, score string", rows)
     guesses = tuples(identify_languages(docs, model).select("n", "lang_pred", "score"))
     assert [guess[1:] for guess in guesses] == [("und", 0.0)] * 3 + [("x", 0.5)] * 3
 

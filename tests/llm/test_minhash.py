@@ -22,7 +22,8 @@ from tests.support import frame, tuples
 def brute_force(texts):
     sets = [shingles_of(words_of(text)) for text in texts]
     links = [(a, b) for a, b in combinations(range(len(sets)), 2) if are_similar(sets[a], sets[b])]
-    return [(n, len(sets[n]), root, n == root) for n, root in components(range(len(sets)), links).items()]
+    roots = components(range(len(sets)), links)
+    return [(n, len(sets[n]), root, n == root) for n, root in roots.items()]
 
 
 def test_groups_equal_brute_force_when_buckets_are_cut_into_many_tiles(cluster_like):
@@ -57,7 +58,8 @@ def test_no_documents_give_no_rows(spark):
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = np.linspace(0, 1, 200_001)
     density = grid**20 * (1 - grid) ** 12
-    assert MinHash().posterior(20, 32) == pytest.approx(density[grid >= 0.75].sum() / density.sum(), 1e-3)
+    tail = density[grid >= 0.75].sum() / density.sum()
+    assert MinHash().posterior(20, 32) == pytest.approx(tail, 1e-3)
 
 
 @pytest.mark.parametrize(("similarity", "surviving"), [(0.75, 2_000), (0.4, 0)])

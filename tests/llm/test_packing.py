@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,13 +13,14 @@ from tests.llm.corpus import DOCS, prose
 from tests.support import frame, tuples
 
 RULES = Packing(max_length=128, buckets=4, token_budget=512)
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9)
 
 
 def padded_size(histogram, boundaries):
     return sum(n * min(b for b in boundaries if b >= length) for length, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 @settings(deadline=None, database=None)
 def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
@@ -38,15 +40,15 @@ def test_batches_fit_the_budget_and_give_back_every_text(spark, cluster_like):
     plan = plan_batches(docs, RULES)
     batches = {row.batch_id: row for row in fill_batches(docs, plan, RULES).collect()}
     assert sorted(batches) == list(range(len(batches)))
-    shapes = [(len(batch.input_ids), *{len(ids) for ids in batch.input_ids}) for batch in batches.values()]
+    shapes = [np.shape(batch.input_ids) for batch in batches.values()]
     assert all(height * width <= RULES.token_budget for height, width in shapes)
-    unfilled = Counter(width for height, width in shapes if (height + 1) * width <= RULES.token_budget)
+    unfilled = Counter(width for height, width in shapes if height < RULES.token_budget // width)
     assert len({width for _, width in shapes}) == RULES.buckets and max(unfilled.values()) == 1
 
     tokens, tokenizer = defaultdict(list), Tokenizer(read_rank_file())
     for place in plan.orderBy("token_start").collect():
-        batch = batches[place.batch_id]
-        tokens[batch.doc_ids[place.slot]] += batch.input_ids[place.slot][: batch.lengths[place.slot]]
+        batch, slot = batches[place.batch_id], place.slot
+        tokens[batch.doc_ids[slot]] += batch.input_ids[slot][: batch.lengths[slot]]
     assert {own[-1] for own in tokens.values()} == {tokenizer.end_of_text}
     assert [tokenizer.decode(tokens[n][:-1]) for n in sorted(tokens)] == [t or "" for t in texts]
 

@@ -26,7 +26,8 @@ LABELS = "doc_id long, quality int"
 def test_gradients_equal_finite_differences():
     dice = np.random.default_rng(0)
     weights = Weights.initial(5, dice)._replace(head=dice.normal(size=5))
-    features, sizes, labels = dice.normal(size=(9, FEATURES)), np.array([1, 5, 3]), np.array([1, 0, 1])
+    features = dice.normal(size=(9, FEATURES))
+    sizes, labels = np.array([1, 5, 3]), np.array([1, 0, 1])
 
     def loss():
         scores = ForwardPass(weights, features, sizes).scores
@@ -83,7 +84,8 @@ def test_odd_rows_have_defined_results(spark):
     texts = [None, "", "x" * 500_000, " ".join(prose(1, 100_000)), "good words", "BAD!!"]
     rows = [(n, text, "clash") for n, text in enumerate(texts)]
     docs = frame(spark, f"{DOCS}, score string", [*rows, rows[4], (None, "good words", None)])
-    labels = frame(spark, LABELS, [(0, 0), (3, 1), (4, 1), (4, 1), (5, 0), (1, None), (None, 1), (9, 0)])
+    given = [(0, 0), (3, 1), (4, 1), (4, 1), (5, 0), (1, None), (None, 1), (9, 0)]
+    labels = frame(spark, LABELS, given)
     scored = score_quality(docs, fit_quality(docs, labels, Training(max_passages=10))).collect()
     assert len(scored) == 8 and all(0 <= row.score <= 1 for row in scored)
     verdicts = {(row.text, row.predicted) for row in scored if len(row.text or "") < 20}

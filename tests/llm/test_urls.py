@@ -9,7 +9,8 @@ from tests.llm.corpus import prose
 from tests.support import frame, plan_of, tuples
 
 LABELLED = "url string, blocked boolean"
-RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
+EXCEPTION = "www.example.com/en/"
+RULES = {"com/": "allow", "example.com/en/": "block", EXCEPTION: "allow"}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def test_the_longest_fitting_rule_decides(spark, untrained):
     long = "/" + "é" * 200_000
     cases = [
         ("https://A.Example.COM/en/X?q=/#f", "a.example.com", "/en/X", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", EXCEPTION, "allow"),
         ("http://notexample.com/en/1", "notexample.com", "/en/1", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com#/en/", "example.com", "", None, "allow"),
@@ -32,15 +33,17 @@ def test_the_longest_fitting_rule_decides(spark, untrained):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = frame(spark, "n int, url string, host int, row int", [(n, c[0], 1, 2) for n, c in enumerate(cases)])
-    judged = judge_urls(pages, untrained, RULES).select("n", "url", "host", "path", "rule", "verdict")
+    rows = [(n, case[0], 1, 2) for n, case in enumerate(cases)]
+    pages = frame(spark, "n int, url string, host int, row int", rows)
+    judged = judge_urls(pages, untrained, RULES).drop("row", "block_probability")
     assert [row[1:] for row in tuples(judged)] == cases
 
 
 def test_unseen_urls_are_judged_in_the_jvm_without_a_shuffle(spark, tmp_path):
     def example(n):
         name, page = prose(n, 2)
-        host, path = [(name, page), (f"{name}-casino", page), (name, page), (name, f"pills/{page}")][n % 4]
+        host = f"{name}-casino" if n % 4 == 1 else name
+        path = f"pills/{page}" if n % 4 == 3 else page
         return f"https://{host}.example.org/{path}", n % 2 == 1
 
     model = fit_urls(frame(spark, LABELLED, map(example, range(600))), max_examples=400)
