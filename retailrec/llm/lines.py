@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.llm.edit_distance import bigram_parity, within_edits
-from retailrec.llm.tables import ids_and_texts, let, one_row_per_id, whole_row
+from retailrec.llm.tables import ids_and_texts, join_by_id, let, one_row_per_id, whole_row
 from retailrec.operators.joins import lookup
 from retailrec.runtime import releasing_shuffles, stage
 
@@ -27,99 +27,95 @@ MAX_EDITS = 2
 MIN_LENGTH = 20
 TILE_LINES = 1_024
 
+# Lines within this many characters of length share one layout of segments, and so one index.
+LENGTH_STEP = 8
+
 PLACE = ["doc_id", "line_no"]
 
 
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH
 ) -> DataFrame:
-    """Every document with the lines of ``repeated_lines`` taken out of its ``text``.
+    """Every document with only its ``original_lines`` and its blank lines left in its ``text``.
 
     Adds ``n_lines`` (before) and ``removed_lines``, or replaces them; other columns stay. A null
     text stays null and has no lines, and a text that loses all its lines becomes empty. Null and
     repeated IDs follow ``one_row_per_id``.
     """
     docs = one_row_per_id(docs)
-    repeated = repeated_lines(docs, max_edits, min_length)
-    removed = stage(repeated.groupBy("doc_id").agg(F.collect_list("line_no").alias("removed")))
+    originals = original_lines(docs, max_edits, min_length).groupBy("doc_id")
     rows = docs.select("doc_id", whole_row(docs, "n_lines", "removed_lines"))
-    rows = rows.join(removed, "doc_id", "left").select(
-        "row",
-        F.split("row.text", "\n").alias("lines"),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
-    )
-    staying = F.array_except(F.transform("lines", lambda _, number: number), "removed")
-    text = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
-    return rows.withColumn("row", F.col("row").withField("text", text)).select(
-        "row.*",
-        F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
-        F.array_size("removed").alias("removed_lines"),
-    )
+    rows = join_by_id(rows, originals.agg(F.collect_list("line_no").alias("originals")), "left")
+    rows = rows.select("row", "originals", F.split("row.text", "\n").alias("lines"))
+    blank = F.array_compact(F.transform("lines", lambda line, n: F.when(_is_blank(line), n)))
+    staying = F.sort_array(F.concat(F.coalesce("originals", F.array()), blank))
+    text = F.array_join(F.transform("staying", lambda number: F.col("lines")[number]), "\n")
+    rows = rows.withColumn("staying", staying).withColumn("row", rows.row.withField("text", text))
+    before, after = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("lines", "staying"))
+    return rows.select("row.*", before.alias("n_lines"), (before - after).alias("removed_lines"))
 
 
-def repeated_lines(
+def original_lines(
     docs: DataFrame,
     max_edits: int = MAX_EDITS,
     min_length: int = MIN_LENGTH,
     tile_lines: int = TILE_LINES,
 ) -> DataFrame:
-    """``doc_id`` and ``line_no`` (from 0) of each line that matches an earlier one.
+    """``doc_id`` and ``line_no`` (from 0) of each line that matches no earlier one.
 
     Lines end at line feeds and are ordered by ``doc_id``, then by number; the earlier line may be
     in the same document, and may itself be a repeat. Lines match if they are equal, or if both
     have ``min_length`` characters and at most ``max_edits`` insertions, deletions and
-    substitutions turn one into the other. Blank lines never match.
+    substitutions turn one into the other. Blank lines are not listed.
     """
-    if not 0 <= max_edits < min_length:
-        raise ValueError("max_edits must be at least 0 and below min_length")
+    if not 0 <= max_edits <= min(LENGTH_STEP, min_length - 1):
+        raise ValueError(f"max_edits must lie from 0 to {LENGTH_STEP}, and below min_length")
     with releasing_shuffles(docs.sparkSession):
         texts = one_row_per_id(ids_and_texts(docs))
         lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        lines = lines.where(F.col("line").rlike(r"\S")).withColumn("digest", F.unhex(F.md5("line")))
-        distinct = _distinct_lines(lines, max_edits, min_length)
+        distinct = _distinct_lines(lines.where(~_is_blank(F.col("line"))), max_edits, min_length)
         candidates = _with_text(_shared_keys(distinct, max_edits), texts)
-        close = _close_to_earlier(candidates, max_edits, tile_lines)
-        return stage(_later_copies(lines, distinct).union(close))
+        close = stage(_close_to_earlier(candidates, max_edits, tile_lines))
+    return distinct.select(*PLACE).join(close, PLACE, "left_anti")
+
+
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\v\f\r")) == ""
 
 
 def _distinct_lines(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each ``digest`` with the place of its first line, its ``copies`` and its ``keys``."""
-    keys = F.array(*_probe_keys(F.col("line"), F.col("length"), max_edits))
+    """The place and the ``keys`` of the first line with each text, told by a 128-bit digest."""
+    keys = _probe_keys(F.col("line"), F.col("length"), max_edits, min_length)
     first = F.struct(*PLACE, F.when(F.col("length") >= min_length, keys).alias("keys"))
-    keyed = lines.withColumn("length", F.length("line")).select("digest", first.alias("first"))
-    groups = keyed.groupBy("digest").agg(F.min("first").alias("first"), F.count("*").alias("copies"))
-    return stage(groups.select("digest", "first.*", "copies"))
+    digest = [F.xxhash64(F.lit(half), "line").alias(half) for half in ("high", "low")]
+    keyed = lines.withColumn("length", F.length("line")).select(*digest, first.alias("first"))
+    return stage(keyed.groupBy("high", "low").agg(F.min("first").alias("first")).select("first.*"))
 
 
-def _probe_keys(line: Column, length: Column, max_edits: int) -> Iterator[Column]:
+def _probe_keys(line: Column, length: Column, max_edits: int, min_length: int) -> Column:
     """The keys of a line's own segments, then of its substrings that could be another line's.
 
-    A key hashes the length of the segmented line, the segment's number and its text. Only lines
-    that are no longer are probed, and of the segments that must match, only the one with at most
+    A key hashes the length class, the segment's number and its text. Segments divide the shortest
+    length of the class evenly, and the last one is taken from the end of the line. Only lines that
+    are no longer are probed, and of the segments that must match, only the one with at most
     ``number`` edits before it and the rest after it (the multi-match-aware selection).
     """
     parts = max_edits + 1
+    probes = [(number, 0) for number in range(parts)]
+    for number in range(1, max_edits):
+        shifts = range(-min(number, max_edits - number), number + 1)
+        probes += [(number, shift) for shift in shifts if shift]
 
-    def key(shorter: int, number: int, shift: int) -> Column:
-        start, end = (F.floor((length - shorter) * n / parts) for n in (number, number + 1))
-        text = line.substr((start + shift + 1).cast("int"), (end - start).cast("int"))
-        return F.xxhash64(length - shorter, F.lit(number), text)
-
-    yield from (key(0, number, 0) for number in range(parts))
-    for shorter in range(parts):
-        for number in range(parts):
-            after = max_edits - number
-            for shift in range(max(-number, shorter - after), min(number, shorter + after) + 1):
-                if shorter or shift:
-                    yield key(shorter, number, shift)
-
+    def keys(shortest: Column) -> Iterator[Column]:
+        for number, shift in probes:
+            start, end = ((shortest * n / parts).cast("int") for n in (number, number + 1))
+            place = start + (length - shortest if number == max_edits else shift)
+            yield F.xxhash64(shortest, F.lit(number), line.substr(place + 1, end - start))
 
-def _later_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The places of the lines that are not the first with their text."""
-    firsts = distinct.where(F.col("copies") > 1)
-    firsts = stage(firsts.select("digest", F.struct(*PLACE).alias("first"), "copies"))
-    copies = lookup(lines.drop("line"), firsts, "digest", counts="copies")
-    return copies.where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
+    own = length - (length - min_length) % LENGTH_STEP
+    reaches_lower = (length - max_edits < own) & (own > min_length)
+    lower = F.when(reaches_lower, F.array(*keys(own - LENGTH_STEP))).otherwise(F.array())
+    return F.concat(F.array(*keys(own)), lower)
 
 
 def _shared_keys(distinct: DataFrame, max_edits: int) -> DataFrame:
@@ -139,13 +135,14 @@ def _shared_keys(distinct: DataFrame, max_edits: int) -> DataFrame:
 def _with_text(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ``key`` with its ``candidate`` lines: place, text and what speeds up comparing them."""
     lines = entries.groupBy(*PLACE).agg(F.collect_set("key").alias("keys"))
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "keys")).alias("wanted"))
+    listed = F.collect_list(F.struct("line_no", "keys")).alias("wanted")
+    wanted = lines.groupBy("doc_id").agg(listed)
 
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", all_lines[one["line_no"]]))
 
     picked = let(F.split("text", "\n"), pick)
-    lines = texts.join(wanted, "doc_id").select("doc_id", F.inline(picked))
+    lines = join_by_id(texts, wanted).select("doc_id", F.inline(picked))
     hints = F.length("line").alias("length"), bigram_parity(F.col("line")).alias("parity")
     stored = stage(lines.select("keys", F.struct(*PLACE, *hints, "line").alias("candidate")))
     return stored.select(F.explode("keys").alias("key"), "candidate")
