@@ -10,7 +10,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.operators.joins import for_each
+from retailrec.operators.joins import for_each, lookup_all
 from retailrec.operators.ranking import rank_all, top_k
 from retailrec.runtime import concurrently, materialize, small_frame, stage, task_count
 from retailrec.settings import LIST_LENGTH, SEED
@@ -24,7 +24,7 @@ FACTORS = 16
 ITERATIONS = 6
 REGULARISATION = 0.1
 CONFIDENCE = 10.0
-INTERACTIONS_PER_BLOCK = 50_000
+BLOCKS = 4
 
 ARTICLES_PER_PAGE = 2_048
 CUSTOMERS_PER_BLOCK = 2_048
@@ -33,8 +33,14 @@ CUSTOMERS_PER_BLOCK = 2_048
 BOUND_SLACK = 1.001
 
 
-def train(interactions: DataFrame, model: Warehouse, seed: int = SEED) -> None:
-    """Fit the factors to stored or materialised counts, and save them under the original IDs."""
+def train(
+    interactions: DataFrame, model: Warehouse, seed: int = SEED, blocks: int = BLOCKS
+) -> None:
+    """Fit the factors to stored or materialised counts, and save them under the original IDs.
+
+    ALS runs one task per block and seeds each block apart, so a result is repeatable for the same
+    ``seed`` and ``blocks`` on any cluster. Give it a block per few million interactions.
+    """
     spark, size = interactions.sparkSession, interactions.count()
     tables = (CUSTOMER_FACTORS, ARTICLE_FACTORS)
     if size == 0:
@@ -43,17 +49,17 @@ def train(interactions: DataFrame, model: Warehouse, seed: int = SEED) -> None:
 
     def numbered(key: str, number: str) -> DataFrame:
         keys = rank_all(interactions.select(key).distinct(), [], [key])
-        return keys.select(key, F.col("rank").cast("int").alias(number))
+        return stage(keys.select(key, F.col("rank").cast("int").alias(number)))
 
     users, items = concurrently(
         spark, lambda: numbered("customer_id", "user"), lambda: numbered("article_id", "item")
     )
-    ratings = interactions.join(users, "customer_id").join(items, "article_id")
+    ratings = lookup_all(interactions, {"customer_id": users, "article_id": items})
     rating = F.log1p("interaction_count").alias("rating")
     ratings = materialize(ratings.select("user", "item", rating))
     als = ALS(rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARISATION, seed=seed)
     als.setImplicitPrefs(True).setAlpha(CONFIDENCE)
-    als.setNumBlocks(min(task_count(spark), math.ceil(size / INTERACTIONS_PER_BLOCK)))
+    als.setNumBlocks(blocks)
     fitted = als.fit(ratings)
     learned = (
         users.join(fitted.userFactors.toDF("user", "factors"), "user").drop("user"),

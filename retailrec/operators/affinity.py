@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.functions.numbers import BILLION
 from retailrec.functions.segments import GENERATIONS
 from retailrec.operators.graph import connected_components
+from retailrec.operators.joins import KeyCensus, lookup, lookup_all
 from retailrec.operators.search.index import Index
 from retailrec.operators.search.matrix import SparseMatrix
-from retailrec.runtime import materialize, stage
+from retailrec.runtime import stage
 from retailrec.settings import LIST_LENGTH
 
 SIMILAR_MIN_BUYERS = 2
 FAMILY_MIN_BUYERS = 3
 FAMILY_COSINE_ONE_IN = 3
 PROPAGATION_STEPS = 10
-STEPS_PER_CHECKPOINT = 4
 
 
 def article_matrix(purchases: DataFrame) -> SparseMatrix:
@@ -59,10 +59,10 @@ def article_families(
     strong = index.search(vectors).where(F.pow(F.col("dot") * one_in, 2) >= F.col("scale"))
     members = connected_components(strong.select("query", "item")).toDF("row", "root")
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("family_size"))
-    families = matrix.with_row(sizes, "root", "family_id")
+    families = stage(matrix.with_row(sizes, "root", "family_id"))
     articles = matrix.rows.join(members, "row", "left")
     articles = articles.withColumn("root", F.coalesce("root", "row"))
-    return articles.join(families, "root", "left").select(
+    return lookup(articles, families, "root", "left", counts="family_size").select(
         F.col("row_key").alias("article_id"),
         F.coalesce("family_id", "row_key").alias("family_id"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),
@@ -79,13 +79,18 @@ def infer_generations(purchases: DataFrame, steps: int = PROPAGATION_STEPS) -> D
     """
     labels = GENERATIONS.labels
     weights = [f"weight_{number}" for number in range(len(labels))]
-    pairs = materialize(purchases.select("customer_id", "age_group", "article_id").distinct())
+    pairs = stage(purchases.select("customer_id", "age_group", "article_id").distinct())
     fixed_shares = (
         (F.count_if(F.col("age_group") == label) / F.count("*")).alias(f"fixed_{weight}")
         for label, weight in zip(labels, weights, strict=True)
     )
     articles = pairs.groupBy("article_id").agg(F.count("*").alias("buyers"), *fixed_shares)
-    open_pairs = materialize(pairs.where(F.isnull("age_group")).join(articles, "article_id"))
+    open_pairs = stage(lookup(pairs.where(F.isnull("age_group")), stage(articles), "article_id"))
+    census = KeyCensus(open_pairs)
+
+    def spread(values: DataFrame, source: str, target: str, means: list[Column]) -> DataFrame:
+        joined = lookup_all(open_pairs, {source: stage(values)}, census=census)
+        return joined.groupBy(target).agg(*means)
 
     even = dict.fromkeys(weights, F.lit(1 / len(labels)))
     beliefs = open_pairs.select("customer_id").distinct().withColumns(even)
@@ -93,9 +98,7 @@ def infer_generations(purchases: DataFrame, steps: int = PROPAGATION_STEPS) -> D
         (F.max(f"fixed_{w}") + F.sum(F.col(w) / F.col("buyers"))).alias(w) for w in weights
     ]
     buyer_means = [F.avg(weight).alias(weight) for weight in weights]
-    for step in range(1, steps + 1):
-        tastes = open_pairs.join(beliefs, "customer_id").groupBy("article_id").agg(*article_means)
-        beliefs = open_pairs.join(tastes, "article_id").groupBy("customer_id").agg(*buyer_means)
-        if step % STEPS_PER_CHECKPOINT == 0:
-            beliefs = materialize(beliefs)
+    for _ in range(steps):
+        tastes = spread(beliefs, "customer_id", "article_id", article_means)
+        beliefs = spread(tastes, "article_id", "customer_id", buyer_means)
     return beliefs.toDF("customer_id", *labels).unpivot("customer_id", None, "age_group", "weight")

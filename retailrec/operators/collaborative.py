@@ -34,7 +34,9 @@ def neighbours(
     return _named(matrix, _nearest(matrix, targets, count, tuning))
 
 
-def all_neighbours(matrix: SparseMatrix, count: int = CLOSEST_NEIGHBOURS, **tuning: int) -> DataFrame:
+def all_neighbours(
+    matrix: SparseMatrix, count: int = CLOSEST_NEIGHBOURS, **tuning: int
+) -> DataFrame:
     """The ``count`` most similar other customers of everyone in the matrix."""
     vectors = matrix.row_vectors()
     return _named(matrix, Index(vectors, count, **tuning).search(vectors))

@@ -12,7 +12,9 @@ from retailrec.functions.dates import date_literal
 from retailrec.functions.numbers import percent
 from retailrec.functions.segments import GENERATIONS
 from retailrec.operators.cleaning import with_generation
+from retailrec.operators.joins import lookup
 from retailrec.operators.ranking import rank_all
+from retailrec.runtime import stage
 from retailrec.settings import MIN_PURCHASES
 from retailrec.sources import schemas
 
@@ -70,17 +72,27 @@ def customer_activity(purchases: DataFrame) -> DataFrame:
     return activity.withColumn("purchase_frequency", weekly_frequency())
 
 
-def customer_features(customers: DataFrame, train: DataFrame, as_of: date | None) -> DataFrame:
-    """Generation and buying behaviour of every given customer; recency counts up to ``as_of``."""
+def customer_features(
+    customers: DataFrame, train: DataFrame, as_of: date | None, master_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Generation and buying behaviour of every given customer; recency counts up to ``as_of``.
+
+    The named ``master_columns`` of the customers follow the features.
+    """
     recency = F.datediff(date_literal(as_of), "last_date")
     activity = customer_activity(train).withColumn("recency_days", recency)
-    features = with_generation(customers.select("customer_id", "age"))
+    features = with_generation(customers.select("customer_id", "age", *master_columns))
     features = features.join(activity, "customer_id", "left").fillna(NO_HISTORY)
-    return features.select(schemas.CUSTOMER_FEATURES.names)
+    return features.select(*schemas.CUSTOMER_FEATURES.names, *master_columns)
 
 
-def article_features(articles: DataFrame, recent: DataFrame) -> DataFrame:
-    """Recent sales and rank of every given article. Unsold articles share the last rank."""
+def article_features(
+    articles: DataFrame, recent: DataFrame, master_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Recent sales and rank of every given article. Unsold articles share the last rank.
+
+    The named ``master_columns`` of the articles follow the features.
+    """
     sold = recent.groupBy("article_id").agg(
         F.count("*").alias("global_popularity"),
         F.count_distinct("customer_id").alias("unique_buyers"),
@@ -88,10 +100,11 @@ def article_features(articles: DataFrame, recent: DataFrame) -> DataFrame:
     )
     ranked = rank_all(sold, [], [F.desc("global_popularity"), "article_id"])
     last_rank = ranked.agg(F.count("*") + 1).scalar()
-    features = articles.select("article_id", "prod_name").join(ranked, "article_id", "left")
+    features = articles.select("article_id", "prod_name", *master_columns)
+    features = features.join(ranked, "article_id", "left")
     features = features.fillna(0, ["global_popularity", "unique_buyers"])
     features = features.withColumn("global_rank", F.coalesce("rank", last_rank))
-    return features.select(schemas.ARTICLE_FEATURES.names)
+    return features.select(*schemas.ARTICLE_FEATURES.names, *master_columns)
 
 
 def purchases_by_segment(
@@ -135,18 +148,20 @@ def purchase_counts(purchases: DataFrame) -> DataFrame:
 
 
 def of_active_customers(counts: DataFrame, min_purchases: int = MIN_PURCHASES) -> DataFrame:
-    """The counts of customers who bought at least so many units in all.
+    """Of stored counts, those of customers who bought at least so many units in all.
 
     The few other customers are found by aggregation and taken out, as a window would put all of
     a busy account's articles in one task.
     """
     totals = counts.groupBy("customer_id").agg(F.sum("interaction_count").alias("units"))
-    return counts.join(totals.where(F.col("units") < min_purchases), "customer_id", "left_anti")
+    inactive = stage(totals.where(F.col("units") < min_purchases))
+    marked = lookup(counts, inactive, "customer_id", "left")
+    return marked.where(F.isnull("units")).select(counts.columns)
 
 
 def interactions(train: DataFrame, min_purchases: int = MIN_PURCHASES) -> DataFrame:
     """The non-zero cells of the customer-by-article matrix."""
-    return of_active_customers(purchase_counts(train), min_purchases)
+    return of_active_customers(stage(purchase_counts(train)), min_purchases)
 
 
 def interaction_density(counts: DataFrame, min_purchases: int = MIN_PURCHASES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.runtime import stage, task_count
+from retailrec.runtime import task_count
 from retailrec.settings import SEED
 
 CENSUS_FRACTION = 0.01
@@ -27,19 +28,24 @@ class KeyCensus:
 
     def __init__(self, table: DataFrame, counts: str | None = None) -> None:
         self._table, self._counts = table, counts
-        self._salts: dict[str, DataFrame] = {}
+        self._salts: dict[str, Column] = {}
         self.slots = SALTS_PER_TASK * task_count(table.sparkSession)
 
-    def salts(self, key: str) -> DataFrame:
-        """Every value with more rows than one of the ``slots`` should hold, and its ``_salts``.
+    def salts(self, key: str) -> Column:
+        """The number of salts of a row's key: its share of the rows, counted in ``slots``.
 
-        There are fewer such values than slots, whatever the data, so they can be broadcast.
+        Whatever the data, fewer values than slots get more than one, and only those are collected.
         """
         if key not in self._salts:
+            value = F.xxhash64(F.col(key).try_cast(dict(self._table.dtypes)[key]))
             counts = self._count(key).toDF(key, "_rows")
             share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-            salts = counts.select(key, F.ceil(share * self.slots).cast("int").alias("_salts"))
-            self._salts[key] = F.broadcast(stage(salts.where(F.col("_salts") > 1)))
+            needs = counts.select(value, F.ceil(share * self.slots).alias("salts"))
+            busy = defaultdict(list)
+            for hashed, number in needs.where(F.col("salts") > 1).collect():
+                busy[number].append(hashed)
+            cases = (F.when(value.isin(hashes), number) for number, hashes in busy.items())
+            self._salts[key] = F.coalesce(*cases, F.lit(1))
         return self._salts[key]
 
     def _count(self, key: str) -> DataFrame:
@@ -108,12 +114,11 @@ def _with_origin(facts: DataFrame) -> DataFrame:
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, census: KeyCensus
 ) -> DataFrame:
-    busy, salts = census.salts(key), F.coalesce("_salts", F.lit(1))
+    salts = census.salts(key)
     one_salt = F.pmod(F.hash("_origin"), F.when(F.isnull(key), census.slots).otherwise(salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = facts.join(busy, key, "left").withColumn("_salt", one_salt).drop("_salts")
-    copied = dimension.join(busy, key, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    copied = dimension.withColumn("_salt", every_salt)
+    return facts.withColumn("_salt", one_salt).join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def for_each(frame: DataFrame, name: str, labels: Column | Sequence) -> DataFrame:

@@ -119,8 +119,9 @@ class Crowd:
         # A slightly lower score may round to the same number of billionths and win the tie.
         within_reach = F.col("reach") * F.col("best") >= F.col("floor") * (1 - 1e-12) - 2 / BILLION
         columns = [*CELL_COLUMNS, "chapter", "first", "last"]
-        wanted = lookup(bounded, chapters.where(~is_wide), "key").where(within_reach).select(columns)
-        return wanted.union(lookup(cells, chapters.where(is_wide), "key").select(columns))
+        wanted = lookup(bounded, chapters.where(~is_wide), "key").where(within_reach)
+        unbounded = lookup(cells, chapters.where(is_wide), "key")
+        return wanted.select(columns).union(unbounded.select(columns))
 
     def _with_floor(self, cells: DataFrame, queries: DataFrame) -> DataFrame:
         """Add a ``floor`` to the queries' crowded cells: a score that their matches all reach."""
@@ -135,7 +136,7 @@ class Crowd:
         return cells.withColumn("floor", F.greatest(lowest, assured.over(Window.partitionBy("id"))))
 
     def _rungs(self) -> DataFrame:
-        """The weight that ``k`` items of a ladder and 0, 1, 3, 7... spare ones have at ``least``."""
+        """The ``least`` weight among a ladder's first ``k`` items and 0, 1, 3, 7... spare ones."""
         cells = self._listed.select("ladder", "id", "weight")
         ranked = rank_in_many_groups(cells, "ladder", [F.desc("weight"), "id"])
         spare = F.col("rank") - self._rules.k
@@ -145,7 +146,8 @@ class Crowd:
 
 def _rung(spare: Column) -> Column:
     """The first rung of a cell's ladder with at least so many spare items."""
-    return F.struct("ladder", F.when(spare > 0, F.length(F.bin(spare))).otherwise(0).alias("number"))
+    number = F.when(spare > 0, F.length(F.bin(spare))).otherwise(0)
+    return F.struct("ladder", number.alias("number"))
 
 
 def _paginate(listed: DataFrame, wide: DataFrame) -> DataFrame:

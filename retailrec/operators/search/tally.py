@@ -64,7 +64,7 @@ class Tally:
         # An item's entries all hold the same scale and profile, so any one of them will do.
         entries, groups = order[runs], groups[runs]
         if "profiles" in messages.schema.names:
-            pairs, own_values, item_values = _shared_crowded_cells(messages, owners, groups, entries)
+            pairs, own_values, item_values = _crowded_overlap(messages, owners, groups, entries)
             np.add.at(dots, pairs, own_values * item_values)
             vetoed[pairs[own_values < 0]] = True
         queries, items = queries[edges[:-1]][groups], ids[entries]
@@ -92,7 +92,7 @@ def _among_best(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return above | tied & (earlier_ties < np.repeat(room, sizes))
 
 
-def _shared_crowded_cells(
+def _crowded_overlap(
     messages: pa.RecordBatch, owners: np.ndarray, groups: np.ndarray, entries: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each crowded key that a pair of group and entry shares: the pair, and both values."""
