@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailrec.errors import MissingTableError
+from retailrec.errors import MissingTableError, RunError
 from retailrec.functions.dates import year_month
 from retailrec.operators.features import of_active_customers, purchase_counts
 from retailrec.plans.tables import BY_MONTH, MONTH
 from retailrec.settings import MIN_PURCHASES
-from retailrec.sources import schemas
+from retailrec.sources import filesystem, schemas
 from retailrec.sources.versioned import VersionedTable
 from retailrec.sources.warehouse import Table
 
@@ -48,7 +48,8 @@ class PurchaseHistory:
         self.table = VersionedTable(spark, folder, HISTORY)
 
     def load(self, purchases: DataFrame) -> None:
-        """Store the clean history; this does nothing to a store that has it."""
+        """Store the clean history. A store that has it stays as it is; one with another raises."""
+        _record_history(self.table, purchases)
         unkeyed = {field.name: F.lit(None).cast(field.dataType) for field in schemas.DELIVERY_KEY}
         self.table.replace(_with_month(purchases.withColumns(unkeyed)), version=0)
 
@@ -81,10 +82,11 @@ class InteractionStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.counts = VersionedTable(spark, folder, COUNTS, key=PAIR, counters=True)
-        self.ledger = VersionedTable(spark, folder, DELIVERIES)
+        self.ledger = VersionedTable(spark, folder, DELIVERIES, order_by=DELIVERY_KEY)
 
     def load(self, purchases: DataFrame) -> None:
-        """Store the counts of the clean history; this does nothing to a store that has them."""
+        """Store the history's counts. A store that has them stays; one with others raises."""
+        _record_history(self.counts, purchases)
         counts = purchase_counts(purchases).withColumn("added_count", F.lit(0).cast("long"))
         self.counts.replace(counts, version=0)
 
@@ -107,6 +109,20 @@ class InteractionStore:
         self.counts.merge(added.withColumn("added_count", F.col("interaction_count")), version)
 
 
+def _record_history(table: VersionedTable, purchases: DataFrame) -> None:
+    """Note which rows a new store is loaded from, or check them against a loaded store's note."""
+    checksum = F.sum(F.xxhash64(*schemas.PURCHASES.names).cast("decimal(38, 0)"))
+    rows, total = purchases.agg(F.count("*"), checksum).first()
+    path, history = f"{table.folder}/{table.table.name}/_history", f"{rows} rows, checksum {total}"
+    if table.latest_version() is None:
+        filesystem.write_text(table.spark, path, history)
+    elif (loaded := filesystem.read_text(table.spark, path)) != history:
+        raise RunError(
+            f"The store in {table.folder} was loaded from another history ({loaded or 'unknown'}) "
+            f"than this one ({history}); load it into a new folder"
+        )
+
+
 def _with_month(purchases: DataFrame) -> DataFrame:
     return purchases.withColumn("year_month", year_month("t_dat"))
 

@@ -24,14 +24,8 @@ def input_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of an input table.
-
-    Opening Parquet this way runs no Spark job, but a column that it lacks is read as nulls.
-    """
-    path, declared = input_path(spark, folder, name), schemas.INPUTS[name]
-    if path.endswith(".parquet"):
-        return spark.read.schema(declared).parquet(path)
-    return read_validated_input(spark, folder, name).select(declared.names)
+    """The declared columns of an input table; raises if one is missing or has another type."""
+    return read_validated_input(spark, folder, name).select(schemas.INPUTS[name].names)
 
 
 def read_validated_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

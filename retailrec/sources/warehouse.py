@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from retailrec.errors import MissingTableError
 from retailrec.runtime import concurrently, scratch_folder
@@ -15,7 +16,8 @@ from retailrec.sources import csv_files, filesystem
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# Stands for null in CSV tables with free text, where empty text is a value of its own.
+# Stands for null in CSV tables with free text, where empty text is a value of its own. A text of
+# backslashes and an N is stored with one backslash more.
 CSV_NULL = r"\N"
 
 
@@ -78,6 +80,7 @@ class Warehouse:
             stored = csv_files.scan_csv(
                 self.spark, path, table.schema, line_breaks=table.free_text, **_csv_options(table)
             )
+            stored = _replace_in_free_text(stored, table, r"\A\\(\\+N)\z", "$1")
         return stored.select(table.schema.names) if table.partition_by else stored
 
     def read_optional(self, table: Table) -> DataFrame | None:
@@ -90,6 +93,7 @@ class Warehouse:
         if self.table_format == "parquet":
             replacing_writer(rows, table.partition_by).parquet(path)
         else:
+            rows = _replace_in_free_text(rows, table, r"\A\\+N\z", r"\\$0")
             writer = replacing_writer(rows.select(table.schema.names), table.partition_by)
             writer.options(**csv_files.WRITE_OPTIONS, **_csv_options(table)).csv(path)
 
@@ -103,6 +107,14 @@ class Warehouse:
         """Replace several independent tables at the same time."""
         concurrently(self.spark, *(partial(self.write, *item) for item in contents.items()))
 
+    def build_all(self, builders: Mapping[Table, Callable[[], DataFrame]]) -> None:
+        """Like ``write_all``, for contents that take Spark jobs of their own to set up."""
+
+        def build(table: Table) -> None:
+            self.write(table, builders[table]())
+
+        concurrently(self.spark, *(partial(build, table) for table in builders))
+
 
 def output_warehouse(
     spark: SparkSession, folder: str | None, table_format: str = "parquet"
@@ -113,3 +125,8 @@ def output_warehouse(
 
 def _csv_options(table: Table) -> dict[str, str]:
     return {"lineSep": "\n", "nullValue": CSV_NULL if table.free_text else ""}
+
+
+def _replace_in_free_text(rows: DataFrame, table: Table, pattern: str, by: str) -> DataFrame:
+    texts = [f.name for f in table.schema if table.free_text and f.dataType == StringType()]
+    return rows.withColumns({name: F.regexp_replace(name, pattern, by) for name in texts})

@@ -36,7 +36,7 @@ class CleanDeliveries(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, master: MasterData) -> None:
         super().__init__(spark, folder)
         self.master = master
-        self.deliveries = self._table(DELIVERIES)
+        self.deliveries = self._ledger(DELIVERIES, *DELIVERY_KEY)
 
     def commit(self, batch: DataFrame, version: int) -> None:
         clean = Star(self.master, batch.select(DELIVERIES.schema.names)).sales()
@@ -53,7 +53,7 @@ class ListHits(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, lists: DataFrame) -> None:
         super().__init__(spark, folder)
         self.lists = stage(to_arrays(lists, PER_MODEL))
-        self.ledger = self._table(DELIVERIES)
+        self.ledger = self._ledger(DELIVERIES, *DELIVERY_KEY)
         self.hits = self._table(LIST_HITS, "model_name", "t_dat", counters=True)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ class LookupAnswers(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self.items = stage(describe_items(lists, articles))
-        self.ledger = self._table(Table("requests", LOOKUP_REQUESTS))
-        self.answers = self._table(Table("answers", ANSWERS))
+        self.ledger = self._ledger(Table("requests", LOOKUP_REQUESTS), "request_id")
+        self.answers = self._ledger(Table("answers", ANSWERS), "request_id")
         self.hours = self._table(HOURLY_LOOKUPS, "request_date", "hour_no", counters=True)
 
     def commit(self, batch: DataFrame, version: int) -> None:

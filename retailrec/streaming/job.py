@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from retailrec.runtime import cached
+from retailrec.runtime import cached, configured
 from retailrec.sources import csv_files, filesystem, schemas
-from retailrec.sources.inputs import input_path
+from retailrec.sources.inputs import input_path, read_input
 from retailrec.sources.versioned import VersionedTable
 from retailrec.sources.warehouse import Table
 
 BYTES_PER_TRIGGER = 64 * 2**30
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A query copies the session's settings as it starts, and must not see another's choice of store.
+_STARTING = Lock()
 
 
 def read_arrivals(
@@ -21,9 +27,13 @@ def read_arrivals(
 ) -> DataFrame:
     """An input table as a stream of arriving files, with its declared schema.
 
-    A backlog is worked off in micro-batches of bounded size, or of so many files if given.
+    A backlog is worked off in micro-batches of bounded size, or of so many files if given. If
+    Parquet files are there already, a declared column that they lack raises at once.
     """
     path = input_path(spark, folder, name)
+    is_file = filesystem.is_file(spark, path)
+    if is_file or filesystem.glob(spark, f"{path}/*.parquet"):
+        read_input(spark, folder, name)
     parent, _, leaf = path.rpartition("/")
     reader = spark.readStream.schema(schemas.INPUTS[name]).format(leaf.rpartition(".")[2])
     if leaf.endswith(".csv"):
@@ -33,7 +43,7 @@ def read_arrivals(
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     # The file source takes a folder or a pattern, so a single file is given as a pattern.
-    return reader.load(f"{parent}/{{{leaf}}}" if filesystem.is_file(spark, path) else path)
+    return reader.load(f"{parent}/{{{leaf}}}" if is_file else path)
 
 
 class StreamingJob(ABC):
@@ -82,11 +92,26 @@ class StreamingJob(ABC):
     def _table(self, table: Table, *key: str, counters: bool = False) -> VersionedTable:
         return VersionedTable(self.spark, self.folder, table, key, counters)
 
+    def _ledger(self, table: Table, *order_by: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.folder, table, order_by=order_by)
+
 
 class StatefulJob(StreamingJob):
-    """A job whose running totals live in Spark's state store, which emits the changed ones."""
+    """A job whose running totals live in Spark's state store, which emits the changed ones.
+
+    State that ``grows`` with the data is kept in RocksDB instead of on the executors' heaps,
+    unless the session or an existing checkpoint has chosen a store.
+    """
 
     output_mode = "update"
+    grows = False
+
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        with _STARTING:
+            if self.grows and self.spark.conf.get(STATE_STORE_SETTING, None) is None:
+                with configured(self.spark, STATE_STORE_SETTING, ROCKSDB):
+                    return super().start(arrivals, every)
+            return super().start(arrivals, every)
 
     def commit(self, batch: DataFrame, version: int) -> None:
         """Compute the micro-batch once and in full; Spark saves its state only then."""

@@ -67,6 +67,8 @@ class CustomerActivity(StatefulJob):
     de-duplication once. The state is thus many entries of fixed size, never one growing set.
     """
 
+    grows = True
+
     def __init__(self, spark: SparkSession, folder: str, star: Star) -> None:
         super().__init__(spark, folder)
         self.star = star

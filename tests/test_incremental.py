@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from retailrec.errors import MissingTableError
+from retailrec.errors import MissingTableError, RunError
 from retailrec.operators.star import Star
 from retailrec.plans.incremental import InteractionStore, PurchaseHistory
 from retailrec.plans.loading import open_star
@@ -68,3 +68,13 @@ def test_merges_survive_repeats_and_a_stop(
 def test_deliveries_need_a_loaded_history(spark, delivered, tmp_path):
     with pytest.raises(MissingTableError, match="Load the history"):
         PurchaseHistory(spark, str(tmp_path)).append(delivered)
+
+
+@pytest.mark.parametrize("kind", [PurchaseHistory, InteractionStore])
+def test_a_store_refuses_another_history_than_its_own(spark, corner_shop, tmp_path, kind):
+    history = open_star(spark, corner_shop).sales()
+    for _ in range(2):
+        kind(spark, str(tmp_path)).load(history)
+    for other in (history.union(history), history.replace("u1", "u2")):
+        with pytest.raises(RunError, match="another history"):
+            kind(spark, str(tmp_path)).load(other)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from retailrec.errors import MissingTableError, RunError, SchemaError
 from retailrec.plans import loading, publishing, tables
-from retailrec.queries import serving
+from retailrec.queries import preparation, recommendations, serving, streams
 from retailrec.settings import Settings
 from retailrec.sources import csv_files, schemas, versioned
 from retailrec.sources.inputs import read_input, read_validated_input
 from retailrec.sources.versioned import VersionedTable
 from retailrec.sources.warehouse import Table, Warehouse
-from tests.support import frame, plan_of, tuples
+from tests import shops
+from tests.support import frame, plan_of, tuples, write_inputs
 
 STOCK = Table("stock", schemas.schema(article_id=schemas.STRING, units=schemas.LONG))
 
@@ -101,6 +102,7 @@ def test_cleaning_the_clean_tables_changes_nothing(spark, messy_shop, warehouse,
 
 
 AWKWARD_TEXTS = ["#a", " a ", " ", '"', '""', "\\", 'a\\"', "\r", "a\r\nb", "\0", "x" * 99_999]
+LIKE_NULL = ["", "\\N", "\\\\N", "\\N\n", "a\\N", "N"]
 
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
@@ -111,7 +113,7 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
 
 
 def test_csv_tables_tell_empty_text_from_null(spark, tmp_path):
-    table = frame(spark, "n int, text string", enumerate([*AWKWARD_TEXTS, "", None]))
+    table = frame(spark, "n int, text string", enumerate([*AWKWARD_TEXTS, *LIKE_NULL, None]))
     assert tuples(Warehouse(spark, str(tmp_path), "csv").store("notes", table)) == tuples(table)
 
 
@@ -174,3 +176,37 @@ def test_changes_apply_once_and_survive_being_folded_into_a_snapshot(
     assert tuples(table.read()) == [("a", a), ("b", b), ("c", 7), ("d", 2)]
     assert tuples(table.read(before=2)) == [("a", 1), ("b", b), ("gone", 0)]
     assert (tmp_path / "stock" / "snapshots" / "version=2").exists()
+
+
+def test_a_ledger_of_forty_versions_is_read_from_a_few_folders(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), STOCK, order_by=("units",))
+    table.replace(stock(spark, a=0), 0)
+    for version in [*range(1, 40), 39]:
+        table.merge(stock(spark, a=version), version)
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 8
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 5
+    for before in (16, 19, 40):
+        assert tuples(table.read(before)) == [("a", version) for version in range(before)]
+    assert tuples(table.changes_since(38)) == [("a", 38), ("a", 39)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        preparation.temporal_split,
+        recommendations.recommend_all_customers,
+        streams.stream_daily_sales,
+    ],
+)
+def test_a_missing_column_is_refused_and_earlier_output_survives(spark, corner_shop, tmp_path, job):
+    def output():
+        return {path: path.read_bytes() for path in (tmp_path / "out").rglob("part-*")}
+
+    broken = write_inputs(tmp_path / "in", shops.CORNER_SHOP)
+    unpriced = read_input(spark, corner_shop, "purchases").drop("price")
+    unpriced.write.mode("overwrite").parquet(f"{broken}/purchases.parquet")
+    job(spark, corner_shop, str(tmp_path / "out"))
+    before = output()
+    with pytest.raises(SchemaError, match="price is missing"):
+        job(spark, broken, str(tmp_path / "out"))
+    assert before and output() == before

@@ -8,7 +8,7 @@ from retailrec.plans.loading import open_catalogue, open_lists, open_master_data
 from retailrec.queries import streams_sql as sql
 from retailrec.queries.serving_sql import RECOMMENDATION_LOOKUP
 from retailrec.streaming.deliveries import CleanDeliveries, ListHits, LookupAnswers
-from retailrec.streaming.job import read_arrivals
+from retailrec.streaming.job import ROCKSDB, STATE_STORE_SETTING, read_arrivals
 from retailrec.streaming.purchases import CustomerActivity, DailySales, GenerationBestSellers
 from tests import shops
 from tests.support import assert_same_table, run_sql, tuples, write_file
@@ -58,6 +58,9 @@ def test_a_replayed_micro_batch_counts_once(spark, messy_shop, tmp_path, kind):
     write_file(inbox, source, rows[2::3], part=2)
     job = new_job()
     assert_same_table(job.catch_up(arrivals()).toArrow(), run_sql(messy_shop, statement))
+    if kind is CustomerActivity:
+        assert ROCKSDB in (tmp_path / "job" / "checkpoint" / "offsets" / "2").read_text()
+        assert spark.conf.get(STATE_STORE_SETTING, None) is None
     if kind is LookupAnswers:
         assert_same_table(job.answers.read().toArrow(), run_sql(messy_shop, RECOMMENDATION_LOOKUP))
 
