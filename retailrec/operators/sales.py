@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailrec.functions.dates import DAY_NAMES, weekday_name, weekday_number
@@ -22,9 +22,14 @@ DEPARTMENTS = ("ladieswear", "menswear")
 Z_95 = 1.96
 
 
+def _count(frame: DataFrame) -> Column:
+    """An aggregate: the number of rows, or of the ``units`` that they stand for."""
+    return F.sum("units") if "units" in frame.columns else F.count("*")
+
+
 def count_by(frame: DataFrame, *keys: str, name: str = "purchases") -> DataFrame:
-    """The number of rows for each combination of keys that occurs."""
-    return frame.groupBy(*keys).agg(F.count("*").alias(name)).dropna(subset=list(keys))
+    """The number of rows, or of their ``units``, for each combination of keys that occurs."""
+    return frame.groupBy(*keys).agg(_count(frame).alias(name)).dropna(subset=list(keys))
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
@@ -123,7 +128,7 @@ def colour_shares(
     not add up to 100. Every label gets a row per colour; its share is null if it bought nothing.
     """
     colour = "colour_group_name"
-    counts = materialize(purchases.groupBy(group, colour).agg(F.count("*").alias("purchases")))
+    counts = materialize(purchases.groupBy(group, colour).agg(_count(purchases).alias("purchases")))
     per_colour = counts.groupBy(colour).agg(F.sum("purchases").alias("sold"))
     top_colours = per_colour.orderBy(F.desc("sold"), colour).limit(n).select(colour)
     labelled = counts.where(F.col(group).isin(*labels))

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailrec.operators.ranking import position, rank_all
-from retailrec.runtime import materialize, small_frame
+from retailrec.runtime import stage
 from retailrec.settings import COHORT_FRACTION, SEED
-from retailrec.sources import schemas
 
 MONTHLY_CAP = 10_000
 BALANCED_SIZE = 15_000
 PLOT_SAMPLE_SIZE = 5_000
+MAX_BROADCAST_DRAWS = 2_000_000
 
 
 def sample_customers(
@@ -33,13 +33,8 @@ def sample_customers(
 
 def sample_rows(frame: DataFrame, size: int = PLOT_SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """``size`` rows, or all if there are fewer, with ``draw_no`` and ``population``."""
-    distinct = materialize(_count_copies(frame))
-    population = distinct.agg(F.sum("copies")).first()[0] or 0
-    limits = {
-        "population": F.lit(population).cast("long"),
-        "deadline": F.lit(_deadline(population, size)),
-    }
-    return _draw(distinct.withColumns(limits), frame.columns, [], size, seed)
+    rows = stage(frame)
+    return _draw_rows(rows, [], _limits(rows.count(), size), size, size, seed)
 
 
 def stratified_sample(
@@ -72,41 +67,53 @@ def _populations(frame: DataFrame, stratum: str) -> dict:
     return dict(frame.dropna(subset=[stratum]).groupBy(stratum).count().collect())
 
 
-def _count_copies(frame: DataFrame) -> DataFrame:
-    return frame.groupBy(frame.columns).agg(F.count("*").alias("copies"))
-
-
 def _draw_strata(
     frame: DataFrame, stratum: str, populations: dict, size: int, seed: int
 ) -> DataFrame:
-    layout = schemas.schema(
-        frame.select(stratum).schema, population=schemas.LONG, deadline=schemas.DOUBLE
-    )
-    limits = [(label, rows, _deadline(rows, size)) for label, rows in populations.items()]
-    strata = F.broadcast(small_frame(frame.sparkSession, limits, layout))
-    return _draw(_count_copies(frame).join(strata, stratum), frame.columns, [stratum], size, seed)
+    cases = [F.when(F.col(stratum) == label, _limits(n, size)) for label, n in populations.items()]
+    limits = F.coalesce(*cases, _limits(0, size))
+    rows = frame.dropna(subset=[stratum])
+    return _draw_rows(rows, [stratum], limits, size, size * len(populations), seed)
+
+
+def _limits(population: int, size: int) -> Column:
+    deadline = F.lit(_deadline(population, size)).alias("deadline")
+    return F.struct(F.lit(population).cast("long").alias("population"), deadline)
 
 
-def _draw(
-    distinct: DataFrame, columns: list[str], strata: list[str], size: int, seed: int
+def _draw_rows(
+    frame: DataFrame, strata: list[str], limits: Column, size: int, total: int, seed: int
 ) -> DataFrame:
+    """Draw among the rows' hashes, so that only the columns of the drawn rows are shuffled."""
+    columns = frame.columns
+    identity = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
+    hashed = frame.withColumn("identity", identity)
+    distinct = hashed.groupBy(*strata, "identity").agg(F.count("*").alias("copies"))
+    distinct = distinct.withColumn("limits", limits).select(*distinct.columns, "limits.*")
+    drawn = stage(_draw(distinct, strata, size))
+    wanted = drawn.select("identity")
+    if total <= MAX_BROADCAST_DRAWS:
+        wanted = F.broadcast(wanted)
+    rows = hashed.join(wanted, "identity", "left_semi").dropDuplicates(["identity"])
+    return drawn.join(rows, "identity").select("draw_no", "population", *columns)
+
+
+def _draw(distinct: DataFrame, strata: list[str], size: int) -> DataFrame:
     """Give every unit a random exponential arrival time and keep the ``size`` earliest.
 
     Equal rows are counted rather than numbered. Of ``c`` copies the first arrives at rate ``c``,
     the next at rate ``c - 1`` and so on, so no more than ``size`` of them are ever spelled out.
     Units after a deadline cannot be drawn, which leaves little more than the sample to sort.
     """
-    identity = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
-    entrants = distinct.withColumn("identity", identity).where(_wait(F.lit(0)) <= F.col("deadline"))
-
+    entrants = distinct.where(_wait(F.lit(0)) <= F.col("deadline"))
     last_copy = F.least("copies", F.lit(max(size, 1))) - 1
-    in_turn = Window.partitionBy(*columns).orderBy("copy")
+    in_turn = Window.partitionBy(*strata, "identity").orderBy("copy")
     units = entrants.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
     units = units.withColumn("arrival", F.sum(_wait(F.col("copy"))).over(in_turn))
 
     in_time = units.where(F.col("arrival") <= F.col("deadline"))
-    drawn = in_time.withColumn("draw_no", position(strata, ["arrival", *columns, "copy"]))
-    return drawn.where(F.col("draw_no") <= size).select("draw_no", "population", *columns)
+    drawn = in_time.withColumn("draw_no", position(strata, ["arrival", "identity", "copy"]))
+    return drawn.where(F.col("draw_no") <= size).select("draw_no", "population", "identity")
 
 
 def _wait(copy: Column) -> Column:

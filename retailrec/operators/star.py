@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.operators import cleaning
-from retailrec.operators.joins import KeyCensus, lookup_all
+from retailrec.operators.joins import KeyCensus, fits_in_broadcast, lookup_all
 from retailrec.operators.splitting import Holdout, trading_days
+from retailrec.runtime import stage
 from retailrec.settings import HOLDOUT_WEEKS
 
 # How much further back than needed the first search for the last trading days looks.
@@ -61,6 +63,26 @@ class Star:
         """
         return self._join(cleaning.priced_above(self.purchases), attributes, "inner")
 
+    def sales_to_reread(self) -> DataFrame:
+        """``sales`` for a reader that passes twice, such as a sort; stored if cleaning shuffles."""
+        is_cheap = all(map(fits_in_broadcast, self._dimensions(()).values()))
+        return self.sales() if is_cheap else stage(self.sales())
+
+    def units(self, *columns: str) -> DataFrame:
+        """The clean purchases as rows of the named columns that each stand for some ``units``.
+
+        ``month`` is the first day of a purchase's month. If the articles must be joined by a
+        shuffle, the purchases are first counted per article, so they are not shuffled again.
+        """
+        purchases = with_month(cleaning.priced_above(self.purchases))
+        dimensions = self._dimensions([name for name in columns if name not in purchases.columns])
+        if fits_in_broadcast(dimensions["article_id"]):
+            joined = lookup_all(purchases, dimensions, census=self._census)
+            return joined.select(*columns, F.lit(1).alias("units"))
+        articles = dimensions.pop("article_id")
+        known = lookup_all(purchases, dimensions, census=self._census)
+        return count_then_describe(known, articles, columns)
+
     def sales_among(self, raw_purchases: DataFrame, *attributes: str) -> DataFrame:
         """Like ``sales``, for other purchases that are skewed like these, such as a stream."""
         priced = cleaning.priced_above(cleaning.pad_article_ids(raw_purchases))
@@ -101,14 +123,30 @@ class Star:
         return trading_days(sales)
 
     def _join(self, purchases: DataFrame, attributes: tuple[str, ...], how: str) -> DataFrame:
+        joined = lookup_all(purchases, self._dimensions(attributes), how, self._census)
+        return joined.select(*purchases.columns, *attributes)
+
+    def _dimensions(self, attributes: Sequence[str]) -> dict[str, DataFrame]:
         master = self.master
         of_customer = [name for name in attributes if name in master.raw_customers.columns]
         of_article = [name for name in attributes if name not in of_customer]
         customers = master.customers if of_customer else master.raw_customers
         articles = master.articles if of_article else cleaning.pad_article_ids(master.raw_articles)
-        dimensions = {
+        return {
             "customer_id": customers.select("customer_id", *of_customer),
             "article_id": articles.select("article_id", *of_article),
         }
-        joined = lookup_all(purchases, dimensions, how, self._census)
-        return joined.select(*purchases.columns, *attributes)
+
+
+def with_month(purchases: DataFrame) -> DataFrame:
+    """Add ``month``, the first day of each purchase's month."""
+    return purchases.withColumn("month", F.trunc("t_dat", "month"))
+
+
+def count_then_describe(
+    purchases: DataFrame, articles: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """``units`` by columns of purchases and of their articles, which are joined to the counts."""
+    own = [name for name in columns if name in purchases.columns]
+    counts = purchases.groupBy("article_id", *own).agg(F.count("*").alias("units"))
+    return counts.join(articles, "article_id").select(*columns, "units")

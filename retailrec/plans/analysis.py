@@ -14,8 +14,8 @@ from retailrec.operators import distributions
 from retailrec.operators import sales as charts
 from retailrec.operators.cleaning import referenced_by, with_generation
 from retailrec.operators.ranking import position
-from retailrec.operators.star import MasterData, Star
-from retailrec.runtime import concurrently, scratch_folder, small_frame
+from retailrec.operators.star import MasterData, Star, count_then_describe, with_month
+from retailrec.runtime import concurrently, small_frame, stage
 from retailrec.sources import schemas
 from retailrec.sources.warehouse import Warehouse
 
@@ -36,26 +36,31 @@ REPORT_TABLES = (
     "colour_share_by_department",
     "colour_share_by_generation",
 )
-REPORT_ATTRIBUTES = ("age", "prod_name", "index_group_name", "colour_group_name")
+DAILY_GRAIN = ("t_dat", "sales_channel_id")
+ARTICLE_GRAIN = ("month", "age", "prod_name", "index_group_name", "colour_group_name")
 CUSTOMER_ATTRIBUTES = ("age_group", "club_member_status", "fashion_news_frequency")
 CORRELATED = ("price", "age", "sales_channel_id", "season_code")
 
 
 class SalesAnalysis:
-    """The analyses of clean purchases. Each asks ``sales`` only for the attributes it needs."""
+    """The analyses of clean purchases, each of which asks only for the columns it needs.
 
-    def __init__(self, sales: Callable[..., DataFrame], master: MasterData) -> None:
-        self._sales = sales
-        self._master = master
+    Those that only count ask for ``units``, which may be aggregated; the others for ``sales``.
+    """
+
+    def __init__(
+        self, sales: Callable[..., DataFrame], units: Callable[..., DataFrame], master: MasterData
+    ) -> None:
+        self._sales, self._units, self._master = sales, units, master
 
     @classmethod
     def of(cls, star: Star) -> SalesAnalysis:
         """Analyses that clean the raw tables as they go, which is best for a single one."""
-        return cls(star.sales, star.master)
+        return cls(star.sales, star.units, star.master)
 
     def channel_share(self) -> DataFrame:
         """Purchases and share per sales channel."""
-        return charts.channel_share(self._sales())
+        return charts.channel_share(self._units("sales_channel_id"))
 
     def ticket_and_frequency(self) -> DataFrame:
         """The mean price, and the mean and largest number of units per buyer."""
@@ -63,15 +68,15 @@ class SalesAnalysis:
 
     def daily_sales(self) -> DataFrame:
         """Purchases per trading day."""
-        return charts.count_by(self._sales(), "t_dat")
+        return charts.count_by(self._units("t_dat"), "t_dat")
 
     def peak_days(self) -> DataFrame:
         """The five busiest days."""
-        return charts.best_sellers(self._sales(), "t_dat", n=charts.SHORT_TOP_N)
+        return charts.best_sellers(self._units("t_dat"), "t_dat", n=charts.SHORT_TOP_N)
 
     def category_sales(self) -> DataFrame:
         """The catalogue's few index groups, ranked by purchases."""
-        counts = charts.count_by(self._sales("index_group_name"), "index_group_name")
+        counts = charts.count_by(self._units("index_group_name"), "index_group_name")
         return counts.withColumn("rank", position([], [F.desc("purchases"), "index_group_name"]))
 
     def customer_value_counts(self) -> DataFrame:
@@ -81,11 +86,11 @@ class SalesAnalysis:
 
     def price_by_generation(self) -> DataFrame:
         """The mean price that each generation pays, with a 95% interval."""
-        return charts.mean_price(self._by_generation(), "age_group")
+        return charts.mean_price(_by_generation(self._sales("age")), "age_group")
 
     def price_by_season(self) -> DataFrame:
         """The mean price per year and season, with a 95% interval."""
-        return charts.mean_price(self._by_season(), "year_no", "season")
+        return charts.mean_price(_by_season(with_month(self._sales())), "year_no", "season")
 
     def correlation_matrix(self) -> DataFrame:
         """How price, age, channel and season go together."""
@@ -94,53 +99,62 @@ class SalesAnalysis:
 
     def top_products(self) -> DataFrame:
         """The ten best-selling products, with their colour variants pooled."""
-        return charts.best_sellers(self._sales("prod_name"), "prod_name")
+        return charts.best_sellers(self._units("prod_name"), "prod_name")
 
     def top_products_by_season(self) -> DataFrame:
         """Each season's ten best sellers, with the years pooled."""
-        return charts.best_sellers(self._by_season("prod_name"), "prod_name", ["season"])
+        sales = _by_season(self._units("month", "prod_name"))
+        return charts.best_sellers(sales, "prod_name", ["season"])
 
     def top_products_by_year_season(self) -> DataFrame:
         """The ten best sellers and the total of each year and season."""
-        sales = self._by_season("prod_name")
+        sales = _by_season(self._units("month", "prod_name"))
         return charts.best_sellers_with_total(sales, "prod_name", ["year_no", "season"])
 
     def top_products_by_generation(self) -> DataFrame:
         """Each generation's five best sellers."""
-        sales = self._by_generation("prod_name")
+        sales = _by_generation(self._units("age", "prod_name"))
         return charts.best_sellers(sales, "prod_name", ["age_group"], charts.SHORT_TOP_N)
 
     def colour_share_by_department(self) -> DataFrame:
         """The shares of the top colours in ladieswear and in menswear."""
-        sales = self._sales("index_group_name", "colour_group_name")
+        sales = self._units("index_group_name", "colour_group_name")
         sales = sales.where(F.col("index_group_name").isin(*charts.DEPARTMENTS))
         shares = charts.colour_shares(sales, "index_group_name", charts.DEPARTMENTS)
         return shares.where(F.col("purchases") > 0)
 
     def colour_share_by_generation(self) -> DataFrame:
         """The shares of the top colours in each generation."""
-        sales = with_generation(self._sales("age", "colour_group_name"), COLOUR_GENERATIONS)
+        sales = with_generation(self._units("age", "colour_group_name"), COLOUR_GENERATIONS)
         return charts.colour_shares(sales, "age_group", COLOUR_GENERATIONS.labels)
 
-    def _by_generation(self, *attributes: str) -> DataFrame:
-        return with_generation(self._sales("age", *attributes), REPORT_GENERATIONS)
 
-    def _by_season(self, *attributes: str) -> DataFrame:
-        calendar = {"year_no": F.year("t_dat"), "season": season("t_dat")}
-        return self._sales(*attributes).withColumns(calendar)
+def _by_generation(sales: DataFrame) -> DataFrame:
+    return with_generation(sales, REPORT_GENERATIONS)
+
+
+def _by_season(sales: DataFrame) -> DataFrame:
+    return sales.withColumns({"year_no": F.year("month"), "season": season("month")})
 
 
 def publish_sales_report(star: Star, warehouse: Warehouse) -> DataFrame:
     """Write every analysis as a table of its name, and return the rows of each as read back.
 
-    The purchases are cleaned and joined once, into a columnar scratch table from which each
-    analysis reads only its own columns.
+    The purchases are cleaned once and stored without catalogue text. Ten of the tables come from
+    two aggregates of them, by day and by article; the rest read a few narrow columns.
     """
     spark = warehouse.spark
-    scratch = Warehouse(spark, scratch_folder(spark, "sales"))
-    joined = star.sales(*REPORT_ATTRIBUTES)
-    sales = scratch.store("sales", joined)
-    analysis = SalesAnalysis(lambda *_: sales, star.master)
+    sales = stage(star.sales("age"))
+    daily, by_article = concurrently(
+        spark,
+        lambda: stage(sales.groupBy(*DAILY_GRAIN).agg(F.count("*").alias("units"))),
+        lambda: stage(count_then_describe(with_month(sales), star.master.articles, ARTICLE_GRAIN)),
+    )
+
+    def units(*columns: str) -> DataFrame:
+        return daily if set(columns) <= set(DAILY_GRAIN) else by_article
+
+    analysis = SalesAnalysis(lambda *_: sales, units, star.master)
 
     def publish(name: str) -> tuple[str, int]:
         return name, warehouse.store(name, getattr(analysis, name)()).count()

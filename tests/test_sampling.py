@@ -39,6 +39,35 @@ def test_a_cohort_keeps_whole_histories_and_the_median_of_everyone(spark, messy_
     assert Warehouse(spark, str(tmp_path)).read(tables.CUSTOMERS).count() == buyers
 
 
+def test_a_cohort_takes_a_tenth_of_every_large_group(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    picked = preparation.clean_customer_cohort(spark, data_dir).toPandas().customer_id
+    customers = preparation.clean_customers(spark, data_dir).toPandas()
+    is_picked = customers.customer_id.isin(picked)
+    groups = [*is_picked.groupby(customers.age), *is_picked.groupby(customers.club_member_status)]
+    large = [group for _, group in groups if len(group) >= 1_000]
+    assert large and all(abs(g.sum() - len(g) / 10) <= 1.5 * len(g) ** 0.5 for g in large)
+
+
+@pytest.mark.parametrize(
+    ("query", "month_format"),
+    [(distributions.stratified_month_sample, "%Y-%m"), (distributions.balanced_month_sample, "%m")],
+)
+def test_month_samples_mirror_channels_and_years(spark, retail_dir, query, month_format):
+    def shares(rows):
+        months = Counter(f"{row.t_dat:{month_format}}" for row in rows)
+        kinds = Counter(
+            (f"{row.t_dat:{month_format}}", kind)
+            for row in rows
+            for kind in (row.sales_channel_id, row.t_dat.year)
+        )
+        return Counter({key: count / months[key[0]] for key, count in kinds.items()})
+
+    drawn = shares(query(spark, retail_dir, 400).collect())
+    for key, share in shares(read_input(spark, retail_dir, "purchases").collect()).items():
+        assert abs(drawn[key] - share) <= 5 * (share * (1 - share) / 400) ** 0.5
+
+
 def test_equal_rows_are_drawn_as_separate_units(spark):
     value = F.when(F.col("id") % 3 > 0, F.floor(F.col("id") / 6))
     rows = spark.range(60_000).select(value.alias("value"))
