@@ -17,12 +17,6 @@ MAX_ITERATIONS = 50
 TOLERANCE = 0.01
 
 
-def are_separable(buyers: DataFrame) -> bool:
-    """Whether at least two buyers differ, without which there is nothing to fit."""
-    points = buyers.select("recency_days", "total_purchases", "avg_price")
-    return len(points.distinct().take(2)) == 2
-
-
 def train(
     buyers: DataFrame, path: str, clusters: int = CLUSTERS, seed: int = SEED
 ) -> PipelineModel:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from retailrec.functions.dates import date_literal
 from retailrec.models import logistic
 from retailrec.operators.evaluation import mark_hits
+from retailrec.operators.joins import lookup, lookup_all, union_all
 from retailrec.operators.ranking import top_k
-from retailrec.runtime import materialize
+from retailrec.runtime import stage
 from retailrec.settings import LIST_LENGTH
 
 PAIR = ["customer_id", "article_id"]
@@ -27,7 +29,7 @@ def candidates(
 ) -> DataFrame:
     """Each target's listed and recently bought articles, with what was known by ``as_of``."""
     ago = F.datediff(date_literal(as_of), "t_dat")
-    pairs = materialize(
+    pairs = stage(
         recent.groupBy(PAIR).agg(
             F.count("*").alias("own_units"),
             F.min(ago).alias("own_recency"),
@@ -39,19 +41,21 @@ def candidates(
         *(F.count_if(F.col(f"units_{span}") > 0).alias(f"buyers_{span}") for span in SALES_SPANS),
     )
     repeats = pairs.select(*PAIR, "own_units", "own_recency")
-    repeats = repeats.join(targets, "customer_id", "left_semi")
+    repeats = lookup(repeats, stage(targets.select("customer_id").distinct()), "customer_id")
     breadth = pairs.groupBy("customer_id").agg(F.count("*").alias("own_articles"))
     offered = (
         popular.select(*PAIR, F.col("rank").alias("popular_rank"))
         .join(collaborative.select(*PAIR, F.col("score").alias("neighbour_score")), PAIR, "full")
         .join(repeats, PAIR, "full")
     )
-    return offered.join(breadth, "customer_id", "left").join(articles, "article_id", "left")
+    dimensions = {"customer_id": stage(breadth), "article_id": stage(articles)}
+    return lookup_all(stage(offered), dimensions, "left")
 
 
-def train(offered: DataFrame, following_week: DataFrame, path: str) -> None:
-    """Learn which ``candidates`` were bought in the week that followed, and save the model."""
-    logistic.train(mark_hits(offered, following_week), _signals(), "is_hit", path)
+def train(weeks: Iterable[tuple[DataFrame, DataFrame]], path: str) -> None:
+    """Learn from pairs of ``candidates`` and the next week's purchases, and save the model."""
+    examples = union_all(*(mark_hits(offered, bought) for offered, bought in weeks))
+    logistic.train(examples, _signals(), "is_hit", path)
 
 
 def rerank(offered: DataFrame, path: str, k: int = LIST_LENGTH) -> DataFrame:

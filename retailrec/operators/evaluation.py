@@ -55,20 +55,24 @@ def comparison_schema(label: str, k: int = LIST_LENGTH) -> StructType:
     return schemas.schema(**{label: schemas.STRING}, **measures, **counts)
 
 
+def ground_truth_counts(test: DataFrame) -> DataFrame:
+    """The ``units`` of each test customer and article."""
+    return test.groupBy("customer_id", "article_id").agg(F.count("*").alias("units"))
+
+
 def ground_truth(test: DataFrame) -> DataFrame:
     """Each test customer's purchases as one line of IDs, for export.
 
     Repeats travel as counts and are spelled out last. Scoring does not use these lines.
     """
-    counts = test.groupBy("customer_id", "article_id").count()
-    bags = counts.groupBy("customer_id").agg(
-        F.sum("count").alias("test_rows"),
+    bags = ground_truth_counts(test).groupBy("customer_id").agg(
+        F.sum("units").alias("test_rows"),
         F.count("*").alias("unique_articles"),
-        F.sort_array(F.collect_list(F.struct("article_id", "count"))).alias("bag"),
+        F.sort_array(F.collect_list(F.struct("article_id", "units"))).alias("bag"),
     )
 
     def spell_out(entry: Column) -> Column:
-        further = F.repeat(F.concat(F.lit(" "), entry.article_id), (entry["count"] - 1).cast("int"))
+        further = F.repeat(F.concat(F.lit(" "), entry.article_id), (entry.units - 1).cast("int"))
         return F.concat(entry.article_id, further)
 
     line = F.array_join(F.transform("bag", spell_out), " ")

@@ -37,6 +37,13 @@ def trailing_window(
     return purchases.where(F.col("t_dat").between(date_literal(first_day), date_literal(last_day)))
 
 
+def trailing_months(stored: DataFrame, last_day: date | None, days: int = WINDOW_DAYS) -> DataFrame:
+    """``trailing_window`` of a table in folders by ``year_month``, reading only its months."""
+    if last_day is not None:
+        stored = stored.where(F.col("year_month") >= days_before(last_day, days).isoformat()[:7])
+    return trailing_window(stored, last_day, days)
+
+
 @dataclass(frozen=True)
 class Holdout:
     """The dates of a split. As constants, they let scans skip files and row groups.

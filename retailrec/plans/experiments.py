@@ -20,6 +20,7 @@ from retailrec.sources.warehouse import Warehouse
 
 WINDOW_GRID = (7, 30, 90, 180)
 BACKTEST_FOLDS = 8
+LABEL_PERIODS = 1
 
 
 def tune_neighbours(
@@ -75,14 +76,22 @@ def popularity_backtest(
     return evaluation.summarise(scores, ["fold", "cutoff"], k)
 
 
-def learned_reranking(star: Star, model_path: str, settings: Settings | None = None) -> DataFrame:
-    """Train the reranker on the last period of train, then order the test customers' candidates.
+def learned_reranking(
+    star: Star,
+    warehouse: Warehouse,
+    settings: Settings | None = None,
+    label_periods: int = LABEL_PERIODS,
+) -> DataFrame:
+    """Train the reranker on the last periods of train, then order the test customers' candidates.
 
-    The training candidates come from a split one period earlier, so each example holds only what
-    was known before its label. The result's quality is logged beside the fixed models'.
+    ``label_periods`` bounds the labelled examples: each is as long as the hold-out, and takes its
+    candidates from a split just before it, so an example holds only what was known before its
+    label. The model is saved, and its quality is written beside the fixed models'.
     """
-    settings, spark = settings or Settings(), star.purchases.sparkSession
-    final, rehearsal = (Trial(star, settings, h) for h in star.holdouts(2, settings.holdout_weeks))
+    settings, spark = settings or Settings(), warehouse.spark
+    holdouts = star.holdouts(1 + label_periods, settings.holdout_weeks)
+    final, *rehearsals = (Trial(star, settings, holdout) for holdout in holdouts)
+    model_path = f"{warehouse.folder}/reranking_model"
 
     def base_lists(trial: Trial) -> dict[str, DataFrame]:
         built = concurrently(spark, lambda: materialize(trial.collaborative()), trial.popular)
@@ -94,7 +103,8 @@ def learned_reranking(star: Star, model_path: str, settings: Settings | None = N
         )
 
     def learn() -> None:
-        reranker.train(offers(rehearsal, base_lists(rehearsal)), rehearsal.stored_test, model_path)
+        weeks = [(offers(trial, base_lists(trial)), trial.stored_test) for trial in rehearsals]
+        reranker.train(weeks, model_path)
 
     def prepare() -> tuple[dict[str, DataFrame], DataFrame]:
         base = base_lists(final)
@@ -103,5 +113,5 @@ def learned_reranking(star: Star, model_path: str, settings: Settings | None = N
     _, (base, offered) = concurrently(spark, learn, prepare)
     reranked = materialize(reranker.rerank(offered, model_path, final.k))
     rivals = {"learned": reranked, "hybrid": lists.blend(base, final.k), "popular": base["popular"]}
-    stages.report_quality(rivals, final.stored_test, final.k)
+    stages.report_quality(rivals, final.stored_test, warehouse, final.k)
     return reranked

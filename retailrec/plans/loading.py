@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailrec.errors import RunError
 from retailrec.functions.dates import year_month
 from retailrec.operators import cleaning
 from retailrec.operators.lists import normalise_lists
 from retailrec.operators.sampling import sample_customers
-from retailrec.operators.splitting import days_before, latest_date, trailing_window
+from retailrec.operators.splitting import latest_date, trailing_months
 from retailrec.operators.star import MasterData, Star
 from retailrec.plans import tables
 from retailrec.runtime import concurrently, materialize
@@ -36,7 +35,9 @@ def open_master_data(spark: SparkSession, folder: str) -> MasterData:
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The three raw tables in an input folder."""
-    return Star(open_master_data(spark, folder), read_input(spark, folder, "purchases"))
+    readers = (partial(read_input, spark, folder, name) for name in STAR_INPUTS)
+    customers, articles, purchases = concurrently(spark, *readers)
+    return Star(MasterData(customers, articles), purchases)
 
 
 def open_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +78,7 @@ def load_clean_star(input_dir: str, warehouse: Warehouse, settings: Settings) ->
     customers = sample_customers(customers, settings.sample_fraction, settings.seed)
     star = Star(MasterData(customers, raw_articles), raw_purchases)
 
-    warehouse.write(tables.PURCHASES, cleaning.sort_history(star.sales()))
+    warehouse.write(tables.PURCHASES, cleaning.sort_history(star.sales_to_reread()))
     written = warehouse.read(tables.PURCHASES)
     warehouse.write_all(
         {
@@ -127,7 +128,4 @@ def store_by_month(purchases: DataFrame, warehouse: Warehouse) -> None:
 def reload_trailing_window(warehouse: Warehouse, days: int = WINDOW_DAYS) -> DataFrame:
     """The end of the monthly store; only the folders of the window's months are read."""
     stored = warehouse.read(tables.MONTHLY_PURCHASES)
-    last_day = latest_date(stored)
-    if last_day is not None:
-        stored = stored.where(F.col("year_month") >= days_before(last_day, days).isoformat()[:7])
-    return trailing_window(stored, last_day, days)
+    return trailing_months(stored, latest_date(stored), days)

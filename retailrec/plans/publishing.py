@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailrec.errors import MissingTableError
 from retailrec.functions.segments import generation_or_none
 from retailrec.operators import popularity, serving
 from retailrec.operators.cleaning import with_generation
-from retailrec.operators.lists import stack, to_arrays
+from retailrec.operators.lists import from_arrays, stack, to_arrays
 from retailrec.operators.star import Star
 from retailrec.plans import tables
 from retailrec.plans.trial import product_sales
@@ -42,6 +43,14 @@ def publish_predictions(star: Star, table: VersionedTable, settings: Settings) -
     table.replace(predictions, table.next_version())
 
 
+def reload_predictions(table: VersionedTable) -> DataFrame:
+    """The published lines as ranked lists; an empty line gives no row."""
+    if table.latest_version() is None:
+        raise MissingTableError(f"No predictions have been published in {table.folder}")
+    article_ids = F.array_remove(F.split("predictions", " "), "")
+    return from_arrays(table.read().withColumn("article_ids", article_ids))
+
+
 def customer_documents(warehouse: Warehouse, customer_ids: Sequence[str]) -> DataFrame:
     """The hybrid lists of a finished run for a few customers, as JSON; unknown IDs give no row."""
     lists = warehouse.read(tables.HYBRID_LISTS).where(F.col("customer_id").isin(*customer_ids))

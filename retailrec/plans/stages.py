@@ -6,13 +6,14 @@ Each reads what earlier stages stored and replaces its own tables, so it can be
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.errors import MissingTableError
+from retailrec.functions.dates import year_month
 from retailrec.operators import collaborative, evaluation, features, lists, popularity
 from retailrec.operators.cleaning import with_generation
 from retailrec.operators.joins import lookup, union_all
@@ -21,10 +22,9 @@ from retailrec.operators.splitting import (
     latest_date,
     target_customers,
     trading_days,
-    trailing_window,
+    trailing_months,
 )
 from retailrec.plans import tables
-from retailrec.runtime import concurrently, small_frame
 from retailrec.settings import LIST_LENGTH, Settings
 from retailrec.sources.csv_files import write_decimal_comma_csv
 from retailrec.sources.warehouse import Table, Warehouse
@@ -41,46 +41,30 @@ def split(warehouse: Warehouse, settings: Settings) -> None:
 
 
 def write_split(purchases: DataFrame, holdout: Holdout, warehouse: Warehouse) -> None:
-    """Write both sides of a split."""
-    warehouse.write_all(
-        {tables.TRAIN: holdout.train(purchases), tables.TEST: holdout.test(purchases)}
-    )
+    """Write both sides of a split, train in one folder per month."""
+    train = holdout.train(purchases).withColumn("year_month", year_month("t_dat"))
+    warehouse.write_all({tables.TRAIN: train, tables.TEST: holdout.test(purchases)})
     log.info("Train runs up to %s and test up to %s", holdout.cutoff, holdout.test_end)
 
 
 def build_features(warehouse: Warehouse, settings: Settings) -> None:
     """Write the four feature tables from the stored customers, articles and train."""
     customers, articles = warehouse.read(tables.CUSTOMERS), warehouse.read(tables.ARTICLES)
-    write_features(customers, articles, warehouse, settings, tables.FEATURES)
-
-
-def write_features(
-    customers: DataFrame,
-    articles: DataFrame,
-    warehouse: Warehouse,
-    settings: Settings,
-    wanted: Collection[Table],
-) -> None:
-    """Write the wanted feature tables side by side, from the stored train."""
     train = warehouse.read(tables.TRAIN)
     train_end = latest_date(train)
-    recent = trailing_window(train, train_end, settings.window_days)
+    recent = trailing_months(train, train_end, settings.window_days)
 
     def generation_popularity() -> DataFrame:
         with_ages = lookup(recent, customers.select("customer_id", "age"), "customer_id", "left")
         return features.generation_popularity(with_generation(with_ages))
 
-    builders: dict[Table, Callable[[], DataFrame]] = {
+    builders = {
         tables.CUSTOMER_FEATURES: partial(features.customer_features, customers, train, train_end),
         tables.ARTICLE_FEATURES: partial(features.article_features, articles, recent),
         tables.GENERATION_POPULARITY: generation_popularity,
         tables.INTERACTIONS: partial(features.interactions, train, settings.min_purchases),
     }
-
-    def publish(table: Table) -> None:
-        warehouse.write(table, builders[table]())
-
-    concurrently(warehouse.spark, *(partial(publish, table) for table in wanted))
+    warehouse.build_all(builders)
 
 
 def feature_totals(warehouse: Warehouse) -> DataFrame:
@@ -97,10 +81,13 @@ def feature_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def recommend_popular(warehouse: Warehouse, settings: Settings) -> None:
+def recommend_popular(
+    warehouse: Warehouse, settings: Settings, feature_store: Warehouse | None = None
+) -> None:
     """Write each test customer's popular list; one without features gets the global list."""
-    customers, articles, ranks = map(warehouse.read, tables.POPULARITY_FEATURES)
-    targets = target_customers(warehouse.read(tables.TEST))
+    feature_store = feature_store or warehouse
+    customers, articles, ranks = map(feature_store.read, tables.POPULARITY_FEATURES)
+    targets = target_customers(feature_store.read(tables.TEST))
     targets = targets.join(customers.select("customer_id", "age_group"), "customer_id", "left")
     shortlists = popularity.segment_lists_from_features(ranks, articles, settings.list_length)
     warehouse.write(tables.POPULAR_LISTS, popularity.recommend(targets, shortlists))
@@ -159,11 +146,9 @@ def publish_comparison(
 
 
 def report_quality(
-    models: Mapping[str, DataFrame], test: DataFrame, k: int = LIST_LENGTH
-) -> DataFrame:
-    """Log how a few models' lists score on test, and return the figures."""
+    models: Mapping[str, DataFrame], test: DataFrame, warehouse: Warehouse, k: int = LIST_LENGTH
+) -> None:
+    """Store how a few models' lists score on test as the ``metrics`` table."""
     comparison = evaluation.compare(lists.stack(models, "model"), test, "model", list(models), k)
-    rows = sorted(comparison.collect())
-    for row in rows:
-        log.info("Quality on test: %s", row.asDict())
-    return small_frame(test.sparkSession, rows, comparison.schema)
+    warehouse.write(metrics_table(k=k), comparison)
+    log.info("Wrote the quality on test to %s", warehouse.path(metrics_table(k=k)))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from retailrec.operators import campaigns, collaborative, features, popularity
-from retailrec.operators.cleaning import with_generation
+from retailrec.operators.cleaning import referenced_by, with_generation
 from retailrec.operators.popularity import SalesWindow
 from retailrec.operators.search.matrix import SparseMatrix
 from retailrec.operators.splitting import Holdout
@@ -74,9 +74,25 @@ class Trial:
     def store_split(self, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
         """Write train and test; returns the cleaned customers and articles that occur in them."""
         stages.write_split(self.star.sales(), self.holdout, warehouse)
-        written = warehouse.read(tables.TRAIN).unionByName(warehouse.read(tables.TEST))
+        written = warehouse.read(tables.TRAIN).drop("year_month").union(warehouse.read(tables.TEST))
         return self.star.master.occurring_in(written)
 
+    def store_popularity_features(self, warehouse: Warehouse) -> None:
+        """Write test and just the features that the popularity model reads for its customers."""
+        star, holdout = self.star, self.holdout
+        warehouse.write(tables.TEST, self.test)
+        test = warehouse.read(tables.TEST)
+        targets = referenced_by(star.master.customers, test, "customer_id")
+        history = holdout.train(star.sales_to(test))
+        sold = referenced_by(star.master.articles, star.sales(), "article_id")
+        recent = with_generation(holdout.recent(star.sales("age"), self.settings.window_days))
+        builders = (
+            partial(features.customer_features, targets, history, holdout.train_end),
+            partial(features.article_features, sold, recent),
+            partial(features.generation_popularity, recent),
+        )
+        warehouse.build_all(dict(zip(tables.POPULARITY_FEATURES, builders, strict=True)))
+
     def segment_lists(self) -> DataFrame:
         """The popular list of each generation, and the global one."""
         window = SalesWindow.before(self.holdout, self.settings.window_days)

@@ -26,6 +26,14 @@ def ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ground_truth(Trial(open_star(spark, data_dir)).test)
 
 
+def ground_truth_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that each customer bought of each article in the held-out week.
+
+    Unlike the lines of ``ground_truth``, these rows stay small however much one account buys.
+    """
+    return evaluation.ground_truth_counts(Trial(open_star(spark, data_dir)).test)
+
+
 def evaluate_models(
     spark: SparkSession,
     data_dir: str,

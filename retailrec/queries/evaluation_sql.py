@@ -10,6 +10,9 @@ SELECT customer_id, count(*) AS test_rows, count(DISTINCT article_id) AS unique_
     string_agg(article_id, ' ' ORDER BY article_id) AS article_ids
 FROM test GROUP BY customer_id"""
 
+GROUND_TRUTH_COUNTS = f"""{WITH_TABLES}
+SELECT customer_id, article_id, count(*) AS units FROM test GROUP BY ALL"""
+
 RECOMMENDATION_HITS = f"""{WITH_TABLES}
 SELECT lists.* FROM lists SEMI JOIN test USING (customer_id, article_id)"""
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +10,15 @@ from retailrec.operators.joins import union_all
 from retailrec.plans.loading import STAR_INPUTS, open_catalogue, open_star, validated_inputs
 from retailrec.sources.inputs import read_input
 
-log = logging.getLogger(__name__)
+PREVIEW_WIDTH = 64
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count repeats, orphans, missing and impossible values, after checking the three schemas."""
+    """Check and preview the raw tables; counts repeats, orphans, missing and impossible values."""
     inputs = validated_inputs(spark, data_dir)
     for name, table in zip(STAR_INPUTS, inputs, strict=True):
-        log.info("First rows of %s:\n%s", name, profiling.preview(table).toPandas())
+        print(f"First rows of {name}:")
+        profiling.preview(table).show(truncate=PREVIEW_WIDTH)
     return profiling.audit(*inputs)
 
 

@@ -91,3 +91,6 @@ RECOMMEND_ALL_CUSTOMERS = f"""{WITH_TABLES}
 SELECT customer_id, coalesce(string_agg(article_id, ' ' ORDER BY rank), '') AS predictions
 FROM customers LEFT JOIN ({popular(cutoff_days=0, targets="customers")}) USING (customer_id)
 GROUP BY customer_id"""
+
+PUBLISHED_PREDICTION_ROWS = f"""{WITH_TABLES}
+SELECT * FROM ({popular(cutoff_days=0, targets="customers")})"""

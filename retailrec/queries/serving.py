@@ -1,14 +1,15 @@
-"""Blending, filtering and serving the lists that outside recommenders hand in."""
+"""Serving lists, and blending or filtering those that outside recommenders hand in."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from retailrec.operators import lists, serving
-from retailrec.plans import publishing
+from retailrec.plans import publishing, tables
 from retailrec.plans.loading import open_catalogue, open_lists, open_star
+from retailrec.queries.recommendations import recommend_hybrid
 from retailrec.sources.inputs import read_input
-from retailrec.sources.warehouse import output_warehouse
+from retailrec.sources.warehouse import Warehouse, output_warehouse
 
 FALLBACK_MODEL = "trend"
 
@@ -17,7 +18,21 @@ def recommendation_lookup(
     spark: SparkSession, data_dir: str, model: str = serving.SERVED_MODEL
 ) -> DataFrame:
     """Answer all logged lookups with the customer's stored list and its catalogue details."""
-    served = lists.of_model(open_lists(spark, data_dir), model)
+    return _answer_lookups(spark, data_dir, lists.of_model(open_lists(spark, data_dir), model))
+
+
+def hybrid_lookup(spark: SparkSession, data_dir: str, lists_dir: str | None = None) -> DataFrame:
+    """Answer all logged lookups with the library's own hybrid lists and their catalogue details.
+
+    ``lists_dir`` names a finished run or the output of ``recommend_hybrid``, which is run if it
+    is not given.
+    """
+    if lists_dir is None:
+        return _answer_lookups(spark, data_dir, recommend_hybrid(spark, data_dir))
+    return _answer_lookups(spark, data_dir, Warehouse(spark, lists_dir).read(tables.HYBRID_LISTS))
+
+
+def _answer_lookups(spark: SparkSession, data_dir: str, served: DataFrame) -> DataFrame:
     items = serving.describe_items(served, open_catalogue(spark, data_dir))
     requests = read_input(spark, data_dir, "lookup_requests").drop("requested_at").distinct()
     return serving.answer_requests(requests, items)

@@ -1,7 +1,7 @@
 """The results of the serving queries, stated for DuckDB."""
 
 from retailrec.queries.common_sql import WITH_TABLES
-from retailrec.queries.recommendations_sql import blended
+from retailrec.queries.recommendations_sql import RECOMMEND_HYBRID, blended
 
 _WITH_ITEMS = f"""{WITH_TABLES},
 items AS (
@@ -13,6 +13,12 @@ RECOMMENDATION_LOOKUP = f"""{_WITH_ITEMS}
 SELECT DISTINCT request_id, rank, customer_id, article_id, name, category, color
 FROM lookup_requests JOIN items USING (customer_id) WHERE model_name = 'stylist'"""
 
+HYBRID_LOOKUP = f"""{WITH_TABLES}
+SELECT DISTINCT request_id, rank, customer_id, article_id, prod_name AS name,
+    product_type_name AS category, colour_group_name AS color
+FROM lookup_requests JOIN ({RECOMMEND_HYBRID}) USING (customer_id)
+    JOIN catalogue USING (article_id)"""
+
 RECOMMENDATION_DOCUMENTS = f"""{_WITH_ITEMS}
 SELECT model_name, customer_id, count(*) AS item_count,
     to_json(struct_pack(customer_id, recommendations :=

@@ -1,21 +1,27 @@
 """Learned models: held-out quality, reuse of saved models, and inputs with nothing to learn."""
 
+from datetime import date
+
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 
 from retailrec.models import clusters, factors, propensity
+from retailrec.plans import experiments, stages, tables
 from retailrec.plans.loading import open_star
 from retailrec.plans.trial import Trial
-from retailrec.queries import features, recommendations
+from retailrec.queries import evaluation, features, recommendations
 from retailrec.queries.common_sql import MEASURES, WITH_TABLES, scores
 from retailrec.queries.recommendations_sql import RAW_TO_METRICS_RUN, collaborative, popular
+from retailrec.runtime import concurrently
+from retailrec.settings import Settings
 from retailrec.sources.warehouse import Warehouse
 from tests import shops
 from tests.support import frame, run_sql, tuples, write_inputs
 
 
-def exact(data_dir, statement, **tables):
-    return run_sql(data_dir, f"{WITH_TABLES} {statement}", **tables).to_pandas()
+def exact(data_dir, statement, **extra):
+    return run_sql(data_dir, f"{WITH_TABLES} {statement}", **extra).to_pandas()
 
 
 def assert_ranked(lists):
@@ -25,6 +31,56 @@ def assert_ranked(lists):
     assert np.isfinite(lists.score).all()
 
 
+def written_map(spark, folder):
+    """The MAP of each model in a job's quality report."""
+    report = Warehouse(spark, str(folder)).read(stages.metrics_table())
+    return dict(tuples(report.select("model", "map_at_12")))
+
+
+def true_map(data_dir, lists):
+    return exact(data_dir, f"SELECT {MEASURES} FROM ({scores('given')})", given=lists).map_at_12[0]
+
+
+def test_collaborative_lists_come_with_their_quality(spark, corner_shop, tmp_path):
+    recommendations.recommend_collaborative(spark, corner_shop, str(tmp_path))
+    assert written_map(spark, tmp_path) == {"collaborative": (1 / 4 + 1) / 4}
+
+
+def test_tuning_writes_the_lists_of_the_best_setting(spark, messy_shop, tmp_path):
+    results = evaluation.tune_neighbours(spark, messy_shop, str(tmp_path), grid=(1, 4, 30))
+    (best,) = [row.n_neighbours for row in results.collect() if row.is_best]
+    written = Warehouse(spark, str(tmp_path)).read(tables.COLLABORATIVE_LISTS).toArrow()
+    assert_same_table(written, run_sql(messy_shop, f"{WITH_TABLES} FROM ({collaborative(best)})"))
+
+
+def test_the_reranker_learns_nothing_from_the_test_week(spark, messy_shop, tmp_path):
+    shop = shops.messy_shop()
+    shop["purchases"] = [
+        (day, customer, "7" if day >= date(2024, 9, 1) else article, *rest)
+        for day, customer, article, *rest in shop["purchases"]
+    ]
+
+    def coefficients(data_dir, folder):
+        star, warehouse = open_star(spark, data_dir), Warehouse(spark, str(folder))
+        experiments.learned_reranking(star, warehouse, Settings(holdout_weeks=5), label_periods=2)
+        return LogisticRegressionModel.load(f"{folder}/reranking_model").coefficients.toArray()
+
+    original, changed = concurrently(
+        spark,
+        lambda: coefficients(messy_shop, tmp_path / "original"),
+        lambda: coefficients(write_inputs(tmp_path / "in", shop), tmp_path / "changed"),
+    )
+    assert original.any()
+    np.testing.assert_allclose(changed, original, rtol=1e-5)
+
+
+def test_equal_buyers_replace_an_earlier_cluster_model(spark, corner_shop, new_shop, tmp_path):
+    for shop in (corner_shop, new_shop):
+        result = features.behaviour_clusters(spark, shop, str(tmp_path))
+    assert [row.cluster_no for row in result.collect()] == [0]
+    assert len(clusters.load(str(tmp_path / "cluster_model")).stages[-1].clusterCenters()) == 1
+
+
 def test_propensity_tells_buyers_from_others(spark, retail_dir):
     found = features.purchase_propensity(spark, retail_dir).toPandas()
     buyers, others = (found.probability[found.bought == side].to_numpy() for side in (True, False))
@@ -58,8 +114,10 @@ def test_clusters_are_tight_and_can_be_reloaded(spark, retail_dir, tmp_path):
     assert tuples(clusters.assign(result.drop("cluster_no"), model)) == tuples(result)
 
 
-def test_factor_lists_are_new_to_the_customer_and_far_better_than_chance(spark, retail_dir):
-    lists = recommendations.factor_model_recommendations(spark, retail_dir).toPandas()
+def test_factor_lists_are_new_and_far_better_than_chance(spark, retail_dir, tmp_path):
+    lists = recommendations.factor_model_recommendations(spark, retail_dir, str(tmp_path)).toArrow()
+    assert written_map(spark, tmp_path) == pytest.approx({"factors": true_map(retail_dir, lists)})
+    lists = lists.to_pandas()
     cells = exact(retail_dir, "FROM cells")
     test = exact(retail_dir, "SELECT DISTINCT customer_id, article_id FROM test")
     assert_ranked(lists)
@@ -90,8 +148,8 @@ def test_paged_factor_search_equals_scoring_every_article(spark, tmp_path):
     assert tuples(found.drop("score")) == sorted(expected)
 
 
-def test_the_learned_order_beats_the_fixed_ones(spark, retail_dir):
-    learned = recommendations.learned_reranking(spark, retail_dir).toArrow()
+def test_the_learned_order_beats_the_fixed_ones(spark, retail_dir, tmp_path):
+    learned = recommendations.learned_reranking(spark, retail_dir, str(tmp_path)).toArrow()
     lists = learned.to_pandas()
     offered = exact(
         retail_dir,
@@ -104,6 +162,9 @@ def test_the_learned_order_beats_the_fixed_ones(spark, retail_dir):
     quality = exact(retail_dir, f"SELECT {MEASURES} FROM ({scores('learned')})", learned=learned)
     fixed = run_sql(retail_dir, RAW_TO_METRICS_RUN).to_pandas()
     assert quality.map_at_12[0] > fixed.map_at_12.max()
+    popular_map, _, hybrid_map = fixed.sort_values("model").map_at_12
+    expected = {"learned": quality.map_at_12[0], "hybrid": hybrid_map, "popular": popular_map}
+    assert written_map(spark, tmp_path) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
