@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from retailrec.session import build_session
 from tests import shops
-from tests.support import write_inputs
+from tests.support import assert_scalable, write_inputs
 
 # The jobs here end long before the JVM's optimising compiler would pay off.
 SETTINGS = {
@@ -17,6 +18,23 @@ SETTINGS = {
 }
 
 
+@pytest.fixture(scope="session", autouse=True)
+def only_scalable_steps():
+    """Check the plan of every frame that is written, staged or checkpointed during the tests."""
+
+    def checked(action):
+        def run(frame, *args, **options):
+            assert_scalable(frame._jdf.queryExecution().sparkPlan().treeString())
+            return action(frame, *args, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("retailrec-tests", "local[*]", SETTINGS)

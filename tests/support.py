@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from retailrec.runtime import small_frame
 from retailrec.sources import schemas
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def frame(spark, schema, rows):
     """A DataFrame from tuples, with a schema given as such or as DDL."""
@@ -72,3 +74,9 @@ def assert_same_table(actual, expected):
 def plan_of(result):
     """The physical plan as text, with nothing shortened."""
     return result._jdf.queryExecution().executedPlan().treeString()
+
+
+def assert_scalable(plan):
+    """Fail on a cross join or a row-at-a-time Python function."""
+    found = [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert not found, f"The plan has {found}:\n{plan}"

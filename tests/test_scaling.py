@@ -2,19 +2,25 @@
 
 import random
 import re
+from datetime import date
 from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from retailrec import runtime
-from retailrec.operators import ranking
+from retailrec.models import reranker
+from retailrec.operators import affinity, features, ranking
 from retailrec.operators.cleaning import sort_history
-from retailrec.operators.joins import lookup
+from retailrec.operators.graph import connected_components
+from retailrec.operators.joins import KeyCensus, lookup
+from retailrec.operators.splitting import trailing_months
+from retailrec.plans import tables
 from retailrec.plans.loading import open_star
 from retailrec.plans.trial import Trial
-from retailrec.queries import sales
+from retailrec.queries import preparation, sales
 from retailrec.sources.warehouse import Warehouse
 from tests.support import frame, plan_of, tuples
 
@@ -49,6 +55,83 @@ def test_equal_rows_of_a_busy_key_are_spread_when_nothing_is_broadcast(
     assert tuples(joined) == tuples(facts.join(names, "key", "left"))
 
 
+def test_salts_follow_each_key_s_share_however_many_keys_are_busy(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "125")
+    sizes = [30_000] + [490] * 100 + [3] * 7_000
+    counts, even = frame(session, "key long, rows long", enumerate(sizes)), spark.range(200_000)
+    salts = tuples(counts.select("key", KeyCensus(counts, "rows").salts("key")))
+    assert [number for _, number in salts] == [300] + [5] * 100 + [1] * 7_000
+    assert even.agg(F.max(KeyCensus(even).salts("id"))).first()[0] == 1
+
+
+@pytest.fixture
+def join_shares(monkeypatch):
+    """For every join of many rows that broadcasts nothing, its largest task's share of them."""
+    shares, join = [], DataFrame.join
+
+    def measured(left, right, *how):
+        joined = join(left, right, *how)
+        top = re.search(r"\w+Join", plan_of(joined))
+        if top and top[0] != "BroadcastHashJoin":
+            sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.struct("*")))
+            sizes = [row[1] for row in sizes.collect()]
+            if sum(sizes) >= 10_000:
+                shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    monkeypatch.setattr(DataFrame, "join", measured)
+    return shares
+
+
+def rerank_candidates(purchases):
+    listed = purchases.select("customer_id", "article_id", F.lit(1).alias("rank"))
+    scored = listed.withColumnRenamed("rank", "score")
+    return reranker.candidates(listed, scored, purchases, purchases, date(2024, 1, 9))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.interactions,
+        rerank_candidates,
+        lambda purchases: affinity.infer_generations(purchases, steps=1),
+        lambda purchases: connected_components(purchases.select("customer_id", "article_id")),
+    ],
+    ids=["interactions", "reranking", "generations", "components"],
+)
+def test_no_join_piles_up_one_account_or_one_article(uncoalesced, join_shares, job):
+    number = F.col("id")
+    purchases = uncoalesced.range(30_000, numPartitions=8).select(
+        F.when(number % 3 == 0, 10**6).otherwise(number).alias("customer_id"),
+        F.when(number % 3 == 1, -1).otherwise(-2 - number).alias("article_id"),
+        F.lit(date(2024, 1, 1)).alias("t_dat"),
+        F.lit(None).cast("string").alias("age_group"),
+    )
+    job(runtime.stage(purchases))
+    assert join_shares and max(join_shares) < 0.28
+
+
+@pytest.mark.parametrize("store", [runtime.stage, runtime.materialize])
+def test_a_cross_join_inside_a_stored_step_fails_the_tests(spark, store):
+    with pytest.raises(AssertionError, match="NestedLoopJoin|Cartesian"):
+        store(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
+def test_daily_sales_are_counted_before_the_second_shuffled_join(cluster_like, corner_shop):
+    plan = plan_of(sales.daily_sales(cluster_like, corner_shop))
+    steps = r"Join \[article_id.*keys=\[article_id#\d+, t_dat#\d+\].*Join \[customer_id"
+    assert re.search(steps, plan, re.DOTALL)
+
+
+def test_recent_train_reads_only_its_months(spark, corner_shop, tmp_path):
+    preparation.temporal_split(spark, corner_shop, str(tmp_path))
+    train = Warehouse(spark, str(tmp_path)).read(tables.TRAIN)
+    recent = trailing_months(train, date(2020, 9, 15), days=30)
+    assert re.search(r"PartitionFilters: \[.*year_month#\d+ >= 2020-08", plan_of(recent))
+    assert recent.count() == 7
+
+
 def test_sorting_the_history_divides_a_mass_of_equal_rows(uncoalesced):
     same = dict.fromkeys(["customer_id", "t_dat"], F.greatest(F.col("id") % 4, F.lit(2)))
     purchases = uncoalesced.range(8_000, numPartitions=16).withColumns(same).drop("id")
@@ -73,6 +156,7 @@ def test_ranks_and_running_totals_continue_across_partitions(uncoalesced):
     ranked = ranking.rank_all(table, ["g"], order)
     assert tuples(ranked) == sorted(ranks)
     assert largest_partition_share(ranked) < 0.3
+    assert tuples(ranking.rank_in_many_groups(table, "g", order)) == sorted(ranks)
     assert tuples(ranking.running_total(table, ["g"], order, "weight")) == sorted(totals)
 
 

@@ -155,9 +155,10 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 def test_work_doubles_with_the_buyers_of_300_popular_articles(spark):
     def products(buyers):
+        popular_and_rare = F.array(F.col("id") % 300, -1 - F.floor(F.col("id") / 3))
         purchases = spark.range(300 * buyers).select(
             F.col("id").cast("string").alias("customer_id"),
-            F.explode(F.array(F.col("id") % 300, -1 - F.floor(F.col("id") / 3))).alias("article_id"),
+            F.explode(popular_and_rare).alias("article_id"),
         )
         units = F.pmod(F.xxhash64("customer_id", "article_id"), 30) + 1
         matrix = collaborative.customer_matrix(purchases.withColumn("interaction_count", units))
@@ -172,11 +173,11 @@ def test_work_doubles_with_the_buyers_of_300_popular_articles(spark):
 def test_buyers_of_nothing_but_best_sellers_get_their_best_neighbours(spark, tmp_path):
     numbers = np.random.default_rng(0)
     owned = numbers.permuted(np.tile(np.arange(40), (30_000, 1)), axis=1)[:, :2]
-    purchases = [shops.purchase("2024-01-01", f"c{n}", str(a)) for (n, _), a in np.ndenumerate(owned)]
+    train = [shops.purchase("2024-01-01", f"c{n}", str(a)) for (n, _), a in np.ndenumerate(owned)]
     shop = {
         "customers": [shops.customer(f"c{n}", 30) for n in range(30_000)],
         "articles": [shops.article(str(n), "Tee") for n in range(40)],
-        "purchases": [*purchases, shops.purchase("2024-02-01", "c0", "0")],
+        "purchases": [*train, shops.purchase("2024-02-01", "c0", "0")],
     }
     found = features.approx_customer_neighbours(spark, write_inputs(tmp_path, shop))
     total, served = found.agg(F.sum("similarity"), F.count_distinct("customer_id")).first()
@@ -191,7 +192,8 @@ def test_scores_beyond_the_precision_of_doubles_are_summed_exactly(spark):
     items += [(3, 0, 10**9, 1.0, 3), (3, 2, 1, 1.0, 1)]
     ballot = [(9, 0, 10**9, 1e18, 3), (9, 1, 1, 1e18, 1), (9, 2, VETO, 1e18, 1)]
     index = Index(frame(spark, cells, items), 1, self_search=False)
-    assert tuples(index.search(frame(spark, cells, ballot)).select("item", "dot")) == [(2, 10**17 + 1)]
+    best = index.search(frame(spark, cells, ballot))
+    assert tuples(best.select("item", "dot")) == [(2, 10**17 + 1)]
 
 
 def test_everyone_gets_about_their_best_twenty_neighbours(spark, retail_dir):
