@@ -9,9 +9,8 @@ within the node's range. So the nodes whose range holds a frame partition all fr
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from retailrec.llm.arrays import ranges
+from retailrec.llm.arrays import offsets_of, owners, ranges
 
 MAX_SPAN = 256
 
@@ -52,22 +51,38 @@ def compact_windows(
     return text, windows
 
 
-def similar_frames(
-    ours: np.ndarray, theirs: np.ndarray, span: int, percent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For two aligned token runs: which frames are equal, and which reach a Jaccard similarity."""
-    a, b = sliding_window_view(ours, span), sliding_window_view(theirs, span)
-    differences = np.append(0, np.cumsum(ours != theirs))
-    equal = differences[span:] == differences[:-span]
-    similar, unequal = equal.copy(), np.flatnonzero(~equal)
-    for start in range(0, len(unequal), 4_096):
-        rows = unequal[start : start + 4_096]
-        union = _distinct(np.hstack([a[rows], b[rows]]))
-        similar[rows] = 100 * (_distinct(a[rows]) + _distinct(b[rows]) - union) >= percent * union
-    return equal, similar
-
-
-def _distinct(rows: np.ndarray) -> np.ndarray:
-    """The number of distinct values in each row; the rows are sorted in place."""
-    rows.sort(axis=1)
-    return 1 + np.count_nonzero(rows[:, 1:] != rows[:, :-1], axis=1)
+def compare_frames(
+    ours: np.ndarray, theirs: np.ndarray, sizes: np.ndarray, span: int, percent: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare aligned stretches of tokens of the given sizes, frame by frame, with one sort.
+
+    Returns:
+        For each place: whether the frames that start there are equal, whether their sets reach the
+        Jaccard similarity, and whether our token occurs anywhere in their stretch.
+    """
+    length, stretch = len(ours), owners(sizes)
+    whole = np.repeat(sizes, sizes) - ranges(0, sizes) >= span
+    differences = offsets_of(np.append(ours != theirs, np.ones(span, bool)))
+    equal = whole & (differences[span:-1] == differences[:length])
+
+    tokens = np.column_stack([ours, theirs]).ravel()
+    order = np.argsort(tokens, kind="stable")
+    tokens, places, is_theirs = tokens[order], order >> 1, order & 1 == 1
+    union = _set_sizes(tokens, places, span, length)
+    apart = (_set_sizes(tokens[s], places[s], span, length) for s in (is_theirs, ~is_theirs))
+    similar = whole & (100 * (sum(apart) - union) >= percent * union)
+
+    kind = offsets_of((tokens[1:] != tokens[:-1]) | (np.diff(stretch[places]) != 0))[: len(tokens)]
+    in_theirs, common = np.zeros(len(tokens), bool), np.zeros(length, bool)
+    in_theirs[kind[is_theirs]] = True
+    common[places[~is_theirs]] = in_theirs[kind[~is_theirs]]
+    return equal, similar, common
+
+
+def _set_sizes(tokens: np.ndarray, places: np.ndarray, span: int, length: int) -> np.ndarray:
+    """Each frame's distinct tokens, which come sorted: one counts where no earlier copy does."""
+    first = np.maximum(places - span + 1, 0)
+    repeats = np.flatnonzero(tokens[1:] == tokens[:-1])
+    first[repeats + 1] = np.maximum(first[repeats + 1], places[repeats] + 1)
+    entering, leaving = (np.bincount(at, minlength=length + 1) for at in (first, places + 1))
+    return np.cumsum(entering - leaving)[:length]

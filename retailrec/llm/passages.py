@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.llm.arrays import (
+    covered,
     fields,
     mix,
     offsets_of,
+    owners,
     pack,
     ranges,
     raw_bytes,
@@ -37,8 +39,9 @@ from retailrec.llm.arrays import (
     text_chunks,
     unpack,
 )
-from retailrec.llm.compact_windows import MAX_SPAN, WINDOW, compact_windows, similar_frames
-from retailrec.llm.tables import ids_and_texts, one_row_per_id
+from retailrec.llm.compact_windows import MAX_SPAN, WINDOW, compact_windows, compare_frames
+from retailrec.llm.tables import ids_and_texts, join_by_id, one_row_per_id
+from retailrec.llm.window_sources import shared_windows
 from retailrec.llm.words import BASE, SECOND_BASE, KarpRabin, Words
 from retailrec.operators.joins import lookup
 from retailrec.runtime import releasing_shuffles, stage
@@ -94,7 +97,8 @@ def remove_repeated_passages(
     Returns:
         Per document: ``doc_id``, the remaining ``text``, ``n_words`` (before), ``removed_words``
         and the ``passages`` cut. Those are half-open ranges of word numbers, each with the lowest
-        ``source_id`` found for it.
+        ``source_id`` found for it. ``repeated`` tells whether the document lost a passage or is
+        the source of one.
     """
     with releasing_shuffles(docs.sparkSession):
         texts = one_row_per_id(ids_and_texts(docs))
@@ -102,24 +106,16 @@ def remove_repeated_passages(
         cuts = verified.select("doc_id", F.inline("cuts")).union(_by_fingerprint(verified, rules))
         listed = F.sort_array(F.collect_list(F.struct(*_PASSAGE))).alias("cuts")
         cuts = stage(cuts.groupBy("doc_id").agg(listed))
-    schema = f"doc_id long, text string, n_words long, removed_words long, passages {_ddl(_PASSAGE)}"
-    return texts.join(cuts, "doc_id", "left").mapInArrow(_cut, schema)
+    sources = cuts.select(F.explode("cuts.source_id").alias("doc_id")).distinct()
+    involved = cuts.join(sources, "doc_id", "full").withColumn("repeated", F.lit(True))
+    schema = f"""doc_id long, text string, n_words long, removed_words long,
+        passages {_ddl(_PASSAGE)}, repeated boolean"""
+    return join_by_id(texts, involved, "left").mapInArrow(_cut, schema)
 
 
 def _candidates(texts: DataFrame, rules: RepeatedPassages) -> DataFrame:
     """Per document, the ``candidates`` to verify and the ranges of ``shared`` frames."""
-
-    def windows(firsts_only: bool) -> DataFrame:
-        find = partial(_windows, rules=rules, firsts_only=firsts_only)
-        return texts.mapInArrow(find, "min_hash long, doc_id long, window long")
-
-    sources = windows(firsts_only=True).groupBy("min_hash").agg(
-        F.min("doc_id").alias("source"),
-        F.min_by("window", "doc_id").alias("source_window"),
-        F.count("*").alias("holders"),
-    )
-    sources = stage(sources.where(F.col("holders") > 1))
-    shared = lookup(windows(firsts_only=False), sources, "min_hash", counts="holders")
+    shared = shared_windows(texts, partial(_windows, rules=rules))
     collisions = F.collect_list(F.struct("window", "source", "source_window")).alias("collisions")
     per_doc = shared.groupBy("doc_id").agg(collisions)
     per_doc = per_doc.where(F.size("collisions") >= rules.min_collisions)
@@ -134,15 +130,15 @@ def _verified(found: DataFrame, texts: DataFrame, rules: RepeatedPassages) -> Da
     Only the stretch of a source that a candidate needs travels to the candidate's document.
     """
     candidates = found.select("doc_id", F.inline("candidates"))
-    sources = texts.join(candidates.select(F.col("source").alias("doc_id")).distinct(), "doc_id")
+    sources = join_by_id(texts, candidates.select(F.col("source").alias("doc_id")).distinct())
     schema = "source long, shingles array<long>"
-    sources = stage(sources.mapInArrow(partial(_shingles, rules=rules), schema))
+    sources = sources.mapInArrow(partial(_shingles, rules=rules), schema)
     stretch = F.slice("shingles", F.col("source_start") + 1, F.col("length")).alias("shingles")
     stretches = lookup(candidates, sources, "source").select(
         "doc_id", F.struct("source", "start", stretch).alias("stretch")
     )
     stretches = stage(stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches")))
-    cases = found.drop("candidates").join(texts, "doc_id").join(stretches, "doc_id", "left")
+    cases = join_by_id(join_by_id(texts, found.drop("candidates")), stretches, "left")
     schema = f"doc_id long, cuts {_ddl(_PASSAGE)}, frames array<struct<start long, print binary>>"
     return stage(cases.mapInArrow(partial(_verify, rules=rules), schema))
 
@@ -154,7 +150,8 @@ def _by_fingerprint(verified: DataFrame, rules: RepeatedPassages) -> DataFrame:
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count")
     )
     repeated = stage(prints.where(F.col("first") < F.col("last")))
-    later = lookup(frames, repeated, "print", counts="count").where(F.col("doc_id") > F.col("first"))
+    later = lookup(frames, repeated, "print", counts="count")
+    later = later.where(F.col("doc_id") > F.col("first"))
     return later.select("doc_id", "start", F.col("start") + rules.min_words, "first")
 
 
@@ -168,21 +165,16 @@ def _records(lists: list[list[tuple]], names: tuple[str, ...]) -> pa.Array:
     return pa.array(lists, pa.list_(pa.struct(dict.fromkeys(names, pa.int64()))))
 
 
-def _windows(
-    batches: Iterable[pa.RecordBatch], rules: RepeatedPassages, firsts_only: bool
-) -> Iterator[pa.RecordBatch]:
-    """All windows, or only one for each document and min-hash: that nearest the tree's root."""
+def _windows(chunk: pa.RecordBatch, rules: RepeatedPassages) -> Iterator[np.ndarray]:
+    """For each hash function, the rows of min-hash, ID and window of some documents."""
     salts = np.random.default_rng(rules.seed).integers(0, 2**64, rules.hashes, np.uint64)
-    for chunk in text_chunks(batches):
-        offsets, shingles = Words.between_blanks(chunk["text"]).shingles(rules.shingle_words)
-        for function, salt in enumerate(salts):
-            hashes = shingles * (salt | 1)
-            text, windows = compact_windows(hashes, offsets, rules.span)
-            windows["function"] = function
-            minima = mix(hashes[offsets[text] + windows["centre"]]).view(np.int64)
-            columns = [minima, chunk["doc_id"].take(text), windows.view(np.int64)]
-            rows = pa.record_batch(columns, ["min_hash", "doc_id", "window"])
-            yield rows.take(np.unique(minima + text, return_index=True)[1]) if firsts_only else rows
+    offsets, shingles = Words.between_blanks(chunk["text"]).shingles(rules.shingle_words)
+    for function, salt in enumerate(salts):
+        hashes = shingles * (salt | 1)
+        text, windows = compact_windows(hashes, offsets, rules.span)
+        windows["function"] = function
+        minima = mix(hashes[offsets[text] + windows["centre"]]).view(np.int64)
+        yield np.column_stack([minima, chunk["doc_id"].to_numpy()[text], windows.view(np.int64)])
 
 
 def _join_intervals(
@@ -197,7 +189,8 @@ def _join_intervals(
             own = slice(*bounds)
             enough, all_shared = _count_collisions(ours[own], sources[own], rules)
             chosen = np.flatnonzero(enough & (sources[own] != doc_id)) + own.start
-            candidates.append(_alignments(ours[chosen], sources[chosen], theirs[chosen], rules.span))
+            aligned = _alignments(ours[chosen], sources[chosen], theirs[chosen], rules.span)
+            candidates.append(aligned)
             shared.append(list(zip(*runs(all_shared), strict=True)))
         yield pa.record_batch(
             {
@@ -220,7 +213,8 @@ def _count_collisions(
     by_frame = np.full((frames.max() + 1, rules.hashes), _NO_SOURCE)
     by_frame[frames, np.repeat(windows["function"], sizes)] = np.repeat(sources, sizes)
     by_frame.sort(axis=1)
-    earliest = np.minimum.reduceat(by_frame[frames, rules.min_collisions - 1], offsets_of(sizes)[:-1])
+    enough_from = by_frame[frames, rules.min_collisions - 1]
+    earliest = np.minimum.reduceat(enough_from, offsets_of(sizes)[:-1])
     return earliest <= sources, by_frame[:, -1] != _NO_SOURCE
 
 
@@ -243,7 +237,9 @@ def _alignments(
     return list(zip(source[heads], start[heads], (start + shift)[heads], lengths, strict=True))
 
 
-def _shingles(batches: Iterable[pa.RecordBatch], rules: RepeatedPassages) -> Iterator[pa.RecordBatch]:
+def _shingles(
+    batches: Iterable[pa.RecordBatch], rules: RepeatedPassages
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         offsets, shingles = Words.between_blanks(chunk["text"]).shingles(rules.shingle_words)
         lists = pack(offsets, shingles.view(np.int64))
@@ -253,41 +249,38 @@ def _shingles(batches: Iterable[pa.RecordBatch], rules: RepeatedPassages) -> Ite
 def _verify(batches: Iterable[pa.RecordBatch], rules: RepeatedPassages) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         offsets, shingles = Words.between_blanks(chunk["text"]).shingles(rules.shingle_words)
-        shingles = shingles.view(np.int64)
-        is_open, cuts = np.zeros(len(shingles), bool), [[] for _ in range(len(chunk))]
-        for row, offset in enumerate(offsets[:-1].tolist()):
-            for shared in chunk["shared"][row].as_py():
-                is_open[offset + shared["start"] : offset + shared["end"]] = True
-            for stretch in chunk["stretches"][row].values or ():
-                start, theirs = stretch["start"].as_py(), stretch["shingles"].values.to_numpy()
-                ours = shingles[offset + start :][: len(theirs)]
-                equal, similar = similar_frames(ours, theirs, rules.span, rules.percent)
-                is_open[offset + start :][: len(equal)] &= ~equal
-                for first, end in _matching_words(ours, theirs, equal, similar, rules):
-                    cuts[row].append((start + first, start + end, stretch["source"].as_py()))
+        per_doc, stretches = unpack(chunk["stretches"])
+        bounds, theirs = unpack(stretches.field("shingles"))
+        (sources, starts), sizes = fields(stretches, "source", "start"), np.diff(bounds)
+        doc_starts = offsets[owners(np.diff(per_doc))]
+        places = ranges(doc_starts + starts, sizes)
+        ours = shingles[places].view(np.int64)
+        equal, *near = compare_frames(ours, theirs.to_numpy(), sizes, rules.span, rules.percent)
+
+        first, last = _matching_shingles(*near, rules.span)
+        stretch = np.searchsorted(bounds, first, "right") - 1
+        start = places[first] - doc_starts[stretch]
+        end = start + last - first + rules.shingle_words
+        passages = pa.StructArray.from_arrays([start, end, sources[stretch]], _PASSAGE)
+        cuts = pack(np.searchsorted(stretch, per_doc), passages)
+
+        per_doc, shared = unpack(chunk["shared"])
+        edges = offsets[owners(np.diff(per_doc))] + np.stack(fields(shared, "start", "end"))
+        is_open = covered(*edges, len(shingles))
+        is_open[places[equal]] = False
         frames = _fingerprints(shingles, offsets, np.flatnonzero(is_open), rules.span)
-        columns = [chunk["doc_id"], _records(cuts, _PASSAGE), frames]
-        yield pa.record_batch(columns, ["doc_id", "cuts", "frames"])
-
-
-def _matching_words(
-    ours: np.ndarray,
-    theirs: np.ndarray,
-    equal: np.ndarray,
-    similar: np.ndarray,
-    rules: RepeatedPassages,
-) -> Iterator[tuple[int, int]]:
-    """The word range of each run of similar frames, without the unshared words at its ends."""
-    for first, stop in zip(*runs(similar), strict=True):
-        last = stop + rules.span - 2
-        if not (equal[first] and equal[stop - 1]):
-            common = set(theirs[first : last + 1].tolist())
-            while ours[first] not in common:
-                first += 1
-            while ours[last] not in common:
-                last -= 1
-        if last - first + 1 >= rules.span:
-            yield first, last + rules.shingle_words
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "cuts": cuts, "frames": frames})
+
+
+def _matching_shingles(
+    similar: np.ndarray, common: np.ndarray, span: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last common shingle of each run of similar frames, if they span a frame."""
+    (starts, stops), common = runs(similar), np.flatnonzero(common)
+    first = common[np.searchsorted(common, starts)]
+    last = common[np.searchsorted(common, stops + span - 1) - 1]
+    long_enough = last - first + 1 >= span
+    return first[long_enough], last[long_enough]
 
 
 def _fingerprints(
@@ -314,7 +307,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stop = starts[end] if end < len(starts) else bounds[row + 1]
                 stays[starts[first] : stop] = False
                 removed_bytes[row] += stop - starts[first]
-        buffers = [None, pa.py_buffer(bounds - offsets_of(removed_bytes)), pa.py_buffer(data[stays])]
+        buffers = [None, *map(pa.py_buffer, (bounds - offsets_of(removed_bytes), data[stays]))]
         texts = pa.Array.from_buffers(pa.large_string(), len(chunk), buffers)
         yield pa.record_batch(
             {
@@ -323,6 +316,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_words": words.counts,
                 "removed_words": [sum(end - first for first, end, _ in own) for own in passages],
                 "passages": _records(passages, _PASSAGE),
+                "repeated": chunk["repeated"].is_valid(),
             }
         )
 

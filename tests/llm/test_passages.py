@@ -1,11 +1,13 @@
 """Passage deduplication against a search of all frames."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
 from retailrec.llm import queries
 from retailrec.llm.arrays import mix, offsets_of
-from retailrec.llm.compact_windows import compact_windows
+from retailrec.llm.compact_windows import compact_windows, compare_frames
 from retailrec.llm.passages import remove_repeated_passages
 from retailrec.llm.tables import read_table
 from tests.llm.corpus import DOCS, are_similar, documents, prose, shingles_of, words_of
@@ -26,18 +28,33 @@ def test_windows_give_every_frame_its_minimum_exactly_once(vocabulary):
         for start in range(centre - window["far"], centre - window["near"] + 1):
             assert hashes[centre] == hashes[start : start + span].min()
             frames.append(start)
-    assert sorted(frames) == [n for a, b in zip(offsets, offsets[1:]) for n in range(a, b - span + 1)]
+    assert sorted(frames) == [n for a, b in pairwise(offsets) for n in range(a, b - span + 1)]
+
+
+def test_frames_are_compared_as_sets_within_their_own_stretch():
+    dice, sizes = np.random.default_rng(0), np.array([4, 30, 5, 200])
+    ours = dice.integers(0, 9, sizes.sum())
+    theirs = np.where(dice.random(len(ours)) < 0.8, ours, dice.integers(0, 12, len(ours)))
+    expected = []
+    for start, end in pairwise(offsets_of(sizes)):
+        for at in range(start, end):
+            a, b, whole = list(ours[at : at + 4]), list(theirs[at : at + 4]), at + 4 <= end
+            similar = whole and are_similar(set(a), set(b))
+            expected.append((whole and a == b, similar, ours[at] in theirs[start:end]))
+    assert list(zip(*compare_frames(ours, theirs, sizes, 4, 75), strict=True)) == expected
 
 
 def test_every_verbatim_repeat_goes_and_only_near_repeats_beside_them(spark, retail_dir):
     docs = read_table(spark, retail_dir, "documents").select("doc_id", "text")
     words = {doc_id: words_of(text) for doc_id, text in tuples(docs)}
-    found = queries.documents_without_repeated_passages(spark, retail_dir).orderBy("doc_id").collect()
+    found = queries.documents_without_repeated_passages(spark, retail_dir)
+    found = found.orderBy("doc_id").collect()
     earlier_frames, earlier_places, verbatim = set(), {}, 0
     for row in found:
         own = words[row.doc_id]
         frames = [tuple(own[n : n + 50]) for n in range(len(own) - 49)]
-        certain = {n + k for n, one in enumerate(frames) if one in earlier_frames for k in range(50)}
+        repeats = [start for start, one in enumerate(frames) if one in earlier_frames]
+        certain = {start + k for start in repeats for k in range(50)}
 
         def resembles_earlier(start):
             places = {
@@ -88,12 +105,12 @@ def test_odd_rows_have_defined_results(spark):
     rows = [(n, text, "clash") for n, text in enumerate(texts)]
     docs = frame(spark, f"{DOCS}, passages string", [*rows, rows[2], (None, long, None)])
     assert tuples(remove_repeated_passages(docs).drop("passages")) == [
-        (0, None, 0, 0),
-        (1, "", 0, 0),
-        (2, long, 100_000, 0),
-        (3, " Start\nend ", 100_002, 100_000),
-        (4, drone, 5_000, 0),
-        (5, "", 5_000, 5_000),
+        (0, None, 0, 0, False),
+        (1, "", 0, 0, False),
+        (2, long, 100_000, 0, True),
+        (3, " Start\nend ", 100_002, 100_000, True),
+        (4, drone, 5_000, 0, True),
+        (5, "", 5_000, 5_000, True),
     ]
 
 
