@@ -5,8 +5,9 @@ each pair that could reach the threshold is tiled greedily, and the share of the
 tiles cover decides.
 
 The corpus is read once and never shuffled. A Bloom filter of bounded size tells which of its
-seeds the benchmark may have, and as tiles consist of such seeds only, just the words under them
-travel on. A benchmark too large for the filter lets more words through, with the same result.
+seeds the benchmark may have, and only those travel on; a benchmark too large for the filter lets
+more through, with the same result. As tiles consist of shared seeds, a pair is tiled from the
+places of those alone, so even a document that holds the whole benchmark costs only its length.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.llm.arrays import covered, pack, ranges, text_chunks
+from retailrec.llm.arrays import fields, pack, text_chunks, unpack
 from retailrec.llm.string_tiling import greedy_tiles
 from retailrec.llm.tables import ids_and_texts, one_row_per_id
 from retailrec.llm.words import Words
-from retailrec.operators.joins import lookup, lookup_all
-from retailrec.runtime import releasing_shuffles, stage, task_count
+from retailrec.operators.joins import KeyCensus, lookup, lookup_all
+from retailrec.runtime import releasing_shuffles, stage
 
 # The filter is an array of 64-bit words, about one per seed and 32 MB at most.
 MAX_FILTER_WORDS = 2**22
@@ -69,15 +70,14 @@ def benchmark_overlaps(
     with releasing_shuffles(spark):
         items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
         items = one_row_per_id(items.toDF("item_id", "text"), "item_id")
-        schema = "item_id long, item_words array<long>, seeds array<long>"
+        schema = "item_id long, words array<long>, seeds array<long>"
         items = stage(items.mapInArrow(partial(_split_items, width=rules.min_tile), schema))
         bloom = spark.sparkContext.broadcast(_bloom_filter(items, max_filter_words))
-        excerpt = partial(_excerpts, bloom=bloom, width=rules.min_tile)
-        schema = "doc_id long, seeds array<long>, words array<long>, places array<long>"
-        excerpts = stage(one_row_per_id(ids_and_texts(docs)).mapInArrow(excerpt, schema))
-        pairs = _candidates(excerpts, items, rules).repartition(task_count(spark), "doc_id")
-        sides = {"doc_id": excerpts.drop("seeds"), "item_id": items.drop("seeds")}
-        tiled = lookup_all(stage(pairs), sides).mapInArrow(partial(_tile, rules=rules), _OVERLAP)
+        probe = partial(_hits, bloom=bloom, width=rules.min_tile)
+        schema = "doc_id long, seed long, places array<long>"
+        hits = stage(one_row_per_id(ids_and_texts(docs)).mapInArrow(probe, schema))
+        pairs = _with_shared_seeds(stage(_candidates(hits, items, rules)), hits, items)
+        tiled = pairs.mapInArrow(partial(_tile, rules=rules), _OVERLAP)
         return stage(tiled.where(F.col("coverage") >= rules.min_coverage))
 
 
@@ -132,15 +132,24 @@ def _may_contain(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return np.bitwise_and.reduce(bits) & 1 == 1
 
 
-def _candidates(excerpts: DataFrame, items: DataFrame, rules: Contamination) -> DataFrame:
+def _candidates(hits: DataFrame, items: DataFrame, rules: Contamination) -> DataFrame:
     """The pairs of ``doc_id`` and ``item_id`` whose shared seeds could cover enough words."""
-    found = excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = lookup(found, _seed_index(items, rules), "seed")
+    shared = lookup(hits.drop("places"), _seed_index(items, rules), "seed")
     pairs = shared.groupBy("doc_id", "item_id", "length", "conceded").count()
     most = (F.col("conceded") + F.col("count") * rules.min_tile) / F.col("length")
     return pairs.where(most >= rules.min_coverage).select("doc_id", "item_id")
 
 
+def _with_shared_seeds(pairs: DataFrame, hits: DataFrame, items: DataFrame) -> DataFrame:
+    """Each pair with its item, and the ``shared`` seeds with their places in the document."""
+    census = KeyCensus(pairs)
+    wanted = lookup_all(pairs, {"item_id": items.drop("words")}, census=census)
+    wanted = wanted.select(*pairs.columns, F.explode(F.array_distinct("seeds")).alias("seed"))
+    shared = F.collect_list(F.struct("seed", "places")).alias("shared")
+    found = wanted.join(hits, ["doc_id", "seed"]).groupBy(*pairs.columns).agg(shared)
+    return lookup_all(found, {"item_id": items}, census=census)
+
+
 def _seed_index(items: DataFrame, rules: Contamination) -> DataFrame:
     """The seeds by which each item is found, with its ``length`` and ``conceded`` words.
 
@@ -177,41 +186,48 @@ def _split_items(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
         yield pa.record_batch(
             {
                 "item_id": chunk["item_id"],
-                "item_words": pack(words.offsets, words.hashes.view(np.int64)),
+                "words": pack(words.offsets, words.hashes.view(np.int64)),
                 "seeds": pack(offsets, seeds.view(np.int64)),
             }
         )
 
 
-def _excerpts(
+def _hits(
     batches: Iterable[pa.RecordBatch], bloom: Broadcast, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """For documents with seeds that pass the filter: those, their words, and the words' places."""
+    """Each document's distinct seeds that pass the filter, with the words at which they start."""
     for chunk in text_chunks(batches):
-        words = Words.alphanumeric(chunk["text"])
-        offsets, seeds = words.shingles(width)
+        offsets, seeds = Words.alphanumeric(chunk["text"]).shingles(width)
         passed = np.flatnonzero(_may_contain(bloom.value, seeds.view(np.int64)))
-        first_words = ranges(words.offsets[:-1], np.diff(offsets))[passed]
-        kept = np.flatnonzero(covered(first_words, first_words + width, len(words.hashes)))
-        bounds = np.searchsorted(kept, words.offsets)
-        excerpts = {
-            "doc_id": chunk["doc_id"],
-            "seeds": pack(np.searchsorted(passed, offsets), seeds[passed].view(np.int64)),
-            "words": pack(bounds, words.hashes[kept].view(np.int64)),
-            "places": pack(bounds, kept - np.repeat(words.offsets[:-1], np.diff(bounds))),
-        }
-        yield pa.record_batch(excerpts).filter(np.diff(bounds) > 0)
+        rows = np.searchsorted(offsets, passed, "right") - 1
+        columns = [chunk["doc_id"].take(rows), seeds[passed].view(np.int64), passed - offsets[rows]]
+        names = ["doc_id", "seed", "places"]
+        groups = pa.table(columns, names).group_by(names[:2], use_threads=False)
+        yield from groups.aggregate([("places", "list")]).rename_columns(names).to_batches()
+
+
+def _excerpt(
+    item: np.ndarray, seeds: np.ndarray, shared: pa.StructArray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A document's words under the seeds that it shares with an item, and their places.
+
+    A token that no item has stands for the words left out, so no tile spans them.
+    """
+    order, (offsets, starts) = np.argsort(seeds), unpack(shared.field("places"))
+    in_item = order[np.searchsorted(seeds, *fields(shared, "seed"), sorter=order)]
+    sources = np.add.outer(np.repeat(in_item, np.diff(offsets)), np.arange(width))
+    places, firsts = np.unique(np.add.outer(starts.to_numpy(), np.arange(width)), return_index=True)
+    gaps = np.flatnonzero(np.diff(places) > 1) + 1
+    return np.insert(item[sources.ravel()[firsts]], gaps, 0), np.insert(places, gaps, -1)
 
 
 def _tile(batches: Iterable[pa.RecordBatch], rules: Contamination) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         coverages, tilings = [], []
-        for lists in zip(batch["item_words"], batch["words"], batch["places"], strict=True):
-            item, words, places = (one.values.to_numpy() for one in lists)
-            # A token that no item has stands for the words left out, so no tile spans them.
-            gaps = np.flatnonzero(np.diff(places) > 1) + 1
-            tiles = greedy_tiles(item, np.insert(words, gaps, 0), rules.min_tile)
-            places = np.insert(places, gaps, -1)
+        for row in range(len(batch)):
+            item, seeds = (batch[name][row].values.to_numpy() for name in ("words", "seeds"))
+            words, places = _excerpt(item, seeds, batch["shared"][row].values, rules.min_tile)
+            tiles = greedy_tiles(item, words, rules.min_tile)
             tilings.append(sorted((start, places[at], length) for start, at, length in tiles))
             coverages.append(sum(tile.length for tile in tiles) / len(item))
         pairs = batch.select(["doc_id", "item_id"]).append_column("coverage", pa.array(coverages))
