@@ -82,7 +82,7 @@ def fit_urls(
     labelled: DataFrame,
     features: UrlFeatures = UrlFeatures(),
     max_examples: int = 20_000,
-    weight_decay: float = 1e-4,
+    weight_decay: float = 1e-5,
     steps: int = 200,
 ) -> UrlModel:
     """Fit the regression to a table of ``url`` and the boolean ``blocked``.
