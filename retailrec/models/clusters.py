@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -25,6 +25,9 @@ def train(
     k_means = KMeans(
         k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_no"
     )
+    if not _are_separable(buyers):
+        # MLlib's plain k-means fails when it finds only one centre.
+        k_means = BisectingKMeans(seed=seed, predictionCol="cluster_no")
     model = Pipeline(stages=[scaler, k_means]).fit(_with_logarithms(buyers))
     model.write().overwrite().save(replaceable(buyers.sparkSession, path))
     return model
@@ -40,6 +43,12 @@ def assign(buyers: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(_with_logarithms(buyers)).select(*buyers.columns, "cluster_no")
 
 
+def _are_separable(buyers: DataFrame) -> bool:
+    """Whether at least two buyers differ."""
+    points = buyers.select("recency_days", "total_purchases", "avg_price")
+    return len(points.distinct().take(2)) == 2
+
+
 def _with_logarithms(buyers: DataFrame) -> DataFrame:
     """Logarithms keep a few very busy accounts from claiming the clusters for themselves."""
     point = F.array(F.log1p("recency_days"), F.log("total_purchases"), F.log("avg_price"))

@@ -17,7 +17,7 @@ from retailrec.runtime import concurrently
 from retailrec.settings import Settings
 from retailrec.sources.warehouse import Warehouse
 from tests import shops
-from tests.support import frame, run_sql, tuples, write_inputs
+from tests.support import assert_same_table, frame, run_sql, tuples, write_inputs
 
 
 def exact(data_dir, statement, **extra):
