@@ -10,7 +10,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailrec.errors import DataError
+from retailrec.errors import DataError, RunError
 from retailrec.plans.publishing import customer_documents
 from retailrec.plans.run import STAGE_NAMES, RecommendationRun
 from retailrec.queries import (
@@ -82,9 +82,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = available_queries()[options.name]
-    writes_tables = "output_dir" in inspect.signature(query).parameters
-    destination = {"output_dir": options.output} if writes_tables else {}
-    result = query(spark, options.input, **destination)
+    accepted = inspect.signature(query).parameters
+    if options.reuse and "reuse" not in accepted:
+        raise RunError(f"Query {options.name} has no stored tables to reuse")
+    offered = {"output_dir": options.output, "reuse": options.reuse}
+    result = query(spark, options.input, **{key: offered[key] for key in offered if key in accepted})
     if options.output:
         results = Warehouse(spark, f"{options.output}/results", options.format)
         result = results.store(options.name, result)
@@ -125,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=available_queries(), metavar="NAME")
     query.add_argument("--output", help="folder for the result and any tables the query writes")
     query.add_argument("--format", choices=TABLE_FORMATS, default="parquet", help="of the result")
+    query.add_argument("--reuse", action="store_true", help="start from the tables in --output")
     query.set_defaults(action=_query)
 
     lookup = commands.add_parser("lookup", parents=[cluster], help="print customers' lists as JSON")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 BILLION = 10**9
 
+# Standard errors on either side of a mean that make a 95% interval.
+Z_95 = 1.96
+
 
 def nan_to_null(column: Column | str) -> Column:
     """The value, or null for NaN."""

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailrec.functions.numbers import percent
+from retailrec.functions.numbers import Z_95, percent
 from retailrec.operators.joins import for_each
 from retailrec.operators.ranking import position
 from retailrec.settings import LIST_LENGTH
@@ -31,6 +31,9 @@ METRIC_PLACES = 5
 COVERAGE_PLACES = 2
 COMPARISON_PLACES = 9
 
+# Scores that differ by no more than this differ only by rounding.
+SCORE_TOLERANCE = 1e-12
+
 
 def metric_names(k: int = LIST_LENGTH) -> dict[str, str]:
     """The name of each mean, by the name of the per-customer score that it averages."""
@@ -151,6 +154,43 @@ def compare(
     return summarise(customer_scores(mark_hits(lists, test), customers, [label], k), [label], k)
 
 
+def paired_comparison(scores: DataFrame, label: str = "model_name") -> DataFrame:
+    """For each two models, the mean difference in average precision with a 95% interval.
+
+    ``scores`` are ``customer_scores`` with a row for every model and customer. Comparing the same
+    customer under both models cancels how easy that customer is to please. There is a ``winner``
+    only if the interval excludes 0, and no interval for a single customer.
+
+    A customer's scores make one row, as long as there are models. The differences are summed in
+    the task that forms them, so only one row per pair of models and task is shuffled.
+    """
+    entry = F.struct(F.col(label).alias("model"), F.col("average_precision").alias("score"))
+    customers = scores.groupBy("customer_id").agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    firsts = customers.select("all", F.posexplode("all").alias("place", "a"))
+    later = F.slice("all", F.col("place") + 2, F.size("all"))
+    pairs = firsts.select("a", F.explode(later).alias("b")).select(
+        F.col("a.model").alias("model_a"),
+        F.col("b.model").alias("model_b"),
+        _without_noise(F.col("a.score") - F.col("b.score")).alias("difference"),
+    )
+    mean, margin = F.avg("difference"), Z_95 * F.stddev_samp("difference") / F.sqrt(F.count("*"))
+    compared = pairs.groupBy("model_a", "model_b").agg(
+        F.count("*").alias("n_evaluated"),
+        F.count_if(F.col("difference") > 0).alias("a_better"),
+        F.count_if(F.col("difference") < 0).alias("b_better"),
+        _without_noise(mean).alias("map_difference"),
+        _without_noise(mean - margin).alias("ci_low"),
+        _without_noise(mean + margin).alias("ci_high"),
+    )
+    a_wins, b_wins = F.col("ci_low") > 0, F.col("ci_high") < 0
+    winner = F.when(a_wins, F.col("model_a")).when(b_wins, F.col("model_b"))
+    return compared.withColumn("winner", winner)
+
+
+def _without_noise(number: Column) -> Column:
+    return F.when(F.abs(number) <= SCORE_TOLERANCE, 0.0).otherwise(number)
+
+
 def flag_best(comparison: DataFrame, setting: str, k: int = LIST_LENGTH) -> DataFrame:
     """Mark the one row of a small grid with the highest MAP; the lower setting wins a tie."""
     order = [F.round(f"map_at_{k}", COMPARISON_PLACES).desc(), setting]

@@ -79,13 +79,17 @@ def customer_features(
 
     The named ``master_columns`` of the customers follow the features.
     """
-    recency = F.datediff(date_literal(as_of), "last_date")
-    activity = customer_activity(train).withColumn("recency_days", recency)
-    features = with_generation(customers.select("customer_id", "age", *master_columns))
-    features = features.join(activity, "customer_id", "left").fillna(NO_HISTORY)
+    customers = customers.select("customer_id", "age", *master_columns)
+    features = with_activity(customers, customer_activity(train), as_of)
     return features.select(*schemas.CUSTOMER_FEATURES.names, *master_columns)
 
 
+def with_activity(customers: DataFrame, activity: DataFrame, as_of: date | None) -> DataFrame:
+    """Add the generation, the ``customer_activity`` and the recency, or ``NO_HISTORY``."""
+    activity = activity.withColumn("recency_days", F.datediff(date_literal(as_of), "last_date"))
+    return with_generation(customers).join(activity, "customer_id", "left").fillna(NO_HISTORY)
+
+
 def article_features(
     articles: DataFrame, recent: DataFrame, master_columns: Sequence[str] = ()
 ) -> DataFrame:

@@ -83,6 +83,11 @@ def from_arrays(arrays: DataFrame, keys: Sequence[str] = PER_CUSTOMER) -> DataFr
     return entries.select(*keys, (F.col("index") + 1).cast("long").alias("rank"), "article_id")
 
 
+def articles_of_line(line: str) -> Column:
+    """The array of the IDs in a column that separates them by spaces; empty for an empty line."""
+    return F.array_remove(F.split(line, " "), "")
+
+
 def model_names(submitted: DataFrame) -> Column:
     """An array of the names of all models that handed in anything, even only empty lists."""
     return submitted.agg(F.collect_set("model_name")).scalar()

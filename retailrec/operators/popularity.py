@@ -17,6 +17,7 @@ from retailrec.functions.dates import date_literal
 from retailrec.functions.segments import GENERATIONS, NO_GENERATION, generation_or_none
 from retailrec.operators.features import generation_members, purchases_by_segment
 from retailrec.operators.joins import for_each
+from retailrec.operators.lists import in_rank_order
 from retailrec.operators.ranking import top_k_distinct
 from retailrec.operators.splitting import Holdout, days_before
 from retailrec.runtime import small_frame
@@ -124,3 +125,12 @@ def recommend(customers: DataFrame, lists: DataFrame, on: Sequence[str] = ()) ->
     segmented = customers.withColumn("age_group", generation_or_none())
     recommended = segmented.join(F.broadcast(lists), ["age_group", *on])
     return recommended.drop("age_group", "prod_name", "purchase_count")
+
+
+def with_predictions(customers: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add ``predictions``: the list of each customer's ``age_group`` as one line, maybe empty."""
+    segments = lists.groupBy(F.col("age_group").alias("segment"))
+    lines = segments.agg(F.array_join(in_rank_order("article_id"), " ").alias("predictions"))
+    segmented = customers.withColumn("segment", generation_or_none())
+    predicted = segmented.join(F.broadcast(lines), "segment", "left").drop("segment")
+    return predicted.fillna("", ["predictions"])

@@ -50,12 +50,7 @@ def rank_all(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
 
     The rows are sorted into ranges that are numbered apart. Rows without a group are left out.
     """
-    slices = _sorted_slices(frame, group, order)
-    sizes = slices.groupBy("slice", *group).agg(
-        F.count("*").alias("size"), F.min("serial").alias("offset")
-    )
-    ranked = slices.join(_slice_offsets(sizes), ["slice", *group])
-    return ranked.select(*frame.columns, (F.col("serial") + F.col("offset") + 1).alias("rank"))
+    return _with_rank(_sorted_slices(frame, group, order), group).select(*frame.columns, "rank")
 
 
 def rank_in_many_groups(frame: DataFrame, group: str, order: Order) -> DataFrame:
@@ -68,14 +63,14 @@ def rank_in_many_groups(frame: DataFrame, group: str, order: Order) -> DataFrame
 
 def running_total(frame: DataFrame, group: Sequence[str], order: Order, weight: str) -> DataFrame:
     """Add ``running_total``: a whole-number weight summed up to each row of a few large groups."""
-    slices = _sorted_slices(frame, group, order)
-    sizes = slices.groupBy("slice", *group).agg(
-        F.sum(weight).alias("size"), F.lit(0).cast("long").alias("offset")
-    )
-    within = Window.partitionBy("slice", *group).orderBy("serial")
-    total = F.col("offset") + F.sum(weight).over(within)
-    shifted = slices.join(_slice_offsets(sizes), ["slice", *group])
-    return shifted.select(*frame.columns, total.alias("running_total"))
+    totalled = _with_running_total(_sorted_slices(frame, group, order), group, weight)
+    return totalled.select(*frame.columns, "running_total")
+
+
+def rank_with_running_total(frame: DataFrame, order: Order, weight: str) -> DataFrame:
+    """Add both ``rank`` and ``running_total`` over the whole frame, from a single sort."""
+    ranked = _with_rank(_sorted_slices(frame, [], order), [])
+    return _with_running_total(ranked, [], weight).select(*frame.columns, "rank", "running_total")
 
 
 def with_serial(frame: DataFrame, order: Order, name: str = "serial") -> DataFrame:
@@ -92,6 +87,24 @@ def _sorted_slices(frame: DataFrame, group: Sequence[str], order: Order) -> Data
     return materialize(frame.dropna(subset=list(group)).orderBy(*group, *order).withColumns(marks))
 
 
+def _with_rank(slices: DataFrame, group: Sequence[str]) -> DataFrame:
+    sizes = slices.groupBy("slice", *group).agg(
+        F.count("*").alias("size"), F.min("serial").alias("offset")
+    )
+    shifted = slices.join(_slice_offsets(sizes), ["slice", *group])
+    return shifted.withColumn("rank", F.col("serial") + F.col("offset") + 1).drop("offset")
+
+
+def _with_running_total(slices: DataFrame, group: Sequence[str], weight: str) -> DataFrame:
+    sizes = slices.groupBy("slice", *group).agg(
+        F.sum(weight).alias("size"), F.lit(0).cast("long").alias("offset")
+    )
+    within = Window.partitionBy("slice", *group).orderBy("serial")
+    total = F.col("offset") + F.sum(weight).over(within)
+    shifted = slices.join(_slice_offsets(sizes), ["slice", *group])
+    return shifted.withColumn("running_total", total).drop("offset")
+
+
 def _slice_offsets(sizes: DataFrame) -> DataFrame:
     """What each slice adds to its own numbers: its group's earlier slices, less its own start.
 

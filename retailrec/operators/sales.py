@@ -8,19 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailrec.functions.dates import DAY_NAMES, weekday_name, weekday_number
-from retailrec.functions.numbers import percent
+from retailrec.functions.numbers import Z_95, percent
 from retailrec.operators.joins import for_each
-from retailrec.operators.ranking import top_k
-from retailrec.runtime import materialize
+from retailrec.operators.ranking import rank_with_running_total, top_k
+from retailrec.runtime import materialize, stage
 
 TOP_N = 10
 SHORT_TOP_N = 5
 OUTLIER_PRICE = 0.1
+CORE_PERCENT = 80
 DEPARTMENTS = ("ladieswear", "menswear")
 
-# Standard errors on either side of a mean that make a 95% interval.
-Z_95 = 1.96
-
 
 def _count(frame: DataFrame) -> Column:
     """An aggregate: the number of rows, or of the ``units`` that they stand for."""
@@ -69,7 +67,8 @@ def weekday_sales(purchases: DataFrame) -> DataFrame:
     """Purchases on each of the seven days of the week."""
     days = purchases.sparkSession.range(1, len(DAY_NAMES) + 1, numPartitions=1)
     days = days.select(F.col("id").cast("int").alias("weekday_no"), F.lit(0).alias("units"))
-    units = purchases.select(weekday_number("t_dat").alias("weekday_no"), F.lit(1).alias("units"))
+    weight = F.col("units") if "units" in purchases.columns else F.lit(1)
+    units = purchases.select(weekday_number("t_dat").alias("weekday_no"), weight.alias("units"))
     totals = units.unionByName(days).groupBy("weekday_no").agg(F.sum("units").alias("purchases"))
     day_name = weekday_name(F.col("weekday_no")).alias("day_name")
     return totals.dropna().select("weekday_no", day_name, "purchases")
@@ -159,3 +158,37 @@ def cross_sell_lift(purchases: DataFrame, item: str = "product_type_name") -> Da
     all_baskets = kinds.agg(F.sum("baskets")).scalar()
     lift = F.col("baskets_both") / F.col("baskets_a") * all_baskets / F.col("baskets_b")
     return counts.select(*both.columns, "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def article_lifetimes(purchases: DataFrame) -> DataFrame:
+    """Each article's purchases, first and last date, and the days until half of them were made.
+
+    The window runs over daily counts, so the calendar bounds it however well an article sells.
+    """
+    daily = purchases.groupBy("article_id", "t_dat").agg(_count(purchases).alias("units"))
+    article = Window.partitionBy("article_id")
+    past_half = 2 * F.sum("units").over(article.orderBy("t_dat")) >= F.sum("units").over(article)
+    days = daily.withColumn("later_date", F.when(past_half, F.col("t_dat")))
+    return days.groupBy("article_id").agg(
+        F.sum("units").alias("purchases"),
+        F.min("t_dat").alias("first_date"),
+        F.max("t_dat").alias("last_date"),
+        F.datediff(F.min("later_date"), F.min("t_dat")).alias("days_to_half"),
+    )
+
+
+def catalogue_turnover(purchases: DataFrame, core_percent: int = CORE_PERCENT) -> DataFrame:
+    """``article_lifetimes`` with each article's sales rank and the share of sales up to that rank.
+
+    The *core* is the shortest run of best sellers that reaches ``core_percent`` of all purchases.
+    """
+    articles = stage(article_lifetimes(purchases))
+    total = articles.agg(F.sum("purchases")).scalar()
+    ranked = rank_with_running_total(articles, [F.desc("purchases"), "article_id"], "purchases")
+    ahead = F.col("running_total") - F.col("purchases")
+    return ranked.select(
+        *articles.columns,
+        F.col("rank").alias("sales_rank"),
+        percent("running_total", total).alias("cumulative_pct"),
+        (ahead * 100 < total * core_percent).alias("is_core"),
+    )

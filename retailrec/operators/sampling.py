@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailrec.functions.dates import year_month
 from retailrec.operators.ranking import position, rank_all
 from retailrec.runtime import stage
 from retailrec.settings import COHORT_FRACTION, SEED
@@ -63,6 +64,23 @@ def balanced_sample(
     return _draw_strata(frame, stratum, populations, size, seed)
 
 
+def per_calendar_month(purchases: DataFrame, cap: int = MONTHLY_CAP, seed: int = SEED) -> DataFrame:
+    """Up to ``cap`` purchases of each ``year_month``, with ``draw_no`` and ``month_rows``."""
+    months = purchases.withColumn("year_month", year_month("t_dat"))
+    return _month_first(stratified_sample(months, "year_month", cap, seed), "year_month")
+
+
+def per_month_of_year(purchases: DataFrame, size: int | None = None, seed: int = SEED) -> DataFrame:
+    """Equally many purchases of each ``month_no``, with ``draw_no`` and ``month_rows``."""
+    months = purchases.withColumn("month_no", F.month("t_dat"))
+    return _month_first(balanced_sample(months, "month_no", size, seed), "month_no")
+
+
+def _month_first(drawn: DataFrame, month: str) -> DataFrame:
+    others = drawn.drop(month, "draw_no", "population").columns
+    return drawn.select(month, "draw_no", F.col("population").alias("month_rows"), *others)
+
+
 def _populations(frame: DataFrame, stratum: str) -> dict:
     return dict(frame.dropna(subset=[stratum]).groupBy(stratum).count().collect())
 

@@ -19,8 +19,10 @@ ITEM_FIELDS = {
 }
 
 
-def describe_items(lists: DataFrame, articles: DataFrame) -> DataFrame:
-    """Add the item fields from the clean catalogue; a best seller may be on every list."""
+def describe_items(lists: DataFrame, articles: DataFrame | None) -> DataFrame:
+    """Add the item fields from the clean catalogue; without one, every article is unlisted."""
+    if articles is None:
+        return lists.withColumns({field: F.lit(text) for field, (_, text) in ITEM_FIELDS.items()})
     details = articles.select(
         "article_id", *(F.col(column).alias(field) for field, (column, _) in ITEM_FIELDS.items())
     )
@@ -33,6 +35,18 @@ def answer_requests(requests: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(requests, items, "customer_id").select(schemas.ANSWERS.names)
 
 
+def answer_every_request(requests: DataFrame, items: DataFrame) -> DataFrame:
+    """Like ``answer_requests``, but a request without a list gets one row: rank 0, not ``found``."""
+    return lookup(requests, items, "customer_id", "left").select(
+        "request_id",
+        F.coalesce("rank", F.lit(0)).alias("rank"),
+        "customer_id",
+        F.isnotnull("rank").alias("found"),
+        "article_id",
+        *ITEM_FIELDS,
+    )
+
+
 def documents(lists: DataFrame, articles: DataFrame) -> DataFrame:
     """One compact JSON ``document`` per model and customer, with the items in rank order."""
     item = F.struct("article_id", *ITEM_FIELDS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailrec.operators import cleaning
-from retailrec.operators.joins import KeyCensus, fits_in_broadcast, lookup_all
+from retailrec.operators.joins import KeyCensus, fits_in_broadcast, lookup, lookup_all
 from retailrec.operators.splitting import Holdout, trading_days
 from retailrec.runtime import stage
 from retailrec.settings import HOLDOUT_WEEKS
@@ -138,6 +138,13 @@ class Star:
         }
 
 
+def with_article(raw_purchases: DataFrame, articles: DataFrame, *attributes: str) -> DataFrame:
+    """All purchases, whoever made them, with columns of their cleaned article if it is known."""
+    purchases = cleaning.pad_article_ids(raw_purchases)
+    joined = lookup(purchases, articles.select("article_id", *attributes), "article_id", "left")
+    return joined.select(*purchases.columns, *attributes)
+
+
 def with_month(purchases: DataFrame) -> DataFrame:
     """Add ``month``, the first day of each purchase's month."""
     return purchases.withColumn("month", F.trunc("t_dat", "month"))

@@ -50,6 +50,11 @@ def open_lists(spark: SparkSession, folder: str) -> DataFrame:
     return normalise_lists(read_input(spark, folder, "ranked_lists"))
 
 
+def open_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged lookups of an input folder, with a retried one taken once."""
+    return read_input(spark, folder, "lookup_requests").drop("requested_at").distinct()
+
+
 def validated_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
     """Raw customers, articles and purchases; raises if a table or a declared column is missing."""
     checks = (partial(read_validated_input, spark, folder, name) for name in STAR_INPUTS)
@@ -72,7 +77,7 @@ def load_clean_star(input_dir: str, warehouse: Warehouse, settings: Settings) ->
     are not written.
     """
     spark = warehouse.spark
-    _protect_inputs(input_dir, warehouse)
+    protect_inputs(input_dir, warehouse)
     raw_customers, raw_articles, raw_purchases = validated_inputs(spark, input_dir)
     customers = cleaning.clean_customers(raw_customers)
     customers = sample_customers(customers, settings.sample_fraction, settings.seed)
@@ -94,13 +99,13 @@ def load_clean_star(input_dir: str, warehouse: Warehouse, settings: Settings) ->
 
 def export_and_reload(input_dir: str, name: str, warehouse: Warehouse) -> DataFrame:
     """Write a raw input table as header CSV, and return it as read back from those files."""
-    _protect_inputs(input_dir, warehouse)
+    protect_inputs(input_dir, warehouse)
     spark, path = warehouse.spark, f"{warehouse.folder}/{name}.csv"
     csv_files.write_csv(read_input(spark, input_dir, name), path)
     return csv_files.read_csv(spark, path, schemas.INPUTS[name])
 
 
-def _protect_inputs(input_dir: str, warehouse: Warehouse) -> None:
+def protect_inputs(input_dir: str, warehouse: Warehouse) -> None:
     """Outputs bear the names of the inputs, and would replace them in the same folder."""
     spark = warehouse.spark
     if filesystem.qualified(spark, input_dir) == filesystem.qualified(spark, warehouse.folder):

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailrec.errors import MissingTableError
-from retailrec.functions.segments import generation_or_none
 from retailrec.operators import popularity, serving
 from retailrec.operators.cleaning import with_generation
-from retailrec.operators.lists import from_arrays, stack, to_arrays
+from retailrec.operators.lists import articles_of_line, from_arrays, stack
 from retailrec.operators.star import Star
 from retailrec.plans import tables
-from retailrec.plans.trial import product_sales
+from retailrec.plans.trial import Trial
 from retailrec.runtime import materialize
 from retailrec.settings import Settings
 from retailrec.sources import filesystem, schemas
 from retailrec.sources.versioned import VersionedTable
 from retailrec.sources.warehouse import Table, Warehouse, replacing_writer
 
+log = logging.getLogger(__name__)
+
 PREDICTIONS = Table(
     "predictions", schemas.schema(customer_id=schemas.STRING, predictions=schemas.STRING)
 )
@@ -33,13 +35,8 @@ def predictions_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def publish_predictions(star: Star, table: VersionedTable, settings: Settings) -> None:
     """Publish one line of popular articles for every customer, learned from the whole history."""
-    window = popularity.SalesWindow.ending(star.last_day(), settings.window_days)
-    shortlists = popularity.segment_lists(product_sales(star), window, settings.list_length)
-    lines = to_arrays(shortlists, ["age_group"])
-    customers = with_generation(star.master.customers).withColumn("age_group", generation_or_none())
-    predictions = customers.join(F.broadcast(lines), "age_group", "left").select(
-        "customer_id", F.concat_ws(" ", "article_ids").alias("predictions")
-    )
+    shortlists = Trial.on_whole_history(star, settings).segment_lists()
+    predictions = popularity.with_predictions(with_generation(star.master.customers), shortlists)
     table.replace(predictions, table.next_version())
 
 
@@ -47,8 +44,15 @@ def reload_predictions(table: VersionedTable) -> DataFrame:
     """The published lines as ranked lists; an empty line gives no row."""
     if table.latest_version() is None:
         raise MissingTableError(f"No predictions have been published in {table.folder}")
-    article_ids = F.array_remove(F.split("predictions", " "), "")
-    return from_arrays(table.read().withColumn("article_ids", article_ids))
+    return from_arrays(table.read().withColumn("article_ids", articles_of_line("predictions")))
+
+
+def answer_lookups(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Answer every request from the stored hybrid lists, which must exist; the catalogue may not."""
+    lists, articles = warehouse.read(tables.HYBRID_LISTS), warehouse.read_optional(tables.ARTICLES)
+    if articles is None:
+        log.warning("No catalogue is stored in %s; answering without details", warehouse.folder)
+    return serving.answer_every_request(requests, serving.describe_items(lists, articles))
 
 
 def customer_documents(warehouse: Warehouse, customer_ids: Sequence[str]) -> DataFrame:

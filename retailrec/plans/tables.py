@@ -35,6 +35,7 @@ COLLABORATIVE_LISTS = Table(
     "lists_collaborative", schema(schemas.RECOMMENDATIONS, score=schemas.DOUBLE)
 )
 HYBRID_LISTS = Table("lists_hybrid", schema(schemas.RECOMMENDATIONS, source=schemas.STRING))
+PUBLISHED_ROWS = Table("lists_published", schemas.RECOMMENDATIONS)
 
 # The name under which each model appears in the published comparison.
 MODEL_LISTS = {

@@ -29,6 +29,12 @@ class Trial:
         self.holdout = holdout or star.holdout(self.settings.holdout_weeks)
         self.k = self.settings.list_length
 
+    @classmethod
+    def on_whole_history(cls, star: Star, settings: Settings | None = None) -> Trial:
+        """The split for models that are to be published: all of it is train, and test is empty."""
+        last_day = star.last_day()
+        return cls(star, settings, Holdout(last_day, last_day, last_day))
+
     @cached_property
     def train(self) -> DataFrame:
         """The clean purchases that models may learn from."""
@@ -93,6 +99,13 @@ class Trial:
         )
         warehouse.build_all(dict(zip(tables.POPULARITY_FEATURES, builders, strict=True)))
 
+    def store_hybrid(self, warehouse: Warehouse) -> None:
+        """Write the test customers' collaborative and popular lists, and the blend of the two."""
+        warehouse.build_all(
+            {tables.COLLABORATIVE_LISTS: self.collaborative, tables.POPULAR_LISTS: self.popular}
+        )
+        stages.recommend_hybrid(warehouse, self.settings)
+
     def segment_lists(self) -> DataFrame:
         """The popular list of each generation, and the global one."""
         window = SalesWindow.before(self.holdout, self.settings.window_days)

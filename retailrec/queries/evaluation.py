@@ -65,6 +65,11 @@ def customer_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(submitted, Trial(open_star(spark, data_dir)).test)
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model's stored lists really beat another's, judged customer by customer."""
+    return evaluation.paired_comparison(customer_ranking_metrics(spark, data_dir))
+
+
 def metrics_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's measures over one generation's test customers at a time."""
     star = open_star(spark, data_dir)

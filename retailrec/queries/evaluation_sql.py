@@ -22,6 +22,19 @@ CUSTOMER_RANKING_METRICS = f"{_WITH_SCORES} SELECT * FROM scored"
 
 EVALUATE_MODELS = f"{_WITH_SCORES} SELECT model_name, {MEASURES} FROM scored GROUP BY model_name"
 
+PAIRED_MODEL_COMPARISON = f"""{_WITH_SCORES},
+differences AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b,
+        a.average_precision - b.average_precision AS difference
+    FROM scored AS a JOIN scored AS b USING (customer_id) WHERE a.model_name < b.model_name)
+SELECT model_a, model_b, count(*) AS n_evaluated,
+    count(*) FILTER (difference > 1e-12) AS a_better,
+    count(*) FILTER (difference < -1e-12) AS b_better, avg(difference) AS map_difference,
+    map_difference - 1.96 * stddev_samp(difference) / sqrt(n_evaluated) AS ci_low,
+    map_difference + 1.96 * stddev_samp(difference) / sqrt(n_evaluated) AS ci_high,
+    CASE WHEN ci_low > 1e-12 THEN model_a WHEN ci_high < -1e-12 THEN model_b END AS winner
+FROM differences GROUP BY model_a, model_b"""
+
 METRICS_BY_GENERATION = f"""{_WITH_SCORES}
 SELECT model_name, coalesce({generation()}, 'none') AS age_group, {MEASURES}
 FROM scored JOIN people USING (customer_id) GROUP BY model_name, age_group"""

@@ -83,6 +83,13 @@ FEATURE_STORE_BUILD = " UNION ALL ".join(
     )
 )
 
+PROFILE_FEATURE_STORE = f"""{WITH_TABLES}
+SELECT * EXCLUDE (detail_desc)
+FROM cells JOIN people USING (customer_id)
+JOIN (SELECT * EXCLUDE (age) FROM ({CUSTOMER_FEATURES})) USING (customer_id)
+JOIN catalogue USING (article_id)
+JOIN (SELECT * EXCLUDE (prod_name) FROM ({ARTICLE_FEATURES})) USING (article_id)"""
+
 CUSTOMER_NEIGHBOURS = f"""{WITH_TABLES}
 SELECT customer_id, rank, neighbour_id, billionths / 1e9 AS similarity FROM ({neighbours(200)})"""
 

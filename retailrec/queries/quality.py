@@ -3,46 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailrec.operators import profiling
-from retailrec.operators.joins import union_all
-from retailrec.plans.loading import STAR_INPUTS, open_catalogue, open_star, validated_inputs
+from retailrec.plans import exploration
+from retailrec.plans.loading import open_catalogue, open_star, validated_inputs
 from retailrec.sources.inputs import read_input
+from retailrec.sources.warehouse import output_warehouse
 
-PREVIEW_WIDTH = 64
+
+def raw_exploration_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Preview the raw tables and publish fifteen checks and charts; gives their rows and totals."""
+    inputs = validated_inputs(spark, data_dir)
+    exploration.show_previews(inputs)
+    return exploration.publish_exploration(inputs, output_warehouse(spark, output_dir))
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and preview the raw tables; counts repeats, orphans, missing and impossible values."""
     inputs = validated_inputs(spark, data_dir)
-    for name, table in zip(STAR_INPUTS, inputs, strict=True):
-        print(f"First rows of {name}:")
-        profiling.preview(table).show(truncate=PREVIEW_WIDTH)
+    exploration.show_previews(inputs)
     return profiling.audit(*inputs)
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the filled and missing values of every column of the three raw tables."""
-
-    def profile(name: str) -> DataFrame:
-        columns = profiling.column_profile(read_input(spark, data_dir, name))
-        return columns.select(F.lit(name).alias("table_name"), "*")
-
-    return union_all(*map(profile, STAR_INPUTS))
+    return exploration.null_profile(validated_inputs(spark, data_dir))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and article IDs that purchases use but the master tables lack."""
-    star = open_star(spark, data_dir)
-
-    def orphans(kind: str, dimension: DataFrame) -> DataFrame:
-        keys = profiling.orphan_keys(star.purchases, dimension, f"{kind}_id")
-        return keys.select(F.lit(kind).alias("key_kind"), "*")
-
-    return union_all(
-        orphans("customer", star.master.raw_customers), orphans("article", star.master.articles)
-    )
+    return exploration.orphan_keys(open_star(spark, data_dir))
 
 
 def text_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

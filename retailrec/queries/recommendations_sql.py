@@ -1,7 +1,7 @@
 """The results of the recommenders, stated for DuckDB."""
 
 from retailrec.queries.common_sql import MEASURES, WITH_TABLES, generation, scores
-from retailrec.queries.features_sql import neighbours
+from retailrec.queries.features_sql import activity, neighbours
 
 
 def popular(cutoff_days: int = 7, window_days: int = 90, targets: str = "test") -> str:
@@ -33,12 +33,12 @@ def popular(cutoff_days: int = 7, window_days: int = 90, targets: str = "test")
     JOIN ranked ON segment = coalesce({generation()}, 'all')"""
 
 
-def collaborative(count: int = 200) -> str:
+def collaborative(count: int = 200, targets: str = "test") -> str:
     """The collaborative lists for a number of neighbours."""
     return f"""
     WITH totals AS (
         SELECT near.customer_id, article_id, sum(billionths * interaction_count) AS total
-        FROM ({neighbours(count)}) AS near JOIN cells ON cells.customer_id = neighbour_id
+        FROM ({neighbours(count, targets)}) AS near JOIN cells ON cells.customer_id = neighbour_id
         GROUP BY ALL)
     SELECT customer_id,
         row_number() OVER (PARTITION BY customer_id ORDER BY total DESC, article_id) AS rank,
@@ -94,3 +94,47 @@ GROUP BY customer_id"""
 
 PUBLISHED_PREDICTION_ROWS = f"""{WITH_TABLES}
 SELECT * FROM ({popular(cutoff_days=0, targets="customers")})"""
+
+RELOAD_PUBLISHED_LISTS = PUBLISHED_PREDICTION_ROWS
+
+_HYBRID_FOR_EVERYONE = f"""
+    WITH cells AS (
+        SELECT customer_id, article_id, count(*) AS interaction_count FROM clean
+        GROUP BY customer_id, article_id
+        QUALIFY sum(count(*)) OVER (PARTITION BY customer_id) >= 2),
+    collaborative AS ({collaborative(targets="customers")}),
+    popular AS (FROM popular_for_everyone)
+    {blended(_BOTH_MODELS)}"""
+
+PUBLISH_WINNING_MODEL = f"""{_WITH_MODELS},
+popular_for_everyone AS ({popular(cutoff_days=0, targets="customers")}),
+choice AS (
+    SELECT CASE WHEN (SELECT round(avg(average_precision), 9) FROM ({scores("hybrid")}))
+        > (SELECT round(avg(average_precision), 9) FROM ({scores("popular")}))
+        THEN 'hybrid' ELSE 'popular' END AS model)
+SELECT * FROM (
+    SELECT *, 'hybrid' AS model FROM ({_HYBRID_FOR_EVERYONE})
+    UNION ALL SELECT *, 'popular', 'popular' FROM popular_for_everyone)
+SEMI JOIN choice USING (model)"""
+
+_POPULAR_AFTER_DELIVERIES = f"""
+    WITH clean AS (FROM history),
+    sales AS (FROM history JOIN people USING (customer_id) JOIN catalogue USING (article_id))
+    FROM ({popular(cutoff_days=0, targets="customers")})"""
+
+NIGHTLY_REFRESH_RUN = f"""{WITH_TABLES},
+history AS (FROM (FROM clean UNION ALL BY NAME FROM clean_delivered)),
+first_lists AS ({popular(cutoff_days=0, targets="customers")}),
+lines AS (
+    SELECT customer_id, string_agg(article_id, ' ' ORDER BY latest.rank) AS predictions,
+        count(*) - count(first_lists.rank) AS new_articles
+    FROM ({_POPULAR_AFTER_DELIVERIES}) AS latest
+    LEFT JOIN first_lists USING (customer_id, article_id) GROUP BY customer_id)
+SELECT customer_id, coalesce(total_purchases, 0) AS total_purchases,
+    coalesce(unique_articles, 0) AS unique_articles, coalesce(avg_price, 0) AS avg_price,
+    coalesce(preferred_channel, 1)::TINYINT AS preferred_channel,
+    coalesce((SELECT max(t_dat) FROM history) - last_date, 999)::INT AS recency_days,
+    coalesce(purchase_frequency, 0) AS purchase_frequency,
+    coalesce(predictions, '') AS predictions, coalesce(new_articles, 0) AS new_articles
+FROM people LEFT JOIN ({activity("history")}) USING (customer_id)
+LEFT JOIN lines USING (customer_id)"""

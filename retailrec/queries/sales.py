@@ -7,30 +7,21 @@ from pyspark.sql import functions as F
 
 from retailrec.functions.segments import DECADES, REPORT_GENERATIONS
 from retailrec.operators import cleaning, sales
-from retailrec.operators.joins import lookup
+from retailrec.operators.star import with_article
+from retailrec.plans import exploration
 from retailrec.plans.analysis import SalesAnalysis, publish_sales_report
-from retailrec.plans.loading import open_star
+from retailrec.plans.loading import open_catalogue, open_star
 from retailrec.sources.inputs import read_input
 from retailrec.sources.warehouse import output_warehouse
 
-CATALOGUE_ATTRIBUTES = (
-    "product_type_name",
-    "product_group_name",
-    "colour_group_name",
-    "index_group_name",
-)
-
 
 def _analysis(spark: SparkSession, data_dir: str) -> SalesAnalysis:
     return SalesAnalysis.of(open_star(spark, data_dir))
 
 
 def _raw_purchases_with(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    """All purchases, whoever made them, with attributes of their article if it is known."""
-    purchases = cleaning.pad_article_ids(read_input(spark, data_dir, "purchases"))
-    articles = cleaning.clean_articles(read_input(spark, data_dir, "articles"))
-    joined = lookup(purchases, articles.select("article_id", *attributes), "article_id", "left")
-    return joined.select(*purchases.columns, *attributes)
+    purchases = read_input(spark, data_dir, "purchases")
+    return with_article(purchases, open_catalogue(spark, data_dir), *attributes)
 
 
 def sales_analysis_report(
@@ -98,8 +89,7 @@ def customer_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_catalogue_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest types, groups, colours and ranges in the catalogue, sold or not."""
-    articles = cleaning.clean_articles(read_input(spark, data_dir, "articles"))
-    return sales.top_values(articles, CATALOGUE_ATTRIBUTES, "articles")
+    return exploration.top_catalogue_values(open_catalogue(spark, data_dir))
 
 
 def price_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +162,10 @@ def colour_share_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_sell_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product types are bought together more often than chance would have it."""
     return sales.cross_sell_lift(open_star(spark, data_dir).sales("product_type_name"))
+
+
+def catalogue_turnover(
+    spark: SparkSession, data_dir: str, core_percent: int = sales.CORE_PERCENT
+) -> DataFrame:
+    """How quickly each article's sales are over, and which articles make 80% of all sales."""
+    return sales.catalogue_turnover(open_star(spark, data_dir).sales(), core_percent)

@@ -178,3 +178,13 @@ SALES_ANALYSIS_REPORT = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({statement})"
     for name, statement in _REPORT_TABLES.items()
 )
+
+CATALOGUE_TURNOVER = f"""{WITH_TABLES},
+lifetimes AS (
+    SELECT article_id, count(*) AS purchases, min(t_dat) AS first_date, max(t_dat) AS last_date,
+        (list(t_dat ORDER BY t_dat)[(count(*) + 1) // 2] - min(t_dat))::INT AS days_to_half
+    FROM clean GROUP BY article_id)
+SELECT *, row_number() OVER best_first AS sales_rank,
+    100 * sum(purchases) OVER best_first / sum(purchases) OVER () AS cumulative_pct,
+    5 * (sum(purchases) OVER best_first - purchases) < 4 * sum(purchases) OVER () AS is_core
+FROM lifetimes WINDOW best_first AS (ORDER BY purchases DESC, article_id)"""

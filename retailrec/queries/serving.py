@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailrec.operators import lists, serving
 from retailrec.plans import publishing, tables
-from retailrec.plans.loading import open_catalogue, open_lists, open_star
+from retailrec.plans.loading import (
+    open_catalogue,
+    open_lists,
+    open_requests,
+    open_star,
+    protect_inputs,
+)
+from retailrec.plans.trial import Trial
 from retailrec.queries.recommendations import recommend_hybrid
 from retailrec.sources.inputs import read_input
 from retailrec.sources.warehouse import Warehouse, output_warehouse
@@ -34,8 +41,24 @@ def hybrid_lookup(spark: SparkSession, data_dir: str, lists_dir: str | None = No
 
 def _answer_lookups(spark: SparkSession, data_dir: str, served: DataFrame) -> DataFrame:
     items = serving.describe_items(served, open_catalogue(spark, data_dir))
-    requests = read_input(spark, data_dir, "lookup_requests").drop("requested_at").distinct()
-    return serving.answer_requests(requests, items)
+    return serving.answer_requests(open_requests(spark, data_dir), items)
+
+
+def serve_hybrid_lookups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, reuse: bool = False
+) -> DataFrame:
+    """Publish the hybrid lists and the catalogue, then answer every lookup, found or not.
+
+    With ``reuse``, the answers come from what ``output_dir`` already holds, which may also be a
+    finished run; only the requests are read from ``data_dir``.
+    """
+    requests, warehouse = open_requests(spark, data_dir), output_warehouse(spark, output_dir)
+    if not reuse:
+        protect_inputs(data_dir, warehouse)
+        star = open_star(spark, data_dir)
+        Trial(star).store_hybrid(warehouse)
+        warehouse.write(tables.ARTICLES, star.master.articles)
+    return publishing.answer_lookups(requests, warehouse)
 
 
 def recommendation_documents(

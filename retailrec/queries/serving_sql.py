@@ -19,6 +19,13 @@ SELECT DISTINCT request_id, rank, customer_id, article_id, prod_name AS name,
 FROM lookup_requests JOIN ({RECOMMEND_HYBRID}) USING (customer_id)
     JOIN catalogue USING (article_id)"""
 
+SERVE_HYBRID_LOOKUPS = f"""{WITH_TABLES}
+SELECT DISTINCT request_id, coalesce(served.rank, 0) AS rank, customer_id,
+    served.rank IS NOT NULL AS found, article_id, prod_name AS name,
+    product_type_name AS category, colour_group_name AS color
+FROM lookup_requests LEFT JOIN ({RECOMMEND_HYBRID}) AS served USING (customer_id)
+    LEFT JOIN catalogue USING (article_id)"""
+
 RECOMMENDATION_DOCUMENTS = f"""{_WITH_ITEMS}
 SELECT model_name, customer_id, count(*) AS item_count,
     to_json(struct_pack(customer_id, recommendations :=
