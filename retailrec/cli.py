@@ -86,7 +86,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.reuse and "reuse" not in accepted:
         raise RunError(f"Query {options.name} has no stored tables to reuse")
     offered = {"output_dir": options.output, "reuse": options.reuse}
-    result = query(spark, options.input, **{key: offered[key] for key in offered if key in accepted})
+    arguments = {name: value for name, value in offered.items() if name in accepted}
+    result = query(spark, options.input, **arguments)
     if options.output:
         results = Warehouse(spark, f"{options.output}/results", options.format)
         result = results.store(options.name, result)

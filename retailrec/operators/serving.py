@@ -36,7 +36,7 @@ def answer_requests(requests: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def answer_every_request(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """Like ``answer_requests``, but a request without a list gets one row: rank 0, not ``found``."""
+    """Like ``answer_requests``, but one without a list gets a row of rank 0, not ``found``."""
     return lookup(requests, items, "customer_id", "left").select(
         "request_id",
         F.coalesce("rank", F.lit(0)).alias("rank"),

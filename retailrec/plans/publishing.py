@@ -48,7 +48,7 @@ def reload_predictions(table: VersionedTable) -> DataFrame:
 
 
 def answer_lookups(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Answer every request from the stored hybrid lists, which must exist; the catalogue may not."""
+    """Answer every request from the stored hybrid lists; a stored catalogue is optional."""
     lists, articles = warehouse.read(tables.HYBRID_LISTS), warehouse.read_optional(tables.ARTICLES)
     if articles is None:
         log.warning("No catalogue is stored in %s; answering without details", warehouse.folder)
