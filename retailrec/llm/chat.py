@@ -3,7 +3,7 @@
 A conversation of any length is repaired optimally without ever lying in one task. It is cut into
 parts, each part is summed up as the cost of crossing it between any two states of the automaton,
 the cheapest path through those small matrices fixes the states at the cuts, and the parts are
-then repaired and rendered apart.
+then repaired and rendered apart. Conversations that fit in one part skip all that.
 """
 
 from __future__ import annotations
@@ -72,36 +72,51 @@ def format_chats(
         turns that begin in the part; ``n_merged``, ``n_relabelled``, ``n_inserted`` and
         ``repair_cost`` tell what was done.
     """
-    parts = stage(_parts(turns, part_turns))
-    divided = parts.where(F.col("parts") > 1).select("conv_id", "part", "turns.role")
-    schema = "conv_id long, part long, transfer array<array<double>>"
-    chains = _map_rows(divided, _summarise, costs, schema).groupBy("conv_id")
-    chains = chains.agg(F.sort_array(F.collect_list(F.struct("part", "transfer"))).alias("chain"))
-    states = _map_rows(chains, _cut_states, costs, "conv_id long, part long, entry int, leave int")
-    planned = parts.join(stage(states), ["conv_id", "part"], "left")
-    return _map_rows(planned, partial(_format, template=template), costs, _RESULT)
-
-
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The ordered ``turns`` of each ``part``, and how many ``parts`` its conversation has."""
+    rows = _entries(turns)
+    long_ones = stage(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    if long_ones.isEmpty():
+        parts = _whole(rows)
+    else:
+        rows, is_long = lookup(rows, long_ones, "conv_id", "left", "count"), F.isnotnull("count")
+        divided = _divided(rows.where(is_long).drop("count"), part_turns)
+        parts = _whole(rows.where(~is_long)).unionByName(_with_cut_states(divided, costs))
+    return _map_rows(parts, partial(_format, template=template), costs, _RESULT)
+
+
+def _entries(turns: DataFrame) -> DataFrame:
+    """Each turn as its ``conv_id`` and an ``entry`` that sorts in the order of speaking."""
     entry = F.struct(
         F.isnull("turn").alias("unnumbered"),
         F.col("turn").alias("turn"),
         F.col("role").cast("string").alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    rows = turns.select(F.col("conv_id").cast("long"), entry.alias("entry")).dropna().distinct()
-    rows = stage(rows.toDF("conv_id", "entry"))
-    sizes = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / part_turns).alias("parts"))
-    long_ones = stage(sizes.where(F.col("parts") > 1))
-    rows = lookup(rows, long_ones, "conv_id", "left", counts="parts")
+    rows = turns.select(F.col("conv_id").cast("long"), entry).toDF("conv_id", "entry")
+    return rows.where(F.isnotnull("conv_id"))
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    """Conversations that are known to fit in one part, whose turns one shuffle brings together."""
+    chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_set("entry")).alias("turns"))
+    place = {"part": F.lit(0), "parts": F.lit(1)}
+    return chats.withColumns({**place, "entry": F.lit(0), "leave": F.lit(None).cast("int")})
 
-    ranked = rank_in_many_groups(rows.where(F.isnotnull("parts")), "conv_id", ["entry"])
-    part = F.floor((F.col("rank") - 1) / part_turns).alias("part")
-    cut = ranked.select("conv_id", part, "parts", "entry")
-    whole = rows.where(F.isnull("parts")).select("conv_id", F.lit(0), F.lit(1), "entry")
-    groups = cut.union(whole).groupBy("conv_id", "part", "parts")
-    return groups.agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+
+def _divided(rows: DataFrame, part_turns: int) -> DataFrame:
+    """The ordered ``turns`` of each ``part`` of conversations of any length."""
+    ranked = rank_in_many_groups(stage(rows.distinct()), "conv_id", ["entry"])
+    parts = ranked.groupBy("conv_id", F.floor((F.col("rank") - 1) / part_turns).alias("part"))
+    return stage(parts.agg(F.sort_array(F.collect_list("entry")).alias("turns")))
+
+
+def _with_cut_states(parts: DataFrame, costs: RepairCosts) -> DataFrame:
+    """Add the number of ``parts``, and the best repair's states on ``entry`` and ``leave``."""
+    roles = parts.select("conv_id", "part", "turns.role")
+    schema = "conv_id long, part long, transfer array<array<double>>"
+    chains = _map_rows(roles, _summarise, costs, schema).groupBy("conv_id")
+    chains = chains.agg(F.sort_array(F.collect_list(F.struct("part", "transfer"))).alias("chain"))
+    schema = "conv_id long, part long, parts long, entry int, leave int"
+    return parts.join(stage(_map_rows(chains, _cut_states, costs, schema)), ["conv_id", "part"])
 
 
 def _map_rows(
@@ -128,7 +143,7 @@ def _summarise(part: dict, automaton: Automaton) -> Iterator[dict]:
 def _cut_states(chat: dict, automaton: Automaton) -> Iterator[dict]:
     states = automaton.boundaries([link["transfer"] for link in chat["chain"]])
     for part, (entry, leave) in enumerate(pairwise(states)):
-        yield {"conv_id": chat["conv_id"], "part": part, "entry": entry, "leave": leave}
+        yield chat | {"part": part, "parts": len(chat["chain"]), "entry": entry, "leave": leave}
 
 
 def _format(part: dict, automaton: Automaton, template: ChatTemplate) -> Iterator[dict]:

@@ -8,7 +8,7 @@ import pytest
 
 from retailrec.llm.chat import format_chats
 from retailrec.llm.role_repair import Automaton, RepairCosts
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = ("system", "user", "assistant")
@@ -91,5 +91,13 @@ def test_odd_rows_have_defined_results(spark):
     ]
 
 
+def test_repeated_rows_change_nothing_however_many_they_are(spark):
+    chats = [roles for n in range(1, 4) for roles in product([*ROLES, None], repeat=n)]
+    rows = [(n, at, role, "Hi") for n, roles in enumerate(chats) for at, role in enumerate(roles)]
+    once, often = (format_chats(frame(spark, TURNS, rows * n), part_turns=4) for n in (1, 3))
+    assert tuples(once) == tuples(often)
+    assert plan_of(format_chats(frame(spark, TURNS, rows))).count("Exchange") == 1
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_chats(frame(spark, TURNS, [])).isEmpty()
