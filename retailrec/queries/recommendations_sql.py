@@ -106,6 +106,10 @@ _HYBRID_FOR_EVERYONE = f"""
     popular AS (FROM popular_for_everyone)
     {blended(_BOTH_MODELS)}"""
 
+HYBRID_ON_WHOLE_HISTORY = f"""{WITH_TABLES},
+popular_for_everyone AS ({popular(cutoff_days=0, targets="customers")})
+SELECT *, 'hybrid' AS model FROM ({_HYBRID_FOR_EVERYONE})"""
+
 PUBLISH_WINNING_MODEL = f"""{_WITH_MODELS},
 popular_for_everyone AS ({popular(cutoff_days=0, targets="customers")}),
 choice AS (

@@ -12,7 +12,7 @@ from retailrec.plans import promotion, stages, tables
 from retailrec.plans.loading import open_star
 from retailrec.plans.refresh import NightlyRefresh
 from retailrec.queries import features, quality, recommendations, serving
-from retailrec.queries.recommendations_sql import NIGHTLY_REFRESH_RUN
+from retailrec.queries.recommendations_sql import HYBRID_ON_WHOLE_HISTORY, NIGHTLY_REFRESH_RUN
 from retailrec.runtime import concurrently
 from retailrec.sources.inputs import read_input
 from retailrec.sources.versioned import VersionedTable
@@ -98,6 +98,13 @@ def test_a_tie_goes_to_the_popular_model_and_a_stop_keeps_its_lists(
     assert tuples(warehouse.read(promotion.CHOICE)) == [("popular", 1)]
 
 
+def test_a_winning_hybrid_is_rebuilt_on_the_whole_history(spark, messy_shop, monkeypatch):
+    monkeypatch.setattr(promotion, "choose_model", lambda *_: promotion.HYBRID)
+    published = recommendations.publish_winning_model(spark, messy_shop).toArrow()
+    assert_same_table(published, run_sql(messy_shop, HYBRID_ON_WHOLE_HISTORY))
+    assert set(published["source"].to_pylist()) == {"collaborative", "popular"}
+
+
 def test_a_refresh_also_reaches_customers_without_a_new_purchase(spark, tmp_path):
     first_hat = (1, 1, NIGHT, *purchase("2020-09-25", "u7", "6", 0.02, 2))
     inputs = write_inputs(tmp_path, CORNER_SHOP | {"purchase_batches": [first_hat] * 2})
