@@ -1,4 +1,4 @@
-"""Gradient descent for the classifiers that are fitted on a bounded sample."""
+"""Gradient descent for a classifier that is fitted on a bounded sample."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@
 
 The regression reads hashed character n-grams of the host and of the path. Parsing, hashing, rules
 and scoring are all column expressions, so judging a table is one scan without a shuffle or any
-Python on the executors. Only the fit to a bounded table of labelled URLs is done in numpy.
+Python on the executors. The fit is Spark's own, and only its weights come back from it.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.llm.learning import Adam, sigmoid
 from retailrec.llm.tables import let, whole_row
+from retailrec.runtime import stage
 from retailrec.settings import SEED
 
 ALLOW, BLOCK = "allow", "block"
@@ -32,15 +33,27 @@ class UrlFeatures:
     lengths: tuple[int, ...] = (3, 4, 5)
     buckets: int = 2**14
 
+    def hashes(self, host: Column, path: Column) -> Column:
+        """One number per n-gram. An n-gram of the host differs from the same one in the path."""
+        return F.concat(self._ngrams("host", host), self._ngrams("path", path))
+
     def of(self, host: Column, path: Column) -> Column:
-        """The distinct buckets. An n-gram of the host differs from the same one in the path."""
-        return F.array_distinct(F.concat(self._ngrams("host", host), self._ngrams("path", path)))
+        """The distinct buckets, which are those that ``HashingTF`` gives the ``hashes``."""
+        buckets = F.transform(self.hashes(host, path), lambda n: F.pmod(F.hash(n), self.buckets))
+        return F.array_distinct(buckets)
+
+    def vectors(self, urls: DataFrame) -> DataFrame:
+        """Add the buckets of ``url`` as ``features``, a sparse vector of length one."""
+        hashed = urls.withColumn("hashes", self.hashes(*host_and_path(F.col("url"))))
+        mark = HashingTF(numFeatures=self.buckets, binary=True, inputCol="hashes", outputCol="hits")
+        scale = Normalizer(inputCol="hits", outputCol="features")
+        return scale.transform(mark.transform(hashed)).drop("hashes", "hits")
 
     def _ngrams(self, part: str, text: Column) -> Column:
         def hashed(characters: Column) -> Column:
             def starting_at(_: Column, start: Column) -> Column:
                 ngrams = (F.slice(characters, start + 1, length) for length in self.lengths)
-                return F.array(*(F.pmod(F.hash(F.lit(part), n), self.buckets) for n in ngrams))
+                return F.array(*(F.hash(F.lit(part), ngram) for ngram in ngrams))
 
             return F.flatten(F.transform(characters, starting_at))
 
@@ -53,7 +66,7 @@ class UrlModel:
     """One weight per bucket. A URL's buckets are scaled to a vector of length one."""
 
     features: UrlFeatures
-    weights: np.ndarray
+    weights: tuple[float, ...]
     intercept: float
 
     def block_probability(self, host: Column, path: Column) -> Column:
@@ -83,29 +96,24 @@ def fit_urls(
     features: UrlFeatures = UrlFeatures(),
     max_examples: int = 20_000,
     weight_decay: float = 1e-5,
-    steps: int = 200,
+    steps: int = 40,
 ) -> UrlModel:
     """Fit the regression to a table of ``url`` and the boolean ``blocked``.
 
     Rows with a null are ignored and repeated rows count once. Beyond ``max_examples`` rows, a
-    random sample of that size is used. Without examples, every probability is 0.5.
+    random sample of that size is used. An empty URL of each outcome is added, which keeps the fit
+    finite when all examples agree; without examples, every probability is 0.5.
     """
     examples = labelled.select("url", F.col("blocked").cast("double")).dropna().distinct()
     order = [F.xxhash64("url", F.lit(SEED)), "url", "blocked"]
-    sample = examples.orderBy(*order).limit(max_examples)
-    rows = sample.select(features.of(*host_and_path(F.col("url"))), "blocked").collect()
-    weights, intercept = np.zeros(features.buckets), np.zeros(1)
-    if rows:
-        lists, labels = zip(*rows, strict=True)
-        sizes, buckets = np.array([len(found) for found in lists]), np.concatenate(lists)
-        example, scales = np.repeat(np.arange(len(rows)), sizes), sizes**-0.5
-        adam = Adam([weights, intercept], weight_decay)
-        for rate in np.linspace(0.2, 0, steps):
-            margins = np.bincount(example, weights[buckets]) * scales + intercept
-            errors = (sigmoid(margins) - labels) / len(rows)
-            gradient = np.bincount(buckets, (errors * scales)[example], features.buckets)
-            adam.step([gradient, errors.sum(keepdims=True)], rate)
-    return UrlModel(features, weights, intercept.item())
+    outcomes = labelled.sparkSession.range(2, numPartitions=1)
+    blanks = outcomes.select(F.lit(""), F.col("id").cast("double"))
+    sample = stage(features.vectors(examples.orderBy(*order).limit(max_examples).union(blanks)))
+    regression = LogisticRegression(
+        labelCol="blocked", regParam=weight_decay, maxIter=steps, standardization=False
+    )
+    fitted = regression.fit(sample)
+    return UrlModel(features, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
 def judge_urls(

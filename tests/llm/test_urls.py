@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from retailrec.llm.urls import fit_urls, judge_urls
+from retailrec.llm.urls import UrlFeatures, fit_urls, host_and_path, judge_urls
 from tests.llm.corpus import prose
 from tests.support import frame, plan_of, tuples
 
@@ -53,5 +54,20 @@ def test_unseen_urls_are_judged_in_the_jvm_without_a_shuffle(spark, tmp_path):
     assert sum((row.verdict == "block") == row.blocked for row in judged.collect()) >= 198
 
 
+def test_scoring_reads_the_buckets_that_the_fit_saw(spark):
+    features = UrlFeatures(buckets=1_000)
+    urls = frame(spark, "url string", [("http://É.example.org/a/b?c",), ("",), (None,)])
+    buckets = F.sort_array(features.of(*host_and_path(F.col("url"))))
+    for vector, scored in features.vectors(urls).select("features", buckets).collect():
+        assert vector.indices.tolist() == scored
+        assert vector.values == pytest.approx(len(scored) ** -0.5)
+
+
+def test_examples_that_all_agree_give_a_finite_model(spark):
+    labelled = frame(spark, LABELLED, [(f"http://casino{n}.test/", True) for n in range(9)])
+    judged = judge_urls(labelled, fit_urls(labelled), {})
+    assert all(0.5 < row.block_probability < 1 for row in judged.collect())
+
+
 def test_no_pages_give_no_rows(spark, untrained):
     assert judge_urls(frame(spark, "url string", []), untrained, RULES).isEmpty()
