@@ -8,7 +8,8 @@ substrings, and the candidates are verified by a banded bit-parallel edit distan
 Exact copies are collapsed first, and the index and its probes are hashes: text is only fetched
 for lines that have a candidate. As one earlier match settles a line, pairs are never listed. Each
 line tries the earliest line under each of its keys, and those that remain try all earlier ones
-in a semi join, for which the lines under a frequent key are divided into tiles.
+in a semi join, for which the lines under a frequent key are divided into tiles. A segment of a
+template says little about a line, so the lines that share one are keyed anew by finer pieces.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from retailrec.llm.edit_distance import bigram_parity, within_edits
 from retailrec.llm.tables import ids_and_texts, join_by_id, let, one_row_per_id, whole_row
-from retailrec.operators.joins import lookup
-from retailrec.runtime import releasing_shuffles, stage
+from retailrec.operators.joins import lookup, union_all
+from retailrec.runtime import releasing_shuffles, stage, task_count
 
 MAX_EDITS = 2
 MIN_LENGTH = 20
@@ -30,6 +31,13 @@ TILE_LINES = 1_024
 # Lines within this many characters of length share one layout of segments, and so one index.
 LENGTH_STEP = 8
 
+# Beyond this many tiles of lines under a key, counting their pieces is cheaper than comparing them.
+TEMPLATE_TILES = 8
+
+# A piece has this many characters, or more where a line would have over about so many pieces.
+PIECE_WIDTH = 4
+PIECES = 32
+
 PLACE = ["doc_id", "line_no"]
 
 
@@ -75,7 +83,7 @@ def original_lines(
         lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         distinct = _distinct_lines(lines.where(~_is_blank(F.col("line"))), max_edits, min_length)
         candidates = _with_text(_shared_keys(distinct, max_edits), texts)
-        close = stage(_close_to_earlier(candidates, max_edits, tile_lines))
+        close = stage(_close_to_earlier(candidates, max_edits, min_length, tile_lines))
     return distinct.select(*PLACE).join(close, PLACE, "left_anti")
 
 
@@ -148,33 +156,93 @@ def _with_text(entries: DataFrame, texts: DataFrame) -> DataFrame:
     return stored.select(F.explode("keys").alias("key"), "candidate")
 
 
-def _close_to_earlier(entries: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+def _close_to_earlier(
+    entries: DataFrame, max_edits: int, min_length: int, tile_lines: int
+) -> DataFrame:
     """The places of the candidates that are close to an earlier one under any of their keys."""
     place = [F.col("candidate")[name].alias(name) for name in PLACE]
     matches = _follows_closely(F.col("candidate"), F.col("earlier"), max_edits)
-    groups = entries.groupBy("key").agg(
-        F.min("candidate").alias("earlier"), F.count("*").alias("size")
-    )
-    tried = lookup(entries, stage(groups), "key", counts="size")
+    earliest = F.min("candidate").alias("earlier")
+    groups = stage(entries.groupBy("key").agg(earliest, F.count("*").alias("size")))
+    tried = lookup(entries, groups, "key", counts="size")
     tried = stage(tried.select("key", "size", "candidate", *place, matches.alias("settled")))
     settled = tried.where("settled").select(*PLACE)
 
-    blocks = F.ceil(F.col("size") / tile_lines)
-    own_block = F.pmod(F.xxhash64(*PLACE), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    crowded = tried.where(F.col("size") > 2)
-    asking = crowded.join(settled, PLACE, "left_anti").select(
-        "key", "candidate", own_block.alias("row"), every_block.alias("column")
+    in_template = F.col("size") > TEMPLATE_TILES * tile_lines
+    offered = tried.where((F.col("size") > 2) & ~in_template).withColumn("askers", F.col("size"))
+    searches = [(offered.join(settled, PLACE, "left_anti"), offered)]
+    if not groups.where(in_template).isEmpty():
+        searches.append(_by_rarest_pieces(tried.where(in_template), settled, max_edits, min_length))
+    late = (_with_a_match(*sides, matches, tile_lines) for sides in searches)
+    return union_all(settled, *late).distinct()
+
+
+def _with_a_match(
+    asking: DataFrame, offered: DataFrame, matches: Column, tile_lines: int
+) -> DataFrame:
+    """The places of the asking lines that match a line offered under the same ``key``.
+
+    Both sides carry the key's number of ``askers``, and as ``size`` that of its offered lines.
+    """
+    rows, columns = (F.ceil(F.col(count) / tile_lines) for count in ("askers", "size"))
+    dice = F.xxhash64(*PLACE)
+    asking = asking.select(
+        *PLACE,
+        "key",
+        "candidate",
+        F.pmod(dice, rows).alias("row"),
+        F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"),
     )
-    offered = crowded.select(
+    offered = offered.select(
         F.col("key").alias("offered_key"),
         F.col("candidate").alias("earlier"),
-        every_block.alias("offered_row"),
-        own_block.alias("offered_column"),
+        F.explode(F.sequence(F.lit(0), rows - 1)).alias("offered_row"),
+        F.pmod(dice, columns).alias("offered_column"),
     )
     same_tile = [F.col(name) == F.col(f"offered_{name}") for name in ("key", "row", "column")]
-    late = asking.join(offered, [*same_tile, matches], "left_semi")
-    return settled.union(late.select(*place)).distinct()
+    return asking.join(offered, [*same_tile, matches], "left_semi").select(*PLACE)
+
+
+def _by_rarest_pieces(
+    entries: DataFrame, settled: DataFrame, max_edits: int, min_length: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides for ``_with_a_match``, under keys that tell the lines of a template apart.
+
+    Any ``max_edits + 1`` disjoint pieces can serve as a line's segments. Each unsettled line takes
+    those that the fewest lines hold, which are where it departs from the template.
+    """
+
+    def pieces(lines: DataFrame, reach: int) -> DataFrame:
+        narrowest = min(PIECE_WIDTH, min_length // (max_edits + 1))
+        keys = _piece_keys(F.col("candidate.line"), F.col("candidate.length"), narrowest, reach)
+        return lines.select(*PLACE, F.explode(keys).alias("key"))
+
+    lines = entries.select(*PLACE, "candidate")
+    lines = stage(lines.repartition(task_count(lines.sparkSession), *PLACE).dropDuplicates(PLACE))
+    held = pieces(lines, max_edits)
+    sizes = stage(held.groupBy("key").agg(F.count("*").alias("size")))
+    own = lookup(pieces(lines.join(settled, PLACE, "left_anti"), 0), sizes, "key", counts="size")
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("size", "key"))), 1, max_edits + 1)
+    chosen = own.groupBy(*PLACE).agg(rarest.alias("rarest")).select(*PLACE, F.inline("rarest"))
+    chosen = stage(chosen.where(F.col("size") > 1))
+    wanted = stage(chosen.groupBy("key", "size").agg(F.count("*").alias("askers")))
+    asking, offered = (lookup(side, wanted, "key") for side in (chosen.drop("size"), held))
+    return asking.join(lines, PLACE), offered.join(lines, PLACE)
+
+
+def _piece_keys(line: Column, length: Column, narrowest: int, reach: int) -> Column:
+    """The keys of the substrings that could be pieces of a line within ``reach`` edits of this."""
+
+    def of_width(width: Column) -> Column:
+        def around(start: Column) -> Column:
+            texts = (line.substr(start + shift, width) for shift in range(-reach, reach + 1))
+            return F.array(*(F.xxhash64(width, start, text) for text in texts))
+
+        return F.flatten(F.transform(F.sequence(F.lit(1), length + reach, width), around))
+
+    even = (((length + change) / PIECES).cast("int") for change in (-reach, reach))
+    widths = F.sequence(*(F.greatest(width, F.lit(narrowest)) for width in even))
+    return F.array_distinct(F.flatten(F.transform(widths, of_width)))
 
 
 def _follows_closely(line: Column, earlier: Column, max_edits: int) -> Column:

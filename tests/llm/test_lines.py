@@ -2,6 +2,7 @@
 
 import random
 import re
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,24 +36,56 @@ def test_the_banded_distance_equals_levenshtein(spark, max_edits):
         assert bits <= 4 * levenshtein(left, right)
 
 
-@pytest.mark.parametrize("max_edits", [2, 3])
-def test_originals_equal_brute_force_when_keys_are_cut_into_tiles(cluster_like, max_edits):
-    dice = random.Random(7)
-    bases = [" ".join(prose(seed, 1 + seed % 4)) for seed in range(25)] + ["ab" * 9] * 8
-    lines = [mistyped(dice.choice(bases), dice, dice.randint(0, 5)) for _ in range(420)]
+def brute_force(lines, max_edits):
+    """The places of the originals, for six lines to a document and a least length of 8."""
 
     def match(a, b):
         comparable = min(len(a), len(b)) >= 8 and abs(len(a) - len(b)) <= max_edits
-        return a == b or comparable and levenshtein(a, b) <= max_edits
+        return a == b or comparable and levenshtein(*without_common_ends(a, b)) <= max_edits
 
-    expected = [
+    return [
         divmod(n, 6)
         for n, line in enumerate(lines)
         if line.strip() and not any(match(line, earlier) for earlier in lines[:n])
     ]
-    docs = documents(cluster_like, ["\n".join(lines[n : n + 6]) for n in range(0, 420, 6)])
+
+
+def without_common_ends(a, b):
+    for _ in ("front", "back"):
+        common = len(commonprefix([a, b]))
+        a, b = a[common:][::-1], b[common:][::-1]
+    return a, b
+
+
+def in_sixes(spark, lines):
+    return documents(spark, ["\n".join(lines[n : n + 6]) for n in range(0, len(lines), 6)])
+
+
+@pytest.mark.parametrize(("max_edits", "tile_lines"), [(2, 8), (3, 8), (2, 1)])
+def test_originals_equal_brute_force_when_keys_are_cut_into_tiles(
+    cluster_like, max_edits, tile_lines
+):
+    dice = random.Random(7)
+    bases = [" ".join(prose(seed, 1 + seed % 4)) for seed in range(25)] + ["ab" * 9] * 8
+    lines = [mistyped(dice.choice(bases), dice, dice.randint(0, 5)) for _ in range(420)]
+    expected = brute_force(lines, max_edits)
     assert 40 < len(expected) < 320
-    assert tuples(original_lines(docs, max_edits, min_length=8, tile_lines=8)) == expected
+    found = original_lines(in_sixes(cluster_like, lines), max_edits, 8, tile_lines)
+    assert tuples(found) == expected
+
+
+def test_lines_that_fill_in_a_template_equal_brute_force(spark):
+    dice, text = random.Random(8), " ".join(prose(1, 60))
+    # The longer templates straddle the lengths at which pieces get wider.
+    templates = [(text[:at], text[at:end]) for at, end in [(0, 30), (45, 45), (80, 154), (9, 186)]]
+    codes = ["".join(dice.choices("0123456789", k=6)) for _ in range(15)]
+    lines = [
+        before + mistyped(dice.choice(codes), dice, dice.randint(0, 4)) + after
+        for before, after in dice.choices(templates, k=480)
+    ]
+    expected = brute_force(lines, 2)
+    assert 60 < len(expected) < 300
+    assert tuples(original_lines(in_sixes(spark, lines), min_length=8, tile_lines=1)) == expected
 
 
 def test_odd_rows_have_defined_results(spark):
