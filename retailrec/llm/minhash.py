@@ -5,11 +5,13 @@ are compared batch by batch, and the pair is dropped as soon as the posterior ch
 reaches the threshold is negligible (BayesLSH-Lite; Satuluri and Parthasarathy, 2012). Survivors
 are verified on their full shingle sets.
 
-Three things keep large groups cheap without losing a link between components:
+Four things keep large groups cheap without losing a link between components:
 
 * Documents with equal sets are collapsed first.
 * Each document is first compared with just the leader of each of its buckets, which connects a
   mass of near copies in linear time. Only pairs that are still apart are compared afterwards.
+* Where a template crowds a bucket with documents that stay apart, their shingles are counted.
+  Those with too much text of their own cannot link with each other, and are not compared.
 * Buckets are cut into blocks of bounded weight. A task sees two blocks at a time, a *tile*, and
   passes on a spanning forest of its links, so pairs never become rows.
 """
@@ -28,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.llm.arrays import fields, offsets_of, ranges, raw_bytes, text_chunks, unpack
+from retailrec.llm.arrays import fields, offsets_of, pack, ranges, raw_bytes, text_chunks, unpack
 from retailrec.llm.tables import ids_and_texts, join_by_id, one_row_per_id
 from retailrec.llm.words import Words
 from retailrec.operators.graph import connected_components
@@ -40,6 +42,9 @@ from retailrec.settings import SEED
 BLOCK_WEIGHT = 400_000
 DOCUMENT_WEIGHT = 1_000
 
+# Beyond this many groups in a bucket, counting their shingles is cheaper than comparing them.
+CROWD = 4_000
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -92,13 +97,17 @@ class MinHash:
 
 
 def near_duplicates(
-    docs: DataFrame, rules: MinHash = MinHash(), block_weight: int = BLOCK_WEIGHT
+    docs: DataFrame,
+    rules: MinHash = MinHash(),
+    block_weight: int = BLOCK_WEIGHT,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Group documents whose sets of word shingles are similar, directly or through others.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text shorter than a shingle
     is one shingle; a null or blank text has none and links with nothing. Null and repeated IDs
-    follow ``one_row_per_id``, and other columns are ignored.
+    follow ``one_row_per_id``, and other columns are ignored. ``block_weight`` and ``crowd`` only
+    steer the work.
 
     Returns:
         Per document: ``doc_id``, ``n_shingles`` (distinct ones), ``component_id`` (the smallest
@@ -111,7 +120,7 @@ def near_duplicates(
         copies = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
         originals = stage(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
         distinct = join_by_id(sketches, originals.select(F.col("node").alias("doc_id")))
-        components = _components(stage(distinct), texts, rules, block_weight)
+        components = _components(stage(distinct), texts, rules, block_weight, crowd)
         classes = originals.join(components, "node", "left")
         classes = stage(classes.withColumn("root", F.coalesce("root", "node")))
     component = F.coalesce("root", "doc_id")
@@ -131,7 +140,7 @@ def drop_near_duplicates(docs: DataFrame, rules: MinHash = MinHash()) -> DataFra
 
 
 def _components(
-    sketches: DataFrame, texts: DataFrame, rules: MinHash, block_weight: int
+    sketches: DataFrame, texts: DataFrame, rules: MinHash, block_weight: int, crowd: int
 ) -> DataFrame:
     """``node`` and ``root`` of the linked ones among documents with distinct sets."""
     shared = _shared_buckets(sketches, rules)
@@ -154,7 +163,12 @@ def _components(
     settled = connected_components(links(stars))
     rest = followers.join(settled.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     rest = rest.select("bucket", "band", "doc_id", F.coalesce("root", "doc_id").alias("group"))
-    return connected_components(settled.union(links(_in_divided_buckets(stage(rest)))))
+    rest = _in_divided_buckets(stage(rest))
+    crowded = rest.where(F.col("roots") > crowd)
+    if not crowded.isEmpty():
+        remote = _remote_groups(stage(crowded.select("group").distinct()), rest, candidates, rules)
+        rest = _in_divided_buckets(_as_one_group(rest.drop("roots"), remote))
+    return connected_components(settled.union(links(rest.drop("roots"))))
 
 
 def _shared_buckets(sketches: DataFrame, rules: MinHash) -> DataFrame:
@@ -171,14 +185,48 @@ def _shared_buckets(sketches: DataFrame, rules: MinHash) -> DataFrame:
 
 
 def _in_divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one ``group``."""
+    """The members of buckets with several values of ``group``, and how many ``roots`` are there."""
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), (F.min("group") < F.max("group")).alias("divided")
+        F.count("*").alias("size"),
+        F.count_if(F.col("doc_id") == F.col("group")).alias("roots"),
+        _divided(),
     )
     buckets = stage(buckets.where("divided").drop("divided"))
     return stage(lookup(members, buckets, "bucket", counts="size").drop("size"))
 
 
+def _divided() -> Column:
+    return (F.min("group") < F.max("group")).alias("divided")
+
+
+def _remote_groups(
+    groups: DataFrame, members: DataFrame, candidates: DataFrame, rules: MinHash
+) -> DataFrame:
+    """Some of ``groups`` such that no link joins two of them.
+
+    At a similarity of t, the smaller set of a pair has at least 2t / (1 + t) of its shingles in
+    the other. So one end of every link has that share in other groups, which these all lack.
+    """
+    docs = lookup(members.select("doc_id", "group").distinct(), groups, "group")
+    docs = join_by_id(candidates.select("doc_id", "text"), docs)
+    schema = "doc_id long, group long, shingles array<long>"
+    sets = stage(docs.mapInArrow(partial(_list_shingles, rules=rules), schema))
+    size, shingle = F.size("shingles").cast("long"), F.explode("shingles")
+    held = sets.select("doc_id", "group", size.alias("size"), shingle.alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("holders"), _divided())
+    shared = lookup(held, stage(common.where("divided")), "shingle", counts="holders")
+    shared = shared.groupBy("doc_id", "group", "size").count()
+    enough = (100 + rules.percent) * F.col("count") >= 2 * rules.percent * F.col("size")
+    return stage(groups.join(shared.where(enough).select("group").distinct(), "group", "left_anti"))
+
+
+def _as_one_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give ``groups`` one name, so that no tile pairs their members."""
+    renamed = groups.withColumn("name", groups.agg(F.min("group")).scalar())
+    members = lookup(members, renamed, "group", "left")
+    return stage(members.withColumn("group", F.coalesce("name", "group")).drop("name"))
+
+
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """One row per ``tile`` of ``members``; two members of different groups meet in exactly one.
 
@@ -234,6 +282,13 @@ def _shingle_sets(texts: pa.Array, rules: MinHash) -> tuple[np.ndarray, np.ndarr
     return offsets_of(fresh)[offsets], shingles[fresh[:-1]]
 
 
+def _list_shingles(batches: Iterable[pa.RecordBatch], rules: MinHash) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        offsets, shingles = _shingle_sets(chunk["text"], rules)
+        sets = pack(offsets, shingles.view(np.int64))
+        yield chunk.select(["doc_id", "group"]).append_column("shingles", sets)
+
+
 def _sketch(batches: Iterable[pa.RecordBatch], rules: MinHash) -> Iterator[pa.RecordBatch]:
     """Each document's set size, a digest of its set, and 16 bits of each min-hash."""
     multipliers = np.random.default_rng(rules.seed).integers(0, 2**32, rules.hashes, np.uint32) | 1

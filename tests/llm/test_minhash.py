@@ -5,7 +5,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from retailrec.llm.minhash import MinHash, near_duplicates, plausible_pairs
+from retailrec.llm import minhash
+from retailrec.llm.minhash import CROWD, MinHash, near_duplicates, plausible_pairs
 from tests.llm.corpus import (
     DOCS,
     are_similar,
@@ -26,7 +27,8 @@ def brute_force(texts):
     return [(n, len(sets[n]), root, n == root) for n, root in roots.items()]
 
 
-def test_groups_equal_brute_force_when_buckets_are_cut_into_many_tiles(cluster_like):
+@pytest.mark.parametrize("crowd", [CROWD, 5])
+def test_groups_equal_brute_force_when_buckets_are_cut_into_many_tiles(cluster_like, crowd):
     base, long = prose(1, 120), prose(2, 400)
     cloud = [edited(base, seed, 1 + seed % 5) for seed in range(150)]
     chain = [long[start : start + 100] for start in range(0, 300, 10)]
@@ -35,10 +37,25 @@ def test_groups_equal_brute_force_when_buckets_are_cut_into_many_tiles(cluster_l
     texts = [" ".join(words) for words in boilerplate + cloud + chain + at_threshold + cloud[:9]]
     expected = brute_force(texts)
     assert 30 < sum(kept for *_, kept in expected) < len(texts) - 100
-    found = near_duplicates(documents(cluster_like, texts), block_weight=12_000)
+    found = near_duplicates(documents(cluster_like, texts), block_weight=12_000, crowd=crowd)
     assert tuples(found) == expected
 
 
+def test_documents_that_only_share_a_template_are_not_paired(spark, monkeypatch):
+    tile_counts, verified_links = [], minhash._verified_links
+
+    def counting(tiles, *arguments):
+        tile_counts.append(tiles.count())
+        return verified_links(tiles, *arguments)
+
+    monkeypatch.setattr(minhash, "_verified_links", counting)
+    filled = [prose(1, 80) + prose(seed, 20) for seed in range(10, 210)]
+    texts = [" ".join(words) for words in filled + [words[:-1] for words in filled[:20]]]
+    found = near_duplicates(documents(spark, texts[:200]), crowd=20)
+    assert tuples(found) == brute_force(texts[:200]) and tile_counts[-1] == 0
+    assert tuples(near_duplicates(documents(spark, texts), crowd=20)) == brute_force(texts)
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(5, 150_000)
     texts = [None, None, "", " \n", "One two", "one\tTWO ", "É a", "é a", "a " * 50, "a " * 7]
