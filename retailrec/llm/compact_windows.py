@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from retailrec.llm.arrays import offsets_of, owners, ranges
+from retailrec.llm.arrays import offsets_of, owners, ranges, runs
 
 MAX_SPAN = 256
 
@@ -79,6 +79,23 @@ def compare_frames(
     return equal, similar, common
 
 
+def matching_shingles(
+    similar: np.ndarray, common: np.ndarray, span: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last common shingle of each run of similar frames, if they span a frame."""
+    (starts, stops), common = runs(similar), np.flatnonzero(common)
+    first = common[np.searchsorted(common, starts)]
+    last = common[np.searchsorted(common, stops + span - 1) - 1]
+    long_enough = last - first + 1 >= span
+    return first[long_enough], last[long_enough]
+
+
+def frame_sizes(tokens: np.ndarray, places: np.ndarray, span: int, length: int) -> np.ndarray:
+    """How many distinct ones of some tokens, at rising places, each of ``length`` frames holds."""
+    order = np.argsort(tokens, kind="stable")
+    return _set_sizes(tokens[order], places[order], span, length)
+
+
 def _set_sizes(tokens: np.ndarray, places: np.ndarray, span: int, length: int) -> np.ndarray:
     """Each frame's distinct tokens, which come sorted: one counts where no earlier copy does."""
     first = np.maximum(places - span + 1, 0)

@@ -11,6 +11,9 @@ The tokens are word shingles, and a frame is as long as the shortest passage.
 5. A frame's min-hashes may each have turned up first in a different text, none of which holds all
    of it. So frames whose min-hashes are all shared, and which equal no source, are also matched
    by fingerprint. With that, no word-for-word repeat is ever missed.
+6. A near repeat consists mostly of shingles that earlier documents have, and begins and ends with
+   one. Words that are still uncut in such a stretch are tried against all earlier holders of their
+   min-hashes; see ``variants``.
 """
 
 from __future__ import annotations
@@ -39,8 +42,16 @@ from retailrec.llm.arrays import (
     text_chunks,
     unpack,
 )
-from retailrec.llm.compact_windows import MAX_SPAN, WINDOW, compact_windows, compare_frames
+from retailrec.llm.compact_windows import (
+    MAX_SPAN,
+    WINDOW,
+    compact_windows,
+    compare_frames,
+    frame_sizes,
+    matching_shingles,
+)
 from retailrec.llm.tables import ids_and_texts, join_by_id, one_row_per_id
+from retailrec.llm.variants import variant_cuts
 from retailrec.llm.window_sources import shared_windows
 from retailrec.llm.words import BASE, SECOND_BASE, KarpRabin, Words
 from retailrec.operators.joins import lookup
@@ -50,6 +61,9 @@ from retailrec.settings import SEED
 _NO_SOURCE = np.iinfo(np.int64).max
 _CANDIDATE = ("source", "start", "source_start", "length")
 _PASSAGE = ("start_word", "end_word", "source_id")
+_RANGE = ("start", "end")
+_SHINGLE = ("place", "shingle")
+_CHUNK_WORDS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -102,10 +116,14 @@ def remove_repeated_passages(
     """
     with releasing_shuffles(docs.sparkSession):
         texts = one_row_per_id(ids_and_texts(docs))
-        verified = _verified(_candidates(texts, rules), texts, rules)
+        shared, windows = shared_windows(texts, partial(_windows, rules=rules))
+        verified = _verified(_candidates(shared, rules), texts, rules)
         cuts = verified.select("doc_id", F.inline("cuts")).union(_by_fingerprint(verified, rules))
-        listed = F.sort_array(F.collect_list(F.struct(*_PASSAGE))).alias("cuts")
-        cuts = stage(cuts.groupBy("doc_id").agg(listed))
+        cuts = _listed(cuts)
+        unsettled = _unsettled(verified, cuts, rules)
+        if not unsettled.isEmpty():
+            further = variant_cuts(unsettled, shared, windows, texts, rules)
+            cuts = _listed(cuts.select("doc_id", F.inline("cuts")).union(further))
     sources = cuts.select(F.explode("cuts.source_id").alias("doc_id")).distinct()
     involved = cuts.join(sources, "doc_id", "full").withColumn("repeated", F.lit(True))
     schema = f"""doc_id long, text string, n_words long, removed_words long,
@@ -113,21 +131,26 @@ def remove_repeated_passages(
     return join_by_id(texts, involved, "left").mapInArrow(_cut, schema)
 
 
-def _candidates(texts: DataFrame, rules: RepeatedPassages) -> DataFrame:
-    """Per document, the ``candidates`` to verify and the ranges of ``shared`` frames."""
-    shared = shared_windows(texts, partial(_windows, rules=rules))
+def _candidates(shared: DataFrame, rules: RepeatedPassages) -> DataFrame:
+    """Per document, the ``candidates`` to verify and two lists of ranges of frames.
+
+    Other documents have all min-hashes of the ``shared`` frames, and enough of the ``colliding``.
+    """
     collisions = F.collect_list(F.struct("window", "source", "source_window")).alias("collisions")
     per_doc = shared.groupBy("doc_id").agg(collisions)
     per_doc = per_doc.where(F.size("collisions") >= rules.min_collisions)
-    schema = f"doc_id long, candidates {_ddl(_CANDIDATE)}, shared {_ddl(('start', 'end'))}"
+    schema = f"""doc_id long, candidates {_ddl(_CANDIDATE)}, shared {_ddl(_RANGE)},
+        colliding {_ddl(_RANGE)}"""
     found = per_doc.mapInArrow(partial(_join_intervals, rules=rules), schema)
-    return stage(found.where(F.size("candidates") + F.size("shared") > 0))
+    return stage(found.where(F.size("colliding") > 0))
 
 
 def _verified(found: DataFrame, texts: DataFrame, rules: RepeatedPassages) -> DataFrame:
     """Per document, the verified ``cuts`` and the fingerprints of its open ``frames``.
 
-    Only the stretch of a source that a candidate needs travels to the candidate's document.
+    Only the stretch of a source that a candidate needs travels to the candidate's document. The
+    shingles of frames that equal a source's are ``copied``; ``uncopied`` lists the other shingles
+    of the ``colliding`` frames.
     """
     candidates = found.select("doc_id", F.inline("candidates"))
     sources = join_by_id(texts, candidates.select(F.col("source").alias("doc_id")).distinct())
@@ -139,22 +162,44 @@ def _verified(found: DataFrame, texts: DataFrame, rules: RepeatedPassages) -> Da
     )
     stretches = stage(stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches")))
     cases = join_by_id(join_by_id(texts, found.drop("candidates")), stretches, "left")
-    schema = f"doc_id long, cuts {_ddl(_PASSAGE)}, frames array<struct<start long, print binary>>"
+    schema = f"""doc_id long, cuts {_ddl(_PASSAGE)}, frames array<struct<start long, print binary>>,
+        n_shingles long, colliding {_ddl(_RANGE)}, copied {_ddl(_RANGE)},
+        uncopied {_ddl(_SHINGLE)}"""
     return stage(cases.mapInArrow(partial(_verify, rules=rules), schema))
 
 
-def _by_fingerprint(verified: DataFrame, rules: RepeatedPassages) -> DataFrame:
-    """A cut for each open frame that an earlier document has word for word."""
-    frames = verified.select("doc_id", F.inline("frames"))
-    prints = frames.groupBy("print").agg(
+def _seen_earlier(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key an earlier document also has, with the ``first`` such document."""
+    keys = rows.groupBy(key).agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count")
     )
-    repeated = stage(prints.where(F.col("first") < F.col("last")))
-    later = lookup(frames, repeated, "print", counts="count")
-    later = later.where(F.col("doc_id") > F.col("first"))
+    repeated = stage(keys.where(F.col("first") < F.col("last")))
+    return lookup(rows, repeated, key, counts="count").where(F.col("doc_id") > F.col("first"))
+
+
+def _by_fingerprint(verified: DataFrame, rules: RepeatedPassages) -> DataFrame:
+    """A cut for each open frame that an earlier document has word for word."""
+    later = _seen_earlier(verified.select("doc_id", F.inline("frames")), "print")
     return later.select("doc_id", "start", F.col("start") + rules.min_words, "first")
 
 
+def _unsettled(verified: DataFrame, cuts: DataFrame, rules: RepeatedPassages) -> DataFrame:
+    """Per document, the uncut ``words`` that may yet be in a near repeat, and their ``frames``."""
+    seen = _seen_earlier(verified.select("doc_id", F.inline("uncopied")), "shingle")
+    seen = seen.groupBy("doc_id").agg(F.collect_list("place").alias("seen"))
+    cases = join_by_id(verified.drop("cuts", "frames"), seen, "left")
+    cases = join_by_id(cases.where(F.isnotnull("seen") | (F.size("copied") > 0)), cuts, "left")
+    schema = f"doc_id long, words array<long>, frames {_ddl(_RANGE)}"
+    found = cases.mapInArrow(partial(_open_words, rules=rules), schema)
+    return stage(found.where(F.size("words") > 0))
+
+
+def _listed(cuts: DataFrame) -> DataFrame:
+    """One row per document, with its ``cuts`` in order."""
+    listed = F.sort_array(F.collect_list(F.struct(*_PASSAGE))).alias("cuts")
+    return stage(cuts.groupBy("doc_id").agg(listed))
+
+
 def _ddl(names: tuple[str, ...]) -> str:
     """The Spark type of a list of records whose fields are all longs."""
     return f"array<struct<{', '.join(f'{name} long' for name in names)}>>"
@@ -184,19 +229,21 @@ def _join_intervals(
         offsets, collisions = unpack(batch["collisions"])
         ours, sources, theirs = fields(collisions, "window", "source", "source_window")
         ours, theirs = ours.view(WINDOW), theirs.view(WINDOW)
-        candidates, shared = [], []
+        candidates, shared, colliding = [], [], []
         for doc_id, bounds in zip(batch["doc_id"].to_pylist(), pairwise(offsets), strict=True):
             own = slice(*bounds)
-            enough, all_shared = _count_collisions(ours[own], sources[own], rules)
+            enough, counts = _count_collisions(ours[own], sources[own], rules)
             chosen = np.flatnonzero(enough & (sources[own] != doc_id)) + own.start
             aligned = _alignments(ours[chosen], sources[chosen], theirs[chosen], rules.span)
             candidates.append(aligned)
-            shared.append(list(zip(*runs(all_shared), strict=True)))
+            shared.append(list(zip(*runs(counts == rules.hashes), strict=True)))
+            colliding.append(list(zip(*runs(counts >= rules.min_collisions), strict=True)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "candidates": _records(candidates, _CANDIDATE),
-                "shared": _records(shared, ("start", "end")),
+                "shared": _records(shared, _RANGE),
+                "colliding": _records(colliding, _RANGE),
             }
         )
 
@@ -204,7 +251,7 @@ def _join_intervals(
 def _count_collisions(
     windows: np.ndarray, sources: np.ndarray, rules: RepeatedPassages
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which of a document's shared windows hold a candidate, and which frames share every hash.
+    """Which of a document's shared windows hold a candidate, and each frame's shared hashes.
 
     A source can only collide with a frame in windows whose own source is not later than it.
     """
@@ -215,7 +262,7 @@ def _count_collisions(
     by_frame.sort(axis=1)
     enough_from = by_frame[frames, rules.min_collisions - 1]
     earliest = np.minimum.reduceat(enough_from, offsets_of(sizes)[:-1])
-    return earliest <= sources, by_frame[:, -1] != _NO_SOURCE
+    return earliest <= sources, (by_frame != _NO_SOURCE).sum(axis=1)
 
 
 def _alignments(
@@ -257,30 +304,97 @@ def _verify(batches: Iterable[pa.RecordBatch], rules: RepeatedPassages) -> Itera
         ours = shingles[places].view(np.int64)
         equal, *near = compare_frames(ours, theirs.to_numpy(), sizes, rules.span, rules.percent)
 
-        first, last = _matching_shingles(*near, rules.span)
+        first, last = matching_shingles(*near, rules.span)
         stretch = np.searchsorted(bounds, first, "right") - 1
         start = places[first] - doc_starts[stretch]
         end = start + last - first + rules.shingle_words
         passages = pa.StructArray.from_arrays([start, end, sources[stretch]], _PASSAGE)
         cuts = pack(np.searchsorted(stretch, per_doc), passages)
 
-        per_doc, shared = unpack(chunk["shared"])
-        edges = offsets[owners(np.diff(per_doc))] + np.stack(fields(shared, "start", "end"))
-        is_open = covered(*edges, len(shingles))
-        is_open[places[equal]] = False
-        frames = _fingerprints(shingles, offsets, np.flatnonzero(is_open), rules.span)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "cuts": cuts, "frames": frames})
+        is_equal = np.zeros(len(shingles), bool)
+        is_equal[places[equal]] = True
+        is_open = _spread(chunk["shared"], offsets) & ~is_equal
+        copied = _in_frames(is_equal, rules.span)
+        colliding = _in_frames(_spread(chunk["colliding"], offsets), rules.span)
+        rest = np.flatnonzero(colliding & ~copied)
+        per_doc, within = _by_text(rest, offsets)
+        uncopied = pa.StructArray.from_arrays([within, shingles[rest].view(np.int64)], _SHINGLE)
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "cuts": cuts,
+                "frames": _fingerprints(shingles, offsets, np.flatnonzero(is_open), rules.span),
+                "n_shingles": np.diff(offsets),
+                "colliding": chunk["colliding"],
+                "copied": _gathered(copied, offsets),
+                "uncopied": pack(per_doc, uncopied),
+            }
+        )
+
 
+def _spread(
+    lists: pa.ListArray, offsets: np.ndarray, names: tuple[str, ...] = _RANGE
+) -> np.ndarray:
+    """Which places of several texts, one after another, lie in their text's list of ranges."""
+    per_doc, listed = unpack(lists)
+    edges = offsets[owners(np.diff(per_doc))] + np.stack(fields(listed, *names))
+    return covered(*edges, offsets[-1])
 
-def _matching_shingles(
-    similar: np.ndarray, common: np.ndarray, span: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last common shingle of each run of similar frames, if they span a frame."""
-    (starts, stops), common = runs(similar), np.flatnonzero(common)
-    first = common[np.searchsorted(common, starts)]
-    last = common[np.searchsorted(common, stops + span - 1) - 1]
-    long_enough = last - first + 1 >= span
-    return first[long_enough], last[long_enough]
+
+def _gathered(mask: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """The reverse of ``_spread``."""
+    starts, ends = runs(np.insert(mask, offsets[1:], False))
+    offsets = offsets + np.arange(len(offsets))
+    bounds = np.searchsorted(starts, offsets)
+    origins = np.repeat(offsets[:-1], np.diff(bounds))
+    return pack(bounds, pa.StructArray.from_arrays([starts - origins, ends - origins], _RANGE))
+
+
+def _by_text(places: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's share of some rising places begins, and the places within their text."""
+    bounds = np.searchsorted(places, offsets)
+    return bounds, places - np.repeat(offsets[:-1], np.diff(bounds))
+
+
+def _in_frames(is_start: np.ndarray, span: int) -> np.ndarray:
+    """Which places lie in one of the marked frames."""
+    starts, stops = runs(is_start)
+    return covered(starts, stops + span - 1, len(is_start))
+
+
+def _count_ahead(mask: np.ndarray, width: int) -> np.ndarray:
+    """How many of the ``width`` places from each one on are marked."""
+    sums = offsets_of(np.append(mask, np.zeros(width, bool)))
+    return sums[width:-1] - sums[: len(mask)]
+
+
+def _open_words(
+    batches: Iterable[pa.RecordBatch], rules: RepeatedPassages
+) -> Iterator[pa.RecordBatch]:
+    """Cut as if one source had all shingles seen earlier, and report the words that would add."""
+    for batch in batches:
+        extents = batch["n_shingles"].to_numpy() + rules.shingle_words
+        firsts = np.flatnonzero(np.diff(offsets_of(extents)[:-1] // _CHUNK_WORDS, prepend=-1))
+        for low, high in pairwise([*firsts.tolist(), len(batch)]):
+            chunk, offsets = batch[low:high], offsets_of(extents[low:high])
+            is_seen = _spread(chunk["copied"], offsets)
+            per_doc, seen = unpack(chunk["seen"])
+            is_seen[offsets[owners(np.diff(per_doc))] + seen.to_numpy()] = True
+            per_doc, uncopied = unpack(chunk["uncopied"])
+            places, shingles = fields(uncopied, "place", "shingle")
+            places = offsets[owners(np.diff(per_doc))] + places
+            is_new = ~is_seen[places]
+            new = frame_sizes(shingles[is_new], places[is_new], rules.span, offsets[-1])
+            old = _count_ahead(is_seen, rules.span)
+            possible = _spread(chunk["colliding"], offsets)
+            possible &= 100 * old >= rules.percent * (old + new)
+
+            first, last = matching_shingles(possible, is_seen, rules.span)
+            is_open = covered(first, last + rules.shingle_words, offsets[-1])
+            is_open &= ~_spread(chunk["cuts"], offsets, _PASSAGE[:2])
+            frames = _gathered(possible & (_count_ahead(is_open, rules.min_words) > 0), offsets)
+            words = pack(*_by_text(np.flatnonzero(is_open), offsets))
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "words": words, "frames": frames})
 
 
 def _fingerprints(
@@ -290,8 +404,7 @@ def _fingerprints(
     halves = [KarpRabin(shingles, base).of(frames, span) for base in (BASE, SECOND_BASE)]
     buffers = [None, pa.py_buffer(np.column_stack(halves).tobytes())]
     prints = pa.Array.from_buffers(pa.binary(16), len(frames), buffers).cast(pa.binary())
-    bounds = np.searchsorted(frames, offsets)
-    starts = pa.array(frames - np.repeat(offsets[:-1], np.diff(bounds)))
+    bounds, starts = _by_text(frames, offsets)
     return pack(bounds, pa.StructArray.from_arrays([starts, prints], ["start", "print"]))
 
 

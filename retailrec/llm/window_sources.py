@@ -33,21 +33,24 @@ _FOLLOWED, _SHARED = 1, 2
 WindowFinder = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
 
-def shared_windows(texts: DataFrame, find_windows: WindowFinder) -> DataFrame:
-    """``doc_id``, ``window``, ``source`` and ``source_window`` where documents share a min-hash.
+def shared_windows(texts: DataFrame, find_windows: WindowFinder) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``window``, ``source`` and ``source_window`` for every shared ``min_hash``.
 
     ``find_windows`` turns a batch of texts into arrays with rows of min-hash, ID and window. The
-    source is the lowest ID with the min-hash, so a source's own windows name itself.
+    source is the lowest ID with the min-hash, so a source's own windows name itself. The second
+    table has the same windows without their sources, which saves a join.
     """
     shards = SHARDS_PER_TASK * task_count(texts.sparkSession)
     wrap = partial(_parcels, find_windows=find_windows, shards=shards)
     parcels = texts.mapInArrow(wrap, "shard long, entries binary").groupBy("shard")
-    schema = "min_hash long, doc_id long, window long, source long, source_window long"
+    schema = """min_hash long, doc_id long, window long, source long, source_window long,
+        followed boolean"""
     found = stage(parcels.applyInArrow(_find_sources, schema))
-    firsts = found.where(F.isnotnull("source"))
-    sources = firsts.where(F.isnotnull("min_hash")).drop("doc_id", "window")
-    followers = found.where(F.isnull("source")).drop("source", "source_window")
-    return firsts.unionByName(lookup(followers, sources, "min_hash")).drop("min_hash")
+    own = ["min_hash", "doc_id", "window"]
+    firsts = found.where(F.isnotnull("source")).drop("followed")
+    sources = found.where("followed").select("min_hash", "source", "source_window")
+    followers = lookup(found.where(F.isnull("source")).select(own), sources, "min_hash")
+    return firsts.unionByName(followers), found.select(own)
 
 
 def _grouped(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,17 +90,18 @@ def _wrapped(entries: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
 
 
 def _find_sources(parcels: pa.Table) -> pa.Table:
-    """A shard's shared windows. ``min_hash`` is filled for followers and for their sources."""
+    """A shard's shared windows. ``followed`` marks the sources that followers have to look up."""
     entries = np.frombuffer(b"".join(parcels["entries"].to_pylist()), np.int64).reshape(-1, 4)
     if parcels["shard"][0].as_py() < 0:
         columns = [*entries.T[:_FLAGS], *[pa.nulls(len(entries), pa.int64())] * 2]
+        followed = np.zeros(len(entries), bool)
     else:
         entries, starts, sizes, is_first = _grouped(entries)
         flags = np.bitwise_or.reduceat(entries[:, _FLAGS], starts) | _SHARED * (sizes > 1)
         flags, sources = np.repeat(flags, sizes), np.repeat(np.flatnonzero(is_first), sizes)
         shared = np.flatnonzero(flags & _SHARED)
         ours, theirs = entries.take(shared, axis=0).T, entries.take(sources[shared], axis=0).T
-        is_wanted = is_first[shared] & (flags[shared] & _FOLLOWED > 0)
-        keys = pa.array(ours[_MIN_HASH], mask=~is_wanted)
-        columns = [keys, ours[_DOC_ID], ours[_WINDOW], theirs[_DOC_ID], theirs[_WINDOW]]
-    return pa.table(columns, ["min_hash", "doc_id", "window", "source", "source_window"])
+        followed = is_first[shared] & (flags[shared] & _FOLLOWED > 0)
+        columns = [*ours[:_FLAGS], theirs[_DOC_ID], theirs[_WINDOW]]
+    names = ["min_hash", "doc_id", "window", "source", "source_window", "followed"]
+    return pa.table([*columns, followed], names)

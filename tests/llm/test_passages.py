@@ -5,12 +5,12 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from retailrec.llm import queries
-from retailrec.llm.arrays import mix, offsets_of
+from retailrec.llm import queries, variants
+from retailrec.llm.arrays import mix, offsets_of, runs
 from retailrec.llm.compact_windows import compact_windows, compare_frames
 from retailrec.llm.passages import remove_repeated_passages
 from retailrec.llm.tables import read_table
-from tests.llm.corpus import DOCS, are_similar, documents, prose, shingles_of, words_of
+from tests.llm.corpus import DOCS, are_similar, documents, edited, prose, shingles_of, words_of
 from tests.support import frame, tuples
 
 
@@ -99,6 +99,44 @@ def test_planted_passages_are_cut_to_the_word(cluster_like):
     assert cuts == {1: [(7, 57, 0)], 3: [(20, 141, 0)], 52: [(0, 50, 51)]}
 
 
+def near_repeats(texts):
+    """For each text, the words to cut, from every alignment with every earlier text."""
+    shingles = [list(zip(*(words[skip:] for skip in range(5)))) for words in texts]
+    frames = [[set(own[n : n + 46]) for n in range(len(own) - 45)] for own in shingles]
+    places = {}
+    for doc, own in enumerate(shingles):
+        cut = set()
+        shifts = {(d, at - n) for n, one in enumerate(own) for d, at in places.get(one, ())}
+        for other, shift in shifts:
+            theirs = dict(enumerate(frames[other], -shift))
+            similar = [are_similar(f, theirs.get(n, set())) for n, f in enumerate(frames[doc])]
+            for start, stop in zip(*runs(np.array(similar, bool)), strict=True):
+                common = [n for n in range(start, stop + 45) if own[n] in shingles[other]]
+                if common[-1] - common[0] >= 45:
+                    cut.update(range(common[0], common[-1] + 5))
+        for n, one in enumerate(own):
+            places.setdefault(one, []).append((doc, n))
+        yield cut
+
+
+@pytest.mark.parametrize("block_size", [variants.BLOCK_SIZE, 16])
+def test_variants_are_cut_whichever_earlier_holder_they_resemble(
+    cluster_like, monkeypatch, block_size
+):
+    monkeypatch.setattr(variants, "BLOCK_SIZE", block_size)
+    # Form letters, a chain of revisions and partial quotes, all made up for the test.
+    form, quoted, revisions = prose(1, 60), prose(2, 70), [prose(3, 150)]
+    letters = [[*form[:20], f"town{n % 9}", *form[21:38], f"no{n}", *form[39:]] for n in range(70)]
+    for n in range(40):
+        revisions.append(edited(revisions[-1], n, 3))
+    quotes = [quoted[n : n + 20] + prose(100 + n, 50) for n in range(0, 51, 5)]
+    texts = [*letters, *revisions, *quotes, quoted, quoted, [*quoted[:35], "also", *quoted[35:]]]
+    found = remove_repeated_passages(documents(cluster_like, map(" ".join, texts)))
+    expected = list(near_repeats(texts))
+    assert sum(map(bool, expected[:70])) == 61 and len(expected[-1]) == 71
+    assert [cut_words(row) for row in found.orderBy("doc_id").collect()] == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     long, drone = " ".join(prose(1, 100_000)), "la " * 5_000
     texts = [None, "", long, f" Start\n{long.title()}\nend ".replace("É", "é"), drone, drone]
