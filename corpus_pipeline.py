@@ -1,4 +1,4 @@
-"""From raw documents to planned training batches.
+"""From raw documents to training batches.
 
 Each stage takes what the one before it kept. All but the last return the columns of
 ``documents``. ``sf_dir`` is the folder with ``documents``, ``labels`` and ``benchmark``.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retailrec.llm.decontamination import drop_contaminated
 from retailrec.llm.lines import remove_repeated_lines
 from retailrec.llm.minhash import drop_near_duplicates
-from retailrec.llm.packing import plan_batches
+from retailrec.llm.packing import fill_batches, list_sequences
 from retailrec.llm.quality import keep_good
 from retailrec.llm.queries import quality_model
 from retailrec.llm.tables import read_table, whole_row
@@ -50,8 +50,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every document its bucket, batch and slot."""
-    return plan_batches(docs)
+    """Give every sequence of every document its bucket, batch, slot and padded token IDs."""
+    return list_sequences(fill_batches(docs))
 
 
 STAGES = [

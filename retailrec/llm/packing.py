@@ -21,15 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retailrec.llm.arrays import offsets_of, text_chunks
-from retailrec.llm.tables import ids_and_texts, one_row_per_id
+from retailrec.llm.arrays import offsets_of, pack, raw_bytes, text_chunks
+from retailrec.llm.tables import ids_and_texts, join_by_id, one_row_per_id
 from retailrec.llm.tokens import Tokenizer, read_rank_file
 from retailrec.operators.ranking import rank_all
 from retailrec.runtime import small_frame, stage
 from retailrec.settings import SEED
 
-# Counting encodes each distinct word of a chunk once, so it gains from large chunks.
-_COUNTING_BYTES = 1 << 22
+# Each distinct word of a chunk is encoded once, so large chunks pay off.
+_ENCODING_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -87,9 +87,63 @@ def plan_batches(docs: DataFrame, rules: Packing = Packing()) -> DataFrame:
         ``bucket_length``, ``padding``, ``batch_id`` (from 0, without gaps) and ``slot`` (its row
         in the batch). Every batch is full but for the last one of each bucket.
     """
-    spark = docs.sparkSession
-    count = partial(_count, rank_file=spark.sparkContext.broadcast(read_rank_file(rules.rank_file)))
+    count = partial(_count, rank_file=_rank_file(docs, rules))
     sizes = stage(one_row_per_id(ids_and_texts(docs)).mapInArrow(count, "doc_id long, size long"))
+    return _planned(sizes, rules)
+
+
+def fill_batches(
+    docs: DataFrame, plan: DataFrame | None = None, rules: Packing = Packing()
+) -> DataFrame:
+    """The batches of a plan. Without one, that of ``plan_batches`` is made from the same encoding.
+
+    Returns:
+        Per batch: ``batch_id``, and by slot ``doc_ids``, ``lengths``, ``input_ids`` and
+        ``token_starts``. The ``input_ids`` are padded on the right with the end-of-text token.
+    """
+    rank_file = _rank_file(docs, rules)
+    encode, schema = partial(_encode, rank_file=rank_file), "doc_id long, size long, ids binary"
+    tokens = one_row_per_id(ids_and_texts(docs)).mapInArrow(encode, schema)
+    if plan is None:
+        tokens = stage(tokens)
+        plan = _planned(tokens.drop("ids"), rules)
+    place = F.struct("batch_id", "bucket_length", "slot", "token_start", "n_tokens")
+    places = plan.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
+    rows = join_by_id(tokens, places).select("doc_id", "ids", F.inline("places"))
+    width = Tokenizer(rank_file.value).id_type.itemsize
+    ids = F.substring("ids", F.col("token_start") * width + 1, F.col("n_tokens") * width)
+    sequence = F.struct("slot", "doc_id", "n_tokens", "token_start", "ids")
+    batches = rows.withColumn("ids", ids).repartition("batch_id")
+    batches = batches.groupBy("batch_id", "bucket_length")
+    batches = batches.agg(F.sort_array(F.collect_list(sequence)).alias("rows"))
+    schema = """batch_id long, doc_ids array<long>, lengths array<long>,
+        input_ids array<array<int>>, token_starts array<long>"""
+    return batches.mapInArrow(partial(_pad, rank_file=rank_file), schema)
+
+
+def list_sequences(batches: DataFrame) -> DataFrame:
+    """Per row of a filled batch: the columns of ``plan_batches`` and the padded ``input_ids``."""
+    slots = F.posexplode(F.arrays_zip("doc_ids", "token_starts", "lengths", "input_ids"))
+    bucket_length = F.size("row.input_ids").cast("long")
+    return batches.select("batch_id", slots.alias("slot", "row")).select(
+        F.col("row.doc_ids").alias("doc_id"),
+        F.col("row.token_starts").alias("token_start"),
+        F.col("row.lengths").alias("n_tokens"),
+        bucket_length.alias("bucket_length"),
+        (bucket_length - F.col("row.lengths")).alias("padding"),
+        "batch_id",
+        F.col("slot").cast("long"),
+        "row.input_ids",
+    )
+
+
+def _rank_file(docs: DataFrame, rules: Packing) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(read_rank_file(rules.rank_file))
+
+
+def _planned(sizes: DataFrame, rules: Packing) -> DataFrame:
+    """The plan for documents of ``size`` tokens."""
+    spark = sizes.sparkSession
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(rules.max_length)))
     length = F.least(F.col("size") - F.col("token_start"), F.lit(rules.max_length))
     sequences = sizes.withColumn("token_start", starts).withColumn("n_tokens", length).drop("size")
@@ -110,23 +164,6 @@ def plan_batches(docs: DataFrame, rules: Packing = Packing()) -> DataFrame:
     )
 
 
-def fill_batches(docs: DataFrame, plan: DataFrame, rules: Packing = Packing()) -> DataFrame:
-    """The batches of a plan: ``batch_id``, and by slot ``doc_ids``, ``lengths`` and ``input_ids``.
-
-    The rows of ``input_ids`` are padded on the right with the end-of-text token.
-    """
-    rank_file = docs.sparkSession.sparkContext.broadcast(read_rank_file(rules.rank_file))
-    place = F.struct("batch_id", "slot", "token_start", "n_tokens", "padding")
-    places = plan.groupBy("doc_id").agg(F.collect_list(place).alias("places"))
-    placed = one_row_per_id(ids_and_texts(docs)).join(places, "doc_id")
-    schema = "batch_id long, slot long, doc_id long, n_tokens long, ids array<int>"
-    rows = placed.mapInArrow(partial(_encode, rank_file=rank_file), schema)
-    by_slot = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", "ids")))
-    batches = rows.groupBy("batch_id").agg(by_slot.alias("rows"))
-    columns = batches.select("batch_id", "rows.doc_id", "rows.n_tokens", "rows.ids")
-    return columns.toDF("batch_id", "doc_ids", "lengths", "input_ids")
-
-
 def _layout(histogram: Mapping[int, int], rules: Packing) -> Iterator[tuple[int, int, int, int]]:
     """Each length with its bucket's length, rows per batch and first batch."""
     shorter = first_batch = 0
@@ -140,21 +177,33 @@ def _layout(histogram: Mapping[int, int], rules: Packing) -> Iterator[tuple[int,
 
 def _count(batches: Iterable[pa.RecordBatch], rank_file: Broadcast) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer(rank_file.value)
-    for chunk in text_chunks(batches, _COUNTING_BYTES):
+    for chunk in text_chunks(batches, _ENCODING_BYTES):
         sizes = tokenizer.count(chunk["text"]) + 1
         yield pa.record_batch({"doc_id": chunk["doc_id"], "size": sizes})
 
 
 def _encode(batches: Iterable[pa.RecordBatch], rank_file: Broadcast) -> Iterator[pa.RecordBatch]:
     tokenizer = Tokenizer(rank_file.value)
-    numbers = dict.fromkeys(["batch_id", "slot", "doc_id", "n_tokens"], pa.int64())
-    schema = pa.schema(numbers | {"ids": pa.list_(pa.int32())})
-    for chunk in text_chunks(batches):
-        rows = []
-        for doc in chunk.to_pylist():
-            ids = [*tokenizer.encode(doc["text"] or ""), tokenizer.end_of_text]
-            for place in doc["places"]:
-                own = ids[place["token_start"] : place["token_start"] + place["n_tokens"]]
-                padded = own + [tokenizer.end_of_text] * place["padding"]
-                rows.append(place | {"doc_id": doc["doc_id"], "ids": padded})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    for chunk in text_chunks(batches, _ENCODING_BYTES):
+        ids = tokenizer.encode_all(chunk["text"])
+        sizes = np.diff(raw_bytes(ids)[0]) // tokenizer.id_type.itemsize + 1
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "size": sizes, "ids": ids})
+
+
+def _pad(batches: Iterable[pa.RecordBatch], rank_file: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Lay each batch's sequences over end-of-text tokens, the first of which ends a document."""
+    tokenizer = Tokenizer(rank_file.value)
+    for batch in (chunk[n : n + 1] for chunk in batches for n in range(len(chunk))):
+        rows, length = batch["rows"].flatten(), batch["bucket_length"][0].as_py()
+        bounds, data = raw_bytes(rows.field("ids"))
+        is_text = np.arange(length) < np.diff(bounds)[:, None] // tokenizer.id_type.itemsize
+        matrix = np.full(is_text.shape, tokenizer.end_of_text, np.int32)
+        matrix[is_text] = data.view(tokenizer.id_type)
+        by_slot = {
+            "doc_ids": rows.field("doc_id"),
+            "lengths": rows.field("n_tokens"),
+            "input_ids": pack(np.arange(len(rows) + 1) * length, matrix.ravel()),
+            "token_starts": rows.field("token_start"),
+        }
+        lists = {name: pack(offsets_of([len(rows)]), own) for name, own in by_slot.items()}
+        yield pa.record_batch({"batch_id": batch["batch_id"], **lists})

@@ -11,7 +11,7 @@ from retailrec.llm.embeddings import similar_vectors
 from retailrec.llm.language import fit_languages, identify_languages
 from retailrec.llm.lines import remove_repeated_lines
 from retailrec.llm.minhash import near_duplicates
-from retailrec.llm.packing import plan_batches
+from retailrec.llm.packing import fill_batches, list_sequences
 from retailrec.llm.passages import remove_repeated_passages
 from retailrec.llm.quality import QualityModel, fit_quality, score_quality
 from retailrec.llm.tables import ids_and_texts, read_table
@@ -78,5 +78,5 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def training_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every sequence of every document."""
-    return plan_batches(read_table(spark, sf_dir, "documents"))
+    """The bucket, batch, slot and padded token IDs of every sequence of every document."""
+    return list_sequences(fill_batches(read_table(spark, sf_dir, "documents")))

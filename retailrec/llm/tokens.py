@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer from a rank file, with a fast exact way to count tokens."""
+"""A byte-level BPE tokenizer from a rank file, with a fast exact way to count and encode."""
 
 from __future__ import annotations
 
@@ -31,6 +31,7 @@ class Tokenizer:
 
     Attributes:
         end_of_text: The first ID that the vocabulary leaves free.
+        id_type: The smallest type that holds every ID.
     """
 
     def __init__(self, rank_file: bytes) -> None:
@@ -39,8 +40,9 @@ class Tokenizer:
         self._encoding = tiktoken.Encoding(
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        self._remembered: dict[str, int] = {}
+        self._remembered: dict[str, bytes] = {}
         self.end_of_text = max(ranks.values()) + 1
+        self.id_type = np.min_scalar_type(self.end_of_text).newbyteorder("<")
 
     def encode(self, text: str) -> list[int]:
         return self._encoding.encode_ordinary(text)
@@ -49,7 +51,11 @@ class Tokenizer:
         return self._encoding.decode(ids)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens in each text, 0 for null.
+        """The number of tokens in each text, 0 for null."""
+        return np.diff(raw_bytes(self.encode_all(texts))[0]) // self.id_type.itemsize
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Each text's tokens as the bytes of an array of ``id_type``, empty for null.
 
         No token spans from a visible ASCII character to the white space after it. So the texts
         are cut at those places, and each distinct piece is encoded only once.
@@ -64,11 +70,13 @@ class Tokenizer:
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
         pieces = pieces.dictionary_encode()
         distinct, known = pieces.dictionary.to_numpy(zero_copy_only=False), self._remembered
-        sizes = np.array([known.get(piece) or self._count_new(piece) for piece in distinct], int)
-        return np.diff(offsets_of(sizes[pieces.indices.to_numpy()])[np.searchsorted(edges, bounds)])
+        ids = [known.get(piece) or self._encode_new(piece) for piece in distinct]
+        ends, data = raw_bytes(pa.array(ids, pa.large_binary()).take(pieces.indices))
+        buffers = [None, pa.py_buffer(ends[np.searchsorted(edges, bounds)]), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
 
-    def _count_new(self, piece: str) -> int:
-        size = len(self.encode(piece))
+    def _encode_new(self, piece: str) -> bytes:
+        ids = np.array(self.encode(piece), self.id_type).tobytes()
         if len(piece) <= _LONGEST_REMEMBERED and len(self._remembered) < MAX_REMEMBERED:
-            self._remembered[piece] = size
-        return size
+            self._remembered[piece] = ids
+        return ids

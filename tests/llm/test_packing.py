@@ -7,9 +7,11 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
+from retailrec.llm import queries
 from retailrec.llm.packing import Packing, fill_batches, optimal_boundaries, plan_batches
 from retailrec.llm.tokens import Tokenizer, read_rank_file
-from tests.llm.corpus import DOCS, prose
+from tests.llm.corpus import DOCS, documents, prose
 from tests.support import frame, tuples
 
 RULES = Packing(max_length=128, buckets=4, token_budget=512)
@@ -56,6 +58,18 @@ def test_batches_fit_the_budget_and_give_back_every_text(spark, cluster_like):
     assert tuples(plan_batches(elsewhere, RULES)) == tuples(plan)
 
 
+def test_the_query_and_the_pipeline_return_the_tokens_of_the_plan(spark, tmp_path):
+    texts = [None, "", "it's  é \n\n 😀 ", *(" ".join(prose(n, 40 * n)) for n in range(30))]
+    docs, tokenizer = documents(spark, texts), Tokenizer(read_rank_file())
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected, end = [], [tokenizer.end_of_text]
+    for place in plan_batches(docs).collect():
+        ids = (tokenizer.encode(texts[place.doc_id] or "") + end)[place.token_start :]
+        expected.append((*place, ids[: place.n_tokens] + end * place.padding))
+    assert tuples(queries.training_batches(spark, str(tmp_path))) == sorted(expected)
+    assert tuples(corpus_pipeline.pack(spark, docs, str(tmp_path))) == sorted(expected)
+
+
 def test_no_documents_give_no_batches(spark):
     docs = frame(spark, DOCS, [])
     assert fill_batches(docs, plan_batches(docs)).isEmpty()
