@@ -55,7 +55,7 @@ from retailrec.llm.variants import variant_cuts
 from retailrec.llm.window_sources import shared_windows
 from retailrec.llm.words import BASE, SECOND_BASE, KarpRabin, Words
 from retailrec.operators.joins import lookup
-from retailrec.runtime import releasing_shuffles, stage
+from retailrec.runtime import releasing_shuffles, stage, temporary
 from retailrec.settings import SEED
 
 _NO_SOURCE = np.iinfo(np.int64).max
@@ -117,10 +117,10 @@ def remove_repeated_passages(
     with releasing_shuffles(docs.sparkSession):
         texts = one_row_per_id(ids_and_texts(docs))
         shared, windows = shared_windows(texts, partial(_windows, rules=rules))
-        verified = _verified(_candidates(shared, rules), texts, rules)
-        cuts = verified.select("doc_id", F.inline("cuts")).union(_by_fingerprint(verified, rules))
-        cuts = _listed(cuts)
-        unsettled = _unsettled(verified, cuts, rules)
+        with temporary(_verified(_candidates(shared, rules), texts, rules)) as verified:
+            cuts = verified.select("doc_id", F.inline("cuts"))
+            cuts = _listed(cuts.union(_by_fingerprint(verified, rules)))
+            unsettled = _unsettled(verified, cuts, rules)
         if not unsettled.isEmpty():
             further = variant_cuts(unsettled, shared, windows, texts, rules)
             cuts = _listed(cuts.select("doc_id", F.inline("cuts")).union(further))
@@ -150,7 +150,7 @@ def _verified(found: DataFrame, texts: DataFrame, rules: RepeatedPassages) -> Da
 
     Only the stretch of a source that a candidate needs travels to the candidate's document. The
     shingles of frames that equal a source's are ``copied``; ``uncopied`` lists the other shingles
-    of the ``colliding`` frames.
+    of the ``colliding`` frames, and ``echoes`` those of them that a frame can hold twice.
     """
     candidates = found.select("doc_id", F.inline("candidates"))
     sources = join_by_id(texts, candidates.select(F.col("source").alias("doc_id")).distinct())
@@ -160,12 +160,12 @@ def _verified(found: DataFrame, texts: DataFrame, rules: RepeatedPassages) -> Da
     stretches = lookup(candidates, sources, "source").select(
         "doc_id", F.struct("source", "start", stretch).alias("stretch")
     )
-    stretches = stage(stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches")))
+    stretches = stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches"))
     cases = join_by_id(join_by_id(texts, found.drop("candidates")), stretches, "left")
     schema = f"""doc_id long, cuts {_ddl(_PASSAGE)}, frames array<struct<start long, print binary>>,
         n_shingles long, colliding {_ddl(_RANGE)}, copied {_ddl(_RANGE)},
-        uncopied {_ddl(_SHINGLE)}"""
-    return stage(cases.mapInArrow(partial(_verify, rules=rules), schema))
+        uncopied {_ddl(_SHINGLE)}, echoes {_ddl(_SHINGLE)}"""
+    return cases.mapInArrow(partial(_verify, rules=rules), schema)
 
 
 def _seen_earlier(rows: DataFrame, key: str) -> DataFrame:
@@ -187,7 +187,7 @@ def _unsettled(verified: DataFrame, cuts: DataFrame, rules: RepeatedPassages) ->
     """Per document, the uncut ``words`` that may yet be in a near repeat, and their ``frames``."""
     seen = _seen_earlier(verified.select("doc_id", F.inline("uncopied")), "shingle")
     seen = seen.groupBy("doc_id").agg(F.collect_list("place").alias("seen"))
-    cases = join_by_id(verified.drop("cuts", "frames"), seen, "left")
+    cases = join_by_id(verified.drop("cuts", "frames", "uncopied"), seen, "left")
     cases = join_by_id(cases.where(F.isnotnull("seen") | (F.size("copied") > 0)), cuts, "left")
     schema = f"doc_id long, words array<long>, frames {_ddl(_RANGE)}"
     found = cases.mapInArrow(partial(_open_words, rules=rules), schema)
@@ -317,8 +317,6 @@ def _verify(batches: Iterable[pa.RecordBatch], rules: RepeatedPassages) -> Itera
         copied = _in_frames(is_equal, rules.span)
         colliding = _in_frames(_spread(chunk["colliding"], offsets), rules.span)
         rest = np.flatnonzero(colliding & ~copied)
-        per_doc, within = _by_text(rest, offsets)
-        uncopied = pa.StructArray.from_arrays([within, shingles[rest].view(np.int64)], _SHINGLE)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
@@ -327,11 +325,26 @@ def _verify(batches: Iterable[pa.RecordBatch], rules: RepeatedPassages) -> Itera
                 "n_shingles": np.diff(offsets),
                 "colliding": chunk["colliding"],
                 "copied": _gathered(copied, offsets),
-                "uncopied": pack(per_doc, uncopied),
+                "uncopied": _shingles_at(rest, shingles, offsets),
+                "echoes": _shingles_at(_echoes(rest, shingles, rules.span), shingles, offsets),
             }
         )
 
 
+def _shingles_at(places: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each text, the ``place`` and the ``shingle`` at its share of some rising places."""
+    bounds, within = _by_text(places, offsets)
+    columns = [within, shingles[places].view(np.int64)]
+    return pack(bounds, pa.StructArray.from_arrays(columns, _SHINGLE))
+
+
+def _echoes(places: np.ndarray, shingles: np.ndarray, span: int) -> np.ndarray:
+    """Those of some rising places whose shingle recurs at another, less than a frame away."""
+    places = places[np.argsort(shingles[places], kind="stable")]
+    close = np.flatnonzero((np.diff(shingles[places]) == 0) & (np.diff(places) < span))
+    return np.union1d(places[close], places[close + 1])
+
+
 def _spread(
     lists: pa.ListArray, offsets: np.ndarray, names: tuple[str, ...] = _RANGE
 ) -> np.ndarray:
@@ -380,11 +393,13 @@ def _open_words(
             is_seen = _spread(chunk["copied"], offsets)
             per_doc, seen = unpack(chunk["seen"])
             is_seen[offsets[owners(np.diff(per_doc))] + seen.to_numpy()] = True
-            per_doc, uncopied = unpack(chunk["uncopied"])
-            places, shingles = fields(uncopied, "place", "shingle")
+            per_doc, echoes = unpack(chunk["echoes"])
+            places, shingles = fields(echoes, "place", "shingle")
             places = offsets[owners(np.diff(per_doc))] + places
-            is_new = ~is_seen[places]
+            is_new, is_single = ~is_seen[places], ~is_seen
+            is_single[places] = False
             new = frame_sizes(shingles[is_new], places[is_new], rules.span, offsets[-1])
+            new += _count_ahead(is_single, rules.span)
             old = _count_ahead(is_seen, rules.span)
             possible = _spread(chunk["colliding"], offsets)
             possible &= 100 * old >= rules.percent * (old + new)

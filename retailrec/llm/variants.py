@@ -34,7 +34,8 @@ from retailrec.llm.compact_windows import compare_frames, frame_sizes, matching_
 from retailrec.llm.tables import join_by_id
 from retailrec.llm.words import Words
 from retailrec.operators.joins import lookup
-from retailrec.runtime import stage, task_count
+from retailrec.operators.sieve import KeySieve
+from retailrec.runtime import stage, task_count, temporary
 
 if TYPE_CHECKING:
     from retailrec.llm.passages import RepeatedPassages
@@ -60,7 +61,12 @@ def variant_cuts(
     ``unsettled`` has a document's open ``words`` in order, and the ranges of ``frames`` that could
     cut them. ``shared`` and ``windows`` are the two tables of ``shared_windows``.
     """
-    members = _members(unsettled, shared, windows, texts, rules)
+    with temporary(_members(unsettled, shared, windows, texts, rules)) as members:
+        return _cuts_among(members, rules)
+
+
+def _cuts_among(members: DataFrame, rules: RepeatedPassages) -> DataFrame:
+    """The stored cuts from the first block of every site, and then from the other blocks."""
     is_open = F.size("words") > 0
     layout = members.groupBy("site").agg(
         F.count_distinct(F.xxhash64("offset", "shingles")).alias("count"),
@@ -68,10 +74,8 @@ def variant_cuts(
     )
     layout = layout.withColumn("blocks", F.ceil(F.col("count") / BLOCK_SIZE))
     layout = stage(layout.where(F.col("count") > 1))
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    holders = members.groupBy("site", "offset", "shingles").agg(first)
-    holders, asking = holders.select("*", "first.*").drop("first"), members.where(is_open)
-    cuts = _in_tiles(asking, holders, layout, F.lit(0), F.lit(0), rules)
+    asking = members.where(is_open)
+    cuts = _in_tiles(asking, _holders(members), layout, F.lit(0), F.lit(0), rules)
 
     layout = layout.where(F.col("blocks") > 1)
     if layout.isEmpty():
@@ -80,9 +84,17 @@ def variant_cuts(
     cut = cut.groupBy("doc_id").agg(F.collect_set("col").alias("cut"))
     left = F.coalesce(F.array_except("words", "cut"), "words")
     asking = join_by_id(asking, cut, "left").withColumn("words", left).where(is_open).drop("cut")
+    holders = _holders(KeySieve(layout, "site").caught(members))
     return cuts.union(_in_tiles(asking, holders, layout, F.lit(1), F.col("blocks") - 1, rules))
 
 
+def _holders(members: DataFrame) -> DataFrame:
+    """Of each site's equal stretches, the earliest."""
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    holders = members.groupBy("site", "offset", "shingles").agg(first)
+    return holders.select("*", "first.*").drop("first")
+
+
 def _reach(rules: RepeatedPassages) -> int:
     """Shingles compared on each side of a centre: its frames, and what a match may lose of one."""
     return rules.span + rules.span * (100 - rules.percent) // 100
@@ -122,7 +134,7 @@ def _members(
     held = stage(held.groupBy("doc_id").agg(listed))
     cases = join_by_id(join_by_id(texts, held), unsettled.drop("frames"), "left")
     schema = "site long, offset long, doc_id long, start long, shingles binary, words array<long>"
-    return stage(cases.mapInArrow(partial(_stretches, rules=rules), schema))
+    return cases.mapInArrow(partial(_stretches, rules=rules), schema)
 
 
 def _stretches(

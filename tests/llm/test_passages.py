@@ -3,8 +3,10 @@
 from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from retailrec import runtime
 from retailrec.llm import queries, variants
 from retailrec.llm.arrays import mix, offsets_of, runs
 from retailrec.llm.compact_windows import compact_windows, compare_frames
@@ -154,3 +156,17 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(frame(spark, DOCS, [])).isEmpty()
+
+
+def test_no_table_of_shingles_outlasts_the_step_that_reads_it(spark, tmp_path):
+    (tmp_path / "other.txt").write_text("stays")
+    # Form letters made up for the test.
+    form = prose(1, 60)
+    letters = [[*form[:20], f"town{n % 9}", *form[21:38], f"no{n}", *form[39:]] for n in range(30)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+        found = remove_repeated_passages(documents(spark, map(" ".join, letters)))
+    assert list(map(cut_words, found.orderBy("doc_id").collect())) == list(near_repeats(letters))
+    left = {name for file in tmp_path.glob("*/*.parquet") for name in pq.read_schema(file).names}
+    assert "cuts" in left and left.isdisjoint({"uncopied", "shingles"})
+    assert (tmp_path / "other.txt").exists()
