@@ -58,3 +58,11 @@ def test_lists_keep_large_numbers_and_fractional_scales(spark):
     found = index.Index(frame(spark, CELLS, items), None, self_search=False).search(queries)
     expected = [(1, item, value, scale) for item, _, value, scale, _ in items]
     assert tuples(found.select("query", "item", "dot", "scale")) == expected
+
+
+def test_a_vote_is_stored_once_for_a_whole_grid(spark, written):
+    rows = [(f"c{n}", article, 1) for n in range(30) for article in ("staple", f"a{n}")]
+    counts = frame(spark, schemas.INTERACTIONS, rows)
+    matrix = collaborative.customer_matrix(counts)
+    assert collaborative.recommend_for_grid(matrix, counts, [8, 9, 10], 5).count() == 30 * 3 * 5
+    assert [table.count() for table in written if "MapInArrow" in plan_of(table)] == [30 * 11]
