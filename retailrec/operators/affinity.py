@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retailrec.functions.numbers import BILLION
 from retailrec.functions.segments import GENERATIONS
+from retailrec.operators.features import purchase_counts
 from retailrec.operators.graph import connected_components
 from retailrec.operators.joins import KeyCensus, lookup, lookup_all
 from retailrec.operators.search.index import Index
@@ -22,7 +23,7 @@ PROPAGATION_STEPS = 10
 
 def article_matrix(purchases: DataFrame) -> SparseMatrix:
     """Articles as vectors with a 1 for each of their buyers."""
-    owned = stage(purchases.select("customer_id", "article_id").distinct())
+    owned = stage(purchase_counts(purchases).select("customer_id", "article_id"))
     entries = owned.withColumn("bought", F.lit(1))
     return SparseMatrix.of(entries, "article_id", "customer_id", "bought")
 

@@ -66,3 +66,25 @@ def test_a_vote_is_stored_once_for_a_whole_grid(spark, written):
     matrix = collaborative.customer_matrix(counts)
     assert collaborative.recommend_for_grid(matrix, counts, [8, 9, 10], 5).count() == 30 * 3 * 5
     assert [table.count() for table in written if "MapInArrow" in plan_of(table)] == [30 * 11]
+
+
+def baskets(spark):
+    """3,000 purchases by 500 customers, and as many by one busy account."""
+    number = F.col("id")
+    return spark.range(6_000, numPartitions=2).select(
+        F.when(number < 3_000, number % 500).otherwise(-1).alias("customer_id"),
+        (number % 3).alias("article_id"),
+        F.lit(date(2024, 1, 1)).alias("t_dat"),
+        F.lit(0.5).alias("price"),
+        F.lit(2).alias("sales_channel_id"),
+    )
+
+
+def test_purchase_counts_keep_a_customer_s_rows_together(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    counts = features.purchase_counts(baskets(session)).collect()
+    expected = [(c, a, 1_000 if c < 0 else 2) for c in range(-1, 500) for a in range(3)]
+    assert sorted(map(tuple, counts)) == expected
+    assert sum(row[0] != before[0] for before, row in zip(counts, counts[1:], strict=False)) < 700
