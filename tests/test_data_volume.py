@@ -88,3 +88,10 @@ def test_purchase_counts_keep_a_customer_s_rows_together(spark):
     expected = [(c, a, 1_000 if c < 0 else 2) for c in range(-1, 500) for a in range(3)]
     assert sorted(map(tuple, counts)) == expected
     assert sum(row[0] != before[0] for before, row in zip(counts, counts[1:], strict=False)) < 700
+
+
+def test_activity_of_ordinary_customers_takes_one_shuffle(cluster_like):
+    activity = features.customer_activity(baskets(cluster_like))
+    assert sorted(shuffled_rows(activity))[-2] < 500
+    totals = activity.select("total_purchases", "unique_articles", "avg_price", "preferred_channel")
+    assert tuples(totals) == [(6, 3, 0.5, 2)] * 500 + [(3_000, 3, 0.5, 2)]
