@@ -76,7 +76,8 @@ def infer_generations(purchases: DataFrame, steps: int = PROPAGATION_STEPS) -> D
     Buyers with a generation hold 1 for it; the others start out even. In each step an article
     takes the mean of its buyers, then each of the others takes the mean of their articles. What
     the known buyers add to an article never changes, so it is summed once, and the steps run on
-    the few pairs of customer and article that belong to the others.
+    the few pairs of customer and article that belong to the others. No step's weights are
+    broadcast, as they would all pass through the driver.
     """
     labels = GENERATIONS.labels
     weights = [f"weight_{number}" for number in range(len(labels))]
@@ -90,7 +91,7 @@ def infer_generations(purchases: DataFrame, steps: int = PROPAGATION_STEPS) -> D
     census = KeyCensus(open_pairs)
 
     def spread(values: DataFrame, source: str, target: str, means: list[Column]) -> DataFrame:
-        joined = lookup_all(open_pairs, {source: stage(values)}, census=census)
+        joined = lookup_all(open_pairs, {source: stage(values)}, census=census, broadcast=False)
         return joined.groupBy(target).agg(*means)
 
     even = dict.fromkeys(weights, F.lit(1 / len(labels)))

@@ -95,3 +95,12 @@ def test_activity_of_ordinary_customers_takes_one_shuffle(cluster_like):
     assert sorted(shuffled_rows(activity))[-2] < 500
     totals = activity.select("total_purchases", "unique_articles", "avg_price", "preferred_channel")
     assert tuples(totals) == [(6, 3, 0.5, 2)] * 500 + [(3_000, 3, 0.5, 2)]
+
+
+def test_generation_weights_are_never_broadcast(spark, written):
+    rows = [("known", "Gen Z", "a"), ("open", None, "a")]
+    purchases = frame(spark, "customer_id string, age_group string, article_id string", rows)
+    weights = affinity.infer_generations(purchases, steps=2)
+    assert ("open", "Gen Z", 0.8125) in tuples(weights)
+    steps = [table for table in written if "weight_0" in table.columns]
+    assert steps and not any("Broadcast" in plan_of(step) for step in [*steps, weights])
