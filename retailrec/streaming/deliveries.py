@@ -39,7 +39,8 @@ class CleanDeliveries(StreamingJob):
         self.deliveries = self._ledger(DELIVERIES, *DELIVERY_KEY)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        clean = Star(self.master, batch.select(DELIVERIES.schema.names)).sales()
+        delivered = batch.select(DELIVERIES.schema.names)
+        clean = Star(self.master, delivered).sales_among(delivered)
         fresh = first_arrivals(clean, self.deliveries, DELIVERY_KEY, version)
         self.deliveries.merge(fresh, version)
 

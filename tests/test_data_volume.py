@@ -104,3 +104,17 @@ def test_generation_weights_are_never_broadcast(spark, written):
     assert ("open", "Gen Z", 0.8125) in tuples(weights)
     steps = [table for table in written if "weight_0" in table.columns]
     assert steps and not any("Broadcast" in plan_of(step) for step in [*steps, weights])
+
+
+@pytest.mark.parametrize("words", [sieve.SIEVE_WORDS, 1])
+def test_cleaning_against_large_tables_leaves_sales_unshuffled(cluster_like, monkeypatch, words):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    customers = frame(cluster_like, "customer_id string", zip(["once", "twice", "twice", None]))
+    articles = frame(cluster_like, "article_id string", zip(["1", "2", "02"]))
+    buyers = ["once", "once", "twice", None, *(f"unknown{n}" for n in range(200))]
+    rows = [(buyer, article, 1.0) for buyer in buyers for article in ("01", "2", "3", None)]
+    purchases = frame(cluster_like, "customer_id string, article_id string, price double", rows)
+    sales = Star(MasterData(customers, articles), purchases).sales()
+    assert not shuffled_rows(sales)
+    units = tuples(sales.groupBy("customer_id", F.col("article_id").cast("int")).count())
+    assert units == [("once", 1, 2), ("once", 2, 4), ("twice", 1, 2), ("twice", 2, 4)]
