@@ -118,3 +118,11 @@ def test_cleaning_against_large_tables_leaves_sales_unshuffled(cluster_like, mon
     assert not shuffled_rows(sales)
     units = tuples(sales.groupBy("customer_id", F.col("article_id").cast("int")).count())
     assert units == [("once", 1, 2), ("once", 2, 4), ("twice", 1, 2), ("twice", 2, 4)]
+
+
+def test_a_long_partition_is_exported_as_several_files(spark, tmp_path):
+    rows, path = spark.range(600_000, numPartitions=1), str(tmp_path / "rows.csv")
+    csv_files.write_csv(rows, path)
+    assert max(file.read_text().count("\n") for file in Path(path).glob("*.csv")) < 300_000
+    reloaded = csv_files.read_csv(spark, path, rows.schema)
+    assert reloaded.agg(F.count("id"), F.sum("id")).first() == (600_000, sum(range(600_000)))
