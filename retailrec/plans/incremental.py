@@ -11,6 +11,7 @@ from retailrec.errors import MissingTableError, RunError
 from retailrec.functions.dates import year_month
 from retailrec.operators.features import of_active_customers, purchase_counts
 from retailrec.plans.tables import BY_MONTH, MONTH
+from retailrec.runtime import stage
 from retailrec.settings import MIN_PURCHASES
 from retailrec.sources import filesystem, schemas
 from retailrec.sources.versioned import VersionedTable
@@ -102,7 +103,8 @@ class InteractionStore:
 
     def interactions(self, min_purchases: int = MIN_PURCHASES) -> DataFrame:
         """The matrix. Everyone is stored, so a customer who becomes active brings their past."""
-        return of_active_customers(self.counts.read(), min_purchases)
+        merged = stage(self.counts.read().sortWithinPartitions("customer_id"), compression="zstd")
+        return of_active_customers(merged, min_purchases)
 
     def _count_ledger(self, version: int) -> None:
         added = purchase_counts(self.ledger.changes_since(version))

@@ -126,3 +126,11 @@ def test_a_long_partition_is_exported_as_several_files(spark, tmp_path):
     assert max(file.read_text().count("\n") for file in Path(path).glob("*.csv")) < 300_000
     reloaded = csv_files.read_csv(spark, path, rows.schema)
     assert reloaded.agg(F.count("id"), F.sum("id")).first() == (600_000, sum(range(600_000)))
+
+
+def test_rows_of_active_customers_are_not_shuffled_to_drop_the_others(cluster_like):
+    active = [(f"c{n % 50}", f"a{n}", 1) for n in range(1_000)]
+    rows = [*active, (None, "a0", 1), *((f"single{n}", "a0", 1) for n in range(20))]
+    kept = features.of_active_customers(stage(frame(cluster_like, schemas.INTERACTIONS, rows)))
+    assert 0 < sum(shuffled_rows(kept)) < 200
+    assert tuples(kept) == [*sorted(active), (None, "a0", 1)]
