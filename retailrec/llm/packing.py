@@ -105,7 +105,7 @@ def fill_batches(
     encode, schema = partial(_encode, rank_file=rank_file), "doc_id long, size long, ids binary"
     tokens = one_row_per_id(ids_and_texts(docs)).mapInArrow(encode, schema)
     if plan is None:
-        tokens = stage(tokens)
+        tokens = stage(tokens, compression="zstd")
         plan = _planned(tokens.drop("ids"), rules)
     place = F.struct("batch_id", "bucket_length", "slot", "token_start", "n_tokens")
     places = plan.groupBy("doc_id").agg(F.collect_list(place).alias("places"))

@@ -2,12 +2,15 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from uuid import uuid4
 
 import numpy as np
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
+from retailrec import runtime
 from retailrec.llm import queries
 from retailrec.llm.packing import Packing, fill_batches, optimal_boundaries, plan_batches
 from retailrec.llm.tokens import Tokenizer, read_rank_file
@@ -73,3 +76,11 @@ def test_the_query_and_the_pipeline_return_the_tokens_of_the_plan(spark, tmp_pat
 def test_no_documents_give_no_batches(spark):
     docs = frame(spark, DOCS, [])
     assert fill_batches(docs, plan_batches(docs)).isEmpty()
+
+
+def test_stored_tokens_are_entropy_coded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "scratch_folder", lambda *_: f"{tmp_path}/{uuid4().hex}")
+    fill_batches(documents(spark, [" ".join(prose(1, 500))]), rules=RULES)
+    files = [file for file in tmp_path.glob("*/*.parquet") if "ids" in pq.read_schema(file).names]
+    footers = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+    assert {footer.row_group(0).column(2).compression for footer in footers} == {"ZSTD"}
