@@ -6,17 +6,20 @@ min-hashes. Min-hashes that first occur close together form a *site*, on which t
 aligned, so that one stretch of a document serves many of its windows.
 
 Equal stretches count once, and a crowded site is split into bounded tiles. One block of its holders
-goes first, and the other blocks only get the words that it leaves open.
+goes first, and the other blocks only get the words that it leaves open. Within a tile, one count
+of shared shingles rules out most pairs before any of their frames is looked at.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ from retailrec.llm.compact_windows import compare_frames, frame_sizes, matching_
 from retailrec.llm.tables import join_by_id
 from retailrec.llm.words import Words
 from retailrec.operators.joins import lookup
+from retailrec.operators.search.tally import run_starts
 from retailrec.operators.sieve import KeySieve
 from retailrec.runtime import stage, task_count, temporary
 
@@ -45,6 +49,9 @@ BLOCK_SIZE = 512
 
 _SITE_SHINGLES = 128
 _STRETCHES_AT_A_TIME = 4_096
+_TILE_ROWS_AT_A_TIME = 512
+_PAIRS_AT_A_TIME = 1_024
+_TILE = ("site", "block", "part")
 _STRETCH = ("site", "shift", "start", "end", "first", "last")
 _CUTS = pa.schema(dict.fromkeys(["doc_id", "start_word", "end_word", "source_id"], pa.int64()))
 
@@ -181,45 +188,151 @@ def _in_tiles(
     holders = holders.withColumn("block", F.pmod(dice, "blocks"))
     holders = holders.where(F.col("block").between(first_block, last_block))
     holders = holders.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tile = ["site", "block", "part"]
     rows = asking.unionByName(holders, allowMissingColumns=True).drop("count", "blocks", "parts")
-    tiles = rows.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
+    tiles = rows.repartition(task_count(rows.sparkSession), *_TILE)
+    tiles = tiles.sortWithinPartitions(*_TILE, "doc_id", "start", "offset")
     schema = ", ".join(f"{name} long" for name in _CUTS.names)
-    return stage(tiles.applyInArrow(lambda rows: _compare_tile(rows, rules), schema).distinct())
-
-
-def _compare_tile(tile: pa.Table, rules: RepeatedPassages) -> pa.Table:
-    ids, starts = tile["doc_id"].to_numpy(), tile["start"].to_numpy()
-    words, order = tile["words"].to_pylist(), np.lexsort([starts, ids])
-    asks = np.array([words[row] is not None for row in order])
-    holders = order[~asks]
-    tokens, indents = _aligned(tile)
-    starts = starts - indents
-    sizes = frame_sizes(tokens.ravel(), np.arange(tokens.size), rules.span, tokens.size)
-    sizes = sizes.astype(np.uint16).reshape(tokens.shape)
-    kinds, codes = np.unique(tokens, return_inverse=True)
-    holds = np.zeros((len(kinds), len(holders)), bool)
-    holds[codes[holders], np.arange(len(holders))[:, None]] = tokens[holders] != 0
-    cuts = []
-    for row in order[asks]:
-        earlier = holders[: np.searchsorted(ids[holders], ids[row])]
-        is_open = np.zeros(tokens.shape[1] + rules.shingle_words, bool)
-        is_open[np.array(words[row]) - starts[row]] = True
-        common = np.ascontiguousarray(holds[codes[row], : len(earlier)].T)
-        hopes = np.stack(_widest_cuts(common, sizes[row] + sizes[earlier], rules))
-        for source, start, end in _verified_cuts(tokens, row, earlier, hopes, is_open, rules):
-            cuts.append((ids[row], starts[row] + start, starts[row] + end, ids[source]))
-    return pa.table(list(np.array(cuts, np.int64).reshape(-1, len(_CUTS)).T), _CUTS)
-
-
-def _aligned(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return stage(tiles.mapInArrow(partial(_compare_tiles, rules=rules), schema).distinct())
+
+
+def _compare_tiles(
+    batches: Iterable[pa.RecordBatch], rules: RepeatedPassages
+) -> Iterator[pa.RecordBatch]:
+    """The cuts from rows that come in the order of their tile and document."""
+    for rows, tiles in _whole_tiles(batches):
+        tokens, indents = _aligned(rows, tiles)
+        ids, starts = rows["doc_id"].to_numpy(), rows["start"].to_numpy() - indents
+        per_row, words = unpack(rows["words"])
+        asking = owners(np.diff(per_row))
+        is_open = np.zeros((len(rows), tokens.shape[1] + rules.shingle_words), bool)
+        is_open[asking, words.to_numpy() - starts[asking]] = True
+        cuts = [
+            (ids[row], starts[row] + start, starts[row] + end, ids[source])
+            for row, hopes in _hopes(tokens, tiles, ids, is_open, rules)
+            for source, start, end in _verified_cuts(tokens, row, hopes, is_open[row], rules)
+        ]
+        if cuts:
+            yield pa.record_batch(list(np.array(cuts, np.int64).T), _CUTS)
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut sorted batches into a few whole tiles at a time, with each row's tile from 0 up."""
+    rest = None
+    for batch in filter(len, batches):
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        starts = run_starts(*(rows[name].to_numpy() for name in _TILE))
+        tiles = owners(np.diff(starts, append=len(rows)))
+        cuts = starts[run_starts(starts // _TILE_ROWS_AT_A_TIME)].tolist()
+        for first, end in pairwise(cuts):
+            yield rows[first:end], tiles[first:end] - tiles[first]
+        rest, last_tiles = rows[cuts[-1] :], tiles[cuts[-1] :] - tiles[cuts[-1]]
+    if rest is not None:
+        yield rest, last_tiles
+
+
+def _aligned(rows: pa.RecordBatch, tiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A row of shingles for each stretch, padded with 0, and the column in which it begins."""
-    bounds, data = raw_bytes(tile["shingles"].combine_chunks())
-    sizes, offsets = np.diff(bounds) // 8, tile["offset"].to_numpy()
-    indents = offsets - offsets.min()
-    tokens = np.zeros((len(tile), (indents + sizes).max()), np.int64)
-    tokens[owners(sizes), ranges(indents, sizes)] = data.view(np.int64)
-    return tokens, indents
+    bounds, data = raw_bytes(rows["shingles"])
+    sizes, offsets = np.diff(bounds) // 8, rows["offset"].to_numpy()
+    indents = offsets - np.minimum.reduceat(offsets, run_starts(tiles))[tiles]
+    width = (indents + sizes).max()
+    tokens = np.zeros(len(rows) * width, np.int64)
+    tokens[ranges(np.arange(len(rows)) * width + indents, sizes)] = data.view(np.int64)
+    return tokens.reshape(-1, width), indents
+
+
+def _hopes(
+    tokens: np.ndarray,
+    tiles: np.ndarray,
+    ids: np.ndarray,
+    is_open: np.ndarray,
+    rules: RepeatedPassages,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows with the ``_widest_cuts`` of their earlier holders that cover an open word, in order."""
+    asks = is_open.any(axis=1)
+    asking, holders, holders_before = np.flatnonzero(asks), np.flatnonzero(~asks), offsets_of(~asks)
+    firsts, documents = holders_before[run_starts(tiles)][tiles], run_starts(tiles, ids)
+    earlier = np.repeat(holders_before[documents], np.diff(documents, append=len(ids))) - firsts
+    seats = np.arange(len(holders)) - firsts[holders]
+    codes, holds = _holdings(tokens, tiles, asking, holders, seats)
+    sizes = _frame_sizes(tokens, rules.span)
+
+    smallest = sizes.min(axis=1, where=sizes > 0, initial=rules.span).astype(np.int32)
+    smallest_held = smallest[holders]
+    lines, edges = np.nonzero(np.diff(is_open[asking], prepend=False, append=False))
+    gaps = np.split(edges.reshape(-1, 2), run_starts(lines[::2]))[1:]
+    close = []
+    for row, own, gap in zip(asking, codes, gaps, strict=True):
+        first, count = firsts[row], earlier[row]
+        least = smallest[row] + smallest_held[first : first + count]
+        close.append(_close_holders(holds[own, :count], gap, least, rules))
+    if not close:
+        return
+    ours = owners(np.array(list(map(len, close))))
+    theirs = firsts[asking[ours]] + np.concatenate(close)
+
+    open_before = np.pad(np.cumsum(is_open[asking], axis=1, dtype=np.uint16), [(0, 0), (1, 0)])
+    for at in range(0, len(ours), _PAIRS_AT_A_TIME):
+        ask, holder = (side[at : at + _PAIRS_AT_A_TIME] for side in (ours, theirs))
+        common = holds[codes[ask], seats[holder, None]]
+        left, right = sizes[asking[ask]], sizes[holders[holder]]
+        pair, start, end = _widest_cuts(common, (left + right) * ((left > 0) & (right > 0)), rules)
+        useful = open_before[ask[pair], end] > open_before[ask[pair], start]
+        hopes = np.stack([holders[holder[pair]], start, end])[:, useful]
+        rows = asking[ask[pair[useful]]]
+        for first, last in pairwise([*run_starts(rows), len(rows)]):
+            yield rows[first], hopes[:, first:last]
+
+
+def _close_holders(
+    common: np.ndarray, gaps: np.ndarray, least: np.ndarray, rules: RepeatedPassages
+) -> np.ndarray:
+    """The holders that share shingles on both sides of an open word, and enough for a frame.
+
+    ``common`` goes by place and holder, ``gaps`` are the ranges of open words, and ``least`` adds
+    up the smallest frames of both stretches.
+    """
+    around = np.zeros(len(least), bool)
+    for start, end in gaps.tolist():
+        before, after = common[:end], common[max(start - rules.shingle_words + 1, 0) :]
+        around |= before.any(axis=0) & after.any(axis=0)
+    seats = around.nonzero()[0]
+    shared = common.sum(axis=0, dtype=np.uint16)[seats].astype(np.int32)
+    return seats[(100 + rules.percent) * shared >= rules.percent * least[seats]]
+
+
+def _holdings(
+    tokens: np.ndarray,
+    tiles: np.ndarray,
+    asking: np.ndarray,
+    holders: np.ndarray,
+    seats: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each asking shingle, and by code, the ``seats`` of its holders in that tile.
+
+    Shingles without a holder all have the code 0.
+    """
+    within_tile, is_shingle = tokens + tiles[:, None], tokens[holders] != 0
+    asked = pa.array(within_tile[asking].ravel()).dictionary_encode()
+    held = pc.index_in(within_tile[holders][is_shingle], asked.dictionary).fill_null(-1).to_numpy()
+    seated, held = np.repeat(seats, is_shingle.sum(axis=1))[held >= 0], held[held >= 0]
+    is_held = np.bincount(held, minlength=len(asked.dictionary)) > 0
+    codes = np.cumsum(is_held) * is_held
+    holds = np.zeros((is_held.sum() + 1, seats.max(initial=0) + 1), bool)
+    holds[codes[held], seated] = True
+    return codes[asked.indices.to_numpy()].reshape(-1, tokens.shape[1]), holds
+
+
+def _frame_sizes(tokens: np.ndarray, span: int) -> np.ndarray:
+    """Each frame's distinct shingles, or 0 if it is not whole. Only repeats need counting."""
+    ordered, sizes = np.sort(tokens, axis=1), np.zeros(tokens.shape, np.uint16)
+    frames = tokens.shape[1] - span + 1
+    sizes[:, :frames][(tokens[:, :frames] != 0) & (tokens[:, span - 1 :] != 0)] = span
+    repeats = ((ordered[:, 1:] == ordered[:, :-1]) & (ordered[:, 1:] != 0)).any(axis=1)
+    own = tokens[repeats]
+    counted = frame_sizes(own.ravel(), np.arange(own.size), span, own.size).reshape(own.shape)
+    sizes[repeats] = np.minimum(sizes[repeats], counted)
+    return sizes
 
 
 def _widest_cuts(
@@ -227,12 +340,14 @@ def _widest_cuts(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Holder, start and end of ranges of words that contain every true cut.
 
-    By holder and place, ``common`` tells if it has our shingle, and ``sizes`` adds up both frames.
+    By holder and place, ``common`` tells if it has our shingle, and ``sizes`` adds up both frames,
+    or is 0 unless both are whole.
     """
     width, sums = common.shape[1], np.cumsum(common, axis=1, dtype=np.uint16)
     frames, hopeful = width - rules.span + 1, np.zeros(common.shape, bool)
     most = sums[:, rules.span - 1 :] - sums[:, :frames] + common[:, :frames]
     hopeful[:, :frames] = (100 + rules.percent) * most >= rules.percent * sizes[:, :frames]
+    hopeful &= sizes > 0
     rows = np.flatnonzero(hopeful.any(axis=1))
     first, last = matching_shingles(hopeful[rows].ravel(), common[rows].ravel(), rules.span)
     return rows[first // width], first % width, last % width + rules.shingle_words
@@ -241,7 +356,6 @@ def _widest_cuts(
 def _verified_cuts(
     tokens: np.ndarray,
     row: int,
-    holders: np.ndarray,
     hopes: np.ndarray,
     is_open: np.ndarray,
     rules: RepeatedPassages,
@@ -253,8 +367,8 @@ def _verified_cuts(
         hopes = hopes[:, open_before[hopes[2]] > open_before[hopes[1]]]
         if not hopes.size:
             return
-        tried = np.unique(hopes[0, :step])
-        hopes, step, sources = hopes[:, hopes[0] > tried[-1]], 4 * step, holders[tried]
+        sources = np.unique(hopes[0, :step])
+        hopes, step = hopes[:, hopes[0] > sources[-1]], 4 * step
         inside = (tokens[sources] != 0) & (tokens[row] != 0)
         stretch, places = np.nonzero(inside)
         ours, theirs = tokens[row, places], tokens[sources][inside]

@@ -3,6 +3,7 @@
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +11,7 @@ from retailrec import runtime
 from retailrec.llm import queries, variants
 from retailrec.llm.arrays import mix, offsets_of, runs
 from retailrec.llm.compact_windows import compact_windows, compare_frames
-from retailrec.llm.passages import remove_repeated_passages
+from retailrec.llm.passages import RepeatedPassages, remove_repeated_passages
 from retailrec.llm.tables import read_table
 from tests.llm.corpus import DOCS, are_similar, documents, edited, prose, shingles_of, words_of
 from tests.support import frame, tuples
@@ -170,3 +171,33 @@ def test_no_table_of_shingles_outlasts_the_step_that_reads_it(spark, tmp_path):
     left = {name for file in tmp_path.glob("*/*.parquet") for name in pq.read_schema(file).names}
     assert "cuts" in left and left.isdisjoint({"uncopied", "shingles"})
     assert (tmp_path / "other.txt").exists()
+
+
+def test_holders_that_share_only_a_line_are_ruled_out_before_their_frames(monkeypatch):
+    # Shingles made up for the test: all stretches share 20, and each tile's last copies its first.
+    shingles = np.random.default_rng(0).integers(1, 2**62, (3, 300, 100))
+    shingles[:, :, 40:60] = np.arange(1, 21)
+    shingles[:, -1] = shingles[:, 0]
+    place = {"block": 0, "part": 0, "start": 0, "offset": 0}
+    rows = [
+        {**place, "site": site, "doc_id": doc, "shingles": own.tobytes(), "words": words}
+        for site, tile in enumerate(shingles)
+        for doc, own in enumerate(tile)
+        for words in (None, [50])
+    ]
+    pairs, widest = [], variants._widest_cuts
+    monkeypatch.setattr(variants, "_widest_cuts", lambda *a: pairs.append(len(a[0])) or widest(*a))
+    found = variants._compare_tiles(pa.Table.from_pylist(rows).to_batches(97), RepeatedPassages())
+    cuts = [tuple(cut.values()) for batch in found for cut in batch.to_pylist()]
+    assert cuts == [(299, 0, 104, 0)] * 3
+    assert sum(pairs) == 3
+
+
+def test_every_stretch_is_cut_when_a_tile_has_thousands_of_close_pairs():
+    # Shingles made up for the test, the same in every document.
+    stretch = {"site": 0, "block": 0, "part": 0, "start": 0, "offset": 0}
+    stretch["shingles"] = np.arange(1, 101).tobytes()
+    rows = [{**stretch, "doc_id": doc, "words": own} for doc in range(120) for own in (None, [50])]
+    (found,) = variants._compare_tiles(pa.Table.from_pylist(rows).to_batches(), RepeatedPassages())
+    cuts = [tuple(cut.values()) for cut in found.to_pylist()]
+    assert cuts == [(doc, 0, 104, 0) for doc in range(1, 120)]
