@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from retailrec.functions.dates import date_literal
 from retailrec.models import logistic
 from retailrec.operators.evaluation import mark_hits
-from retailrec.operators.joins import lookup, lookup_all, union_all
+from retailrec.operators.joins import aggregate_by, lookup, lookup_all, union_all
 from retailrec.operators.ranking import top_k
 from retailrec.runtime import stage
 from retailrec.settings import LIST_LENGTH
@@ -29,13 +29,13 @@ def candidates(
 ) -> DataFrame:
     """Each target's listed and recently bought articles, with what was known by ``as_of``."""
     ago = F.datediff(date_literal(as_of), "t_dat")
-    pairs = stage(
-        recent.groupBy(PAIR).agg(
-            F.count("*").alias("own_units"),
-            F.min(ago).alias("own_recency"),
-            *(F.count_if(ago < span).alias(f"units_{span}") for span in SALES_SPANS),
-        )
-    )
+    figures = [
+        F.count("*").alias("own_units"),
+        F.min(ago).alias("own_recency"),
+        *(F.count_if(ago < span).alias(f"units_{span}") for span in SALES_SPANS),
+    ]
+    pairs = aggregate_by(recent, "customer_id", lambda rows: rows.groupBy(PAIR).agg(*figures))
+    pairs = stage(pairs, "zstd")
     articles = pairs.groupBy("article_id").agg(
         F.count("*").alias("buyers"),
         *(F.count_if(F.col(f"units_{span}") > 0).alias(f"buyers_{span}") for span in SALES_SPANS),

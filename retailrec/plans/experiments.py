@@ -92,6 +92,7 @@ def learned_reranking(
     holdouts = star.holdouts(1 + label_periods, settings.holdout_weeks)
     final, *rehearsals = (Trial(star, settings, holdout) for holdout in holdouts)
     model_path = f"{warehouse.folder}/reranking_model"
+    final.prepare_matrices_with(*rehearsals)
 
     def base_lists(trial: Trial) -> dict[str, DataFrame]:
         built = concurrently(spark, lambda: materialize(trial.collaborative()), trial.popular)

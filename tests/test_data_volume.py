@@ -10,6 +10,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from retailrec.operators import affinity, collaborative, features, sieve
 from retailrec.operators.search import index
 from retailrec.operators.star import MasterData, Star
+from retailrec.plans.loading import open_star
+from retailrec.plans.trial import Trial
 from retailrec.runtime import stage
 from retailrec.sources import csv_files, schemas
 from tests.support import frame, plan_of, tuples
@@ -134,3 +136,17 @@ def test_rows_of_active_customers_are_not_shuffled_to_drop_the_others(cluster_li
     kept = features.of_active_customers(stage(frame(cluster_like, schemas.INTERACTIONS, rows)))
     assert 0 < sum(shuffled_rows(kept)) < 200
     assert tuples(kept) == [*sorted(active), (None, "a0", 1)]
+
+
+def test_successive_splits_share_one_numbering(cluster_like, messy_shop, written):
+    def named_cells(matrix):
+        cells = matrix.with_column(matrix.with_row(matrix.cells, "row", "c"), "column", "a")
+        return tuples(cells.select("c", "a", "value", "width", "squares", "height"))
+
+    star = open_star(cluster_like, messy_shop)
+    trials = [Trial.on_whole_history(star), Trial(star)]
+    trials[0].prepare_matrices_with(trials[1])
+    later, earlier = (named_cells(trial.matrix) for trial in trials)
+    assert sum({"row", "column"} <= set(table.columns) for table in written) == 1
+    alone = collaborative.customer_matrix(stage(features.purchase_counts(trials[1].train)))
+    assert earlier == named_cells(alone) != later
