@@ -9,11 +9,14 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from retailrec.operators import affinity, collaborative, features, sieve
 from retailrec.operators.search import index
+from retailrec.operators.splitting import Holdout
 from retailrec.operators.star import MasterData, Star
+from retailrec.plans import stages, tables
 from retailrec.plans.loading import open_star
 from retailrec.plans.trial import Trial
 from retailrec.runtime import stage
 from retailrec.sources import csv_files, schemas
+from retailrec.sources.warehouse import Warehouse
 from tests.support import frame, plan_of, tuples
 
 CELLS = "id long, key long, value long, scale double, height long"
@@ -150,3 +153,12 @@ def test_successive_splits_share_one_numbering(cluster_like, messy_shop, written
     assert sum({"row", "column"} <= set(table.columns) for table in written) == 1
     alone = collaborative.customer_matrix(stage(features.purchase_counts(trials[1].train)))
     assert earlier == named_cells(alone) != later
+
+
+def test_a_split_is_written_compressed_and_without_a_shuffle(spark, tmp_path, written):
+    warehouse, holdout = Warehouse(spark, str(tmp_path)), Holdout.of([date(2024, 2, 1)])
+    stages.write_split(baskets(spark), holdout, warehouse)
+    assert written and not any("Exchange" in plan_of(table) for table in written)
+    train = spark.read.parquet(warehouse.path(tables.TRAIN))
+    assert tuples(train.groupBy("year_month").count()) == [("2024-01", 6_000)]
+    assert all(file.endswith(".zstd.parquet") for file in train.inputFiles())
