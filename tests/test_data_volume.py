@@ -162,3 +162,25 @@ def test_a_split_is_written_compressed_and_without_a_shuffle(spark, tmp_path, wr
     train = spark.read.parquet(warehouse.path(tables.TRAIN))
     assert tuples(train.groupBy("year_month").count()) == [("2024-01", 6_000)]
     assert all(file.endswith(".zstd.parquet") for file in train.inputFiles())
+
+
+def named_baskets(spark):
+    """A star of made-up purchases, in which customer ``n`` bought articles ``n`` to ``n + 2``."""
+    customers = frame(spark, "customer_id string", [(f"{n:064}",) for n in range(40)])
+    articles = frame(spark, "article_id string", [(f"{n:010}",) for n in range(42)])
+    rows = [(f"{n:064}", f"{a:010}", 1.0) for n in range(40) for a in range(n, n + 3)]
+    purchases = frame(spark, "customer_id string, article_id string, price double", rows)
+    purchases = purchases.withColumn("t_dat", F.lit(date(2024, 1, 1)))
+    return Star(MasterData(customers, articles), purchases)
+
+
+def test_a_matrix_holds_each_customer_id_once(spark, written):
+    matrix = Trial.on_whole_history(named_baskets(spark)).matrix
+    assert tuples(matrix.rows.select("row", "row_key")) == [(n + 1, f"{n:064}") for n in range(40)]
+    assert sum(row.count(f"{7:064}") for table in written for row in tuples(table)) == 1
+
+
+def test_keys_with_equal_hashes_are_not_shortened(spark, monkeypatch):
+    master = named_baskets(spark).master
+    monkeypatch.setattr(F, "xxhash64", lambda key: F.hash(key) % 8)
+    assert master.raw_customers.select(master.short_id).distinct().count() == 40
