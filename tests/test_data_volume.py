@@ -184,3 +184,16 @@ def test_keys_with_equal_hashes_are_not_shortened(spark, monkeypatch):
     master = named_baskets(spark).master
     monkeypatch.setattr(F, "xxhash64", lambda key: F.hash(key) % 8)
     assert master.raw_customers.select(master.short_id).distinct().count() == 40
+
+
+def test_few_targets_are_named_without_shuffling_ids_with_their_matches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    counts = session.range(6_000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("customer_id"),
+        (F.col("id") % 20).alias("article_id"),
+        F.lit(2).alias("interaction_count"),
+    )
+    targets = stage(counts.limit(7))
+    found = collaborative.neighbours(collaborative.customer_matrix(counts), targets, 31)
+    assert shuffled_rows(found).count(7 * 31) == 1
