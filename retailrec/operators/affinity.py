@@ -22,8 +22,8 @@ PROPAGATION_STEPS = 10
 
 
 def article_matrix(purchases: DataFrame) -> SparseMatrix:
-    """Articles as vectors with a 1 for each of their buyers."""
-    owned = stage(purchase_counts(purchases).select("customer_id", "article_id"))
+    """Articles as vectors with a 1 for each of their buyers, for whom short IDs will do."""
+    owned = stage(purchase_counts(purchases).select("customer_id", "article_id"), "zstd")
     entries = owned.withColumn("bought", F.lit(1))
     return SparseMatrix.of(entries, "article_id", "customer_id", "bought")
 

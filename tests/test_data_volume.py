@@ -14,6 +14,7 @@ from retailrec.operators.star import MasterData, Star
 from retailrec.plans import stages, tables
 from retailrec.plans.loading import open_star
 from retailrec.plans.trial import Trial
+from retailrec.queries import features as feature_queries
 from retailrec.runtime import stage
 from retailrec.sources import csv_files, schemas
 from retailrec.sources.warehouse import Warehouse
@@ -197,3 +198,10 @@ def test_few_targets_are_named_without_shuffling_ids_with_their_matches(spark):
     targets = stage(counts.limit(7))
     found = collaborative.neighbours(collaborative.customer_matrix(counts), targets, 31)
     assert shuffled_rows(found).count(7 * 31) == 1
+
+
+def test_similar_articles_need_no_customer_id(spark, monkeypatch, written):
+    monkeypatch.setattr(feature_queries, "open_star", lambda *_: named_baskets(spark))
+    found = feature_queries.similar_articles(spark, "").where("article_id = '0000000009'")
+    assert tuples(found.select("rank", "similar_id")) == [(1, "0000000008"), (2, "0000000010")]
+    assert not any(f"{7:064}" in row for table in written for row in tuples(table))
