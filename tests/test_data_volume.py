@@ -205,3 +205,9 @@ def test_similar_articles_need_no_customer_id(spark, monkeypatch, written):
     found = feature_queries.similar_articles(spark, "").where("article_id = '0000000009'")
     assert tuples(found.select("rank", "similar_id")) == [(1, "0000000008"), (2, "0000000010")]
     assert not any(f"{7:064}" in row for table in written for row in tuples(table))
+
+
+def test_article_families_need_no_customer_id(spark, corner_shop, written):
+    assert feature_queries.article_families(spark, corner_shop).count() > 0
+    keys = [dict(table.dtypes).get("customer_id") for table in written]
+    assert "bigint" in keys and "string" not in keys
