@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,13 @@ REGULARISATION = 0.1
 CONFIDENCE = 10.0
 BLOCKS = 4
 
+# The two sides of one matrix product.
 ARTICLES_PER_PAGE = 2_048
-CUSTOMERS_PER_BLOCK = 2_048
+CUSTOMERS_PER_PRODUCT = 2_048
+
+# The two sides of what a task is sent at a time, some 12 MB in all.
+PAGES_PER_VOLUME = 32
+PRODUCTS_PER_BLOCK = 16
 
 # Covers the error of single-precision products when a score is compared with its upper bound.
 BOUND_SLACK = 1.001
@@ -80,81 +86,119 @@ def recommend(
 
     A score cannot exceed the product of the two vectors' lengths. Articles are therefore paged by
     falling length. All targets see the first page, and a later page only if its longest vector
-    could still beat their ``k``-th score.
+    could still beat their ``k``-th score. The later pages travel in volumes, so that a customer is
+    sent once per volume, and an article once per block of customers.
     """
     articles, customers = concurrently(
         model.spark,
-        lambda: _in_pages(model.read(ARTICLE_FACTORS), page_length),
+        lambda: _in_volumes(model.read(ARTICLE_FACTORS), page_length),
         lambda: _in_blocks(model.read(CUSTOMER_FACTORS).join(targets, "customer_id", "left_semi")),
     )
     bought = interactions.join(customers, "customer_id", "left_semi").join(articles, "article_id")
     slots = F.collect_list("slot").alias("bought")
-    bought = stage(bought.groupBy("customer_id", "page").agg(slots))
+    bought = stage(bought.groupBy("customer_id", "volume").agg(slots), "zstd")
+
+    def scored(asks: DataFrame) -> DataFrame:
+        return _score_volumes(asks, articles, bought, k, page_length)
 
     def best(scores: DataFrame) -> DataFrame:
         return top_k(scores, ["customer_id"], [F.desc("score"), "article_id"], k)
 
-    first = stage(best(_score_pages(for_each(customers, "page", [0]), articles, bought, k)))
+    everyone = for_each(customers, "volume", [0]).withColumn("floor", F.lit(-math.inf))
+    first = stage(best(scored(everyone)))
     floors = first.where(F.col("rank") == k).select("customer_id", F.col("score").alias("floor"))
-    further = _score_pages(_promising_pages(customers, floors, articles), articles, bought, k)
+    further = scored(_promising_volumes(customers, floors, articles))
     lists = best(first.drop("rank").unionByName(further))
     return lists.select("customer_id", "rank", "article_id", "score")
 
 
-def _in_pages(articles: DataFrame, page_length: int) -> DataFrame:
+def _in_volumes(articles: DataFrame, page_length: int) -> DataFrame:
+    """Each article's ``volume`` and its ``slot`` there. Volume 0 is the first page alone."""
     measured = articles.withColumn("length", _length())
     ranked = rank_all(measured, [], [F.desc("length"), "article_id"])
-    place = F.col("rank") - 1
+    place, size = F.col("rank") - 1 - page_length, PAGES_PER_VOLUME * page_length
+    slot = F.when(place < 0, place + page_length).otherwise(place % size)
     return ranked.withColumns(
-        {"page": (place / page_length).cast("int"), "slot": (place % page_length).cast("int")}
+        {"volume": (F.floor(place / size) + 1).cast("int"), "slot": slot.cast("int")}
     )
 
 
 def _in_blocks(customers: DataFrame) -> DataFrame:
-    customers = stage(customers)
-    blocks = max(1, math.ceil(customers.count() / CUSTOMERS_PER_BLOCK))
+    customers, cores = stage(customers), customers.sparkSession.sparkContext.defaultParallelism
+    products = max(1, math.ceil(customers.count() / CUSTOMERS_PER_PRODUCT))
+    blocks = max(min(products, cores), math.ceil(products / PRODUCTS_PER_BLOCK))
     return customers.withColumn("block", F.pmod(F.hash("customer_id"), blocks))
 
 
-def _promising_pages(customers: DataFrame, floors: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each customer with every later ``page`` on which a score could reach their floor."""
-    leaders = articles.where("slot = 0 AND page > 0")
-    ceilings = leaders.agg(F.collect_list(F.struct("page", "length"))).scalar()
+def _promising_volumes(customers: DataFrame, floors: DataFrame, articles: DataFrame) -> DataFrame:
+    """Each customer with every later ``volume`` in which a score could reach their floor."""
+    leaders = articles.where("slot = 0 AND volume > 0")
+    ceilings = leaders.agg(F.collect_list(F.struct("volume", "length"))).scalar()
     hopeful = customers.join(floors, "customer_id", "left").fillna(-math.inf, ["floor"])
     hopeful = hopeful.withColumns({"reach": _length() * BOUND_SLACK, "ceilings": ceilings})
-    pages = F.filter("ceilings", lambda page: page.length * F.col("reach") >= F.col("floor"))
-    return hopeful.withColumn("page", F.explode(pages["page"]))
+    volumes = F.filter("ceilings", lambda first: first.length * F.col("reach") >= F.col("floor"))
+    return hopeful.withColumn("volume", F.explode(volumes["volume"]))
 
 
 def _length() -> Column:
     return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
 
 
-def _score_pages(asks: DataFrame, articles: DataFrame, bought: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best unbought articles on each page asked for, by one matrix product per block."""
-
-    def multiply(customers: pa.Table, page: pa.Table) -> pa.Table:
-        page = page.sort_by("slot")
+def _score_volumes(
+    asks: DataFrame, articles: DataFrame, bought: DataFrame, k: int, page_length: int
+) -> DataFrame:
+    """Of the ``k`` best unbought articles in each volume asked for, those that reach the floor."""
+
+    def leaf_through(
+        tastes: np.ndarray,
+        traits: np.ndarray,
+        floors: np.ndarray,
+        own: pa.ListArray,
+        id_order: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Some customers' best scores and their slots. Each page raises the floors for the next."""
+        reach = np.linalg.norm(tastes.astype(np.float64), axis=1) * BOUND_SLACK
+        buyers, owned = own.value_parent_indices().to_numpy(), own.flatten().to_numpy()
+        best, slots = np.full((len(tastes), k), -np.inf), np.zeros((len(tastes), k), np.int64)
+        for first in range(0, len(traits), page_length):
+            page = traits[first : first + page_length]
+            ceilings = reach * np.linalg.norm(page[0].astype(np.float64))
+            is_hopeful = ceilings >= np.maximum(floors, best[:, -1])
+            rows = np.flatnonzero(is_hopeful)
+            if not len(rows):
+                break
+            scores = tastes[rows] @ page.T
+            here = is_hopeful[buyers] & (owned >= first) & (owned < first + page_length)
+            scores[np.searchsorted(rows, buyers[here]), owned[here] - first] = -np.inf
+            top = np.argpartition(-scores, min(k, len(page)) - 1, axis=1)[:, :k]
+            scores = np.hstack([best[rows], np.take_along_axis(scores, top, 1)])
+            places = np.hstack([slots[rows], top + first])
+            order = np.lexsort([id_order[places], -scores])[:, :k]
+            best[rows], slots[rows] = (np.take_along_axis(a, order, 1) for a in (scores, places))
+        return best, slots
+
+    def multiply(customers: pa.Table, volume: pa.Table) -> pa.Table:
+        volume = volume.sort_by("slot")
         left, right = (
             side["factors"].combine_chunks().flatten().to_numpy().reshape(side.num_rows, -1)
-            for side in (customers, page)
+            for side in (customers, volume)
         )
-        scores = left @ right.T
-        own = customers["bought"].combine_chunks()
-        scores[own.value_parent_indices().to_numpy(), own.flatten().to_numpy()] = -np.inf
-        kept = min(k, page.num_rows)
-        slots = np.argpartition(-scores, kept - 1, axis=1)[:, :kept].ravel()
-        owners = np.repeat(np.arange(customers.num_rows), kept)
-        best = scores[owners, slots].astype(np.float64)
-        columns = [customers["customer_id"].take(owners), page["article_id"].take(slots), best]
-        return pa.table(columns, ["customer_id", "article_id", "score"]).filter(np.isfinite(best))
-
-    tile, tasks = ["block", "page"], task_count(asks.sparkSession)
-    customers = asks.join(bought, ["customer_id", "page"], "left")
-    customers = customers.select(*tile, "customer_id", "factors", "bought")
+        floors, own = customers["floor"].to_numpy(), customers["bought"].combine_chunks()
+        id_order, step = pc.rank(volume["article_id"]).to_numpy(), CUSTOMERS_PER_PRODUCT
+        groups = np.split(np.arange(len(left)), range(step, len(left), step))
+        found = (leaf_through(left[g], right, floors[g], own.take(g), id_order) for g in groups)
+        best, slots = map(np.vstack, zip(*found, strict=True))
+        kept = np.isfinite(best) & (best >= floors[:, None])
+        owners = customers["customer_id"].take(np.nonzero(kept)[0])
+        columns = [owners, volume["article_id"].take(slots[kept]), best[kept]]
+        return pa.table(columns, ["customer_id", "article_id", "score"])
+
+    tile, tasks = ["block", "volume"], task_count(asks.sparkSession)
+    customers = asks.join(bought, ["customer_id", "volume"], "left")
+    customers = customers.select(*tile, "customer_id", "factors", "floor", "bought")
     customers = customers.repartition(tasks, *tile)
     # The aliases make these columns distinct from the customers', as a cogroup requires.
-    pages = articles.join(asks.select(*(F.col(c).alias(c) for c in tile)).distinct(), "page")
-    pages = pages.select(*tile, "slot", "article_id", "factors").repartition(tasks, *tile)
-    tiles = customers.groupBy(tile).cogroup(pages.groupBy(tile))
+    volumes = articles.join(asks.select(*(F.col(c).alias(c) for c in tile)).distinct(), "volume")
+    volumes = volumes.select(*tile, "slot", "article_id", "factors").repartition(tasks, *tile)
+    tiles = customers.groupBy(tile).cogroup(volumes.groupBy(tile))
     return tiles.applyInArrow(multiply, "customer_id string, article_id string, score double")

@@ -3,10 +3,12 @@
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from retailrec.models import factors
 from retailrec.operators import affinity, collaborative, features, sieve
 from retailrec.operators.search import index
 from retailrec.operators.splitting import Holdout
@@ -211,3 +213,19 @@ def test_article_families_need_no_customer_id(spark, corner_shop, written):
     assert feature_queries.article_families(spark, corner_shop).count() > 0
     keys = [dict(table.dtypes).get("customer_id") for table in written]
     assert "bigint" in keys and "string" not in keys
+
+
+def test_a_customer_is_not_sent_once_for_every_page_of_articles(spark, tmp_path):
+    # Made-up vectors of equal length, so that no page can be ruled out.
+    numbers, model = np.random.default_rng(0), Warehouse(spark, str(tmp_path))
+    tastes, traits = numbers.normal(size=(100, 4)), numbers.normal(size=(300, 4))
+    traits /= np.linalg.norm(traits, axis=1, keepdims=True)
+    for table, vectors in ((factors.CUSTOMER_FACTORS, tastes), (factors.ARTICLE_FACTORS, traits)):
+        rows = [(f"{n:03}", vector) for n, vector in enumerate(vectors.tolist())]
+        model.write(table, frame(spark, table.schema, rows))
+    order = np.argsort(-tastes @ traits.T)[:, :3]
+    ranked = [(f"{c:03}", rank, f"{a:03}") for (c, rank), a in np.ndenumerate(order)]
+    bought = frame(spark, schemas.INTERACTIONS, [(c, a, 1) for c, rank, a in ranked if rank == 0])
+    found = factors.recommend(model, bought, bought, 2, page_length=4).drop("score")
+    assert max(shuffled_rows(found)) <= 100 * 10
+    assert tuples(found) == [row for row in ranked if row[1] > 0]
