@@ -13,7 +13,7 @@ from retailrec.operators import affinity, collaborative, features, sieve
 from retailrec.operators.search import index
 from retailrec.operators.splitting import Holdout
 from retailrec.operators.star import MasterData, Star
-from retailrec.plans import stages, tables
+from retailrec.plans import profiles, stages, tables
 from retailrec.plans.loading import open_star
 from retailrec.plans.trial import Trial
 from retailrec.queries import features as feature_queries
@@ -33,8 +33,8 @@ def written(monkeypatch):
     return frames
 
 
-def shuffled_rows(result):
-    """Compute a frame; gives the rows that went through each of its shuffles."""
+def shuffled_rows(result, *columns):
+    """Compute a frame; gives the rows that went through each of its shuffles with these columns."""
     result.collect()
     counts, nodes = [], [result._jdf.queryExecution().executedPlan()]
     while nodes:
@@ -43,7 +43,7 @@ def shuffled_rows(result):
             nodes.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
-        elif node.nodeName() == "Exchange":
+        elif node.nodeName() == "Exchange" and set(columns) <= set(node.schema().fieldNames()):
             counts.append(node.metrics().apply("shuffleRecordsWritten").value())
         nodes += [node.children().apply(n) for n in range(node.children().size())]
     return counts
@@ -229,3 +229,12 @@ def test_a_customer_is_not_sent_once_for_every_page_of_articles(spark, tmp_path)
     found = factors.recommend(model, bought, bought, 2, page_length=4).drop("score")
     assert max(shuffled_rows(found)) <= 100 * 10
     assert tuples(found) == [row for row in ranked if row[1] > 0]
+
+
+def test_interactions_are_not_shuffled_with_their_customer_id(cluster_like, corner_shop, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path))
+    profiles.publish_profiles(Trial(open_star(cluster_like, corner_shop)), warehouse)
+    table, interactions = profiles.modelling_table(warehouse), warehouse.read(tables.INTERACTIONS)
+    assert shuffled_rows(table, "interaction_count")
+    assert not shuffled_rows(table, "interaction_count", "customer_id")
+    assert tuples(table.select(interactions.columns)) == tuples(interactions)
