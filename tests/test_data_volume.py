@@ -238,3 +238,14 @@ def test_interactions_are_not_shuffled_with_their_customer_id(cluster_like, corn
     assert shuffled_rows(table, "interaction_count")
     assert not shuffled_rows(table, "interaction_count", "customer_id")
     assert tuples(table.select(interactions.columns)) == tuples(interactions)
+
+
+def test_only_doubtful_purchases_are_enriched_with_their_id_in_tow(cluster_like):
+    known = named_baskets(cluster_like)
+    strangers = known.purchases.where("article_id = '0000000000'")
+    for name in (None, "unknown"):
+        stranger = strangers.withColumn("customer_id", F.lit(name).cast("string"))
+        known = Star(known.master, known.purchases.union(stranger))
+    enriched = known.enriched()
+    assert max(shuffled_rows(enriched, "customer_id", "price")) == 2
+    assert tuples(enriched) == tuples(known.purchases)
