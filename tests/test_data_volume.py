@@ -1,5 +1,6 @@
 """Large steps shuffle, store and broadcast no more than they need, with the same results."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -249,3 +250,9 @@ def test_only_doubtful_purchases_are_enriched_with_their_id_in_tow(cluster_like)
     enriched = known.enriched()
     assert max(shuffled_rows(enriched, "customer_id", "price")) == 2
     assert tuples(enriched) == tuples(known.purchases)
+
+
+def test_the_feature_store_shuffles_train_once(cluster_like, corner_shop, written):
+    feature_queries.feature_store_build(cluster_like, corner_shop)
+    by_customer = r"Exchange hashpartitioning\(customer_id#\d+, \d+\), REPARTITION_BY_COL"
+    assert sum(bool(re.search(by_customer, plan_of(table))) for table in written) == 1
