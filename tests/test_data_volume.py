@@ -18,6 +18,7 @@ from retailrec.plans import profiles, stages, tables
 from retailrec.plans.loading import open_star
 from retailrec.plans.trial import Trial
 from retailrec.queries import features as feature_queries
+from retailrec.queries import recommendations
 from retailrec.runtime import stage
 from retailrec.sources import csv_files, schemas
 from retailrec.sources.warehouse import Warehouse
@@ -256,3 +257,9 @@ def test_the_feature_store_shuffles_train_once(cluster_like, corner_shop, writte
     feature_queries.feature_store_build(cluster_like, corner_shop)
     by_customer = r"Exchange hashpartitioning\(customer_id#\d+, \d+\), REPARTITION_BY_COL"
     assert sum(bool(re.search(by_customer, plan_of(table))) for table in written) == 1
+
+
+def test_campaign_offers_are_ranked_without_a_shuffle(spark, corner_shop):
+    lists = recommendations.campaign_aware_recommendations(spark, corner_shop)
+    assert shuffled_rows(lists, "customer_id")
+    assert not shuffled_rows(lists, "customer_id", "article_id")
