@@ -263,3 +263,10 @@ def test_campaign_offers_are_ranked_without_a_shuffle(spark, corner_shop):
     lists = recommendations.campaign_aware_recommendations(spark, corner_shop)
     assert shuffled_rows(lists, "customer_id")
     assert not shuffled_rows(lists, "customer_id", "article_id")
+
+
+def test_likings_are_not_shuffled_with_their_customer_id(cluster_like, corner_shop):
+    lists = Trial(open_star(cluster_like, corner_shop)).campaign_aware()
+    assert shuffled_rows(lists, "liking")
+    assert not shuffled_rows(lists, "liking", "customer_id", "article_id")
+    assert shuffled_rows(lists, "liking", "buyer")
