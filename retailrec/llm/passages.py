@@ -64,6 +64,7 @@ _PASSAGE = ("start_word", "end_word", "source_id")
 _RANGE = ("start", "end")
 _SHINGLE = ("place", "shingle")
 _CHUNK_WORDS = 1 << 17
+_CHUNK_FRAMES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -225,39 +226,48 @@ def _windows(chunk: pa.RecordBatch, rules: RepeatedPassages) -> Iterator[np.ndar
 def _join_intervals(
     batches: Iterable[pa.RecordBatch], rules: RepeatedPassages
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        offsets, collisions = unpack(batch["collisions"])
-        ours, sources, theirs = fields(collisions, "window", "source", "source_window")
-        ours, theirs = ours.view(WINDOW), theirs.view(WINDOW)
-        candidates, shared, colliding = [], [], []
-        for doc_id, bounds in zip(batch["doc_id"].to_pylist(), pairwise(offsets), strict=True):
-            own = slice(*bounds)
-            enough, counts = _count_collisions(ours[own], sources[own], rules)
-            chosen = np.flatnonzero(enough & (sources[own] != doc_id)) + own.start
-            aligned = _alignments(ours[chosen], sources[chosen], theirs[chosen], rules.span)
-            candidates.append(aligned)
-            shared.append(list(zip(*runs(counts == rules.hashes), strict=True)))
-            colliding.append(list(zip(*runs(counts >= rules.min_collisions), strict=True)))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "candidates": _records(candidates, _CANDIDATE),
-                "shared": _records(shared, _RANGE),
-                "colliding": _records(colliding, _RANGE),
-            }
-        )
+    for batch in filter(len, batches):
+        per_doc, collisions = unpack(batch["collisions"])
+        centres = fields(collisions, "window")[0].view(WINDOW)["centre"]
+        extents = np.maximum.reduceat(centres, per_doc[:-1]) + 1
+        firsts = np.flatnonzero(np.diff(offsets_of(extents)[:-1] // _CHUNK_FRAMES, prepend=-1))
+        for low, high in pairwise([*firsts.tolist(), len(batch)]):
+            yield _joined(batch[low:high], offsets_of(extents[low:high]), rules)
+
+
+def _joined(chunk: pa.RecordBatch, offsets: np.ndarray, rules: RepeatedPassages) -> pa.RecordBatch:
+    """The rows of ``_candidates`` for documents whose frames are counted from ``offsets`` on."""
+    per_doc, collisions = unpack(chunk["collisions"])
+    ours, sources, theirs = fields(collisions, "window", "source", "source_window")
+    ours, theirs, docs = ours.view(WINDOW), theirs.view(WINDOW), owners(np.diff(per_doc))
+    enough, counts = _count_collisions(docs, ours, sources, offsets, rules)
+    chosen = np.flatnonzero(enough & (sources != chunk["doc_id"].to_numpy()[docs]))
+    doc, *aligned = _alignments(*(own[chosen] for own in (docs, ours, sources, theirs)), rules.span)
+    bounds = np.searchsorted(doc, np.arange(len(offsets)))
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"],
+            "candidates": pack(bounds, pa.StructArray.from_arrays(aligned, _CANDIDATE)),
+            "shared": _gathered(counts == rules.hashes, offsets),
+            "colliding": _gathered(counts >= rules.min_collisions, offsets),
+        }
+    )
 
 
 def _count_collisions(
-    windows: np.ndarray, sources: np.ndarray, rules: RepeatedPassages
+    docs: np.ndarray,
+    windows: np.ndarray,
+    sources: np.ndarray,
+    offsets: np.ndarray,
+    rules: RepeatedPassages,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which of a document's shared windows hold a candidate, and each frame's shared hashes.
+    """Which of the documents' shared windows hold a candidate, and each frame's shared hashes.
 
     A source can only collide with a frame in windows whose own source is not later than it.
     """
     sizes = windows["far"].astype(np.int64) - windows["near"] + 1
-    frames = ranges(windows["centre"] - windows["far"], sizes)
-    by_frame = np.full((frames.max() + 1, rules.hashes), _NO_SOURCE)
+    frames = ranges(offsets[docs] + windows["centre"] - windows["far"], sizes)
+    by_frame = np.full((offsets[-1], rules.hashes), _NO_SOURCE)
     by_frame[frames, np.repeat(windows["function"], sizes)] = np.repeat(sources, sizes)
     by_frame.sort(axis=1)
     enough_from = by_frame[frames, rules.min_collisions - 1]
@@ -266,22 +276,22 @@ def _count_collisions(
 
 
 def _alignments(
-    ours: np.ndarray, sources: np.ndarray, theirs: np.ndarray, span: int
-) -> list[tuple[int, ...]]:
+    docs: np.ndarray, ours: np.ndarray, sources: np.ndarray, theirs: np.ndarray, span: int
+) -> list[np.ndarray]:
     """Intersect colliding windows, centre on centre, and unite those that continue each other."""
     first = (ours["centre"] - np.minimum(ours["far"], theirs["far"])).astype(np.int64)
     last = ours["centre"] - np.maximum(ours["near"], theirs["near"])
     shift = theirs["centre"] - ours["centre"]
-    rows = np.column_stack([sources, shift, first, last + span])[first <= last]
+    rows = np.column_stack([docs, sources, shift, first, last + span])[first <= last]
     if not len(rows):
-        return []
-    source, shift, start, end = rows[np.lexsort(rows.T[::-1])].T
+        return list(rows.T)
+    doc, source, shift, start, end = rows[np.lexsort(rows.T[::-1])].T
     # Lifting each diagonal above the one before lets one running maximum serve them all.
-    lift = offsets_of((source[1:] != source[:-1]) | (shift[1:] != shift[:-1])) << 32
+    lift = offsets_of(np.diff([doc, source, shift]).any(axis=0)) << 32
     reach = np.maximum.accumulate(end + lift)
     heads = np.flatnonzero(np.append(True, (start + lift)[1:] > reach[:-1]))
     lengths = np.maximum.reduceat(end, heads) - start[heads]
-    return list(zip(source[heads], start[heads], (start + shift)[heads], lengths, strict=True))
+    return [doc[heads], source[heads], start[heads], (start + shift)[heads], lengths]
 
 
 def _shingles(

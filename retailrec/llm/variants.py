@@ -7,7 +7,8 @@ aligned, so that one stretch of a document serves many of its windows.
 
 Equal stretches count once, and a crowded site is split into bounded tiles. One block of its holders
 goes first, and the other blocks only get the words that it leaves open. Within a tile, one count
-of shared shingles rules out most pairs before any of their frames is looked at.
+of shared shingles rules out most pairs before any of their frames is looked at. Before a pair is
+verified, its frames are counted again without repeats, which make a repetitive text look close.
 """
 
 from __future__ import annotations
@@ -274,9 +275,15 @@ def _hopes(
     open_before = np.pad(np.cumsum(is_open[asking], axis=1, dtype=np.uint16), [(0, 0), (1, 0)])
     for at in range(0, len(ours), _PAIRS_AT_A_TIME):
         ask, holder = (side[at : at + _PAIRS_AT_A_TIME] for side in (ours, theirs))
-        common = holds[codes[ask], seats[holder, None]]
+        by_row = pairwise([*run_starts(ask).tolist(), len(ask)])
+        common = np.vstack([holds[codes[ask[a]]].T[seats[holder[a:b]]] for a, b in by_row])
         left, right = sizes[asking[ask]], sizes[holders[holder]]
-        pair, start, end = _widest_cuts(common, (left + right) * ((left > 0) & (right > 0)), rules)
+        both = (left + right) * ((left > 0) & (right > 0))
+        pair, start, end = _widest_cuts(common, both, rules)
+        kept = np.unique(pair[open_before[ask[pair], end] > open_before[ask[pair], start]])
+        distinct = _distinct_common(tokens[asking[ask[kept]]], common[kept], rules.span)
+        pair, start, end = _cuts_if_shared(distinct, common[kept], both[kept], rules)
+        pair = kept[pair]
         useful = open_before[ask[pair], end] > open_before[ask[pair], start]
         hopes = np.stack([holders[holder[pair]], start, end])[:, useful]
         rows = asking[ask[pair[useful]]]
@@ -343,11 +350,23 @@ def _widest_cuts(
     By holder and place, ``common`` tells if it has our shingle, and ``sizes`` adds up both frames,
     or is 0 unless both are whole.
     """
-    width, sums = common.shape[1], np.cumsum(common, axis=1, dtype=np.uint16)
-    frames, hopeful = width - rules.span + 1, np.zeros(common.shape, bool)
-    most = sums[:, rules.span - 1 :] - sums[:, :frames] + common[:, :frames]
-    hopeful[:, :frames] = (100 + rules.percent) * most >= rules.percent * sizes[:, :frames]
-    hopeful &= sizes > 0
+    frames, sums = common.shape[1] - rules.span + 1, np.cumsum(common, axis=1, dtype=np.uint16)
+    sums[:, :frames] = sums[:, rules.span - 1 :] - sums[:, :frames] + common[:, :frames]
+    return _cuts_if_shared(sums, common, sizes, rules)
+
+
+def _distinct_common(ours: np.ndarray, common: np.ndarray, span: int) -> np.ndarray:
+    """By holder and place, how many distinct shingles of our frame the holder has."""
+    places = np.flatnonzero(common)
+    return frame_sizes(ours.ravel()[places], places, span, ours.size).reshape(ours.shape)
+
+
+def _cuts_if_shared(
+    most: np.ndarray, common: np.ndarray, sizes: np.ndarray, rules: RepeatedPassages
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Holder, start and end of the cuts if all frames shared the ``most`` that they can."""
+    width = common.shape[1]
+    hopeful = ((100 + rules.percent) * most >= rules.percent * sizes) & (sizes > 0)
     rows = np.flatnonzero(hopeful.any(axis=1))
     first, last = matching_shingles(hopeful[rows].ravel(), common[rows].ravel(), rules.span)
     return rows[first // width], first % width, last % width + rules.shingle_words

@@ -201,3 +201,21 @@ def test_every_stretch_is_cut_when_a_tile_has_thousands_of_close_pairs():
     (found,) = variants._compare_tiles(pa.Table.from_pylist(rows).to_batches(), RepeatedPassages())
     cuts = [tuple(cut.values()) for cut in found.to_pylist()]
     assert cuts == [(doc, 0, 104, 0) for doc in range(1, 120)]
+
+
+def test_a_line_that_recurs_within_a_frame_counts_once_towards_verifying(monkeypatch):
+    # Shingles made up for the test: a line of 20 recurs between 5 others, and the last is a copy.
+    shingles = np.random.default_rng(0).integers(1, 2**62, (50, 5, 25))
+    shingles[:, :, :20] = np.arange(1, 21)
+    shingles[-1] = shingles[30]
+    place = {"site": 0, "block": 0, "part": 0, "start": 0, "offset": 0}
+    rows = [
+        {**place, "doc_id": doc, "shingles": own.tobytes(), "words": words}
+        for doc, own in enumerate(shingles)
+        for words in (None, [50])
+    ]
+    seen, compare = [], variants.compare_frames
+    monkeypatch.setattr(variants, "compare_frames", lambda *a: seen.extend(a[2]) or compare(*a))
+    (found,) = variants._compare_tiles(pa.Table.from_pylist(rows).to_batches(), RepeatedPassages())
+    assert [tuple(cut.values()) for cut in found.to_pylist()] == [(49, 0, 129, 30)]
+    assert len(seen) == 1
