@@ -270,3 +270,19 @@ def test_likings_are_not_shuffled_with_their_customer_id(cluster_like, corner_sh
     assert shuffled_rows(lists, "liking")
     assert not shuffled_rows(lists, "liking", "customer_id", "article_id")
     assert shuffled_rows(lists, "liking", "buyer")
+
+
+def one_in_twenty_buys_a_staple(spark):
+    """The matrix of 2,000 customers with 5 articles each, of whom 100 also buy a staple."""
+    rows = [(f"c{n}", f"a{n + step}", 1) for n in range(2_000) for step in range(5)]
+    rows += [(f"c{n}", "staple", 1) for n in range(0, 2_000, 20)]
+    return collaborative.customer_matrix(frame(spark, schemas.INTERACTIONS, rows))
+
+
+def test_only_cells_of_targets_and_of_staple_buyers_are_shuffled(cluster_like, written):
+    matrix = one_in_twenty_buys_a_staple(cluster_like)
+    written.clear()
+    customers = index.Index(matrix.row_vectors(), 2, crowd_size=50)
+    own = matrix.row_vectors(frame(cluster_like, "customer_id string", [("c41",)]))
+    assert max(rows for table in written for rows in shuffled_rows(table, "value")) < 1_000
+    assert tuples(customers.search(own).select("billionths")) == [(730296743,), (800000000,)]
