@@ -286,3 +286,10 @@ def test_only_cells_of_targets_and_of_staple_buyers_are_shuffled(cluster_like, w
     own = matrix.row_vectors(frame(cluster_like, "customer_id string", [("c41",)]))
     assert max(rows for table in written for rows in shuffled_rows(table, "value")) < 1_000
     assert tuples(customers.search(own).select("billionths")) == [(730296743,), (800000000,)]
+
+
+def test_recommendations_are_named_from_their_targets_alone(cluster_like):
+    targets = frame(cluster_like, "customer_id string", [("c45",)])
+    found = collaborative.recommend(one_in_twenty_buys_a_staple(cluster_like), targets, 2)
+    assert shuffled_rows(found, "customer_id") == [1]
+    assert tuples(found) == [("c45", 1, "a44", 0.8), ("c45", 2, "a50", 0.8)]
