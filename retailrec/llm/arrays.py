@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -71,6 +72,13 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
+def pack_bytes(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """A binary column from its offsets, which count the numbers or the rows of ``values``."""
+    width = values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(offsets * width), pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive groups of whole texts with about ``size`` bytes. A text counts 128 at least."""
     weights = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 128)

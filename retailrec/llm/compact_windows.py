@@ -32,18 +32,20 @@ def compact_windows(
     hashes are ordered by their scrambled places, which keeps the tree of a repetitive text flat.
     """
     sizes = np.diff(offsets)
-    tie_breaks = ranges(0, sizes).view(np.uint64) * _SCRAMBLE & _LOW_HALF
-    ranks = np.append(hashes & ~_LOW_HALF | tie_breaks, np.uint64(0))
-    text, bounds = np.arange(len(sizes)), np.column_stack([offsets[:-1], offsets[1:]])
-    nodes = [np.empty((4, 0), np.int64)]
-    while (wide := bounds[:, 1] - bounds[:, 0] >= span).any():
-        text, bounds = text[wide], bounds[wide]
-        lowest = np.minimum.reduceat(ranks[: bounds[-1, 1] + 1], bounds.ravel())[::2]
-        centre = offsets[text] + (lowest * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
-        nodes.append(np.stack([text, bounds[:, 0], centre, bounds[:, 1]]))
-        bounds = np.column_stack([bounds[:, 0], centre, centre + 1, bounds[:, 1]]).reshape(-1, 2)
-        text = np.repeat(text, 2)
-    text, start, centre, end = np.hstack(nodes)
+    ranks = np.append(hashes, np.uint64(0))
+    ranks &= ~_LOW_HALF
+    ranks[:-1] |= ranges(0, sizes).astype(np.uint32) * np.uint32(_SCRAMBLE)
+    # A node is a row of text, start and end. Each has two children, either side of its centre.
+    level = np.column_stack([np.arange(len(sizes)), offsets[:-1], offsets[1:]])
+    nodes, centres = [level[:0]], [offsets[:0]]
+    while len(level := level.compress(level[:, 2] - level[:, 1] >= span, axis=0)):
+        lowest = np.minimum.reduceat(ranks[: level[-1, 2] + 1], level[:, 1:].ravel())[::2]
+        centre = offsets[level[:, 0]] + (lowest * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
+        nodes.append(level)
+        centres.append(centre)
+        level = level.repeat(2, axis=0)
+        level[::2, 2], level[1::2, 1] = centre, centre + 1
+    (text, start, end), centre = np.concatenate(nodes).T, np.concatenate(centres)
     windows = np.zeros(len(text), WINDOW)
     windows["centre"] = centre - offsets[text]
     windows["far"] = np.minimum(centre - start, span - 1)

@@ -36,6 +36,7 @@ from retailrec.llm.arrays import (
     offsets_of,
     owners,
     pack,
+    pack_bytes,
     ranges,
     raw_bytes,
     runs,
@@ -50,11 +51,14 @@ from retailrec.llm.compact_windows import (
     frame_sizes,
     matching_shingles,
 )
+from retailrec.llm.parcels import by_document, in_shards, unwrapped
+from retailrec.llm.recurring_keys import recurring_keys
 from retailrec.llm.tables import ids_and_texts, join_by_id, one_row_per_id
 from retailrec.llm.variants import variant_cuts
 from retailrec.llm.window_sources import shared_windows
-from retailrec.llm.words import BASE, SECOND_BASE, KarpRabin, Words
+from retailrec.llm.words import BASE, SECOND_BASE, KarpRabin, Words, word_starts
 from retailrec.operators.joins import lookup
+from retailrec.operators.search.tally import run_starts
 from retailrec.runtime import releasing_shuffles, stage, temporary
 from retailrec.settings import SEED
 
@@ -137,12 +141,10 @@ def _candidates(shared: DataFrame, rules: RepeatedPassages) -> DataFrame:
 
     Other documents have all min-hashes of the ``shared`` frames, and enough of the ``colliding``.
     """
-    collisions = F.collect_list(F.struct("window", "source", "source_window")).alias("collisions")
-    per_doc = shared.groupBy("doc_id").agg(collisions)
-    per_doc = per_doc.where(F.size("collisions") >= rules.min_collisions)
+    parcels = in_shards(shared.select("doc_id", "window", "source", "source_window"), by_document)
     schema = f"""doc_id long, candidates {_ddl(_CANDIDATE)}, shared {_ddl(_RANGE)},
         colliding {_ddl(_RANGE)}"""
-    found = per_doc.mapInArrow(partial(_join_intervals, rules=rules), schema)
+    found = parcels.applyInArrow(lambda own: _join_intervals(own, rules), schema)
     return stage(found.where(F.size("colliding") > 0))
 
 
@@ -163,9 +165,10 @@ def _verified(found: DataFrame, texts: DataFrame, rules: RepeatedPassages) -> Da
     )
     stretches = stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches"))
     cases = join_by_id(join_by_id(texts, found.drop("candidates")), stretches, "left")
-    schema = f"""doc_id long, cuts {_ddl(_PASSAGE)}, frames array<struct<start long, print binary>>,
-        n_shingles long, colliding {_ddl(_RANGE)}, copied {_ddl(_RANGE)},
-        uncopied {_ddl(_SHINGLE)}, echoes {_ddl(_SHINGLE)}"""
+    keyed = f"struct<places {_ddl(_RANGE)}, keys binary>"
+    schema = f"""doc_id long, cuts {_ddl(_PASSAGE)}, frames {keyed}, n_shingles long,
+        colliding {_ddl(_RANGE)}, copied {_ddl(_RANGE)}, uncopied {keyed},
+        echoes {_ddl(_SHINGLE)}"""
     return cases.mapInArrow(partial(_verify, rules=rules), schema)
 
 
@@ -180,13 +183,16 @@ def _seen_earlier(rows: DataFrame, key: str) -> DataFrame:
 
 def _by_fingerprint(verified: DataFrame, rules: RepeatedPassages) -> DataFrame:
     """A cut for each open frame that an earlier document has word for word."""
-    later = _seen_earlier(verified.select("doc_id", F.inline("frames")), "print")
-    return later.select("doc_id", "start", F.col("start") + rules.min_words, "first")
+    halves = recurring_keys(verified.select("doc_id", "frames.*"), "rest")
+    frames = halves.select("doc_id", "place", F.struct("key", "rest").alias("print"))
+    later = _seen_earlier(stage(frames, "zstd"), "print")
+    return later.select("doc_id", "place", F.col("place") + rules.min_words, "first")
 
 
 def _unsettled(verified: DataFrame, cuts: DataFrame, rules: RepeatedPassages) -> DataFrame:
     """Per document, the uncut ``words`` that may yet be in a near repeat, and their ``frames``."""
-    seen = _seen_earlier(verified.select("doc_id", F.inline("uncopied")), "shingle")
+    seen = recurring_keys(verified.select("doc_id", "uncopied.*")).where("seen")
+    seen = seen.select("doc_id", "place").repartition("doc_id")
     seen = seen.groupBy("doc_id").agg(F.collect_list("place").alias("seen"))
     cases = join_by_id(verified.drop("cuts", "frames", "uncopied"), seen, "left")
     cases = join_by_id(cases.where(F.isnotnull("seen") | (F.size("copied") > 0)), cuts, "left")
@@ -223,30 +229,36 @@ def _windows(chunk: pa.RecordBatch, rules: RepeatedPassages) -> Iterator[np.ndar
         yield np.column_stack([minima, chunk["doc_id"].to_numpy()[text], windows.view(np.int64)])
 
 
-def _join_intervals(
-    batches: Iterable[pa.RecordBatch], rules: RepeatedPassages
-) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        per_doc, collisions = unpack(batch["collisions"])
-        centres = fields(collisions, "window")[0].view(WINDOW)["centre"]
-        extents = np.maximum.reduceat(centres, per_doc[:-1]) + 1
-        firsts = np.flatnonzero(np.diff(offsets_of(extents)[:-1] // _CHUNK_FRAMES, prepend=-1))
-        for low, high in pairwise([*firsts.tolist(), len(batch)]):
-            yield _joined(batch[low:high], offsets_of(extents[low:high]), rules)
+def _join_intervals(parcels: pa.Table, rules: RepeatedPassages) -> pa.Table:
+    """The rows of ``_candidates`` for a shard's entries of ID, window, source and its window."""
+    entries = unwrapped(parcels, 4)
+    order = np.argsort(entries[:, 0])
+    sizes = np.diff(run_starts(entries[:, 0][order]), append=len(order))
+    enough = sizes >= rules.min_collisions
+    if not enough.any():
+        return pa.table({})
+    collisions = entries.take(order[np.repeat(enough, sizes)], axis=0).T.copy()
+    per_doc = offsets_of(sizes[enough])
+    extents = np.maximum.reduceat(collisions[1].view(WINDOW)["centre"], per_doc[:-1]) + 1
+    firsts = run_starts(offsets_of(extents)[:-1] // _CHUNK_FRAMES)
+    return pa.Table.from_batches(
+        _joined(collisions[:, per_doc[low] : per_doc[high]], offsets_of(extents[low:high]), rules)
+        for low, high in pairwise([*firsts.tolist(), len(extents)])
+    )
 
 
-def _joined(chunk: pa.RecordBatch, offsets: np.ndarray, rules: RepeatedPassages) -> pa.RecordBatch:
+def _joined(collisions: np.ndarray, offsets: np.ndarray, rules: RepeatedPassages) -> pa.RecordBatch:
     """The rows of ``_candidates`` for documents whose frames are counted from ``offsets`` on."""
-    per_doc, collisions = unpack(chunk["collisions"])
-    ours, sources, theirs = fields(collisions, "window", "source", "source_window")
-    ours, theirs, docs = ours.view(WINDOW), theirs.view(WINDOW), owners(np.diff(per_doc))
+    ids, ours, sources, theirs = collisions
+    ours, theirs, heads = ours.view(WINDOW), theirs.view(WINDOW), run_starts(ids)
+    docs = owners(np.diff(heads, append=len(ids)))
     enough, counts = _count_collisions(docs, ours, sources, offsets, rules)
-    chosen = np.flatnonzero(enough & (sources != chunk["doc_id"].to_numpy()[docs]))
+    chosen = np.flatnonzero(enough & (sources != ids))
     doc, *aligned = _alignments(*(own[chosen] for own in (docs, ours, sources, theirs)), rules.span)
     bounds = np.searchsorted(doc, np.arange(len(offsets)))
     return pa.record_batch(
         {
-            "doc_id": chunk["doc_id"],
+            "doc_id": ids[heads],
             "candidates": pack(bounds, pa.StructArray.from_arrays(aligned, _CANDIDATE)),
             "shared": _gathered(counts == rules.hashes, offsets),
             "colliding": _gathered(counts >= rules.min_collisions, offsets),
@@ -326,21 +338,29 @@ def _verify(batches: Iterable[pa.RecordBatch], rules: RepeatedPassages) -> Itera
         is_open = _spread(chunk["shared"], offsets) & ~is_equal
         copied = _in_frames(is_equal, rules.span)
         colliding = _in_frames(_spread(chunk["colliding"], offsets), rules.span)
-        rest = np.flatnonzero(colliding & ~copied)
+        uncopied = colliding & ~copied
+        rest = np.flatnonzero(uncopied)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "cuts": cuts,
-                "frames": _fingerprints(shingles, offsets, np.flatnonzero(is_open), rules.span),
+                "frames": _keyed(is_open, _fingerprints(shingles, is_open, rules.span), offsets),
                 "n_shingles": np.diff(offsets),
                 "colliding": chunk["colliding"],
                 "copied": _gathered(copied, offsets),
-                "uncopied": _shingles_at(rest, shingles, offsets),
+                "uncopied": _keyed(uncopied, shingles[rest], offsets),
                 "echoes": _shingles_at(_echoes(rest, shingles, rules.span), shingles, offsets),
             }
         )
 
 
+def _keyed(mask: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
+    """For each text, its marked ``places`` and their ``keys``, as ``recurring_keys`` takes them."""
+    bounds = np.searchsorted(np.flatnonzero(mask), offsets)
+    columns = [_gathered(mask, offsets), pack_bytes(bounds, keys)]
+    return pa.StructArray.from_arrays(columns, ["places", "keys"])
+
+
 def _shingles_at(places: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """For each text, the ``place`` and the ``shingle`` at its share of some rising places."""
     bounds, within = _by_text(places, offsets)
@@ -422,25 +442,24 @@ def _open_words(
             yield pa.record_batch({"doc_id": chunk["doc_id"], "words": words, "frames": frames})
 
 
-def _fingerprints(
-    shingles: np.ndarray, offsets: np.ndarray, frames: np.ndarray, span: int
-) -> pa.ListArray:
-    """For each text, the ``start`` and the 128-bit ``print`` of the given frames."""
-    halves = [KarpRabin(shingles, base).of(frames, span) for base in (BASE, SECOND_BASE)]
-    buffers = [None, pa.py_buffer(np.column_stack(halves).tobytes())]
-    prints = pa.Array.from_buffers(pa.binary(16), len(frames), buffers).cast(pa.binary())
-    bounds, starts = _by_text(frames, offsets)
-    return pack(bounds, pa.StructArray.from_arrays([starts, prints], ["start", "print"]))
+def _fingerprints(shingles: np.ndarray, is_start: np.ndarray, span: int) -> np.ndarray:
+    """The two halves of the 128-bit fingerprint of each marked frame."""
+    needed = _in_frames(is_start, span)
+    own, frames = shingles[needed], np.flatnonzero(is_start[needed])
+    return np.column_stack([KarpRabin(own, base).of(frames, span) for base in (BASE, SECOND_BASE)])
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the passages out, each with the white space after it."""
     for chunk in text_chunks(batches):
-        words, (bounds, data) = Words.between_blanks(chunk["text"]), raw_bytes(chunk["text"])
-        passages = [_united(cuts or []) for cuts in chunk["cuts"].to_pylist()]
+        bounds, data = raw_bytes(chunk["text"])
+        offsets, all_starts = word_starts(bounds, data)
+        per_doc, listed = unpack(chunk["cuts"])
+        cuts = np.column_stack(fields(listed, *_PASSAGE)).tolist()
+        passages = [_united(cuts[low:high]) for low, high in pairwise(per_doc.tolist())]
         stays, removed_bytes = np.ones(len(data), bool), np.zeros(len(chunk), np.int64)
         for row, own in enumerate(passages):
-            starts = words.starts[words.offsets[row] : words.offsets[row + 1]]
+            starts = all_starts[offsets[row] : offsets[row + 1]]
             for first, end, _ in own:
                 stop = starts[end] if end < len(starts) else bounds[row + 1]
                 stays[starts[first] : stop] = False
@@ -451,7 +470,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "doc_id": chunk["doc_id"],
                 "text": pc.if_else(chunk["text"].is_valid(), texts.cast(chunk["text"].type), None),
-                "n_words": words.counts,
+                "n_words": np.diff(offsets),
                 "removed_words": [sum(end - first for first, end, _ in own) for own in passages],
                 "passages": _records(passages, _PASSAGE),
                 "repeated": chunk["repeated"].is_valid(),
@@ -459,10 +478,10 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _united(cuts: list[dict]) -> list[tuple[int, int, int]]:
+def _united(cuts: list[list[int]]) -> list[tuple[int, int, int]]:
     """Sorted cuts with those that overlap made one."""
     passages: list[tuple[int, int, int]] = []
-    for start, end, source in map(dict.values, cuts):
+    for start, end, source in cuts:
         if passages and start < passages[-1][1]:
             start, reach, earlier = passages.pop()
             end, source = max(end, reach), min(source, earlier)

@@ -5,10 +5,11 @@ words that are still *open*, neither cut nor ruled out, meet all earlier holders
 min-hashes. Min-hashes that first occur close together form a *site*, on which the holders are
 aligned, so that one stretch of a document serves many of its windows.
 
-Equal stretches count once, and a crowded site is split into bounded tiles. One block of its holders
-goes first, and the other blocks only get the words that it leaves open. Within a tile, one count
-of shared shingles rules out most pairs before any of their frames is looked at. Before a pair is
-verified, its frames are counted again without repeats, which make a repetitive text look close.
+A crowded site's equal stretches count once, and it is split into bounded tiles. One block of its
+holders goes first, and the other blocks only get the words that it leaves open. Within a tile, most
+pairs are ruled out before any of their frames is looked at: they share too few shingles, or none
+that lie a frame apart. Before a pair is verified, its frames are counted without repeats, which
+make a repetitive text look close.
 """
 
 from __future__ import annotations
@@ -79,11 +80,15 @@ def _cuts_among(members: DataFrame, rules: RepeatedPassages) -> DataFrame:
     layout = members.groupBy("site").agg(
         F.count_distinct(F.xxhash64("offset", "shingles")).alias("count"),
         F.ceil(F.count_if(is_open) / BLOCK_SIZE).alias("parts"),
+        (F.count("*") > BLOCK_SIZE).alias("crowded"),
     )
     layout = layout.withColumn("blocks", F.ceil(F.col("count") / BLOCK_SIZE))
-    layout = stage(layout.where(F.col("count") > 1))
+    layout = stage(layout.where("crowded").drop("crowded"))
+    sieve = KeySieve(layout, "site")
+    crowded = _holders(sieve.caught(members))
+    calm = sieve.mark(members, "crowded").where(~F.col("crowded")).select(crowded.columns)
     asking = members.where(is_open)
-    cuts = _in_tiles(asking, _holders(members), layout, F.lit(0), F.lit(0), rules)
+    cuts = _in_tiles(asking, crowded.union(calm), layout, F.lit(0), F.lit(0), rules)
 
     layout = layout.where(F.col("blocks") > 1)
     if layout.isEmpty():
@@ -92,8 +97,7 @@ def _cuts_among(members: DataFrame, rules: RepeatedPassages) -> DataFrame:
     cut = cut.groupBy("doc_id").agg(F.collect_set("col").alias("cut"))
     left = F.coalesce(F.array_except("words", "cut"), "words")
     asking = join_by_id(asking, cut, "left").withColumn("words", left).where(is_open).drop("cut")
-    holders = _holders(KeySieve(layout, "site").caught(members))
-    return cuts.union(_in_tiles(asking, holders, layout, F.lit(1), F.col("blocks") - 1, rules))
+    return cuts.union(_in_tiles(asking, crowded, layout, F.lit(1), F.col("blocks") - 1, rules))
 
 
 def _holders(members: DataFrame) -> DataFrame:
@@ -127,7 +131,8 @@ def _members(
     first, last = (centre - F.shiftright("window", bits).bitwiseAND(255) for bits in (32, 40))
     is_open = F.exists("frames", lambda frames: (frames.start <= last) & (first < frames.end))
     site = F.xxhash64("source", F.floor(origin / _SITE_SHINGLES))
-    asked = join_by_id(shared.where(F.col("source") < F.col("doc_id")), unsettled).where(is_open)
+    later = KeySieve(unsettled, "doc_id").caught(shared.where(F.col("source") < F.col("doc_id")))
+    asked = join_by_id(later, unsettled).where(is_open)
     asked = asked.groupBy("min_hash", site.alias("site"), origin.alias("origin"))
     asked = stage(asked.agg(F.max("doc_id").alias("latest")))
 
@@ -181,10 +186,16 @@ def _in_tiles(
     last_block: Column,
     rules: RepeatedPassages,
 ) -> DataFrame:
-    """The cuts from every part of a site's open stretches against some blocks of its holders."""
+    """The cuts from every part of a site's open stretches against some blocks of its holders.
+
+    A site that the ``layout`` does not list is a single tile.
+    """
     dice = F.xxhash64("doc_id", "start")
-    asking, holders = (lookup(s, layout, "site", counts="count") for s in (asking, holders))
-    asking = asking.withColumn("part", F.pmod(dice, "parts"))
+    asking, holders = (
+        lookup(side, layout, "site", "left", counts="count").fillna(1, ["blocks", "parts"])
+        for side in (asking, holders)
+    )
+    asking = asking.where(first_block <= last_block).withColumn("part", F.pmod(dice, "parts"))
     asking = asking.withColumn("block", F.explode(F.sequence(first_block, last_block)))
     holders = holders.withColumn("block", F.pmod(dice, "blocks"))
     holders = holders.where(F.col("block").between(first_block, last_block))
@@ -260,19 +271,17 @@ def _hopes(
 
     smallest = sizes.min(axis=1, where=sizes > 0, initial=rules.span).astype(np.int32)
     smallest_held = smallest[holders]
-    lines, edges = np.nonzero(np.diff(is_open[asking], prepend=False, append=False))
-    gaps = np.split(edges.reshape(-1, 2), run_starts(lines[::2]))[1:]
+    open_before = np.pad(np.cumsum(is_open[asking], axis=1, dtype=np.uint16), [(0, 0), (1, 0)])
     close = []
-    for row, own, gap in zip(asking, codes, gaps, strict=True):
+    for row, (own, *places), opened in zip(asking, _extents(codes), open_before, strict=True):
         first, count = firsts[row], earlier[row]
         least = smallest[row] + smallest_held[first : first + count]
-        close.append(_close_holders(holds[own, :count], gap, least, rules))
+        close.append(_close_holders(holds[own, :count], *places, opened, least, rules))
     if not close:
         return
     ours = owners(np.array(list(map(len, close))))
     theirs = firsts[asking[ours]] + np.concatenate(close)
 
-    open_before = np.pad(np.cumsum(is_open[asking], axis=1, dtype=np.uint16), [(0, 0), (1, 0)])
     for at in range(0, len(ours), _PAIRS_AT_A_TIME):
         ask, holder = (side[at : at + _PAIRS_AT_A_TIME] for side in (ours, theirs))
         by_row = pairwise([*run_starts(ask).tolist(), len(ask)])
@@ -291,21 +300,39 @@ def _hopes(
             yield rows[first], hopes[:, first:last]
 
 
+def _extents(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each row's distinct codes other than 0, with their first and their last places."""
+    width, kinds = codes.shape[1], codes.max(initial=0) + 1
+    rows, places = np.nonzero(codes)
+    keys, places = np.divmod(np.sort((rows * kinds + codes[rows, places]) * width + places), width)
+    edges, places = np.append(run_starts(keys), len(keys)), places.astype(np.int16)
+    rows, distinct = np.divmod(keys[edges[:-1]], kinds)
+    firsts, lasts = places[edges[:-1]], places[edges[1:] - 1]
+    for low, high in pairwise(np.searchsorted(rows, np.arange(len(codes) + 1)).tolist()):
+        yield distinct[low:high], firsts[low:high], lasts[low:high]
+
+
 def _close_holders(
-    common: np.ndarray, gaps: np.ndarray, least: np.ndarray, rules: RepeatedPassages
+    common: np.ndarray,
+    firsts: np.ndarray,
+    lasts: np.ndarray,
+    open_before: np.ndarray,
+    least: np.ndarray,
+    rules: RepeatedPassages,
 ) -> np.ndarray:
-    """The holders that share shingles on both sides of an open word, and enough for a frame.
+    """The holders whose shared shingles are enough for a frame, and span one with an open word.
 
-    ``common`` goes by place and holder, ``gaps`` are the ranges of open words, and ``least`` adds
-    up the smallest frames of both stretches.
+    ``common`` goes by distinct shingle and holder, ``firsts`` and ``lasts`` are the outermost
+    places of those shingles, and ``least`` adds up the smallest frames of both stretches.
     """
-    around = np.zeros(len(least), bool)
-    for start, end in gaps.tolist():
-        before, after = common[:end], common[max(start - rules.shingle_words + 1, 0) :]
-        around |= before.any(axis=0) & after.any(axis=0)
-    seats = around.nonzero()[0]
-    shared = common.sum(axis=0, dtype=np.uint16)[seats].astype(np.int32)
-    return seats[(100 + rules.percent) * shared >= rules.percent * least[seats]]
+    shared = common.sum(axis=0, dtype=np.uint16).astype(np.int32)
+    (seats,) = ((100 + rules.percent) * shared >= rules.percent * least).nonzero()
+    if not len(seats):
+        return seats
+    common, width = common.take(seats, axis=1), len(open_before)
+    start = width - (common * (width - firsts)[:, None]).max(axis=0)
+    end = (common * lasts[:, None]).max(axis=0) + rules.shingle_words
+    return seats[(end - start >= rules.min_words) & (open_before[end] > open_before[start])]
 
 
 def _holdings(

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailrec.llm.arrays import mix, offsets_of, text_chunks
+from retailrec.llm.arrays import text_chunks
+from retailrec.llm.parcels import in_shards, shard_of, unwrapped, wrapped
 from retailrec.operators.joins import lookup
-from retailrec.runtime import stage, task_count
+from retailrec.runtime import stage
 
 # A task holds one shard at a time.
 SHARDS_PER_TASK = 16
@@ -40,9 +41,7 @@ def shared_windows(texts: DataFrame, find_windows: WindowFinder) -> tuple[DataFr
     source is the lowest ID with the min-hash, so a source's own windows name itself. The second
     table has the same windows without their sources, which saves a join.
     """
-    shards = SHARDS_PER_TASK * task_count(texts.sparkSession)
-    wrap = partial(_parcels, find_windows=find_windows, shards=shards)
-    parcels = texts.mapInArrow(wrap, "shard long, entries binary").groupBy("shard")
+    parcels = in_shards(texts, partial(_parcels, find_windows=find_windows), SHARDS_PER_TASK)
     schema = """min_hash long, doc_id long, window long, source long, source_window long,
         followed boolean"""
     found = stage(parcels.applyInArrow(_find_sources, schema))
@@ -74,24 +73,13 @@ def _parcels(
         firsts, followers = entries.compress(is_first, axis=0), entries.compress(~is_first, axis=0)
         elsewhere = np.maximum.reduceat(entries[:, _DOC_ID], starts) > firsts[:, _DOC_ID]
         firsts[:, _FLAGS] = _FOLLOWED * (sizes > 1) + _SHARED * elsewhere
-        by_document = mix(followers[:, _DOC_ID].view(np.uint64)).view(np.int64)
-        yield _wrapped(firsts, firsts[:, _MIN_HASH] % shards)
-        yield _wrapped(followers, -1 - by_document % shards)
-
-
-def _wrapped(entries: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One row per shard, with the bytes of its entries."""
-    numbers, sizes = np.unique(shards, return_counts=True)
-    offsets = offsets_of(sizes) * entries.shape[1] * entries.itemsize
-    data = entries.take(np.argsort(shards), axis=0).tobytes()
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    parcels = pa.Array.from_buffers(pa.large_binary(), len(numbers), buffers)
-    return pa.record_batch({"shard": numbers, "entries": parcels.cast(pa.binary())})
+        yield wrapped(firsts, firsts[:, _MIN_HASH] % shards)
+        yield wrapped(followers, -1 - shard_of(followers[:, _DOC_ID], shards))
 
 
 def _find_sources(parcels: pa.Table) -> pa.Table:
     """A shard's shared windows. ``followed`` marks the sources that followers have to look up."""
-    entries = np.frombuffer(b"".join(parcels["entries"].to_pylist()), np.int64).reshape(-1, 4)
+    entries = unwrapped(parcels, 4)
     if parcels["shard"][0].as_py() < 0:
         columns = [*entries.T[:_FLAGS], *[pa.nulls(len(entries), pa.int64())] * 2]
         followed = np.zeros(len(entries), bool)

@@ -95,11 +95,28 @@ class Words:
         return offsets_of(sizes), mix(KarpRabin(self.hashes).of(starts, np.repeat(widths, sizes)))
 
 
+def word_starts(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Just the ``offsets`` and ``starts`` of ``Words.between_blanks``, from ``raw_bytes``."""
+    blank = (data == SPACE) | ((data >= ord("\t")) & (data <= ord("\r")))
+    after_blank = np.append(True, blank)
+    after_blank[bounds] = True
+    starts = np.flatnonzero(after_blank[:-1] & ~blank)
+    return np.searchsorted(starts, bounds), starts
+
+
 def _hash_bytes(padded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time; ``padded`` has eight spare bytes at its end."""
     eights = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
-    pieces = (ends - starts + 7) // 8
-    places = np.repeat(starts, pieces) + 8 * ranges(0, pieces)
-    remaining = (np.repeat(ends, pieces) - places).view(np.uint64)
-    own_bytes = eights[places] << (64 - 8 * np.minimum(remaining, 8))
-    return np.add.reduceat(mix(own_bytes + remaining * GOLDEN_RATIO), offsets_of(pieces)[:-1])
+
+    def hashed(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        remaining = remaining.view(np.uint64)
+        own_bytes = eights[places] << (64 - 8 * np.minimum(remaining, 8))
+        return mix(own_bytes + remaining * GOLDEN_RATIO)
+
+    sizes = ends - starts
+    hashes, longer = hashed(starts, sizes), np.flatnonzero(sizes > 8)
+    pieces = (sizes[longer] - 1) // 8
+    places = np.repeat(starts[longer], pieces) + 8 * ranges(1, pieces)
+    rest = hashed(places, np.repeat(ends[longer], pieces) - places)
+    hashes[longer] += np.add.reduceat(rest, offsets_of(pieces)[:-1])
+    return hashes

@@ -219,3 +219,22 @@ def test_a_line_that_recurs_within_a_frame_counts_once_towards_verifying(monkeyp
     (found,) = variants._compare_tiles(pa.Table.from_pylist(rows).to_batches(), RepeatedPassages())
     assert [tuple(cut.values()) for cut in found.to_pylist()] == [(49, 0, 129, 30)]
     assert len(seen) == 1
+
+
+def test_holders_whose_shared_shingles_span_less_than_a_frame_are_ruled_out_early(monkeypatch):
+    # Shingles made up for the test. All stretches repeat a line of 8 over 45 places, which makes
+    # their frames similar, but only in the last does it go on for the 46 places of a whole frame.
+    shingles = np.random.default_rng(0).integers(9, 2**62, (60, 100))
+    shingles[:, 30:75] = 1 + np.arange(45) % 8
+    shingles[-1, 75] = 6
+    place = {"site": 0, "block": 0, "part": 0, "start": 0, "offset": 0}
+    rows = [
+        {**place, "doc_id": doc, "shingles": own.tobytes(), "words": words}
+        for doc, own in enumerate(shingles)
+        for words in (None, [50])
+    ]
+    pairs, widest = [], variants._widest_cuts
+    monkeypatch.setattr(variants, "_widest_cuts", lambda *a: pairs.append(len(a[0])) or widest(*a))
+    (found,) = variants._compare_tiles(pa.Table.from_pylist(rows).to_batches(), RepeatedPassages())
+    assert [tuple(cut.values()) for cut in found.to_pylist()] == [(59, 30, 80, 0)]
+    assert sum(pairs) == 59

@@ -5,9 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from retailrec.llm.arrays import chunk_slices
+from retailrec.llm.arrays import chunk_slices, raw_bytes
 from retailrec.llm.tokens import Tokenizer, read_rank_file
-from retailrec.llm.words import Words
+from retailrec.llm.words import Words, word_starts
 from tests.llm.corpus import words_of
 
 TEXTS = st.lists(st.none() | st.text("aAbs'1.éÉ😀\0  \n\t\r\x0b\x1c\x85\u00a0", max_size=40))
@@ -29,6 +29,14 @@ def test_hashes_are_equal_exactly_when_words_are(texts):
     assert same_partition(words.shingles(2)[1].tolist(), pairs)
 
 
+@given(TEXTS)
+@settings(deadline=None, database=None)
+def test_words_start_at_the_same_bytes_whether_or_not_they_are_hashed(texts):
+    column = pa.array(["sliced off", *texts], pa.string())[1:]
+    words, (offsets, starts) = Words.between_blanks(column), word_starts(*raw_bytes(column))
+    assert (offsets.tolist(), starts.tolist()) == (words.offsets.tolist(), words.starts.tolist())
+
+
 def test_alphanumeric_words_ignore_case_and_punctuation_in_any_script():
     words = Words.alphanumeric(pa.array(["«Été», 2 fois—OUI!", "été 2 fois oui"]))
     assert words.hashes[:4].tolist() == words.hashes[4:].tolist()
